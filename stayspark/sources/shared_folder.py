@@ -1,0 +1,43 @@
+"""Intermediate results, kept where every executor can reach them and none can lose them."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SETTING} to a folder that the whole cluster shares")
+        folder = tempfile.mkdtemp(prefix="stayspark-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table.
+
+    That takes longer to write. In return, readers can skip columns, and the optimizer chooses
+    joins by the real size where a checkpoint only hands on an estimate.
+    """
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
