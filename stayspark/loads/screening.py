@@ -1,0 +1,148 @@
+"""Deciding, check by check, what becomes of each incoming row.
+
+Rows under screening carry an ``outcome`` and a ``reason``, both null while the row is undecided.
+No check drops a row. The first one that objects sets the outcome, and later checks neither touch
+that row nor hold it against others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stayspark.functions.bookings import holds_room
+from stayspark.functions.text import ascii_lower
+from stayspark.model.table import Table
+from stayspark.operators import overlaps
+from stayspark.operators.graphs import follow_links
+from stayspark.operators.joins import lookup, touched_by, union_all
+from stayspark.sources.shared_folder import checkpoint
+
+INSERTED = "inserted"
+SKIPPED = "skipped"
+
+
+def begin(rows: DataFrame) -> DataFrame:
+    """Mark all rows as undecided."""
+    return rows.selectExpr("*", "CAST(NULL AS STRING) AS outcome", "CAST(NULL AS STRING) AS reason")
+
+
+def undecided(rows: DataFrame) -> DataFrame:
+    """The rows to which no check has objected so far."""
+    return rows.where("outcome IS NULL")
+
+
+def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
+    """Give an outcome to the undecided rows for which ``reason`` is not null."""
+    explained = rows.withColumn("reason", F.coalesce("reason", reason))
+    return explained.withColumn(
+        "outcome", F.expr(f"coalesce(outcome, IF(reason IS NULL, NULL, '{outcome}'))")
+    )
+
+
+def finish(rows: DataFrame, outcome: str = INSERTED) -> DataFrame:
+    """Accept the undecided rows, and fix all verdicts so that every write sees the same ones."""
+    return checkpoint(rows.withColumn("outcome", F.coalesce("outcome", F.lit(outcome))))
+
+
+def inserted(verdicts: DataFrame) -> DataFrame:
+    """The rows that go into the table."""
+    return verdicts.where(F.col("outcome") == INSERTED)
+
+
+def is_bad() -> Column:
+    """The row was refused. Skipping a row that is already there is no fault."""
+    return ~F.col("outcome").isin(INSERTED, SKIPPED)
+
+
+def skip_known(
+    rows: DataFrame, stored: DataFrame, table: Table, order_by: str = "landing_id"
+) -> DataFrame:
+    """Skip the rows whose business key is stored, or is on an earlier undecided row."""
+    key = table.business_key or table.primary_key
+    claims = union_all(
+        [
+            undecided(rows).selectExpr(*key, f"{order_by} AS _first", "false AS _is_stored"),
+            touched_by(stored.selectExpr(*key, "true AS _is_stored"), rows, key),
+        ]
+    )
+    contested = (
+        claims.groupBy(*key)
+        .agg(
+            F.min("_first").alias("_first"),
+            F.max("_is_stored").alias("_is_stored"),
+            F.count("*").alias("_claims"),
+        )
+        .where("_claims > 1")
+    )
+    reason = F.expr(
+        f"CASE WHEN _is_stored THEN 'stored already' WHEN {order_by} > _first THEN 'sent before' END"
+    )
+    return refuse(lookup(rows, contested, key), SKIPPED, reason).select(*rows.columns)
+
+
+def refuse_repeated(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Refuse all rows whose key is stored or is on another undecided row."""
+    claims = undecided(rows).select(*key).union(touched_by(stored.select(*key), rows, key))
+    repeated = claims.groupBy(*key).agg(F.count("*").alias("_claims")).where("_claims > 1")
+    reason = F.when(F.col("_claims") > 1, f"{', '.join(key)} is not unique")
+    return refuse(lookup(rows, repeated, key), "duplicate", reason).select(*rows.columns)
+
+
+def refuse_shared_emails(guests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Refuse all guests whose e-mail, ignoring case, a stored or undecided guest of another id has."""
+    keyed = guests.withColumn("_email", ascii_lower("email"))
+    wanted = undecided(keyed).select("_email", "guest_id").dropna()
+    held = stored.select(ascii_lower("email").alias("_email"), "guest_id").dropna()
+    shared = (
+        wanted.union(touched_by(held, wanted, ["_email"]))
+        .groupBy("_email")
+        .agg((F.min("guest_id") != F.max("guest_id")).alias("_is_shared"))
+        .where("_is_shared")
+    )
+    reason = F.when(F.col("_is_shared"), "another guest has this email")
+    return refuse(lookup(keyed, shared, ["_email"]), "email_conflict", reason).select(*guests.columns)
+
+
+def refuse_overlaps(
+    bookings: DataFrame, stored: DataFrame, overlaps_itself: Column | None = None
+) -> DataFrame:
+    """Refuse all bookings that want a room on a night on which a stored or undecided one holds it.
+
+    For updates, ``overlaps_itself`` says when a booking meets its own stored stay, which is fine.
+    """
+    wanted = undecided(bookings).where(holds_room()).select(*overlaps.ROOM_SPAN)
+    held = overlaps.near(stored.where(holds_room()).select(*overlaps.ROOM_SPAN), wanted)
+    counted = lookup(bookings, overlaps.contested_spans(wanted.union(held)), overlaps.ROOM_SPAN)
+    allowed = 0 if overlaps_itself is None else overlaps_itself.cast("int")
+    reason = F.when(holds_room() & (F.col("rivals") > allowed), "the room is wanted twice")
+    return refuse(counted, "overlap", reason).select(*bookings.columns)
+
+
+def refuse_latecomers(bookings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like ``refuse_overlaps``, except that among landing bookings the first one keeps the room."""
+    wanted = undecided(bookings).where(holds_room()).select(*overlaps.ROOM_SPAN, "landing_id")
+    held = overlaps.near(stored.where(holds_room()).select(*overlaps.ROOM_SPAN), wanted)
+    counts = overlaps.count_overlaps(
+        union_all([wanted, held]), ["room_id"], stored=F.isnull("landing_id")
+    )
+    still_free = checkpoint(
+        lookup(wanted, counts.where("stored > 0"), overlaps.ROOM_SPAN, "left_anti")
+    )
+    winners = overlaps.first_come(still_free, ["landing_id"]).select("landing_id", "admitted")
+    reason = F.when(holds_room() & ~F.col("admitted").eqNullSafe(True), "the room is taken")
+    decided = refuse(bookings.join(winners, "landing_id", "left"), "overlap", reason)
+    return decided.select(*bookings.columns)
+
+
+def refuse_dangling(rows: DataFrame, key: str, open_link: Column) -> DataFrame:
+    """Refuse the rows whose chain of links leaves the undecided rows.
+
+    ``open_link`` is the ``key`` that a row points to, unless that was found among the stored rows.
+    A refusal passes down a chain of any length, while rows on a ring hold each other up.
+    """
+    candidates = undecided(rows).select(F.col(key).alias("node"), open_link.alias("parent"))
+    anchors = candidates.where("parent IS NULL").selectExpr("node AS end")
+    loose = lookup(follow_links(candidates.dropna()), anchors, ["end"], "left_anti")
+    reasons = loose.selectExpr(f"node AS {key}", "'no single match for link to ' || end AS _why")
+    return refuse(lookup(rows, reasons, [key]), "dangling", F.col("_why")).select(*rows.columns)
