@@ -1,12 +1,14 @@
 """Guest segments found by k-means on recency, frequency and spend."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayspark.concurrency import concurrently
 from stayspark.learning.common import damped
 from stayspark.sources.shared_folder import checkpoint
 
@@ -39,7 +41,8 @@ def cluster(points: DataFrame, clusters: int = 4) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster_id", F.lit(1))
     examples = points.withColumn("features", array_to_vector("point"))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01).fit(examples) for seed in range(STARTS))
+    starts = (KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01) for seed in range(STARTS))
+    fits = concurrently(points.sparkSession, (partial(start.fit, examples) for start in starts))
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(examples)
 
     means = assigned.groupBy("prediction").agg(F.avg("lifetime_room_revenue").alias("revenue"))

@@ -1,7 +1,6 @@
 """Features, fitting and quality measures that the models share."""
 
 import math
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions.bookings import lead_time_days, stay_nights
 from stayspark.model.calendar import Calendar
+from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Warehouse
 
 TEST_YEAR = Calendar.of_years(2025, 2025)
@@ -53,12 +53,13 @@ def booking_features() -> dict[str, Column]:
     }
 
 
-def fit(examples: DataFrame, features: Sequence[str], learner: Estimator) -> PipelineModel | None:
+def fit(examples: DataFrame, features: list[str], learner: Estimator) -> PipelineModel | None:
     """Fit a learner to the ``label`` of the examples; None if there is nothing to learn from."""
+    examples = checkpoint(examples.select(*features, "label"))
     if examples.isEmpty():
         return None
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, learner]).fit(examples.select(*features, "label"))
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
+    return Pipeline(stages=[hasher, learner]).fit(examples)
 
 
 def predict(

@@ -38,7 +38,7 @@ def additions(warehouse: Warehouse, landing: DataFrame, verdicts: DataFrame) ->
     bookings = new_rows(verdicts, BOOKINGS)
     return [
         Append(BOOKINGS, bookings),
-        Append(STATUS_HISTORY, opening_entries(bookings)),
+        warehouse.append_unseen(STATUS_HISTORY, opening_entries(bookings)),
         *audit_trail(warehouse, BOOKING_FEED.source, landing, verdicts),
     ]
 

@@ -47,7 +47,7 @@ ASSIGNABLE = {
 def unlogged(warehouse: Warehouse, updates: DataFrame, *tables: Table) -> DataFrame:
     """The updates of some tables that have not been dealt with yet, each once."""
     addressed = updates.where(F.col("table_name").isin(*(table.name for table in tables)))
-    return warehouse.append_unseen(UPDATE_LOG, addressed).rows.distinct()
+    return warehouse.unseen(UPDATE_LOG, addressed).distinct()
 
 
 def timed_assignment(column: str) -> Column:

@@ -66,7 +66,7 @@ def _intake(warehouse: Warehouse, data_dir: str) -> list[Change]:
         for table in raw.LANDING_TABLES
     ]
     missing = (table for table in core.TABLES if not warehouse.has(table))
-    return [*landed, *(copy_in(warehouse, data_dir, table) for table in missing)]
+    return [*landed, *copy_in(warehouse, data_dir, *missing)]
 
 
 def _checks_and_reports(warehouse: Warehouse, calendar: Calendar) -> list[Change]:

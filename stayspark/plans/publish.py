@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from stayspark.model.table import TEXT, TOTAL_MONEY, Table
 from stayspark.operators.joins import union_all
-from stayspark.sources.files import read_table, table_path, verify_files
+from stayspark.sources.files import read_table, verify_tables
 from stayspark.sources.warehouse import Replace, Warehouse
 
 
-def copy_in(warehouse: Warehouse, data_dir: str, table: Table) -> Replace:
-    """The change that copies a stored table in as it is, adding only its generated columns."""
-    verify_files(warehouse.spark, table_path(data_dir, table), table.given_fields)
-    return Replace(table, read_table(warehouse.spark, data_dir, table))
+def copy_in(warehouse: Warehouse, data_dir: str, *tables: Table) -> list[Replace]:
+    """The changes that copy stored tables in as they are, adding only their generated columns."""
+    verify_tables(warehouse.spark, data_dir, *tables)
+    return [Replace(table, read_table(warehouse.spark, data_dir, table)) for table in tables]
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:

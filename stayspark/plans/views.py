@@ -13,8 +13,7 @@ from stayspark.reports import grids
 from stayspark.reports.calendar import date_dimension
 
 WEEKDAY_TOTALS = """
-    SELECT /*+ BROADCAST(date_dimension) */
-           property_id,
+    SELECT property_id,
            day_of_week,
            is_weekend,
            CAST(sum(gross_room_revenue) AS DECIMAL(18, 2)) AS total_room_revenue,

@@ -17,7 +17,6 @@ from stayspark.model.calendar import REPORTING_CALENDAR, Calendar
 from stayspark.model.table import DAILY_MONEY
 from stayspark.operators import nights
 from stayspark.operators.conform import conform
-from stayspark.operators.joins import lookup
 
 SOLD = ("occupied_room_nights", "gross_room_revenue")
 
@@ -102,7 +101,8 @@ def hotel_months(
 ) -> DataFrame:
     """The monthly sums of ``hotel_days``, computed directly at a thirtieth of the size."""
     stocked = hotels.join(room_inventory(rooms), "property_id")
-    return _month_grid(stocked, bookings, "property_id", calendar)
+    sales = monthly_sales(bookings, ["property_id"], calendar)
+    return _fill(_monthly_capacity(stocked, calendar), sales, ["property_id", "month_start"])
 
 
 def room_type_months(
@@ -113,16 +113,24 @@ def room_type_months(
 ) -> DataFrame:
     """The three measures for every room type that has rooms and every month."""
     stocked = room_types.join(room_inventory(rooms, "room_type_id"), "room_type_id")
-    typed = lookup(bookings, rooms.select("room_id", "room_type_id"), ["room_id"], "inner")
-    return _month_grid(stocked, typed, "room_type_id", calendar)
+    sales = (
+        monthly_sales(bookings, ["room_id"], calendar)
+        .join(rooms, "room_id")
+        .groupBy("room_type_id", "month_start")
+        .agg(
+            F.sum("occupied_room_nights").alias("occupied_room_nights"),
+            total("gross_room_revenue").alias("gross_room_revenue"),
+        )
+    )
+    return _fill(_monthly_capacity(stocked, calendar), sales, ["room_type_id", "month_start"])
 
 
-def _month_grid(stocked: DataFrame, bookings: DataFrame, key: str, calendar: Calendar) -> DataFrame:
-    capacity = nights.by_month(nights.throughout(stocked, calendar)).withColumn(
-        "available_room_nights", F.col("available_room_nights") * stay_nights()
+def _monthly_capacity(stocked: DataFrame, calendar: Calendar) -> DataFrame:
+    return (
+        nights.by_month(nights.throughout(stocked, calendar))
+        .withColumn("available_room_nights", F.col("available_room_nights") * stay_nights())
+        .drop("check_in_date", "check_out_date")
     )
-    sales = monthly_sales(bookings, [key], calendar)
-    return _fill(capacity.drop("check_in_date", "check_out_date"), sales, [key, "month_start"])
 
 
 def _fill(capacity: DataFrame, sales: DataFrame, cell: list[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """Typed scans of Parquet files."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayspark.concurrency import concurrently
 from stayspark.model.table import Field, Table, schema_of
 
 
@@ -44,3 +46,9 @@ def verify_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> Non
         raise SchemaMismatch(
             f"{path} lacks {sorted(declared - found)} and has {sorted(found - declared)} instead"
         )
+
+
+def verify_tables(spark: SparkSession, data_dir: str, *tables: Table) -> None:
+    """Raise ``SchemaMismatch`` unless the tables of a data folder fit their declarations."""
+    checks = (partial(verify_files, spark, table_path(data_dir, t), t.given_fields) for t in tables)
+    concurrently(spark, checks)

@@ -6,28 +6,24 @@ the tables as they were, a booking never appears without its history, and a Data
 the version that it was read from. A warehouse has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayspark.concurrency import concurrently
 from stayspark.model.table import Table, schema_of
 from stayspark.operators.conform import conform, generated_columns
 from stayspark.operators.joins import first_per_key, union_all, without_keys_of
-from stayspark.sources.files import empty_table, table_path, verify_files
+from stayspark.sources.files import empty_table, table_path, verify_files, verify_tables
 from stayspark.sources.folder import Folder
 from stayspark.sources.manifest import Entry, Manifest, latest_manifest, publish_manifest
 from stayspark.sources.shared_folder import new_folder
 
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class Append:
@@ -112,33 +108,33 @@ class Warehouse:
 
     def verify(self, *tables: Table) -> None:
         """Raise ``SchemaMismatch`` if any written files do not fit their table's declaration."""
-        self._concurrently(
+        checks = (
             partial(verify_files, self.spark, self._path(table, folder), table.fields)
             for table in tables
             for folder in self._current.tables[table.full_name].folders
         )
+        concurrently(self.spark, checks)
 
     def attach(self, data_dir: str, *tables: Table) -> "Warehouse":
         """Start tables that the warehouse lacks from a data folder's files, without copying them.
 
         The files are checked against the declarations. Later changes leave them untouched.
         """
-        paths = {table: table_path(data_dir, table) for table in tables if not self.has(table)}
-        if paths:
-            self._concurrently(
-                partial(verify_files, self.spark, path, table.given_fields)
-                for table, path in paths.items()
-            )
-            self._publish(
-                {t.full_name: replace(_new_entry(t), attached=path) for t, path in paths.items()}
-            )
+        missing = [table for table in tables if not self.has(table)]
+        if missing:
+            verify_tables(self.spark, data_dir, *missing)
+            self._publish({t.full_name: _new_entry(t, table_path(data_dir, t)) for t in missing})
         return self
 
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose primary key the table does not hold yet."""
+        if not self.has(table):
+            return rows
+        return without_keys_of(rows, self.read(table), table.primary_key)
+
     def append_unseen(self, table: Table, rows: DataFrame) -> Append:
-        """The change that adds those rows whose primary key the table does not hold yet."""
-        if self.has(table):
-            rows = without_keys_of(rows, self.read(table), table.primary_key)
-        return Append(table, rows)
+        """The change that adds the ``unseen`` rows, and so adds nothing when it is repeated."""
+        return Append(table, self.unseen(table, rows))
 
     def commit(self, *changes: Change, step: Step | None = None) -> None:
         """Write changes to different tables side by side, then publish them all at once."""
@@ -146,7 +142,7 @@ class Warehouse:
         if len(set(names)) < len(names):
             raise ValueError(f"A commit changes each table once, but got {names}")
         if not (step and self.is_done(step)):
-            entries = self._concurrently(partial(self._write, change) for change in changes)
+            entries = concurrently(self.spark, (partial(self._write, change) for change in changes))
             self._publish(dict(zip(names, entries)), step)
 
     def publish(self, table: Table | str, rows: DataFrame) -> DataFrame:
@@ -193,17 +189,11 @@ class Warehouse:
     def _scan(self, table: Table | str, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self._path(table, f) for f in folders))
 
-    def _concurrently(self, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-        """Run independent Spark actions at the same time, so that small ones do not queue up."""
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(a)) for a in actions]
-            return [action.result() for action in running]
-
 
 def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.full_name
 
 
-def _new_entry(table: Table) -> Entry:
+def _new_entry(table: Table, attached: str | None = None) -> Entry:
     schema = schema_of(table.fields).jsonValue()
-    return Entry(schema, table.primary_key, generated=generated_columns(table))
+    return Entry(schema, table.primary_key, attached, generated_columns(table))

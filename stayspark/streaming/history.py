@@ -9,7 +9,7 @@ from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.raw import STATUS_LOG
 from stayspark.model.table import Table
 from stayspark.operators import ordered
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.joins import touched_by, union_all
 from stayspark.sources.quarantine import quarantine, rejections
 from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Append, Change, Merge, Warehouse
@@ -36,18 +36,16 @@ def history_changes(warehouse: Warehouse, log: DataFrame) -> list[Change]:
     newer one follows on from that write's status. The state is a table rather than per-key operator
     state, which would hand all new rows of a hot booking to one task.
     """
-    write = F.struct(*_WRITE)
-    arrivals = ordered.with_running(
-        log.where(changes.has_known_status()).withColumn("write", write),
-        ["booking_id"],
-        ARRIVAL_ORDER,
-        newest=ordered.greatest_before("write"),
-    )
     remembered = touched_by(warehouse.read(LATEST_WRITES), log, ["booking_id"])
+    # Remembered writes have no arrival time, which sorts them ahead of all new rows.
+    writes = union_all([log.where(changes.has_known_status()), checkpoint(remembered)])
     compared = checkpoint(
-        lookup(arrivals, remembered.select("booking_id", write.alias("remembered")), ["booking_id"])
-        .withColumn("newest", F.greatest("newest", "remembered"))
-        .drop("remembered")
+        ordered.with_running(
+            writes.withColumn("write", F.struct(*_WRITE)),
+            ["booking_id"],
+            ARRIVAL_ORDER,
+            newest=ordered.greatest_before("write"),
+        ).where("received_at IS NOT NULL")
     )
 
     newer = compared.where("newest IS NULL OR write > newest")

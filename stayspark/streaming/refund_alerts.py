@@ -1,8 +1,15 @@
-"""Alerts on cancellations that were not refunded in time, withdrawn when late data clears them."""
+"""Alerts on cancellations that were not refunded in time, withdrawn when late data clears them.
+
+A cancellation is cleared by a refund up to its deadline, or by a holding status that follows it
+before then. Either can arrive long before the cancellation does, so both are remembered, in a
+summary whose size does not depend on how busy a booking is: time is cut into periods as long as the
+grace, and only the last reinstatement in a cancellation's own period or the first in the next one
+can matter.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +19,7 @@ from stayspark.functions.payments import is_completed_refund
 from stayspark.model.audit import OVERDUE_REFUNDS
 from stayspark.model.core import PAYMENTS
 from stayspark.model.raw import STATUS_LOG
-from stayspark.model.table import BIGINT, INSTANT, Field, Table
+from stayspark.model.table import BIGINT, INSTANT, Field, Table, schema_of
 from stayspark.model.vocabulary import HOLDING_STATUSES
 from stayspark.operators.joins import lookup, touched_by, union_all
 from stayspark.sources.shared_folder import checkpoint
@@ -24,17 +31,20 @@ GRACE_HOURS = 168
 # Cancellations that nothing has cleared so far, whether or not their deadline has passed.
 OPEN_CANCELLATIONS = Table("audit", "open_cancellations", OVERDUE_REFUNDS.fields)
 
-# Reinstatements and refunds. They are kept because the cancellation can arrive after them.
-CLEARING_EVENTS = Table(
+# Each micro-batch adds its first refund per booking, and its reinstatements per booking and period.
+REFUNDS = Table(
+    "audit", "first_refunds", (Field("booking_id"), Field("refunded_at", INSTANT)), key_width=2
+)
+REINSTATEMENTS = Table(
     "audit",
-    "clearing_events",
+    "reinstatements",
     fields=(
         Field("booking_id"),
-        Field("changed_at", INSTANT, nullable=True),
-        Field("change_seq", BIGINT, nullable=True),
-        Field("refunded_at", INSTANT, nullable=True),
+        Field("last_write", schema_of([STATUS_LOG["changed_at"], STATUS_LOG["change_seq"]])),
+        Field("period", BIGINT),
+        Field("first_at", INSTANT),
     ),
-    key_width=4,
+    key_width=2,
 )
 
 # The latest write in the log. Deadlines pass by this clock, so a backfill raises the right alerts.
@@ -42,7 +52,10 @@ LOG_CLOCK = Table("audit", "status_log_clock", (Field("changed_at", INSTANT, nul
 
 
 def stream_overdue_refunds(streams: Streams, grace_hours: int = GRACE_HOURS) -> StreamingQuery:
-    """Keep a table of the cancellations that were neither refunded nor reinstated in time."""
+    """Keep a table of the cancellations that were neither refunded nor reinstated in time.
+
+    ``grace_hours`` has to stay the same for the life of a warehouse.
+    """
     refunds = streams.read(PAYMENTS).where(is_completed_refund())
     events = union_all(
         [streams.read(STATUS_LOG), refunds.selectExpr("booking_id", "processed_at AS refunded_at")]
@@ -54,65 +67,75 @@ def alert_changes(
     warehouse: Warehouse, events: DataFrame, grace_hours: int = GRACE_HOURS
 ) -> list[Change]:
     """The changes for the next log rows and refunds. A cleared cancellation stays cleared."""
-    clears = F.col("booking_status").isin(*HOLDING_STATUSES) | F.isnotnull("refunded_at")
-    clearing = events.where(clears).select(*CLEARING_EVENTS.columns)
+    refunds = _first_refunds(events.dropna(subset="refunded_at"))
+    reinstatements = (
+        events.where(F.col("booking_status").isin(*HOLDING_STATUSES))
+        .groupBy("booking_id", _period("changed_at", grace_hours).alias("period"))
+        .agg(
+            F.max(F.struct("changed_at", "change_seq")).alias("last_write"),
+            F.min("changed_at").alias("first_at"),
+        )
+    )
     cancellations = events.where(is_cancelled()).select(
         "change_seq",
         "booking_id",
         F.col("changed_at").alias("cancelled_at"),
         hours_after("changed_at", grace_hours).alias("due_at"),
     )
-
     candidates = cancellations.unionByName(warehouse.read(OPEN_CANCELLATIONS))
-    evidence = touched_by(clearing.union(warehouse.read(CLEARING_EVENTS)), candidates, ["booking_id"])
-    unrefunded = _without_refund(candidates, evidence)
-    still_open = checkpoint(_without_reinstatement(unrefunded, evidence, grace_hours).distinct())
 
+    def with_earlier(new: DataFrame, table: Table) -> DataFrame:
+        return new.unionByName(touched_by(warehouse.read(table), candidates, ["booking_id"]))
+
+    still_open = checkpoint(
+        candidates.transform(_without_refund, with_earlier(refunds, REFUNDS))
+        .transform(_without_reinstatement, with_earlier(reinstatements, REINSTATEMENTS), grace_hours)
+        .distinct()
+    )
     times = events.select("changed_at").union(warehouse.read(LOG_CLOCK))
     clock = times.agg(F.max("changed_at").alias("changed_at"))
     return [
-        Append(CLEARING_EVENTS, clearing),
+        Append(REFUNDS, refunds),
+        Append(REINSTATEMENTS, reinstatements),
         Replace(OPEN_CANCELLATIONS, still_open),
         Replace(LOG_CLOCK, clock),
         Replace(OVERDUE_REFUNDS, still_open.where(F.col("due_at") <= clock.scalar())),
     ]
 
 
-def _without_refund(cancellations: DataFrame, evidence: DataFrame) -> DataFrame:
-    refunds = evidence.dropna(subset="refunded_at")
-    first_refunds = refunds.groupBy("booking_id").agg(F.min("refunded_at").alias("refunded_at"))
+def _period(instant: str, hours: int) -> Column:
+    """The number of the period of so many hours in which an instant lies."""
+    length = hours * MICROS_PER_HOUR
+    return F.expr(f"(unix_micros({instant}) - pmod(unix_micros({instant}), {length})) div {length}")
+
+
+def _first_refunds(refunds: DataFrame) -> DataFrame:
+    return refunds.groupBy("booking_id").agg(F.min("refunded_at").alias("refunded_at"))
+
+
+def _without_refund(cancellations: DataFrame, refunds: DataFrame) -> DataFrame:
     return (
-        lookup(cancellations, first_refunds, ["booking_id"])
+        lookup(cancellations, _first_refunds(refunds), ["booking_id"])
         .where("(refunded_at <= due_at) IS NOT TRUE")
         .drop("refunded_at")
     )
 
 
-def _without_reinstatement(cancellations: DataFrame, evidence: DataFrame, hours: int) -> DataFrame:
-    """Drop the cancellations that a holding status follows within so many hours.
-
-    Time is cut into periods of that length. A cancellation is then cleared either by the last
-    reinstatement in its own period or by the first in the next, so two values per booking and
-    period answer for any number of rows.
-    """
-    length = hours * MICROS_PER_HOUR
-
-    def period_of(instant: str) -> str:
-        return f"unix_micros({instant}) - pmod(unix_micros({instant}), {length})"
-
-    own = period_of("changed_at")
+def _without_reinstatement(
+    cancellations: DataFrame, reinstatements: DataFrame, grace_hours: int
+) -> DataFrame:
     periods = (
-        evidence.dropna(subset="changed_at")
-        .selectExpr("*", f"stack(2, {own}, true, {own} - {length}, false) AS (period, is_own)")
-        .groupBy("booking_id", "period")
+        reinstatements.selectExpr("*", "explode(array(0, 1)) AS ahead")
+        .groupBy("booking_id", F.expr("period - ahead").alias("period"))
         .agg(
-            F.expr("max(IF(is_own, struct(changed_at AS cancelled_at, change_seq), NULL)) AS last_own"),
-            F.expr("min(IF(is_own, NULL, changed_at)) AS first_next"),
+            F.expr("max(last_write) FILTER (WHERE ahead = 0)").alias("last_own"),
+            F.expr("min(first_at) FILTER (WHERE ahead = 1)").alias("first_next"),
         )
     )
-    dated = cancellations.withColumn("period", F.expr(period_of("cancelled_at")))
+    dated = cancellations.withColumn("period", _period("cancelled_at", grace_hours))
     return (
         lookup(dated, periods, ["booking_id", "period"])
-        .where("(last_own > struct(cancelled_at, change_seq) OR first_next <= due_at) IS NOT TRUE")
+        .where("(last_own > struct(cancelled_at AS changed_at, change_seq)) IS NOT TRUE")
+        .where("(first_next <= due_at) IS NOT TRUE")
         .select(*cancellations.columns)
     )
