@@ -103,7 +103,7 @@ class Warehouse:
             merges = self._scan(table, entry.merge_folders, marked)
             newest = first_per_key(merges, entry.key, ["_age"])
             parts = [part.join(merges.select(*entry.key), entry.key, "left_anti") for part in parts]
-            parts.append(newest.where("NOT _dropped"))
+            parts.append(newest.where("_dropped IS NOT TRUE"))
         return union_all(part.select(*schema.names) for part in parts)
 
     def verify(self, *tables: Table) -> None:

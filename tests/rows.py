@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stayspark.model import core, raw
+from stayspark.model.audit import LOAD_RECORDS
 from stayspark.model.table import Table, schema_of
+from stayspark.sources.warehouse import Warehouse
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -136,6 +138,12 @@ def lines(rows: DataFrame) -> list[str]:
     return [", ".join(map(str, row)) for row in rows.collect()]
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[str]]:
+    """All tables of a warehouse, except for the records that every run adds of itself."""
+    names = set(warehouse.table_names()) - {LOAD_RECORDS.full_name}
+    return {name: sorted(lines(warehouse.read(name))) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

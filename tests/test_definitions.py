@@ -1,5 +1,8 @@
 """Every job that SQL can state returns exactly what its definition returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stayspark.catalog import all_jobs
@@ -10,16 +13,25 @@ from tests.comparison import assert_matches_definition, sample_data
 DEFINED = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_odd_rows(spark, odd_data, name):
-    assert_matches_definition(DEFINED[name](spark, odd_data), name, odd_data)
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def comparisons(request, spark, odd_data) -> Iterator[dict[str, Future]]:
+    """The comparisons that were selected, run a few at a time because small jobs mostly wait."""
+    data_dir = odd_data if request.param == "odd" else sample_data(request.param)
+
+    def compare(name: str) -> None:
+        assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)
+
+    selected = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = [params["name"] for params in selected if params.get("comparisons") == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_on_sample_data(spark, name):
-    data_dir = sample_data("sf0.01")
-    assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
-def test_date_dimension(spark, odd_data):
+def test_date_dimension_matches_its_definition(spark, odd_data):
     assert_matches_definition(date_dimension(spark), "date_dimension", odd_data)
