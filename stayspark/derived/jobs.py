@@ -9,7 +9,7 @@ from stayspark.derived import ledger, numbering, rooms, seasons
 from stayspark.loads.screening import inserted
 from stayspark.model.core import BOOKINGS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.model.vocabulary import BOOKING_PREFIX
-from stayspark.operators.conform import with_generated
+from stayspark.operators.conform import assign_keys, with_generated
 from stayspark.sources.files import read_table, read_tables
 from stayspark.sources.warehouse import Append, Warehouse
 
@@ -50,7 +50,7 @@ def payment_schedule(spark: SparkSession, data_dir: str, root: str | None = None
     """Add the deposits and balances that completed stays lack, and report on every instalment."""
     warehouse = Warehouse(spark, root).attach(data_dir, BOOKINGS, PAYMENTS)
     schedule = ledger.payment_schedule(warehouse.read(BOOKINGS), warehouse.read(PAYMENTS))
-    warehouse.commit(Append(PAYMENTS, inserted(schedule)))
+    warehouse.commit(Append(PAYMENTS, assign_keys(inserted(schedule), PAYMENTS)))
     return schedule.select(
         "booking_id",
         "payment_type",

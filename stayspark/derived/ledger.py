@@ -113,9 +113,10 @@ def full_ledger(bookings: DataFrame, terms: Terms = HOUSE_TERMS) -> DataFrame:
 def payment_schedule(
     bookings: DataFrame, payments: DataFrame, terms: Terms = HOUSE_TERMS
 ) -> DataFrame:
-    """The ``instalments``, each with the ``outcome`` of adding it to the stored payments."""
+    """The ``instalments``, as yet without ids, each with the ``outcome`` of adding it."""
+    proposed = screening.begin(instalments(bookings, terms).drop("payment_id"))
     malformed = F.when(~F.expr(_IS_WELL_FORMED), "breaks payment_reference_format")
-    checked = screening.refuse(screening.begin(instalments(bookings, terms)), "invalid", malformed)
+    checked = screening.refuse(proposed, "invalid", malformed)
     return screening.finish(screening.skip_known(checked, payments, PAYMENTS, "booking_id"))
 
 

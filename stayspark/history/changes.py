@@ -15,7 +15,7 @@ from stayspark.model.raw import STATUS_LOG
 from stayspark.model.vocabulary import BOOKING_STATUSES
 from stayspark.operators import ordered
 from stayspark.operators.conform import apply_defaults, assign_keys
-from stayspark.operators.joins import insert_if_absent, lookup, union_all
+from stayspark.operators.joins import insert_if_absent, union_all
 from stayspark.sources.quarantine import rejections
 from stayspark.sources.warehouse import Replace, Warehouse
 
@@ -117,16 +117,14 @@ def capture_status_changes(stored: DataFrame, landing: DataFrame, updates: DataF
         )
         .where(has_known_status())
     )
-    replayed = ordered.with_running(
+    snapshot = stored.withColumnRenamed("booking_status", "stored_status")
+    updated = ordered.with_running(
         status_updates,
         ["booking_id"],
         ["changed_at", "update_id"],
+        parents=snapshot.select("booking_id", "booking_reference", "stored_status"),
         previous_status=ordered.previous("booking_status"),
-    )
-    snapshot = stored.selectExpr("booking_id", "booking_reference", "booking_status AS stored_status")
-    updated = lookup(replayed, snapshot, ["booking_id"], "inner").withColumn(
-        "previous_status", F.coalesce("previous_status", "stored_status")
-    )
+    ).withColumn("previous_status", F.coalesce("previous_status", "stored_status"))
 
     columns = [*STATUS_HISTORY.columns, "booking_reference"]
     inserts = opening_entries(assign_keys(new_bookings, BOOKINGS)).select(*columns)

@@ -10,7 +10,7 @@ from stayspark.functions.payments import is_room_charge
 from stayspark.history.changes import WRITE_ORDER, has_known_status
 from stayspark.model.calendar import REPORTING_CALENDAR, Calendar
 from stayspark.operators import nights, ordered
-from stayspark.operators.joins import lookup, union_all
+from stayspark.operators.joins import union_all
 
 
 def last_write() -> Column:
@@ -21,13 +21,17 @@ def last_write() -> Column:
 def status_transition_summary(changes: DataFrame, bookings: DataFrame) -> DataFrame:
     """How often, and how fast, one status follows another per channel, from ``logged_changes``."""
     timed = ordered.with_running(
-        changes, ["booking_id"], WRITE_ORDER, entered_at=ordered.previous("changed_at")
-    ).where("previous_status IS NOT NULL")
+        changes,
+        ["booking_id"],
+        WRITE_ORDER,
+        parents=bookings.select("booking_id", "booking_channel"),
+        entered_at=ordered.previous("changed_at"),
+    )
     hours = micros_between("entered_at", "changed_at") / MICROS_PER_HOUR
     leaving = F.sum("transitions").over(Window.partitionBy("booking_channel", "previous_status"))
     keys = ("booking_channel", "previous_status", "new_status")
     return (
-        lookup(timed, bookings.select("booking_id", "booking_channel"), ["booking_id"], "inner")
+        timed.where("previous_status IS NOT NULL")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("transitions"),

@@ -1,6 +1,8 @@
 """Finding the rows that a database would refuse: missing values, rules, keys and references.
 
-Every check names its findings by ``table_name``, ``rule_name`` and ``row_key``.
+Every check names its findings by ``table_name``, ``rule_name`` and ``row_key``. The checks
+across rows shuffle only keys, reduced per task. The few bad keys are then staged, so that Spark
+knows their real size and can fetch their rows by a broadcast.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from stayspark.model.table import Field, ForeignKey, Table
 from stayspark.operators.conform import generated_columns
 from stayspark.operators.joins import lookup
+from stayspark.sources.shared_folder import stage
 
 # Findings are stated as a mapping from a label to the SQL condition under which it applies.
 Findings = Mapping[str, str]
@@ -60,7 +63,7 @@ def with_shared_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs more than once, with the number of ``copies``. Nulls never do."""
     keyed = rows.dropna(subset=list(key))
     repeated = keyed.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
-    return lookup(keyed, repeated, key, "inner")
+    return lookup(keyed, stage(repeated), key, "inner")
 
 
 def check_unique(rows: DataFrame, table: Table, key: Sequence[str] | None = None) -> DataFrame:
@@ -81,7 +84,9 @@ def parent_keys(parents: DataFrame, parent: Table, link: ForeignKey) -> DataFram
 
 def check_reference(rows: DataFrame, table: Table, link: ForeignKey, keys: DataFrame) -> DataFrame:
     """One finding per row whose link is set but is not among the ``parent_keys``."""
-    orphans = lookup(rows.where(F.isnotnull(link.column)), keys, link_columns(link), "left_anti")
+    columns = link_columns(link)
+    missing = rows.select(*columns).dropna().distinct().join(keys, columns, "left_anti")
+    orphans = lookup(rows.dropna(subset=columns), stage(missing), columns, "left_semi")
     return _findings(orphans, table, F.lit(link.column), F.col(link.column).alias("missing_id"))
 
 

@@ -51,9 +51,9 @@ def follow_links(links: DataFrame) -> DataFrame:
 def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
     """Group the ``node`` values that are connected, directly or not, by having a ``token`` alike.
 
-    Returns ``node`` and ``group``, the lowest node of the group, for all nodes but the lowest ones
-    themselves. The holders of a token are tied to the lowest among them rather than to each other,
-    so a token that many share costs one edge per holder.
+    Returns ``node`` and ``group``, the lowest node of the group, for the groups of two or more.
+    The holders of a token are tied to the lowest among them rather than to each other, so a token
+    that many share costs one edge per holder.
 
     The edges are then reshaped by the alternating large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), until each group is one star.
@@ -67,11 +67,7 @@ def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
     edges = stage(ties.where("high > low").distinct())
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS node", "low AS group")
-
-
-def _neighbours(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    return edges.selectExpr("explode(array(high, low)) AS node", "low AS group").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """In a star, a node that has a lower neighbour has no other neighbour."""
     return (
-        _neighbours(edges)
+        edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr("count(*) > 1 AND any(neighbour < node)").alias("is_inner"))
         .where("is_inner")

@@ -13,7 +13,7 @@ Cut points only decide where the work happens, never its result. They depend on
 so a task that is run again puts every row into the same slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -85,54 +85,49 @@ def greatest_before(column: str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **measures: Running
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    parents: DataFrame | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed over each group in ascending order, nulls first.
 
     ``order_by`` must tell apart all rows of a group that are not exact copies. Without
     ``group_by``, the whole input is one group. The input is read three times, so materialize it
     first if it is costly.
+
+    ``parents``, with at most one row per group, is inner-joined to the result. Each parent is
+    repeated for the slices of its group, so the join shares the window's shuffle and its balance.
     """
-    placed = rows.withColumn("_place", F.struct(*order_by))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_cuts = partitions * SLICES_PER_PARTITION - 1
-    sliced = _with_slice(_with_cuts(placed, group_by, max_cuts), max_cuts)
-    slice_key = [*group_by, "_slice"]
-
-    # A group with n cuts has n + 1 slices, so this has at most 2 * max_cuts rows.
-    earlier_slices = _up_to(Window.partitionBy(*group_by).orderBy("_slice"), -1)
-    carried = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy(*slice_key)
-        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
-        .select(
-            *slice_key,
-            F.struct(
-                *(m.across(name).over(earlier_slices).alias(name) for name, m in measures.items())
-            ).alias("_carried"),
-        )
-    )
+    placed = rows.withColumn("_place", F.struct(*order_by))
+    cuts = _draw_cuts(placed, group_by, max_cuts)
+    sliced = _with_slice(_with_cuts(placed, cuts, group_by), max_cuts)
 
+    slice_key = [*group_by, "_slice"]
     own_slice = Window.partitionBy(*slice_key).orderBy(*order_by)
-    local = sliced.select(
-        *rows.columns,
-        "_slice",
-        *(measure.within(own_slice).alias(name) for name, measure in measures.items()),
-    )
-    return lookup(local, F.broadcast(carried), slice_key).select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(name), F.col("_carried")[name]).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
-
-
-def _with_cuts(placed: DataFrame, group_by: Sequence[str], max_cuts: int) -> DataFrame:
-    """Add ``_cuts``, the sorted cut points of the row's group: its rows with the lowest hashes."""
+    within = (measure.within(own_slice).alias(name) for name, measure in measures.items())
+    local = sliced.select(*rows.columns, "_slice", *within)
+    if parents is not None:
+        slices = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.array_size("_cuts"))))
+        repeated = _with_cuts(parents, cuts, group_by).withColumn("_slice", slices).drop("_cuts")
+        local = local.join(repeated, slice_key)
+
+    carried = F.broadcast(_carried_into_slices(sliced, group_by, measures))
+    combined = {
+        name: measure.combine(F.col(name), F.col("_carried")[name])
+        for name, measure in measures.items()
+    }
+    return lookup(local, carried, slice_key).withColumns(combined).drop("_slice", "_carried")
+
+
+def _draw_cuts(placed: DataFrame, group_by: Sequence[str], max_cuts: int) -> DataFrame:
+    """The places of the ``max_cuts`` rows with the lowest hashes, as one sorted array per group."""
     # Only one row in max_cuts enters the draw, which keeps the draw smaller than a normal task.
     entry_threshold = -(2**63) + 2**64 // max_cuts
-    cuts = (
+    return (
         placed.select(F.xxhash64(*group_by, "_place").alias("_draw"), *group_by, "_place")
         .where(F.col("_draw") < entry_threshold)
         .orderBy("_draw", *group_by, "_place")
@@ -140,9 +135,12 @@ def _with_cuts(placed: DataFrame, group_by: Sequence[str], max_cuts: int) -> Dat
         .groupBy(*group_by)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
+
+
+def _with_cuts(rows: DataFrame, cuts: DataFrame, group_by: Sequence[str]) -> DataFrame:
     if group_by:
-        return lookup(placed, F.broadcast(cuts), group_by)
-    return placed.withColumn("_cuts", cuts.scalar())
+        return lookup(rows, F.broadcast(cuts), group_by)
+    return rows.withColumn("_cuts", cuts.scalar())
 
 
 def _with_slice(rows: DataFrame, max_cuts: int) -> DataFrame:
@@ -157,3 +155,17 @@ def _with_slice(rows: DataFrame, max_cuts: int) -> DataFrame:
         advance = f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
         rows = rows.withColumn("_slice", F.expr(advance))
     return rows
+
+
+def _carried_into_slices(
+    sliced: DataFrame, group_by: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
+    """What came before each slice of the groups that were cut: at most two rows per cut."""
+    earlier = _up_to(Window.partitionBy(*group_by).orderBy("_slice"), -1)
+    carried = (measure.across(name).over(earlier).alias(name) for name, measure in measures.items())
+    return (
+        sliced.where("_cuts IS NOT NULL")
+        .groupBy(*group_by, "_slice")
+        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+        .select(*group_by, "_slice", F.struct(*carried).alias("_carried"))
+    )

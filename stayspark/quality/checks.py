@@ -9,6 +9,7 @@ from stayspark.functions.payments import is_captured, is_completed_refund
 from stayspark.model.table import TOTAL_MONEY
 from stayspark.operators import overlaps
 from stayspark.operators.joins import lookup
+from stayspark.sources.shared_folder import stage
 from stayspark.sources.warehouse import Warehouse
 
 QUALITY_REPORT = "audit.quality_report"
@@ -97,7 +98,7 @@ def all_checks_pass(warehouse: Warehouse) -> bool:
 
 def quality_hotspots(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """How many bookings fail each check, and any check, per hotel and channel."""
-    contested = overlaps.contested_spans(bookings.where(holds_room()))
+    contested = stage(overlaps.contested_spans(bookings.where(holds_room())))
     is_overlapping = holds_room() & F.isnotnull("rivals")
     is_affected = _is_unreconciled() | _is_unrefunded() | is_overlapping
     return (

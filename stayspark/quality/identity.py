@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.functions.money import total
+from stayspark.functions.money import or_zero
 from stayspark.functions.text import ascii_lower
 from stayspark.operators.graphs import groups_by_shared_token
 from stayspark.operators.joins import lookup
@@ -22,19 +22,30 @@ def contact_details() -> Column:
 
 
 def duplicate_guest_clusters(guests: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Each guest's cluster of profiles connected by e-mail or phone, with the cluster's totals."""
+    """Each guest's cluster of profiles connected by e-mail or phone, with the cluster's totals.
+
+    Most guests are a cluster of one, and are never grouped again.
+    """
     tokens = guests.select("guest_id", F.explode(contact_details())).toDF("node", "token").dropna()
-    groups = groups_by_shared_token(tokens).withColumnRenamed("node", "guest_id")
-    members = guests.join(groups, "guest_id", "left").select(
-        "guest_id", F.coalesce("group", "guest_id").alias("cluster_id")
-    )
+    members = groups_by_shared_token(tokens).toDF("guest_id", "cluster_id")
+    totals = stay_totals(bookings)
     clusters = (
-        members.join(stay_totals(bookings), "guest_id", "left")
+        members.join(totals, "guest_id", "left")
         .groupBy("cluster_id")
         .agg(
-            F.count("*").alias("cluster_size"),
-            F.zeroifnull(F.sum("completed_stays")).alias("cluster_stays"),
-            total("lifetime_room_revenue").alias("cluster_revenue"),
+            F.count("*").alias("size"),
+            F.sum("completed_stays").alias("stays"),
+            F.sum("lifetime_room_revenue").alias("revenue"),
+        )
+    )
+    return (
+        guests.join(totals, "guest_id", "left")
+        .join(lookup(members, clusters, ["cluster_id"]), "guest_id", "left")
+        .select(
+            "guest_id",
+            F.coalesce("cluster_id", "guest_id").alias("cluster_id"),
+            F.coalesce("size", F.lit(1)).alias("cluster_size"),
+            F.coalesce("stays", "completed_stays", F.lit(0)).alias("cluster_stays"),
+            or_zero(F.coalesce("revenue", "lifetime_room_revenue")).alias("cluster_revenue"),
         )
     )
-    return lookup(members, clusters, ["cluster_id"])

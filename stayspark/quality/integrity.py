@@ -1,13 +1,15 @@
 """The declared keys and rules, checked across a set of tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayspark.concurrency import concurrently
 from stayspark.functions.landing import is_missing
 from stayspark.model import core, raw
-from stayspark.model.table import Field, Table
+from stayspark.model.table import Field, ForeignKey, Table
 from stayspark.operators import constraints
 from stayspark.operators.joins import union_all
 
@@ -19,6 +21,11 @@ def _once(findings: DataFrame, table: Table) -> DataFrame:
     return findings.distinct() if table.layer == "raw" else findings
 
 
+def _all_findings(tables: Tables, checks: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    return union_all(concurrently(spark, checks))
+
+
 def broken_rules(tables: Tables) -> DataFrame:
     """Every row that breaks a rule of its table, once per rule."""
     return union_all(
@@ -30,20 +37,20 @@ def broken_rules(tables: Tables) -> DataFrame:
 
 def repeated_keys(tables: Tables) -> DataFrame:
     """Every row whose business key another row of its table has too."""
-    return union_all(
-        constraints.check_unique(rows, table) for table, rows in tables.items() if table.business_key
-    )
+    checks = (partial(constraints.check_unique, rows, table) for table, rows in tables.items())
+    return _all_findings(tables, checks)
 
 
 def broken_references(tables: Tables) -> DataFrame:
     """Every row whose parent is missing, or is in another hotel where it has to be in the same."""
-    findings = []
-    for table, rows in tables.items():
-        for link in table.foreign_keys:
-            parent = core.BY_NAME[link.parent]
-            keys = constraints.parent_keys(tables[parent], parent, link)
-            findings.append(_once(constraints.check_reference(rows, table, link, keys), table))
-    return union_all(findings)
+
+    def check(table: Table, link: ForeignKey) -> DataFrame:
+        parent = core.BY_NAME[link.parent]
+        keys = constraints.parent_keys(tables[parent], parent, link)
+        return _once(constraints.check_reference(tables[table], table, link, keys), table)
+
+    checks = (partial(check, table, link) for table in tables for link in table.foreign_keys)
+    return _all_findings(tables, checks)
 
 
 def repeated_emails(guests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from stayspark.functions.money import total
 from stayspark.functions.payments import is_completed_refund, is_room_charge
 from stayspark.operators import ordered
 from stayspark.operators.graphs import follow_links
-from stayspark.operators.joins import lookup
+from stayspark.operators.joins import lookup, union_all
 from stayspark.sources.shared_folder import checkpoint
 
 
@@ -75,26 +75,23 @@ def payment_chain_roots(payments: DataFrame) -> DataFrame:
     A chain is ``rooted`` if it ends at a payment without a link, ``dangling`` if its last link
     leads nowhere, and ``cyclic`` if it has no end. Only payments with a link enter the walk.
     """
-    is_linked = F.isnotnull("related_payment_id")
-    links = payments.where(is_linked).selectExpr("payment_id AS node", "related_payment_id AS parent")
-    originals = payments.where(~is_linked).selectExpr("payment_id AS end", "true AS is_rooted")
+    nodes = payments.selectExpr("payment_id AS node", "related_payment_id AS parent")
+    links, originals = nodes.where("parent IS NOT NULL"), nodes.where("parent IS NULL")
+    roots = originals.selectExpr("node AS end", "true AS is_rooted")
     traced = checkpoint(
-        lookup(follow_links(links), originals, ["end"]).selectExpr(
-            "node AS payment_id",
+        lookup(follow_links(links), roots, ["end"]).selectExpr(
+            "node",
             "IF(is_rooted, 'rooted', 'dangling') AS chain_state",
-            "IF(is_rooted, end, last_node) AS root_payment_id",
+            "IF(is_rooted, end, last_node) AS root",
             "CAST(IF(is_rooted, steps, steps - 1) AS INT) AS depth",
         )
     )
-    descendants = traced.where("depth > 0").groupBy("root_payment_id").agg(F.count("*").alias("n"))
-    rooted = payments.join(traced, "payment_id", "left").selectExpr(
-        "payment_id",
-        "IF(related_payment_id IS NULL, 'rooted', coalesce(chain_state, 'cyclic')) AS chain_state",
-        "IF(related_payment_id IS NULL, payment_id, root_payment_id) AS root_payment_id",
-        "IF(related_payment_id IS NULL, 0, depth) AS depth",
+    own_roots = originals.selectExpr("node", "'rooted' AS chain_state", "node AS root", "0 AS depth")
+    descendants = traced.where("depth > 0").groupBy("root").agg(F.count("*").alias("descendants"))
+    sized = lookup(traced.union(own_roots), descendants, ["root"]).withColumn(
+        "chain_size", F.zeroifnull("descendants") + 1
     )
-    return (
-        lookup(rooted, descendants, ["root_payment_id"])
-        .withColumn("chain_size", F.when(F.isnotnull("depth"), F.zeroifnull("n") + 1))
-        .drop("n")
+    cyclic = links.join(traced, "node", "left_anti").selectExpr("node", "'cyclic' AS chain_state")
+    return union_all([sized, cyclic]).selectExpr(
+        "node AS payment_id", "chain_state", "root AS root_payment_id", "depth", "chain_size"
     )

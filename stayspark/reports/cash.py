@@ -10,7 +10,6 @@ from stayspark.functions.payments import effective_at, is_captured, is_failed, i
 from stayspark.model.table import TOTAL_MONEY
 from stayspark.model.vocabulary import HOME_ZONE
 from stayspark.operators import ordered
-from stayspark.operators.joins import lookup
 
 
 def cash_totals() -> list[Column]:
@@ -76,15 +75,16 @@ def booking_running_balance(payments: DataFrame, bookings: DataFrame) -> DataFra
         effective_at().alias("moved_at"),
         F.when(is_captured(), amount).otherwise(-amount).alias("signed_amount"),
     )
+    owed = F.when(is_active(), stay_revenue()).otherwise(0).alias("owed")
     statement = ordered.with_running(
         movements,
         ["booking_id"],
         ["moved_at", "payment_id"],
+        parents=bookings.select("booking_id", owed),
         line_number=ordered.position(),
         net_paid=ordered.total("signed_amount"),
     )
-    owed = F.when(is_active(), stay_revenue()).otherwise(0).alias("owed")
-    return lookup(statement, bookings.select("booking_id", owed), ["booking_id"], "inner").select(
+    return statement.select(
         "payment_id",
         "booking_id",
         "line_number",

@@ -10,7 +10,6 @@ from stayspark.functions.dates import months_apart
 from stayspark.functions.money import percentage, ratio, total
 from stayspark.model.table import TOTAL_MONEY
 from stayspark.operators import ordered
-from stayspark.operators.joins import lookup
 
 # The fewest completed stays of each segment, in rising order.
 SEGMENTS = {"No completed stay": 0, "One-time guest": 1, "Repeat guest": 2, "Loyal guest": 5}
@@ -106,11 +105,12 @@ def guest_return_gaps(bookings: DataFrame, guests: DataFrame) -> DataFrame:
         stays,
         ["guest_id"],
         ["check_in_date", "booking_id"],
+        parents=guests.select("guest_id"),
         stay_number=ordered.position(),
         before=ordered.previous("stay"),
         revenue_to_date=ordered.total("revenue"),
     )
-    return lookup(in_sequence, guests.select("guest_id"), ["guest_id"], "inner").select(
+    return in_sequence.select(
         "booking_id",
         "guest_id",
         "stay_number",
