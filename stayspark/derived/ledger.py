@@ -67,6 +67,7 @@ def _balance(terms: Terms) -> Column:
 def _payments(bookings: DataFrame, terms: Terms, *entries: Column) -> DataFrame:
     """One payment per booking and entry, leaving out amounts that a payment cannot have."""
     number = F.regexp_replace("booking_reference", terms.strip, "")
+    reference = F.concat_ws("-", F.lit("PAY"), F.upper("payment_type"), number)
     method = F.lit(terms.methods[0])
     if len(terms.methods) > 1:
         choice = hash_score("booking_reference") % len(terms.methods)
@@ -77,7 +78,7 @@ def _payments(bookings: DataFrame, terms: Terms, *entries: Column) -> DataFrame:
         .where("amount > 0")
         .withColumns(
             {
-                "payment_reference": F.concat_ws("-", F.lit("PAY"), F.upper("payment_type"), number),
+                "payment_reference": reference,
                 "payment_method": method,
                 "provider_name": F.lit(terms.provider_name).cast("string"),
             }
@@ -88,7 +89,7 @@ def _payments(bookings: DataFrame, terms: Terms, *entries: Column) -> DataFrame:
 
 
 def instalments(bookings: DataFrame, terms: Terms = HOUSE_TERMS) -> DataFrame:
-    """For completed stays: a deposit an hour after booking, and the balance as arrival day begins."""
+    """For completed stays: a deposit an hour after booking, and the balance on arrival day."""
     return _payments(bookings.where(is_completed()), terms, _deposit(terms), _balance(terms))
 
 
@@ -138,12 +139,10 @@ def cancellation_ledger(
         bookings.where(is_cancelled()), "booking_id", "left_semi"
     )
     deposit_order = ["payment_reference", "payment_id"]
-    all_deposits = union_all([stored_deposits, new_deposits])
-    refundable = checkpoint(
-        first_per_key(
-            all_deposits.select("booking_id", "amount", *deposit_order), ["booking_id"], deposit_order
-        )
+    deposits = union_all([stored_deposits, new_deposits]).select(
+        "booking_id", "amount", *deposit_order
     )
+    refundable = checkpoint(first_per_key(deposits, ["booking_id"], deposit_order))
     new_refunds = absent(refunds(bookings, refundable, terms)).join(
         refundable.selectExpr("booking_id", "payment_reference AS related_payment_reference"),
         "booking_id",

@@ -9,7 +9,10 @@ from stayspark.functions.text import numbered_reference
 from stayspark.operators import ordered
 
 
-def assign_references(rows: DataFrame, order_by: Sequence[str], prefix: str, width: int) -> DataFrame:
+def assign_references(
+    rows: DataFrame, order_by: Sequence[str], prefix: str, width: int
+) -> DataFrame:
     """Add ``sequence``, the row's place in a total order, and ``new_reference``, made from it."""
     numbered = ordered.with_running(rows, [], order_by, sequence=ordered.position())
-    return numbered.withColumn("new_reference", numbered_reference(prefix, F.col("sequence"), width))
+    reference = numbered_reference(prefix, F.col("sequence"), width)
+    return numbered.withColumn("new_reference", reference)

@@ -34,7 +34,8 @@ SPLIT_LABELS = ("a", "b", "c")
 
 def _of_season(seasons: Sequence[Season], value: Callable[[Season], object]) -> Column:
     by_month = {month: value(season) for season in seasons for month in season.months}
-    return F.element_at(F.lit([by_month[month] for month in range(1, 13)]), F.month("check_in_date"))
+    values = F.lit([by_month[month] for month in range(1, 13)])
+    return F.element_at(values, F.month("check_in_date"))
 
 
 def with_list_price(bookings: DataFrame, rooms: DataFrame, room_types: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def with_list_price(bookings: DataFrame, rooms: DataFrame, room_types: DataFrame
 
 
 def reference_surcharge(steps: int = 15) -> Column:
-    """One of ``steps`` surcharges, a percent apart, picked by the number in the reference."""
+    """One of ``steps`` surcharges, a percent apart, picked by the booking's number."""
     digits = F.regexp_substr("booking_reference", F.lit(rf"(?<=\A{BOOKING_PREFIX})[0-9]{{1,18}}\z"))
     return F.zeroifnull(digits.cast("bigint") % steps) * F.lit(Decimal("0.01"))
 
@@ -73,7 +74,7 @@ def hash_split(
 ) -> DataFrame:
     """Label stays by the hash of their key, so that a label depends on no other row."""
     cut_offs = _of_season(seasons, lambda season: list(season.cut_offs))
-    passed = sum((F.col("score") >= cut_offs[index]).cast("int") for index in range(len(labels) - 1))
+    passed = sum((F.col("score") >= cut_offs[n]).cast("int") for n in range(len(labels) - 1))
     return stays.withColumn("score", hash_score(key)).select(
         key,
         _of_season(seasons, lambda season: season.name).alias("stratum"),

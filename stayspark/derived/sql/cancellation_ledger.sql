@@ -4,7 +4,8 @@ WITH cancelled AS (
     WHERE booking_status = 'cancelled' AND regexp_full_match(number, '[A-Z0-9-]*')
 ), new_deposits AS (
     SELECT 'PAY-DEPOSIT-' || number AS payment_reference, booking_id, 'deposit' AS payment_type,
-           'captured' AS payment_status, try_cast(round(revenue * 0.25, 2) AS DECIMAL(12, 2)) AS amount,
+           'captured' AS payment_status,
+           try_cast(round(revenue * 0.25, 2) AS DECIMAL(12, 2)) AS amount,
            booked_at + to_hours(1) AS processed_at, NULL::TEXT AS related_payment_reference
     FROM cancelled
     WHERE amount > 0 AND 'PAY-DEPOSIT-' || number NOT IN (SELECT payment_reference FROM payments)

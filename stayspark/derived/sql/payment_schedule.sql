@@ -17,6 +17,7 @@ WITH instalments AS (
 )
 SELECT *, CASE WHEN payment_reference NOT SIMILAR TO 'PAY-[A-Z0-9-]+' THEN 'invalid'
                WHEN payment_reference IN (SELECT payment_reference FROM payments) THEN 'skipped'
-               WHEN booking_id > min(booking_id) OVER (PARTITION BY payment_reference) THEN 'skipped'
+               WHEN booking_id > min(booking_id) OVER (PARTITION BY payment_reference)
+                   THEN 'skipped'
                ELSE 'inserted' END AS outcome
 FROM proposed

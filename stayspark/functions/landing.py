@@ -25,14 +25,14 @@ FORMS = {
 
 def default_of(field: Field, now: Column) -> Column:
     """The value of a column that the sender left out; null if it has no default."""
-    return now if field.default is NOW else F.lit(field.default).cast(field.dtype.simpleString())
+    return now if field.default is NOW else F.lit(field.default).cast(field.sql_type)
 
 
 def read_value(text: str, field: Field, now: Column) -> Column:
     """The value that the column named ``text`` stands for; null if it is unreadable."""
     value = text
     if field.dtype != TEXT:
-        cast = f"try_cast({text} AS {field.dtype.simpleString()})"
+        cast = f"try_cast({text} AS {field.sql_type})"
         value = f"IF({matches(text, FORMS[field.dtype])}, {cast}, NULL)"
     return F.when(F.expr(f"{text} = ''"), default_of(field, now)).otherwise(F.expr(value))
 

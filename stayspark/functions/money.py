@@ -15,8 +15,8 @@ def _column(value: Column | str) -> Column:
 def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """A quotient rounded once, half away from zero; null when the denominator is 0.
 
-    Spark's decimal ``/`` and ``avg`` already round, so rounding their result can move a value just
-    below a tie upwards. An integral division cuts off after one spare digit instead.
+    Spark's decimal ``/`` and ``avg`` give rounded results, and rounding those again can lift a
+    value just below a tie. An integral division cuts off after one spare digit instead.
     """
     digits = places + 1
     scaled = _column(numerator).cast("decimal(28,2)") * 10**digits

@@ -86,7 +86,9 @@ def status_log_drift(log: DataFrame, bookings: DataFrame) -> DataFrame:
         .groupBy("booking_id")
         .agg(last_write().alias("last"))
         .selectExpr(
-            "booking_id", "last.booking_status AS logged_status", "last.changed_at AS last_changed_at"
+            "booking_id",
+            "last.booking_status AS logged_status",
+            "last.changed_at AS last_changed_at",
         )
     )
     problem = """CASE WHEN logged_status IS NULL THEN 'no_log'
@@ -107,7 +109,10 @@ def booking_status_at_payment(payments: DataFrame, log: DataFrame) -> DataFrame:
     at the same instant, and carries the latest write forward.
     """
     writes = log.where(has_known_status()).selectExpr(
-        "booking_id", "changed_at AS instant", "change_seq", "struct(booking_status, change_seq) AS write"
+        "booking_id",
+        "changed_at AS instant",
+        "change_seq",
+        "struct(booking_status, change_seq) AS write",
     )
     moments = payments.select(
         "booking_id",

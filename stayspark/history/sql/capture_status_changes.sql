@@ -2,7 +2,8 @@ WITH statuses AS (
     SELECT unnest(['pending', 'confirmed', 'checked_in', 'checked_out', 'cancelled', 'no_show'])
 ), status_updates AS (
     SELECT * FROM {{update_assignments}}
-    WHERE table_name = 'bookings' AND column_name = 'booking_status' AND new_value IN (FROM statuses)
+    WHERE table_name = 'bookings' AND column_name = 'booking_status'
+        AND new_value IN (FROM statuses)
 )
 SELECT 'update' AS operation, update_id AS source_id, booking_reference,
        coalesce(lag(new_value) OVER (PARTITION BY row_id ORDER BY issued_at, update_id),

@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT *, unnest(range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT *, unnest(range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM {{usable_log}}
 ), standing AS (
     SELECT * FROM seen

@@ -13,7 +13,6 @@ from stayspark.learning.common import damped
 from stayspark.sources.shared_folder import checkpoint
 
 MEASURES = ("recency_days", "completed_stays", "lifetime_room_revenue")
-SNAPSHOT_DAY = date(2026, 1, 15)
 
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
 STARTS = 3
@@ -46,7 +45,8 @@ def cluster(points: DataFrame, clusters: int = 4) -> DataFrame:
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(examples)
 
     means = assigned.groupBy("prediction").agg(F.avg("lifetime_room_revenue").alias("revenue"))
-    by_revenue = means.agg(F.sort_array(F.collect_list(F.struct("revenue", "prediction")))["prediction"])
+    ranking = F.sort_array(F.collect_list(F.struct("revenue", "prediction")))
+    by_revenue = means.agg(ranking["prediction"])
     number = F.array_position(by_revenue.scalar(), F.col("prediction")).cast("int")
     return assigned.select(*points.columns, number.alias("cluster_id"))
 

@@ -32,8 +32,9 @@ def damped(value: Column) -> Column:
 
 def waves(day: str, name: str, period: float, harmonics: int) -> dict[str, Column]:
     """Sines and cosines that describe where a day lies within a recurring period."""
+    angle = F.unix_date(day) * (math.tau / period)
     return {
-        f"{name}_{wave.__name__}_{harmonic}": wave(F.unix_date(day) * (math.tau * harmonic / period))
+        f"{name}_{wave.__name__}_{harmonic}": wave(harmonic * angle)
         for harmonic in range(1, harmonics + 1)
         for wave in (F.sin, F.cos)
     }
@@ -93,13 +94,15 @@ def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFram
     outranked = F.sum("negatives").over(Window.orderBy("pool")) - F.col("negatives") / 2
     return pools.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(positives + negatives), 0) AS examples",
-        "try_divide(try_divide(sum(positives * outranked), sum(positives)), sum(negatives)) AS roc_auc",
+        "try_divide(sum(positives * outranked), 1D * sum(positives) * sum(negatives)) AS roc_auc",
         "try_divide(sum(expected), sum(positives + negatives)) AS mean_probability",
         "try_divide(sum(positives), sum(positives + negatives)) AS actual_share",
     )
 
 
-def error_beside_baseline(scored: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
+def error_beside_baseline(
+    scored: DataFrame, actual: str, predicted: str, baseline: str
+) -> DataFrame:
     """One row with the mean absolute error of a prediction and of the simple guess it must beat."""
     return scored.selectExpr(
         "count(*) AS examples",

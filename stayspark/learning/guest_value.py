@@ -87,10 +87,11 @@ def forecast(stays: DataFrame, guests: DataFrame, year: Calendar) -> DataFrame:
 
 
 def quality(scores: DataFrame) -> DataFrame:
-    """How well returns were ranked, and the share of revenue that the top fifth of guests brought."""
+    """How well returns were ranked, and the share of revenue that the top fifth brought."""
     top_fifth = scores.agg(F.percentile_approx("expected_revenue", 0.8)).scalar()
+    share = F.try_divide(total("actual_revenue", F.col("is_top")), total("actual_revenue"))
     top_share = scores.withColumn("is_top", F.col("expected_revenue") > top_fifth).agg(
-        F.try_divide(total("actual_revenue", F.col("is_top")), total("actual_revenue")).cast("double")
+        share.cast("double")
     )
     ranking = common.ranking_quality(scores, "returned", "return_probability")
     return ranking.withColumn("top_fifth_revenue_share", top_share.scalar())

@@ -12,7 +12,7 @@ from stayspark.derived.seasons import with_list_price
 from stayspark.functions.bookings import is_completed
 from stayspark.learning import behaviour, cancellation, common, guest_value, occupancy, pricing
 from stayspark.learning.common import TEST_YEAR
-from stayspark.model.calendar import Calendar
+from stayspark.model.calendar import SNAPSHOT_DAY, Calendar
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, ROOM_TYPES, ROOMS
 from stayspark.operators.nights import within
 from stayspark.reports import grids
@@ -93,10 +93,7 @@ def guest_value_forecast(
 
 
 def guest_behaviour_clusters(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    today: date = behaviour.SNAPSHOT_DAY,
+    spark: SparkSession, data_dir: str, root: str | None = None, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Sort the guests who stayed into four learned segments, and publish what marks each."""
     bookings, guests = read_tables(spark, data_dir, BOOKINGS, GUESTS)

@@ -13,7 +13,7 @@ from stayspark.sources.warehouse import Append, Step, Warehouse
 
 
 def screen_guests(landing: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge each landing guest: ``invalid``, ``skipped``, ``email_conflict`` or ``inserted``."""
+    """Mark each landing guest ``invalid``, ``skipped``, ``email_conflict`` or ``inserted``."""
     typed = assign_keys(read_feed(landing, GUEST_FEED), GUESTS)
     rows = checkpoint(screening.refuse(screening.begin(typed), "invalid", defects(GUEST_FEED)))
     rows = stage(screening.skip_known(rows, stored, GUESTS))

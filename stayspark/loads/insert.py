@@ -12,7 +12,7 @@ from stayspark.operators import constraints
 from stayspark.operators.conform import apply_defaults, assign_keys
 from stayspark.operators.joins import lookup, touched_by
 from stayspark.sources.quarantine import as_json, quarantine
-from stayspark.sources.shared_folder import stage
+from stayspark.sources.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Append, Warehouse
 
 
@@ -37,27 +37,10 @@ def append_validated(
     If ``strict``, one bad row raises ``ConstraintViolation``; otherwise bad rows are quarantined.
     With ``skip_known``, a row whose business key is stored or came earlier is passed over.
     """
-    stored = warehouse.read(table)
     rows = stage(_validated(batch, table, F.current_timestamp() if now is None else now))
-    own_links = [link for link in table.foreign_keys if link.parent == table.name]
-
-    for link in table.foreign_keys:
-        if link not in own_links:
-            missing = F.when(F.isnotnull("_open_link"), f"no parent for {link.column}")
-            rows = stage(screening.refuse(_with_open_link(warehouse, rows, link), "unresolved", missing))
-    if skip_known:
-        rows = stage(screening.skip_known(rows, stored, table, "_position"))
-    for key in filter(None, [table.business_key, table.primary_key]):
-        rows = stage(screening.refuse_repeated(rows, stored, key))
-    if table is core.GUESTS:
-        rows = screening.refuse_shared_emails(rows, stored)
-    if table is core.BOOKINGS:
-        rows = screening.refuse_overlaps(rows, stored)
-    for link in own_links:
-        rows = _with_open_link(warehouse, rows, link)
-        rows = screening.refuse_dangling(rows, table.id_column, F.col("_open_link"))
-    verdicts = screening.finish(rows)
-
+    rows = _refuse_orphans(warehouse, table, rows)
+    rows = _refuse_known_keys(warehouse.read(table), table, rows, skip_known)
+    verdicts = screening.finish(_refuse_conflicts(warehouse, table, rows))
     _commit(warehouse, table, verdicts, strict)
     return verdicts.select(*(field.name for field in table.given_fields), "outcome", "reason")
 
@@ -75,23 +58,61 @@ def _validated(batch: DataFrame, table: Table, now: Column) -> DataFrame:
     if table.id_column not in batch.columns:
         rows = assign_keys(apply_defaults(rows, table, now), table)
     unreadable = {
-        f"unreadable {name}": f"_sent.{name} IS NOT NULL AND {name} IS NULL" for name in batch.columns
+        f"unreadable {name}": f"_sent.{name} IS NOT NULL AND {name} IS NULL"
+        for name in batch.columns
     }
     defects = {**unreadable, **constraints.row_defects(table, table.given_fields)}
     complete = screening.begin(apply_defaults(rows, table, now))
     return screening.refuse(complete, "invalid", constraints.describe(defects))
 
 
-def _with_open_link(warehouse: Warehouse, rows: DataFrame, link: ForeignKey) -> DataFrame:
-    """Set ``_open_link`` to the value of a foreign key where no stored parent has it."""
-    parent = core.BY_NAME[link.parent]
-    columns = constraints.link_columns(link)
-    keys = touched_by(constraints.parent_keys(warehouse.read(parent), parent, link), rows, columns)
-    return (
-        lookup(rows, keys.withColumn("_found", F.lit(True)), columns)
-        .withColumn("_open_link", F.when(F.isnull("_found"), F.col(link.column)))
-        .drop("_found")
-    )
+def _refuse_orphans(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Check the foreign keys that lead to other tables."""
+    links = [link for link in table.foreign_keys if link.parent != table.name]
+    if not links:
+        return rows
+    missing = {f"no parent for {link.column}": _is_open(link) for link in links}
+    marked = _with_parents_found(warehouse, rows, links)
+    return stage(screening.refuse(marked, "unresolved", constraints.describe(missing)))
+
+
+def _refuse_known_keys(stored: DataFrame, table: Table, rows: DataFrame, skip: bool) -> DataFrame:
+    if skip:
+        rows = screening.skip_known(rows, stored, table, "_position")
+    elif table.business_key:
+        rows = screening.refuse_repeated(rows, stored, table.business_key)
+    return screening.refuse_repeated(stage(rows), stored, table.primary_key)
+
+
+def _refuse_conflicts(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Check what only one table has. It comes last, since it depends on which rows get in."""
+    if table is core.GUESTS:
+        return screening.refuse_shared_emails(stage(rows), warehouse.read(table))
+    if table is core.BOOKINGS:
+        return screening.refuse_overlaps(stage(rows), warehouse.read(table))
+    if table is core.PAYMENTS:
+        link = core.RELATED_PAYMENT
+        marked = checkpoint(_with_parents_found(warehouse, stage(rows), [link]))
+        open_link = F.when(F.expr(_is_open(link)), F.col(link.column))
+        return screening.refuse_dangling(marked, table.id_column, open_link)
+    return rows
+
+
+def _with_parents_found(
+    warehouse: Warehouse, rows: DataFrame, links: list[ForeignKey]
+) -> DataFrame:
+    """Add a ``_found_`` column per link, which is null unless a stored parent has its value."""
+    marked = rows
+    for link in links:
+        parent, columns = core.BY_NAME[link.parent], constraints.link_columns(link)
+        keys = constraints.parent_keys(warehouse.read(parent), parent, link)
+        found = touched_by(keys, rows, columns).withColumn(f"_found_{link.column}", F.lit(True))
+        marked = lookup(marked, found, columns)
+    return marked
+
+
+def _is_open(link: ForeignKey) -> str:
+    return f"{link.column} IS NOT NULL AND _found_{link.column} IS NULL"
 
 
 def _commit(warehouse: Warehouse, table: Table, verdicts: DataFrame, strict: bool) -> None:

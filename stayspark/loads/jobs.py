@@ -31,7 +31,9 @@ def _outcomes(verdicts: DataFrame, *written: str) -> DataFrame:
     return verdicts.selectExpr("landing_id", "outcome", *shown)
 
 
-def _updated(spark: SparkSession, data_dir: str, root: str | None, *tables: Table) -> list[DataFrame]:
+def _updated(
+    spark: SparkSession, data_dir: str, root: str | None, *tables: Table
+) -> list[DataFrame]:
     warehouse = Warehouse(spark, root).attach(data_dir, *tables)
     updates.apply_updates(warehouse, read_table(spark, data_dir, raw.ROW_UPDATES), *tables)
     return [updates.with_update_outcome(warehouse, table) for table in tables]
@@ -77,9 +79,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str, root: str | None = None
     """Stage the first landing row of each new guest, booking and payment; list all staged keys."""
     feeds = _FEEDS_BY_REFERENCE
     warehouse = Warehouse(spark, root).attach(data_dir, *(feed.target for feed in feeds))
-    warehouse.commit(
-        *(stage_new_keys(warehouse, feed, read_table(spark, data_dir, feed.source)) for feed in feeds)
-    )
+    landed = {feed: read_table(spark, data_dir, feed.source) for feed in feeds}
+    warehouse.commit(*(stage_new_keys(warehouse, feed, rows) for feed, rows in landed.items()))
     return union_all(
         warehouse.read(staging_table(feed)).select(
             F.lit(feed.target.name).alias("table_name"),
@@ -143,14 +144,13 @@ def refresh_facts(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Start bookings, payments and history over from the landing bookings; sum up each booking."""
     warehouse = Warehouse(spark, root).attach(data_dir, *bookings.PARENTS, BOOKINGS, PAYMENTS)
     bookings.refresh_facts(warehouse, read_table(spark, data_dir, raw.BOOKINGS))
-    count = F.count("*")
-    history = warehouse.read(STATUS_HISTORY).groupBy("booking_id").agg(count.alias("history_rows"))
-    paid = warehouse.read(PAYMENTS).groupBy("booking_id").agg(count.alias("payment_rows"), *cash_totals())
+    history = warehouse.read(STATUS_HISTORY).groupBy("booking_id")
+    paid = warehouse.read(PAYMENTS).groupBy("booking_id")
     totals = ["history_rows", "payment_rows", "captured_amount", "refunded_amount"]
     return (
         warehouse.read(BOOKINGS)
-        .join(history, "booking_id", "left")
-        .join(paid, "booking_id", "left")
+        .join(history.agg(F.count("*").alias("history_rows")), "booking_id", "left")
+        .join(paid.agg(F.count("*").alias("payment_rows"), *cash_totals()), "booking_id", "left")
         .select("booking_reference", "booking_status", "room_revenue_amount", *totals)
         .fillna(0, subset=totals)
     )

@@ -27,7 +27,8 @@ def has_key(key: Sequence[str]) -> Column:
 def with_id(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Add the id of the stored row with each row's business key; null unless there is just one."""
     usable = stored.where(has_key(table.business_key))
-    return lookup(rows, holders(usable, table).where("holders = 1").drop("holders"), table.business_key)
+    single = holders(usable, table).where("holders = 1").drop("holders")
+    return lookup(rows, single, table.business_key)
 
 
 def with_room(rows: DataFrame, hotels: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def with_booking_parents(
 
 
 def missed_booking_keys() -> Column:
-    """The keys that ``with_booking_parents`` could not resolve, in words; null if there are none."""
+    """The keys that ``with_booking_parents`` could not resolve, in words; otherwise null."""
     return describe(
         {
             "no single match for property_code": "property_id IS NULL",

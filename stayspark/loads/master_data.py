@@ -16,7 +16,9 @@ from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Append, Step, Warehouse
 
 
-def load_master_data(warehouse: Warehouse, catalog: DataFrame, step: Step | None = None) -> DataFrame:
+def load_master_data(
+    warehouse: Warehouse, catalog: DataFrame, step: Step | None = None
+) -> DataFrame:
     """Add a catalog's new hotels, then its new room types, then the rooms that any type lacks.
 
     Each stage sees what the one before adds. Returns one row per added hotel, type and room.
@@ -34,7 +36,7 @@ def load_master_data(warehouse: Warehouse, catalog: DataFrame, step: Step | None
     type_verdicts = screening.finish(screening.skip_known(sent_types, stored_types, ROOM_TYPES))
     new_types = new_rows(type_verdicts, ROOM_TYPES)
 
-    room_types = union_all([stored_types, new_types]).drop("property_code").join(hotels, "property_id")
+    room_types = union_all([stored_types.join(hotels, "property_id"), new_types])
     new_rooms = checkpoint(_missing_rooms(room_types, warehouse.read(ROOMS)))
 
     verdicts = union_all([hotel_verdicts, type_verdicts, _of_unknown_kind(catalog)])
@@ -46,7 +48,8 @@ def load_master_data(warehouse: Warehouse, catalog: DataFrame, step: Step | None
         step=step,
     )
     added = {HOTELS: new_hotels, ROOM_TYPES: new_types, ROOMS: new_rooms}
-    return union_all(rows.withColumn("table_name", F.lit(t.name)) for t, rows in added.items()).select(
+    labelled = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in added.items())
+    return union_all(labelled).select(
         "table_name",
         "property_code",
         "room_type_code",

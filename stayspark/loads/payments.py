@@ -51,7 +51,8 @@ def append_batches_strict(warehouse: Warehouse, landing: DataFrame) -> DataFrame
     failed = rows.where("outcome IS NOT NULL").selectExpr("batch_id", "true AS failed").distinct()
     rows = stage(lookup(rows, failed, ["batch_id"]))
 
-    verdicts = screening.finish(screening.skip_known(rows.where("failed IS NULL"), stored, PAYMENTS))
+    committed = rows.where("failed IS NULL")
+    verdicts = screening.finish(screening.skip_known(committed, stored, PAYMENTS))
     uploads = checkpoint(
         verdicts.union(rows.where("failed"))
         .groupBy("batch_id")
@@ -63,7 +64,7 @@ def append_batches_strict(warehouse: Warehouse, landing: DataFrame) -> DataFrame
 
 
 def _validated(landing: DataFrame, bookings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Mark rows ``unresolved`` or ``invalid``, and look up the stored payments that they link to."""
+    """Mark rows ``unresolved`` or ``invalid``, and look up the stored payments they link to."""
     typed = read_feed(landing, PAYMENT_FEED)
     links = landing.selectExpr(f"{LINK} AS payment_reference")
     linked = holders(touched_by(stored, links, PAYMENTS.business_key), PAYMENTS)
@@ -75,7 +76,7 @@ def _validated(landing: DataFrame, bookings: DataFrame, stored: DataFrame) -> Da
 
 
 def _open_link() -> Column:
-    """The reference that a row links to, unless exactly one stored payment has it."""
+    """What a row links to, unless that is exactly one stored payment."""
     return F.when(~F.col("holders").eqNullSafe(1), F.col(LINK))
 
 

@@ -15,7 +15,8 @@ from stayspark.sources.warehouse import Append, Warehouse
 
 def new_rows(verdicts: DataFrame, table: Table) -> DataFrame:
     """The inserted landing rows, with ids and with defaults for the columns that senders lack."""
-    return apply_defaults(assign_keys(screening.inserted(verdicts), table), table, F.col("landed_at"))
+    keyed = assign_keys(screening.inserted(verdicts), table)
+    return apply_defaults(keyed, table, F.col("landed_at"))
 
 
 def outcome_counts() -> list[Column]:
@@ -33,11 +34,15 @@ def outcome_counts() -> list[Column]:
 def load_records(counts: DataFrame, source: Table) -> Append:
     """The change that records one load, from ``outcome_counts`` that have an ``outcome``."""
     now = F.current_timestamp()
-    identity = {"load_id": F.lit(str(uuid4())), "source_table": F.lit(source.name), "loaded_at": now}
-    return Append(LOAD_RECORDS, apply_defaults(counts.withColumns(identity), LOAD_RECORDS, now))
+    records = counts.withColumns(
+        {"load_id": F.lit(str(uuid4())), "source_table": F.lit(source.name), "loaded_at": now}
+    )
+    return Append(LOAD_RECORDS, apply_defaults(records, LOAD_RECORDS, now))
 
 
-def set_aside(warehouse: Warehouse, source: Table, landing: DataFrame, verdicts: DataFrame) -> Append:
+def set_aside(
+    warehouse: Warehouse, source: Table, landing: DataFrame, verdicts: DataFrame
+) -> Append:
     """The change that quarantines the bad rows, as they were sent."""
     bad = verdicts.where(screening.is_bad()).select("landing_id", "outcome", "reason")
     return quarantine(warehouse, rejections(landing.join(bad, "landing_id"), source))

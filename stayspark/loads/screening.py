@@ -75,9 +75,8 @@ def skip_known(
         )
         .where("_claims > 1")
     )
-    reason = F.expr(
-        f"CASE WHEN _is_stored THEN 'stored already' WHEN {order_by} > _first THEN 'sent before' END"
-    )
+    is_repeat = F.col(order_by) > F.col("_first")
+    reason = F.when(F.col("_is_stored"), "stored already").when(is_repeat, "sent before")
     return refuse(lookup(rows, contested, key), SKIPPED, reason).select(*rows.columns)
 
 
@@ -90,7 +89,7 @@ def refuse_repeated(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 
 def refuse_shared_emails(guests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Refuse all guests whose e-mail, ignoring case, a stored or undecided guest of another id has."""
+    """Refuse all guests whose e-mail, ignoring case, another stored or undecided guest has."""
     keyed = guests.withColumn("_email", ascii_lower("email"))
     wanted = undecided(keyed).select("_email", "guest_id").dropna()
     held = stored.select(ascii_lower("email").alias("_email"), "guest_id").dropna()
@@ -101,7 +100,8 @@ def refuse_shared_emails(guests: DataFrame, stored: DataFrame) -> DataFrame:
         .where("_is_shared")
     )
     reason = F.when(F.col("_is_shared"), "another guest has this email")
-    return refuse(lookup(keyed, shared, ["_email"]), "email_conflict", reason).select(*guests.columns)
+    marked = lookup(keyed, shared, ["_email"])
+    return refuse(marked, "email_conflict", reason).select(*guests.columns)
 
 
 def refuse_overlaps(
@@ -144,5 +144,6 @@ def refuse_dangling(rows: DataFrame, key: str, open_link: Column) -> DataFrame:
     candidates = undecided(rows).select(F.col(key).alias("node"), open_link.alias("parent"))
     anchors = candidates.where("parent IS NULL").selectExpr("node AS end")
     loose = lookup(follow_links(candidates.dropna()), anchors, ["end"], "left_anti")
-    reasons = loose.selectExpr(f"node AS {key}", "'no single match for link to ' || end AS _why")
-    return refuse(lookup(rows, reasons, [key]), "dangling", F.col("_why")).select(*rows.columns)
+    marked = lookup(rows, loose.selectExpr(f"node AS {key}", "true AS _is_loose"), [key])
+    reason = F.when(F.col("_is_loose"), "its links lead to no single accepted row")
+    return refuse(marked, "dangling", reason).select(*rows.columns)

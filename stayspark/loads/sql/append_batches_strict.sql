@@ -1,13 +1,15 @@
-WITH judged AS (
+WITH screened AS (
     SELECT *, fault IS NOT NULL OR open_link IS NOT NULL AND NOT EXISTS (
-        SELECT 1 FROM raw_payments r WHERE r.batch_id = t.batch_id AND r.payment_reference = t.open_link
+        SELECT 1 FROM raw_payments r
+        WHERE r.batch_id = t.batch_id AND r.payment_reference = t.open_link
     ) AS is_bad
     FROM {{typed_payments}} t
 ), uploads AS (
-    SELECT batch_id, count(*) AS total_rows, count_if(is_bad)::BIGINT AS bad_rows FROM judged GROUP BY ALL
+    SELECT batch_id, count(*) AS total_rows, count_if(is_bad)::BIGINT AS bad_rows
+    FROM screened GROUP BY ALL
 ), firsts AS (
     SELECT arg_min(batch_id, landing_id) AS batch_id
-    FROM judged JOIN uploads USING (batch_id) ANTI JOIN payments USING (payment_reference)
+    FROM screened JOIN uploads USING (batch_id) ANTI JOIN payments USING (payment_reference)
     WHERE bad_rows = 0
     GROUP BY payment_reference
 )

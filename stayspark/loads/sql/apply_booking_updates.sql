@@ -1,12 +1,15 @@
 WITH checked AS (
     SELECT * REPLACE (
-        if(won['booking_status'] IS NULL, booking_status, won['booking_status'].text) AS booking_status,
-        if(won['check_in_date'] IS NULL, check_in_date, won['check_in_date'].as_date) AS check_in_date,
+        if(won['booking_status'] IS NULL, booking_status, won['booking_status'].text)
+            AS booking_status,
+        if(won['check_in_date'] IS NULL, check_in_date, won['check_in_date'].as_date)
+            AS check_in_date,
         if(won['check_out_date'] IS NULL, check_out_date, won['check_out_date'].as_date)
             AS check_out_date,
         if(won['agreed_nightly_rate'] IS NULL, agreed_nightly_rate,
            won['agreed_nightly_rate'].as_money) AS agreed_nightly_rate,
-        if(won['cancelled_at'] IS NULL, cancelled_at, won['cancelled_at'].as_instant) AS cancelled_at,
+        if(won['cancelled_at'] IS NULL, cancelled_at, won['cancelled_at'].as_instant)
+            AS cancelled_at,
         issued_at AS updated_at)
     FROM bookings JOIN {{winning_assignments}} ON table_name = 'bookings' AND row_id = booking_id
 ), valid AS (

@@ -1,7 +1,8 @@
 WITH checked AS (FROM hotel_properties),
 stored_rows AS (
     SELECT 'hotel_properties' AS table_name, property_id AS row_id, is_active,
-           NULL::DECIMAL(12, 2) AS base_nightly_rate, created_at, updated_at, len(broken) = 0 AS is_sound
+           NULL::DECIMAL(12, 2) AS base_nightly_rate, created_at, updated_at,
+           len(broken) = 0 AS is_sound
     FROM {{hotel_rule_breaks}}
     UNION ALL
     SELECT 'rooms', room_id, is_active, NULL, created_at, updated_at, true FROM rooms

@@ -17,7 +17,8 @@ checked AS (
     SELECT property_id, property_code FROM new_hotels
 ), new_types AS (
     SELECT 'room_types' AS table_name, 'new ' || landing_id AS room_type_id, property_id,
-           property_code, room_type_code, room_type_name, rate.as_money AS base_nightly_rate, landing_id
+           property_code, room_type_code, room_type_name, rate.as_money AS base_nightly_rate,
+           landing_id
     FROM raw_catalog r
     JOIN (FROM hotels QUALIFY count(*) OVER (PARTITION BY property_code) = 1) USING (property_code)
     JOIN readings rate ON rate.text = r.base_nightly_rate AND rate.as_money >= 0
@@ -28,7 +29,8 @@ checked AS (
     QUALIFY landing_id = min(landing_id) OVER (PARTITION BY property_id, room_type_code)
 ), planned_rooms AS (
     SELECT 'rooms' AS table_name, property_id, property_code, room_type_id, room_type_code,
-           (100 + row_number() OVER (PARTITION BY property_id ORDER BY room_type_code, room_type_id))
+           (100 + row_number() OVER (PARTITION BY property_id ORDER BY room_type_code,
+               room_type_id))
                ::TEXT AS room_number
     FROM (SELECT property_id, room_type_id, room_type_code, unnest(range(12))
           FROM (FROM room_types UNION ALL BY NAME FROM new_types))

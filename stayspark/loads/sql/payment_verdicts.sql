@@ -9,7 +9,9 @@ dangling AS (
     SELECT payment_reference FROM candidates
     WHERE open_link NOT IN (SELECT payment_reference FROM candidates)
     UNION
-    SELECT c.payment_reference FROM candidates c JOIN dangling d ON c.open_link = d.payment_reference
+    SELECT c.payment_reference
+    FROM candidates c JOIN dangling d ON c.open_link = d.payment_reference
 )
-SELECT *, coalesce(fault, if(payment_reference IN (FROM dangling), 'dangling', 'inserted')) AS outcome
+SELECT *, coalesce(fault, if(payment_reference IN (FROM dangling), 'dangling', 'inserted'))
+           AS outcome
 FROM landed

@@ -1,4 +1,4 @@
--- What each distinct text of a relation named texts means as each type; null where it is unreadable.
+-- What each distinct text of a relation named texts means as each type; null if unreadable.
 SELECT DISTINCT text,
        if(regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text >= '0001',
           try_cast(text AS DATE), NULL) AS as_date,

@@ -10,5 +10,6 @@ fresh AS (
 )
 SELECT booking_reference, booking_status, room_revenue_amount, 1::BIGINT AS history_rows,
        (sign(deposit) + sign(balance) + sign(refund))::BIGINT AS payment_rows,
-       (deposit + balance)::DECIMAL(18, 2) AS captured_amount, refund::DECIMAL(18, 2) AS refunded_amount
+       (deposit + balance)::DECIMAL(18, 2) AS captured_amount,
+       refund::DECIMAL(18, 2) AS refunded_amount
 FROM fresh

@@ -21,7 +21,8 @@ single_guests AS (
            cancelled.as_instant AS cancelled_at,
            concat_ws(',',
                if(r.adults_count <> '' AND adults.as_smallint IS NULL, 'adults_count', NULL),
-               if(r.agreed_nightly_rate <> '' AND rate.as_money IS NULL, 'agreed_nightly_rate', NULL),
+               if(r.agreed_nightly_rate <> '' AND rate.as_money IS NULL, 'agreed_nightly_rate',
+                   NULL),
                if(r.booked_at <> '' AND booked.as_instant IS NULL, 'booked_at', NULL),
                if(r.cancelled_at <> '' AND cancelled.as_instant IS NULL, 'cancelled_at', NULL),
                if(r.check_in_date <> '' AND arrival.as_date IS NULL, 'check_in_date', NULL),

@@ -51,9 +51,10 @@ def unlogged(warehouse: Warehouse, updates: DataFrame, *tables: Table) -> DataFr
 
 
 def timed_assignment(column: str) -> Column:
-    """What an update sets a column to, behind its place in time so that ``max`` finds the winner."""
+    """What an update sets a column to, behind its place in time, so that ``max`` finds the last."""
     entry = last_assignment(column)
-    return F.when(entry.isNotNull(), F.struct("issued_at", "update_id", entry["new_value"].alias("text")))
+    timed = F.struct("issued_at", "update_id", entry["new_value"].alias("text"))
+    return F.when(entry.isNotNull(), timed)
 
 
 def propose(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
@@ -88,7 +89,7 @@ def propose(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
 
 
 def screen_updates(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
-    """Judge each proposed row: ``invalid``, ``email_conflict``, ``overlap`` or ``updated``.
+    """Mark each proposed row ``invalid``, ``email_conflict``, ``overlap`` or ``updated``.
 
     A row must get along with the others both as they are stored and as they are proposed, so the
     table is sound whichever proposals are refused.
@@ -110,10 +111,10 @@ def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("outcome") == UPDATED)
 
 
-def log_updates(warehouse: Warehouse, judged: DataFrame) -> list[Change]:
+def log_updates(warehouse: Warehouse, decided: DataFrame) -> list[Change]:
     """The changes that log updates with their ``outcome``, and quarantine the refused ones."""
-    refused = rejections(judged.where(F.col("outcome") != UPDATED), ROW_UPDATES)
-    return [Append(UPDATE_LOG, judged), quarantine(warehouse, refused)]
+    refused = rejections(decided.where(F.col("outcome") != UPDATED), ROW_UPDATES)
+    return [Append(UPDATE_LOG, decided), quarantine(warehouse, refused)]
 
 
 def update_changes(
@@ -133,12 +134,14 @@ def update_changes(
         changes.append(warehouse.append_unseen(STATUS_HISTORY, entries))
 
     outcomes = union_all(
-        rows.selectExpr(f"'{t.name}' AS table_name", f"{t.id_column} AS row_id", "outcome", "reason")
-        for t, rows in verdicts.items()
+        rows.select(F.lit(table.name), table.id_column, "outcome", "reason").toDF(
+            "table_name", "row_id", "outcome", "reason"
+        )
+        for table, rows in verdicts.items()
     )
-    judged = lookup(updates, outcomes, ["table_name", "row_id"])
-    judged = screening.refuse(judged, "unresolved", F.when(F.isnull("outcome"), "no such row"))
-    return [*changes, *log_updates(warehouse, checkpoint(judged))]
+    decided = lookup(updates, outcomes, ["table_name", "row_id"])
+    decided = screening.refuse(decided, "unresolved", F.when(F.isnull("outcome"), "no such row"))
+    return [*changes, *log_updates(warehouse, checkpoint(decided))]
 
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame, *tables: Table) -> None:
@@ -156,4 +159,5 @@ def with_update_outcome(warehouse: Warehouse, table: Table) -> DataFrame:
         .groupBy(F.col("row_id").alias(table.id_column))
         .agg(F.max_by("outcome", "update_id").alias("outcome"))
     )
-    return warehouse.read(table).join(outcomes, table.id_column, "left").fillna({"outcome": "untouched"})
+    rows = warehouse.read(table).join(outcomes, table.id_column, "left")
+    return rows.fillna({"outcome": "untouched"})

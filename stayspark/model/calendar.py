@@ -33,3 +33,6 @@ class Calendar:
 
 REPORTING_CALENDAR = Calendar.of_years(2023, 2025)
 SALES_CALENDAR = Calendar.of_years(2023, 2026)
+
+# The day as of which ages are counted, unless a job is given another.
+SNAPSHOT_DAY = date(2026, 1, 15)

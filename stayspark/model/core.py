@@ -149,6 +149,9 @@ BOOKINGS = Table(
     ),
 )
 
+# Leads from a refund to its charge, and from a retry to the failed attempt before it.
+RELATED_PAYMENT = ForeignKey("related_payment_id", "payments")
+
 PAYMENTS = Table(
     "core",
     "payments",
@@ -175,10 +178,7 @@ PAYMENTS = Table(
         "payment_amount": "amount > 0",
         "payment_currency_code": matches("currency_code", words.CURRENCY_CODE),
     },
-    foreign_keys=(
-        ForeignKey("booking_id", "bookings"),
-        ForeignKey("related_payment_id", "payments"),
-    ),
+    foreign_keys=(ForeignKey("booking_id", "bookings"), RELATED_PAYMENT),
 )
 
 # Parents come before their children.

@@ -34,6 +34,11 @@ class Field:
     default: object = None
     generated: str | None = None
 
+    @property
+    def sql_type(self) -> str:
+        """The type as SQL writes it."""
+        return self.dtype.simpleString()
+
 
 @dataclass(frozen=True)
 class ForeignKey:

@@ -11,7 +11,7 @@ from stayspark.model.table import Table
 def generated_columns(table: Table) -> dict[str, str]:
     """The SQL of each generated column. A value that does not fit its type becomes null."""
     return {
-        field.name: f"try_cast({field.generated} AS {field.dtype.simpleString()})"
+        field.name: f"try_cast({field.generated} AS {field.sql_type})"
         for field in table.fields
         if field.generated
     }
@@ -25,7 +25,7 @@ def with_generated(rows: DataFrame, table: Table) -> DataFrame:
 def conform(rows: DataFrame, table: Table, *extra: Column) -> DataFrame:
     """Select a table's columns in order and type, deriving the generated ones afresh."""
     generated = generated_columns(table)
-    values = {f.name: f"CAST({f.name} AS {f.dtype.simpleString()})" for f in table.fields}
+    values = {f.name: f"CAST({f.name} AS {f.sql_type})" for f in table.fields}
     columns = (F.expr(f"{generated.get(name, sql)} AS {name}") for name, sql in values.items())
     return rows.select(*columns, *extra)
 

@@ -29,9 +29,8 @@ def count_overlaps(stays: DataFrame, key: Sequence[str], **kinds: Column) -> Dat
     A sweep over arrivals and departures finds the counts without forming pairs: the stays that
     overlap a span are those that begin before its end, less those that are over by its start.
     """
-    spans = stays.groupBy(*key, *SPAN).agg(
-        F.count("*").alias("copies"), *(F.count_if(kind).alias(name) for name, kind in kinds.items())
-    )
+    counts = (F.count_if(kind).alias(name) for name, kind in kinds.items())
+    spans = stays.groupBy(*key, *SPAN).agg(F.count("*").alias("copies"), *counts)
     events = spans.selectExpr(
         "*", "stack(2, check_in_date, true, check_out_date, false) AS (day, arrives)"
     )

@@ -43,7 +43,8 @@ def run_warehouse(
     Each stage is one commit that also notes the stage as done for ``run_id``. The same id again
     resumes after the last finished stage, and a new id takes in a new delivery.
     """
-    catalog, guests, bookings, payments = read_tables(warehouse.spark, data_dir, *raw.LANDING_TABLES)
+    landing = read_tables(warehouse.spark, data_dir, *raw.LANDING_TABLES)
+    catalog, guests, bookings, payments = landing
     stages: list[Callable[[Step], object]] = [
         lambda step: warehouse.commit(*_intake(warehouse, data_dir), step=step),
         lambda step: load_master_data(warehouse, catalog, step),

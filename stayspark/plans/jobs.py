@@ -11,7 +11,7 @@ from stayspark.model import core
 from stayspark.model.analytics import DAILY_PERFORMANCE
 from stayspark.model.raw import ROW_UPDATES
 from stayspark.operators.joins import union_all
-from stayspark.plans import full_run, publish, restatement, views
+from stayspark.plans import full_run, migration, publish, restatement, views
 from stayspark.reports import grids
 from stayspark.sources.files import read_table
 from stayspark.sources.warehouse import Warehouse
@@ -37,6 +37,13 @@ def publish_layered_tables(
     return union_all(publish.column_profile(warehouse.read(t), t.name) for t in core.TABLES)
 
 
+def migrate_validated_core(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Build a core layer from only those stored rows that keep every constraint."""
+    return migration.migrate(Warehouse(spark, root), data_dir)
+
+
 def weekday_performance_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL views, and use them to compare each hotel's days of the week."""
     views.register_views(spark, partial(read_table, spark, data_dir))

@@ -17,10 +17,12 @@ all_hotels AS (
     SELECT 'new ' || landing_id AS guest_id, guest_reference
     FROM {{guest_verdicts}} WHERE outcome = 'inserted'
 ), all_bookings AS (
-    WITH hotel_properties AS (FROM all_hotels), rooms AS (FROM all_rooms), guests AS (FROM all_guests)
+    WITH hotel_properties AS (FROM all_hotels), rooms AS (FROM all_rooms),
+    guests AS (FROM all_guests)
     FROM bookings UNION ALL BY NAME
     SELECT 'new ' || landing_id AS booking_id, booking_reference, property_id, guest_id, room_id,
-           booked_at, check_in_date, check_out_date, booking_status, booking_channel, agreed_nightly_rate
+           booked_at, check_in_date, check_out_date, booking_status, booking_channel,
+           agreed_nightly_rate
     FROM {{booking_verdicts}} WHERE outcome = 'inserted'
 ), all_payments AS (
     WITH bookings AS (FROM all_bookings)

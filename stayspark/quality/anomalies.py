@@ -11,7 +11,7 @@ from stayspark.sources.shared_folder import checkpoint
 
 
 def payment_signals(payments: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per booking with payments: its ``peers``, and ``signals`` that are odder the higher they are."""
+    """Per booking with payments: its ``peers``, and signals that are odder the higher they are."""
 
     def captures_of(payment_type: str) -> Column:
         return F.count_if(is_captured() & (F.col("payment_type") == payment_type))

@@ -1,8 +1,8 @@
 """Guest profiles that look like one person: nearly the same name, in the same place.
 
 Comparing all names within a city is quadratic. Instead each name is listed with its spellings that
-lack one letter. Two names that differ by a dropped, added, wrong or swapped letter have one of those
-in common, so equal keys find them all.
+lack one letter. Two names that differ by a dropped, added, wrong or swapped letter have one of
+those in common, so equal keys find them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,8 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
         F.struct("full_name", "letters", "contacts").alias("matched"),
     )
     own = profiles.select("guest_id", "full_name", "letters", "contacts")
-    compared = _with_chance(lookup(pairs, matched, ["matched_guest_id"]), profiles).join(own, "guest_id")
+    proposals = lookup(pairs, matched, ["matched_guest_id"])
+    compared = _with_chance(proposals, profiles).join(own, "guest_id")
 
     edits = F.levenshtein("letters", "matched.letters")
     similarity = 1 - edits / F.greatest(F.length("letters"), F.length("matched.letters"))

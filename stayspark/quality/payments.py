@@ -86,7 +86,7 @@ def payment_chain_roots(payments: DataFrame) -> DataFrame:
             "CAST(IF(is_rooted, steps, steps - 1) AS INT) AS depth",
         )
     )
-    own_roots = originals.selectExpr("node", "'rooted' AS chain_state", "node AS root", "0 AS depth")
+    own_roots = originals.selectExpr("node", "'rooted'", "node", "0").toDF(*traced.columns)
     descendants = traced.where("depth > 0").groupBy("root").agg(F.count("*").alias("descendants"))
     sized = lookup(traced.union(own_roots), descendants, ["root"]).withColumn(
         "chain_size", F.zeroifnull("descendants") + 1

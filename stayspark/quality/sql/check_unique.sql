@@ -12,6 +12,7 @@ WITH keyed(table_name, rule_name, row_key, business_key) AS (
     UNION ALL
     SELECT 'payments', 'payment_reference', payment_id, [payment_reference] FROM payments
 )
-SELECT table_name, rule_name, row_key, count(*) OVER (PARTITION BY table_name, business_key) AS copies
+SELECT table_name, rule_name, row_key,
+       count(*) OVER (PARTITION BY table_name, business_key) AS copies
 FROM keyed
 QUALIFY copies > 1

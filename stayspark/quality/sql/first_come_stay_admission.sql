@@ -4,7 +4,8 @@ WITH RECURSIVE queue AS (
     FROM {{valued_bookings}}
     WHERE holds_room
 ), decided AS (
-    SELECT room_id, turn, stay, NULL::TEXT AS blocked_by, [stay] AS winners FROM queue WHERE turn = 1
+    SELECT room_id, turn, stay, NULL::TEXT AS blocked_by, [stay] AS winners FROM queue
+    WHERE turn = 1
     UNION ALL
     SELECT room_id, turn, stay, blocker, if(blocker IS NULL, list_append(winners, stay), winners)
     FROM (

@@ -1,6 +1,7 @@
 WITH refunds AS (
     SELECT *, if(related_payment_id IS NULL, NULL,
-                 sum(amount) OVER (PARTITION BY related_payment_id))::DECIMAL(18, 2) AS refunded_total
+                 sum(amount) OVER (PARTITION BY related_payment_id))::DECIMAL(18, 2)
+                     AS refunded_total
     FROM payments
     WHERE payment_type = 'refund' AND payment_status = 'refunded'
 )

@@ -41,4 +41,5 @@ def check_stay_exclusion(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def first_come_stay_admission(bookings: DataFrame) -> DataFrame:
     """Which active bookings keep their room if it goes to whoever booked first."""
     decided = overlaps.first_come(bookings.where(holds_room()), ["booked_at", "booking_id"])
-    return decided.selectExpr("booking_id", "room_id", "admitted", "blocker.booking_id AS blocked_by")
+    blocked_by = F.col("blocker.booking_id").alias("blocked_by")
+    return decided.select("booking_id", "room_id", "admitted", blocked_by)

@@ -1,8 +1,11 @@
-"""Money in and out: the headline figures, monthly cash flow and each booking's statement."""
+"""Money in and out: the headline figures, cash flow, statements, open debts and failed charges."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayspark.functions.bands import Bands
 from stayspark.functions.bookings import is_active, is_cancelled, is_completed, stay_revenue
 from stayspark.functions.dates import local_date
 from stayspark.functions.money import percentage, ratio, total
@@ -10,6 +13,9 @@ from stayspark.functions.payments import effective_at, is_captured, is_failed, i
 from stayspark.model.table import TOTAL_MONEY
 from stayspark.model.vocabulary import HOME_ZONE
 from stayspark.operators import ordered
+from stayspark.operators.graphs import follow_links
+
+DAYS_OVERDUE = Bands((0, 31, 61, 91, 366))
 
 
 def cash_totals() -> list[Column]:
@@ -92,3 +98,51 @@ def booking_running_balance(payments: DataFrame, bookings: DataFrame) -> DataFra
         F.col("net_paid").cast(TOTAL_MONEY),
         (F.col("owed") - F.col("net_paid")).cast(TOTAL_MONEY).alias("open_amount"),
     )
+
+
+def receivables_aging(
+    bookings: DataFrame, payments: DataFrame, today: date, ages: Bands = DAYS_OVERDUE
+) -> DataFrame:
+    """What departed guests still owe, per hotel, currency and days since their check-out."""
+    paid = payments.where(is_captured() | is_refunded()).groupBy("booking_id").agg(*cash_totals())
+    owed = (stay_revenue() - F.zeroifnull("net_cash")).cast(TOTAL_MONEY)
+    days_overdue = ages.label(F.datediff(F.lit(today), "check_out_date")).alias("days_overdue")
+    return (
+        bookings.join(paid, "booking_id", "left")
+        .where(is_completed() & (owed > 0))
+        .groupBy("property_id", "currency_code", days_overdue)
+        .agg(
+            F.count("*").alias("open_bookings"),
+            total(owed).alias("open_amount"),
+            F.max(owed).alias("largest_amount"),
+        )
+    )
+
+
+def payment_retry_recovery(payments: DataFrame) -> DataFrame:
+    """How often a first attempt at a charge fails, and how often its retries bring the money in.
+
+    Each chain of attempts counts for the provider, method and currency of its first one.
+    """
+    links = payments.selectExpr("payment_id AS node", "related_payment_id AS parent").dropna()
+    followers = payments.dropna(subset="related_payment_id")
+    chains = (
+        followers.join(follow_links(links), F.col("node") == F.col("payment_id"))
+        .groupBy(F.col("end").alias("payment_id"))
+        .agg(F.count_if(is_failed()).alias("failures"), F.bool_or(is_captured()).alias("is_paid"))
+    )
+    is_paid = F.col("is_paid").eqNullSafe(True)
+    return (
+        payments.where("related_payment_id IS NULL AND payment_type <> 'refund'")
+        .join(chains, "payment_id", "left")
+        .groupBy("provider_name", "payment_method", "currency_code")
+        .agg(
+            F.count("*").alias("first_attempts"),
+            F.count_if(is_failed()).alias("failed_first_attempts"),
+            F.count_if(is_failed() & is_paid).alias("recovered"),
+            F.zeroifnull(F.sum(F.when(is_failed(), F.col("failures")))).alias("failed_retries"),
+            total("amount", is_failed() & ~is_paid).alias("unrecovered_amount"),
+        )
+        .withColumn("failure_rate_pct", percentage("failed_first_attempts", "first_attempts"))
+        .withColumn("recovery_rate_pct", percentage("recovered", "failed_first_attempts"))
+    )

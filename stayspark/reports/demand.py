@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayspark.functions.bands import Bands
 from stayspark.functions.bookings import (
+    has_nights,
     is_active,
     is_cancelled,
     is_completed,
@@ -20,42 +22,32 @@ from stayspark.model.table import TOTAL_MONEY
 from stayspark.model.vocabulary import HOME_ZONE
 from stayspark.operators import nights
 from stayspark.operators.joins import lookup, union_all
-from stayspark.reports.grids import monthly_sales
+from stayspark.reports.grids import monthly_sales, room_inventory
 
-# The longest lead time, in days, of each cohort but the last.
-COHORT_LIMITS = (7, 30, 60)
+LEAD_TIME_COHORTS = Bands((0, 8, 31, 61), " days")
+STAY_LENGTHS = Bands((1, 2, 3, 5, 8, 29))
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 PACE_DAYS = (0, 7, 30, 60)
 
 
-def _cohort_number(days: Column, limits: Sequence[int]) -> Column:
-    return sum((days > limit).cast("int") for limit in limits)
-
-
-def _cohort_label(number: Column, limits: Sequence[int]) -> Column:
-    starts = [0, *(limit + 1 for limit in limits)]
-    labels = [f"{start}-{limit} days" for start, limit in zip(starts, limits)]
-    return F.get(F.lit([*labels, f"{starts[-1]}+ days"]), number).alias("lead_time_cohort")
-
-
 def booking_lead_time(
-    bookings: DataFrame, zone: str = HOME_ZONE, limits: Sequence[int] = COHORT_LIMITS
+    bookings: DataFrame, zone: str = HOME_ZONE, cohorts: Bands = LEAD_TIME_COHORTS
 ) -> DataFrame:
     """The lead time and cohort of every booking. Negative lead times fall in the first cohort."""
     return bookings.select(
         "booking_id",
         local_date("booked_at", zone).alias("booked_date"),
         lead_time_days(zone).alias("lead_time_days"),
-    ).select("*", _cohort_label(_cohort_number(F.col("lead_time_days"), limits), limits))
+    ).withColumn("lead_time_cohort", cohorts.label(F.col("lead_time_days")))
 
 
 def cancellation_by_lead_time(
-    bookings: DataFrame, zone: str = HOME_ZONE, limits: Sequence[int] = COHORT_LIMITS
+    bookings: DataFrame, zone: str = HOME_ZONE, cohorts: Bands = LEAD_TIME_COHORTS
 ) -> DataFrame:
     """The cancellation rate and mean lead time per channel and lead-time cohort."""
     return (
         bookings.withColumn("days", lead_time_days(zone))
-        .groupBy("booking_channel", _cohort_number(F.col("days"), limits).alias("cohort"))
+        .groupBy("booking_channel", cohorts.index(F.col("days")).alias("cohort"))
         .agg(
             F.count("*").alias("total_bookings"),
             F.count_if(is_cancelled()).alias("cancelled_bookings"),
@@ -64,7 +56,7 @@ def cancellation_by_lead_time(
         .orderBy("booking_channel", "cohort")
         .select(
             "booking_channel",
-            _cohort_label(F.col("cohort"), limits),
+            cohorts.label_at(F.col("cohort")).alias("lead_time_cohort"),
             "total_bookings",
             "cancelled_bookings",
             percentage("cancelled_bookings", "total_bookings").alias("cancellation_rate_pct"),
@@ -152,6 +144,23 @@ def monthly_channel_mix(bookings: DataFrame, calendar: Calendar = REPORTING_CALE
     )
 
 
+def length_of_stay_profile(bookings: DataFrame, lengths: Bands = STAY_LENGTHS) -> DataFrame:
+    """What completed stays of each length earn per hotel and channel, and their revenue share."""
+    stay_length = lengths.label(stay_nights()).alias("stay_length")
+    hotel_revenue = F.sum("room_revenue").over(Window.partitionBy("property_id"))
+    return (
+        bookings.where(is_completed() & has_nights())
+        .groupBy("property_id", "booking_channel", stay_length)
+        .agg(
+            F.count("*").alias("completed_stays"),
+            F.sum(stay_nights()).alias("room_nights"),
+            total(stay_revenue()).alias("room_revenue"),
+        )
+        .withColumn("adr", ratio("room_revenue", "room_nights"))
+        .withColumn("revenue_share_pct", percentage("room_revenue", hotel_revenue))
+    )
+
+
 def booking_pace(
     bookings: DataFrame,
     days_before: Sequence[int] = PACE_DAYS,
@@ -206,6 +215,21 @@ def room_availability(
     )
 
 
+def overbooked_nights(
+    rooms: DataFrame, bookings: DataFrame, calendar: Calendar = SALES_CALENDAR
+) -> DataFrame:
+    """The hotel days with more active bookings than active rooms, which no room change can fix."""
+    return (
+        nights.by_night(nights.within(bookings.where(is_active()), calendar))
+        .groupBy("property_id", "date_day")
+        .agg(F.count("*").alias("booked_room_nights"))
+        .join(room_inventory(rooms), "property_id")
+        .select("property_id", "date_day", "available_room_nights", "booked_room_nights")
+        .withColumn("rooms_short", F.expr("booked_room_nights - available_room_nights"))
+        .where("rooms_short > 0")
+    )
+
+
 def cancelled_night_resale(
     bookings: DataFrame, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayspark.functions.bands import Bands
 from stayspark.functions.bookings import is_completed, stay_revenue
 from stayspark.functions.dates import months_apart
 from stayspark.functions.money import percentage, ratio, total
@@ -48,8 +49,7 @@ def guest_lifetime_metrics(guests: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def guest_segments(guest_metrics: DataFrame, segments: Mapping[str, int] = SEGMENTS) -> DataFrame:
     """The size and lifetime value of each segment that has guests, from least to most loyal."""
-    stays = F.col("completed_stays")
-    number = sum((stays >= fewest).cast("int") for fewest in segments.values())
+    number = Bands(tuple(segments.values())).index(F.col("completed_stays"))
     all_segments = Window.partitionBy()
     return (
         guest_metrics.groupBy(number.alias("number"))
@@ -57,7 +57,7 @@ def guest_segments(guest_metrics: DataFrame, segments: Mapping[str, int] = SEGME
         .withColumn("all_guests", F.sum("guests").over(all_segments))
         .orderBy("number")
         .select(
-            F.element_at(F.lit(list(segments)), F.col("number")).alias("guest_segment"),
+            F.get(F.lit(list(segments)), F.col("number")).alias("guest_segment"),
             "guests",
             percentage("guests", "all_guests").alias("guest_share_pct"),
             ratio("revenue", "guests").alias("avg_customer_lifetime_value"),
@@ -155,7 +155,9 @@ def guest_revenue_deciles(totals: DataFrame) -> DataFrame:
     spenders = totals.selectExpr(
         "guest_id", "lifetime_room_revenue AS revenue", "-lifetime_room_revenue AS descending"
     )
-    placed = ordered.with_running(spenders, [], ["descending", "guest_id"], place=ordered.position())
+    placed = ordered.with_running(
+        spenders, [], ["descending", "guest_id"], place=ordered.position()
+    )
     deciles = (
         placed.withColumn("spenders", spenders.agg(F.count("*")).scalar())
         .groupBy(F.expr("CAST(10 * (place - 1) div spenders + 1 AS INT)").alias("decile"))

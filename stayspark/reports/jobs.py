@@ -3,9 +3,12 @@
 Jobs that publish take the ``root`` of a warehouse; without one they start a new warehouse.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.model.analytics import DAILY_PERFORMANCE
+from stayspark.model.calendar import SNAPSHOT_DAY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.reports import cash, demand, grids, guests, occupancy
 from stayspark.sources.files import read_table, read_tables
@@ -108,6 +111,11 @@ def monthly_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.monthly_channel_mix(read_table(spark, data_dir, BOOKINGS))
 
 
+def length_of_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what short and long stays earn, as a basis for minimum-stay rules and discounts."""
+    return demand.length_of_stay_profile(read_table(spark, data_dir, BOOKINGS))
+
+
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each hotel month was already booked 60, 30, 7 and 0 days ahead."""
     return demand.booking_pace(read_table(spark, data_dir, BOOKINGS))
@@ -118,6 +126,11 @@ def room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.room_availability(*read_tables(spark, data_dir, ROOMS, BOOKINGS))
 
 
+def overbooked_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the nights on which a hotel has promised more rooms than it has."""
+    return demand.overbooked_nights(*read_tables(spark, data_dir, ROOMS, BOOKINGS))
+
+
 def cancelled_night_resale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the cancelled nights that were sold again from those that cost revenue."""
     return demand.cancelled_night_resale(read_table(spark, data_dir, BOOKINGS))
@@ -177,3 +190,13 @@ def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw up a statement of account for every booking."""
     return cash.booking_running_balance(*read_tables(spark, data_dir, PAYMENTS, BOOKINGS))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+    """Sort the money that departed guests still owe by how long it has been open."""
+    return cash.receivables_aging(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS), today)
+
+
+def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare providers and methods by how often charges fail and how often retries succeed."""
+    return cash.payment_retry_recovery(read_table(spark, data_dir, PAYMENTS))

@@ -10,4 +10,5 @@ SELECT payment_id, booking_id, row_number() OVER statement AS line_number, signe
        (sum(signed_amount) OVER statement)::DECIMAL(18, 2) AS net_paid,
        (owed - sum(signed_amount) OVER statement)::DECIMAL(18, 2) AS open_amount
 FROM movements JOIN debts USING (booking_id)
-WINDOW statement AS (PARTITION BY booking_id ORDER BY coalesce(processed_at, created_at), payment_id)
+WINDOW statement AS (PARTITION BY booking_id ORDER BY coalesce(processed_at, created_at),
+    payment_id)

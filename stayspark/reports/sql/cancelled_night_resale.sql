@@ -1,6 +1,7 @@
 WITH nights AS (SELECT * FROM {{booked_nights}} WHERE year(date_day) BETWEEN 2023 AND 2025),
 sold AS (
-    SELECT DISTINCT room_id, date_day, true AS resold FROM nights WHERE booking_status = 'checked_out'
+    SELECT DISTINCT room_id, date_day, true AS resold FROM nights
+    WHERE booking_status = 'checked_out'
 )
 SELECT property_id, booking_channel, count(DISTINCT booking_id) AS cancelled_bookings,
        count(*) AS cancelled_nights, count(resold) AS resold_nights,

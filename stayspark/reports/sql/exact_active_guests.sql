@@ -3,7 +3,8 @@ WITH placed AS (
     FROM bookings
     WHERE booking_status = 'checked_out'
 ), dated AS (
-    SELECT *, unnest([strftime(check_in_date, '%Y-%m'), strftime(check_in_date, '%Y'), 'ALL']) AS period
+    SELECT *, unnest([strftime(check_in_date, '%Y-%m'), strftime(check_in_date, '%Y'), 'ALL'])
+               AS period
     FROM placed
 )
 SELECT property_id, period, count(*) AS completed_stays, count(DISTINCT guest_id) AS guests

@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT property_id, date_trunc('month', date_day)::DATE AS month_start,
-           sum(revenue)::DECIMAL(18, 2) AS room_revenue, sum(occupied)::BIGINT AS occupied_room_nights
+           sum(revenue)::DECIMAL(18, 2) AS room_revenue,
+           sum(occupied)::BIGINT AS occupied_room_nights
     FROM {{hotel_days}}
     GROUP BY ALL
 )

@@ -30,7 +30,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A table without rows, in a form that lets the optimizer remove joins to it."""
-    nulls = (f"CAST(NULL AS {field.dtype.simpleString()}) AS {field.name}" for field in table.fields)
+    nulls = (f"CAST(NULL AS {field.sql_type}) AS {field.name}" for field in table.fields)
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
@@ -41,7 +41,7 @@ def verify_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> Non
     """
     schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     found = {f"{field.name} {field.dataType.simpleString()}" for field in schema}
-    declared = {f"{field.name} {field.dtype.simpleString()}" for field in fields}
+    declared = {f"{field.name} {field.sql_type}" for field in fields}
     if found != declared:
         raise SchemaMismatch(
             f"{path} lacks {sorted(declared - found)} and has {sorted(found - declared)} instead"

@@ -97,7 +97,8 @@ class Warehouse:
         parts = [self._scan(table, entry.folders, schema)] if entry.folders else []
         if entry.attached:
             derived = {name: F.expr(sql) for name, sql in entry.generated.items()}
-            parts.append(self.spark.read.schema(schema).parquet(entry.attached).withColumns(derived))
+            attached = self.spark.read.schema(schema).parquet(entry.attached)
+            parts.append(attached.withColumns(derived))
         if entry.merge_folders:
             marked = StructType(list(schema)).add("_age", "long").add("_dropped", "boolean")
             merges = self._scan(table, entry.merge_folders, marked)

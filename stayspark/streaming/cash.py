@@ -48,5 +48,6 @@ def cash_changes(warehouse: Warehouse, landing: DataFrame, zone: str = HOME_ZONE
     )
     counted = warehouse.read(COUNTED_PAYMENTS)
     new = checkpoint(insert_if_absent(counted, movements, ["payment_reference"], ["landing_id"]))
-    shifts = new.groupBy(*DAILY_CASH.primary_key).agg(F.count("*").alias("payments"), *cash_totals())
+    days = new.groupBy(*DAILY_CASH.primary_key)
+    shifts = days.agg(F.count("*").alias("payments"), *cash_totals())
     return [Append(COUNTED_PAYMENTS, new), add_to_totals(warehouse, DAILY_CASH, shifts)]

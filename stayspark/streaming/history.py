@@ -57,5 +57,7 @@ def history_changes(warehouse: Warehouse, log: DataFrame) -> list[Change]:
     return [
         Append(STATUS_HISTORY, changes.history_entries(followed, "log", "change_seq")),
         Merge(LATEST_WRITES, latest.select("booking_id", "write.*")),
-        quarantine(warehouse, changes.unusable_log_rows(log), rejections(stale.distinct(), STATUS_LOG)),
+        quarantine(
+            warehouse, changes.unusable_log_rows(log), rejections(stale.distinct(), STATUS_LOG)
+        ),
     ]

@@ -40,8 +40,8 @@ def trace_outcomes(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     A row that opened a history was inserted, and one that is in no table was skipped.
     """
     opened = warehouse.read(STATUS_HISTORY).where("operation = 'insert'")
-    inserted = opened.join(warehouse.read(BOOKINGS), "booking_id").select(
-        F.col("source_id").alias("landing_id"), "booking_reference", "room_id", "room_revenue_amount"
+    inserted = opened.join(warehouse.read(BOOKINGS), "booking_id").selectExpr(
+        "source_id AS landing_id", "booking_reference", "room_id", "room_revenue_amount"
     )
     refused = _refused(warehouse).selectExpr("CAST(row_key AS BIGINT) AS landing_id", "outcome")
     outcome = F.when(F.isnotnull("booking_reference"), screening.INSERTED).otherwise(

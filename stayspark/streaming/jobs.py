@@ -46,7 +46,8 @@ def stream_payment_updates(
 ) -> DataFrame:
     """Merge payment updates as they arrive, whether late, repeated or malformed."""
     warehouse = Warehouse(spark, root).attach(data_dir, PAYMENTS)
-    backfill(warehouse, data_dir, payment_updates.stream_payment_updates, {ROW_UPDATES: "update_id"})
+    arrival = {ROW_UPDATES: "update_id"}
+    backfill(warehouse, data_dir, payment_updates.stream_payment_updates, arrival)
     return payment_updates.with_update_counts(warehouse).select(
         "payment_id",
         "payment_status",
@@ -86,7 +87,7 @@ def stream_payment_reconciliation(
 def stream_overdue_refunds(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep an alert open for every cancellation that went a week without refund or reinstatement."""
+    """Keep an alert open for each cancellation that went a week without refund or reinstatement."""
     warehouse = Warehouse(spark, root)
     arrival = {STATUS_LOG: "received_at", PAYMENTS: "created_at"}
     backfill(warehouse, data_dir, refund_alerts.stream_overdue_refunds, arrival)

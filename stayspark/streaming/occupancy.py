@@ -37,7 +37,8 @@ def occupancy_changes(warehouse: Warehouse, statuses: DataFrame) -> list[Change]
     """The changes for bookings whose latest status may have moved, given one row for each."""
     statuses = checkpoint(statuses)
     counted = warehouse.read(COUNTED_STAYS).join(statuses, "booking_id")
-    completed = warehouse.read(BOOKINGS).select(*_STAY).join(statuses.where(is_completed()), "booking_id")
+    stays = warehouse.read(BOOKINGS).select(*_STAY)
+    completed = stays.join(statuses.where(is_completed()), "booking_id")
     added = completed.join(counted, "booking_id", "left_anti").withColumn("sign", F.lit(1))
     taken_back = counted.where(~is_completed()).withColumn("sign", F.lit(-1))
     moved = checkpoint(added.unionByName(taken_back))

@@ -42,9 +42,9 @@ def payment_changes(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
     key = PAYMENTS.primary_key
     batch = batch.withColumn("payment_id", F.col("row_id"))
     targets = checkpoint(touched_by(warehouse.read(PAYMENTS), batch, key))
-    judged = _judge(updates.unlogged(warehouse, batch, PAYMENTS), targets)
+    decided = _screen(updates.unlogged(warehouse, batch, PAYMENTS), targets)
 
-    accepted = updates.accepted(judged).select(*WINNING_ASSIGNMENTS.columns)
+    accepted = updates.accepted(decided).select(*WINNING_ASSIGNMENTS.columns)
     winners = checkpoint(
         accepted.union(touched_by(warehouse.read(WINNING_ASSIGNMENTS), batch, key))
         .groupBy(*key)
@@ -58,7 +58,7 @@ def payment_changes(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
     return [
         Merge(PAYMENTS, current),
         Merge(WINNING_ASSIGNMENTS, winners),
-        *updates.log_updates(warehouse, judged),
+        *updates.log_updates(warehouse, decided),
     ]
 
 
@@ -82,7 +82,7 @@ def _assigned(column: str) -> Column:
     return read_value(f"set_{column}.text", PAYMENTS[column], F.col("issued_at"))
 
 
-def _judge(pending: DataFrame, targets: DataFrame) -> DataFrame:
+def _screen(pending: DataFrame, targets: DataFrame) -> DataFrame:
     rows = (
         lookup(pending, targets.selectExpr("payment_id", "true AS is_stored"), ["payment_id"])
         .withColumns({f"set_{name}": updates.timed_assignment(name) for name in _COLUMNS})

@@ -87,11 +87,9 @@ def alert_changes(
     def with_earlier(new: DataFrame, table: Table) -> DataFrame:
         return new.unionByName(touched_by(warehouse.read(table), candidates, ["booking_id"]))
 
-    still_open = checkpoint(
-        candidates.transform(_without_refund, with_earlier(refunds, REFUNDS))
-        .transform(_without_reinstatement, with_earlier(reinstatements, REINSTATEMENTS), grace_hours)
-        .distinct()
-    )
+    unrefunded = _without_refund(candidates, with_earlier(refunds, REFUNDS))
+    reinstated = with_earlier(reinstatements, REINSTATEMENTS)
+    still_open = checkpoint(_without_reinstatement(unrefunded, reinstated, grace_hours).distinct())
     times = events.select("changed_at").union(warehouse.read(LOG_CLOCK))
     clock = times.agg(F.max("changed_at").alias("changed_at"))
     return [

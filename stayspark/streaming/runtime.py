@@ -65,5 +65,5 @@ def add_to_totals(
     """The change that adds ``shifts`` to a table of sums, writing only the keys that they touch."""
     key = table.primary_key
     sums = (F.sum(name).alias(name) for name in table.columns if name not in key)
-    totals = shifts.unionByName(touched_by(warehouse.read(table), shifts, key)).groupBy(*key).agg(*sums)
-    return Merge(table, totals, drop_when)
+    current = touched_by(warehouse.read(table), shifts, key)
+    return Merge(table, shifts.unionByName(current).groupBy(*key).agg(*sums), drop_when)

@@ -13,4 +13,5 @@ WHERE due_at <= (SELECT max(changed_at) FROM booking_status_log)
       SELECT 1 FROM booking_status_log l
       WHERE l.booking_id = c.booking_id
         AND booking_status IN ('pending', 'confirmed', 'checked_in', 'checked_out')
-        AND (l.changed_at, l.change_seq) > (c.cancelled_at, c.change_seq) AND l.changed_at <= due_at)
+        AND (l.changed_at, l.change_seq) > (c.cancelled_at, c.change_seq)
+            AND l.changed_at <= due_at)

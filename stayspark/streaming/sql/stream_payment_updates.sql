@@ -1,4 +1,5 @@
-WITH texts AS (SELECT *, new_value AS text FROM {{update_assignments}} WHERE table_name = 'payments'),
+WITH texts AS (SELECT *, new_value AS text FROM {{update_assignments}}
+    WHERE table_name = 'payments'),
 assigned AS (FROM texts LEFT JOIN {{readings_of_texts}} USING (text)),
 rejected AS (
     SELECT update_id FROM assigned
@@ -19,7 +20,8 @@ rejected AS (
 SELECT payment_id, coalesce(status.text, payment_status) AS payment_status,
        if(moment.row_id IS NULL, processed_at, moment.as_instant) AS processed_at,
        coalesce(last_issued_at, updated_at) AS updated_at,
-       coalesce(accepted, 0)::BIGINT AS accepted_updates, coalesce(refused, 0)::BIGINT AS rejected_updates
+       coalesce(accepted, 0)::BIGINT AS accepted_updates,
+       coalesce(refused, 0)::BIGINT AS rejected_updates
 FROM payments
 LEFT JOIN counts ON counts.row_id = payment_id
 LEFT JOIN winners status ON status.row_id = payment_id AND status.column_name = 'payment_status'

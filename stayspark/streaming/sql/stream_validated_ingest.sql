@@ -11,7 +11,8 @@ still_free AS (
     WITH bookings AS (FROM still_free)
     SELECT booking_id::BIGINT FROM {{first_come_stay_admission}} WHERE admitted
 ), verdicts AS (
-    SELECT *, coalesce(fault, if(wants_room AND landing_id NOT IN (FROM winners), 'overlap', 'inserted'))
+    SELECT *, coalesce(fault,
+               if(wants_room AND landing_id NOT IN (FROM winners), 'overlap', 'inserted'))
                   AS outcome
     FROM landed
 )

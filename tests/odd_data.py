@@ -169,7 +169,7 @@ def _facts(draw: _Draw) -> dict[Table, Rows]:
         {
             "payment_id": f"Y{n}",
             "booking_id": draw.key("B", BOOKINGS, hot_share=0.33),
-            "payment_reference": draw.key(draw.choice(["PAY-", "PAY-DEPOSIT-", "PAY-REFUND-"]), 400),
+            "payment_reference": draw.key("PAY-" + draw.choice(["", "DEPOSIT-", "REFUND-"]), 400),
             "related_payment_id": (
                 f"Y{n + 1}" if n < 40 else draw.choice([None, None, f"Y{n}", draw.key("Y", 730)])
             ),

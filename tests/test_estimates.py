@@ -90,7 +90,9 @@ def test_planted_payment_anomalies_rank_first(spark):
     payments += [paid("S2", 75), paid("S3", 5, "fee", currency_code="USD")]
     payments += [paid("C1", 60, "refund", payment_status="refunded")]
 
-    scores = payment_anomaly_scores(frame(spark, PAYMENTS, payments), frame(spark, BOOKINGS, bookings))
+    scores = payment_anomaly_scores(
+        frame(spark, PAYMENTS, payments), frame(spark, BOOKINGS, bookings)
+    )
     ranked = by_key(scores, "anomaly_rank", "booking_id")
     assert sorted(ranked) == list(range(1, len(bookings) + 1))
     assert {ranked[rank] for rank in (1, 2, 3, 4)} == {"S1", "S2", "S3", "C1"}

@@ -38,6 +38,7 @@ def test_a_run_that_stops_in_every_stage_ends_like_one_that_never_did(spark, roo
         assert sorted(warehouse.read(table).collect()) == sorted(landed.collect())
     records = warehouse.read(LOAD_RECORDS)
     quarantined = warehouse.read(REJECTED_ROWS).groupBy("source_table").count()
-    assert by_key(quarantined, "source_table", "count") == by_key(records, "source_table", "bad_rows")
+    bad_rows = by_key(records, "source_table", "bad_rows")
+    assert by_key(quarantined, "source_table", "count") == bad_rows
     inserted = by_key(records, "source_table", "inserted_rows")
     assert warehouse.read(STATUS_HISTORY).count() == inserted[raw.BOOKINGS.name]

@@ -10,6 +10,11 @@ from stayspark.model import core
 from stayspark.model.audit import REJECTED_ROWS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.operators.constraints import check_required, check_rules
+from stayspark.plans.jobs import migrate_validated_core
+from stayspark.quality import checks, integrity
+from stayspark.sources.files import read_table
+from stayspark.sources.warehouse import Warehouse
+from tests.comparison import sample_data
 from tests.rows import START, at, by_key, day, frame, frame_of, lines, write_folder
 
 # One made-up defect per rule.
@@ -83,7 +88,8 @@ def test_left_out_columns_get_defaults_and_an_id(spark, hotel):
 
 
 def test_a_strict_insert_writes_nothing_if_one_row_is_bad(spark, hotel):
-    batch = frame(spark, HOTELS, [{"property_code": "H-3"}, {"property_code": "H-4", "is_active": None}])
+    rows = [{"property_code": "H-3"}, {"property_code": "H-4", "is_active": None}]
+    batch = frame(spark, HOTELS, rows)
     with pytest.raises(ConstraintViolation, match="missing is_active"):
         append_validated(hotel, HOTELS, batch.drop("property_id"))
     assert hotel.read(HOTELS).count() == 2
@@ -149,3 +155,24 @@ def test_payments_may_link_within_the_batch_but_not_to_a_refused_row(spark, hote
     verdicts = append_validated(hotel, PAYMENTS, frame(spark, PAYMENTS, rows), strict=False)
     outcomes = by_key(verdicts, "payment_id", "outcome")
     assert outcomes == {"A": "inserted", "B": "inserted", "C": "dangling", "D": "dangling"}
+
+
+def test_a_migration_accounts_for_every_row_and_passes_every_audit(spark, root):
+    data_dir = sample_data("sf0.01")
+    counts = migrate_validated_core(spark, data_dir, root).toPandas()
+    warehouse = Warehouse(spark, root)
+    tables = {table: warehouse.read(table) for table in core.TABLES}
+    quarantined = warehouse.read(REJECTED_ROWS).groupBy("source_table").count()
+    refused = by_key(quarantined, "source_table", "count")
+    for table, rows in tables.items():
+        own = counts[counts.table_name == table.name]
+        kept = own.row_count[own.outcome == "inserted"].sum()
+        assert 0 < kept == rows.count()
+        given = read_table(spark, data_dir, table).count()
+        assert kept + refused[table.name] == own.row_count.sum() == given
+
+    assert integrity.broken_rules(tables).isEmpty()
+    assert integrity.repeated_keys(tables).isEmpty()
+    assert integrity.broken_references(tables).isEmpty()
+    assert integrity.repeated_emails(tables[GUESTS]).isEmpty()
+    assert checks.overlapping_stays(tables[BOOKINGS]).isEmpty()

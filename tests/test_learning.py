@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stayspark.catalog import jobs_of
+from stayspark.definitions import definition
 from stayspark.learning import cancellation, jobs
 from stayspark.model.core import BOOKINGS
 from stayspark.sources.files import read_table
@@ -51,7 +52,8 @@ def test_cancellation_risk_is_accurate_and_its_model_can_be_loaded(spark, data_d
 
 
 def test_learned_rates_beat_list_prices(spark, data_dir, root):
-    rates = jobs.nightly_rate_model(spark, data_dir, root).drop("booking_id").toPandas().astype(float)
+    predicted = jobs.nightly_rate_model(spark, data_dir, root)
+    rates = predicted.drop("booking_id").toPandas().astype(float)
     error = (rates.predicted_rate - rates.agreed_nightly_rate).abs().mean()
     assert error <= 0.7 * (rates.base_nightly_rate - rates.agreed_nightly_rate).abs().mean()
     quality = published(spark, root, "audit.nightly_rate_quality").first()
@@ -73,9 +75,8 @@ def test_the_guest_forecast_finds_who_returns_and_who_spends(spark, data_dir, ro
     scores = jobs.guest_value_forecast(spark, data_dir, root).toPandas()
     assert roc_auc(scores.returned, scores.return_probability) >= 0.68
 
-    spending = """SELECT guest_id, sum((check_out_date - check_in_date) * agreed_nightly_rate)::DOUBLE
-                  FROM bookings WHERE booking_status = 'checked_out' AND year(check_in_date) = 2025
-                  GROUP BY ALL"""
+    spending = f"""SELECT guest_id, sum(revenue)::DOUBLE FROM ({definition("guest_stays")})
+                   WHERE year(check_in_date) = 2025 GROUP BY ALL"""
     spent = scores.guest_id.map(dict(connect(data_dir).execute(spending).fetchall()))
     assert (spent.notna() == scores.returned).all()
     top_share = spent[scores.expected_revenue.nlargest(len(scores) // 5).index].sum() / spent.sum()
@@ -95,9 +96,10 @@ def test_guest_clusters_are_tight_and_numbered_by_revenue(spark, data_dir, root)
     assert centres.index.tolist() == [1, 2, 3, 4]
     assert guests.lifetime_room_revenue.astype(float).groupby(labels).mean().is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == labels).mean() >= 0.95
-    assert distances[np.arange(len(labels)), labels - 1].sum() <= 0.48 * (points**2).to_numpy().sum()
-    sizes = by_key(published(spark, root, "analytics.guest_cluster_centres"), "cluster_id", "guests")
-    assert sizes == labels.value_counts().to_dict()
+    own_distances = distances[np.arange(len(labels)), labels - 1]
+    assert own_distances.sum() <= 0.48 * (points**2).to_numpy().sum()
+    written = published(spark, root, "analytics.guest_cluster_centres")
+    assert by_key(written, "cluster_id", "guests") == labels.value_counts().to_dict()
 
 
 @pytest.mark.parametrize(

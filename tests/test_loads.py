@@ -104,7 +104,10 @@ def test_master_data_is_added_with_sound_references(run_twice):
     assert [rows.count() for rows in tables.values()] == [2, 2, 24]
     assert integrity.broken_references(tables).isEmpty()
     assert by_key(tables[HOTELS], "property_code", "timezone_name")["H-2"] == "Europe/Amsterdam"
-    assert rejected(warehouse) == {"3": "no single match for property_code", "4": "unknown record_kind"}
+    assert rejected(warehouse) == {
+        "3": "no single match for property_code",
+        "4": "unknown record_kind",
+    }
 
 
 def test_bad_guests_are_quarantined_as_sent_and_the_load_is_recorded(run_twice):
@@ -133,7 +136,10 @@ def test_every_loaded_booking_opens_its_history(run_twice):
 def test_loaded_payments_link_by_id_to_stored_and_later_rows(run_twice):
     warehouse = run_twice(loads.load_payments)
     assert links(warehouse) == {"PAY-1": None, "PAY-A": "PAY-B", "PAY-B": "PAY-1", "PAY-C": None}
-    assert rejected(warehouse) == {"4": "unreadable amount", "5": "no single match for link to PAY-D"}
+    assert rejected(warehouse) == {
+        "4": "unreadable amount",
+        "5": "its links lead to no single accepted row",
+    }
 
 
 def test_a_failed_upload_writes_no_payment_and_names_its_violation(run_twice):
@@ -168,7 +174,11 @@ def test_instalments_are_added_once(run_twice):
 
 def test_a_refund_is_added_once_and_linked_to_its_deposit(run_twice):
     warehouse = run_twice(derived.cancellation_ledger)
-    assert links(warehouse) == {"PAY-1": None, "PAY-DEPOSIT-2": None, "PAY-REFUND-2": "PAY-DEPOSIT-2"}
+    assert links(warehouse) == {
+        "PAY-1": None,
+        "PAY-DEPOSIT-2": None,
+        "PAY-REFUND-2": "PAY-DEPOSIT-2",
+    }
 
 
 def test_new_keys_are_staged_whole_and_once(run_twice):
@@ -207,12 +217,13 @@ def test_the_restated_daily_model_equals_a_fresh_one(run_twice):
 
 def test_a_replayed_batch_captures_no_status_change_again(run_twice):
     entries = run_twice(history.capture_status_changes).read(STATUS_HISTORY)
-    assert by_key(entries.groupBy("operation").count(), "operation", "count") == {"insert": 4, "update": 1}
+    assert sorted(lines(entries.select("operation"))) == ["insert"] * 4 + ["update"]
 
 
 def test_the_history_is_rebuilt_and_unusable_log_rows_are_quarantined(run_twice):
     warehouse = run_twice(history.status_history)
-    assert by_key(warehouse.read(STATUS_HISTORY), "source_id", "previous_status") == {1: None, 3: "pending"}
+    entries = warehouse.read(STATUS_HISTORY)
+    assert by_key(entries, "source_id", "previous_status") == {1: None, 3: "pending"}
     assert rejected(warehouse) == {"2": "unknown status"}
 
 

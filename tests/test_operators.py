@@ -117,7 +117,7 @@ def test_groups_span_long_chains_and_widely_shared_tokens(spark):
     tokens += [(node, -1) for node in range(5, 400)] + [(3, -2), (3, -2)]
     nodes, values = zip(*tokens)
     groups = graphs.groups_by_shared_token(frame_of(spark, node=nodes, token=values))
-    expected = dict.fromkeys(sorted(chain)[1:], min(chain)) | dict.fromkeys(range(6, 400), 5)
+    expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys(range(5, 400), 5)
     assert by_key(groups, "node", "group") == expected
 
 

@@ -56,6 +56,10 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+def set_aside(warehouse: Warehouse) -> dict:
+    return by_key(warehouse.read(REJECTED_ROWS), "row_key", "outcome")
+
+
 def write(number: int, hour: float, status: str | None, booking_id: str = "B1") -> dict:
     """A log row. Rows arrive in the order of their numbers."""
     return {
@@ -70,12 +74,13 @@ def write(number: int, hour: float, status: str | None, booking_id: str = "B1")
 def test_history_remembers_statuses_and_sets_stale_rows_aside(deliver):
     first = [write(1, 1, "pending"), write(2, 5, "confirmed")]
     deliver(stream_status_history, {STATUS_LOG: first})
-    later = [write(3, 2, "cancelled"), write(4, 6, "confirmed"), write(5, 7, "?"), write(6, 7, "no_show")]
+    later = [write(3, 2, "cancelled"), write(4, 6, "confirmed")]
+    later += [write(5, 7, "unheard of"), write(6, 7, "no_show")]
     warehouse = deliver(stream_status_history, {STATUS_LOG: [first[-1], *later]})
 
     before = by_key(warehouse.read(STATUS_HISTORY), "source_id", "previous_status")
     assert before == {1: None, 2: "pending", 6: "confirmed"}
-    assert by_key(warehouse.read(REJECTED_ROWS), "row_key", "outcome") == {"3": "stale", "5": "invalid"}
+    assert set_aside(warehouse) == {"3": "stale", "5": "invalid"}
 
 
 def test_ingest_remembers_rooms_and_used_references(deliver):
@@ -89,8 +94,9 @@ def test_ingest_remembers_rooms_and_used_references(deliver):
     warehouse = deliver(stream_validated_ingest, {raw.BOOKINGS: later})
 
     opened = warehouse.read(BOOKINGS).join(warehouse.read(STATUS_HISTORY), "booking_id", "full")
-    assert by_key(opened, "booking_reference", "source_id") == {"BKG-1": None, "BKG-A": 1, "BKG-C": 4}
-    assert by_key(warehouse.read(REJECTED_ROWS), "row_key", "outcome") == {"2": "overlap", "5": "overlap"}
+    sources = by_key(opened, "booking_reference", "source_id")
+    assert sources == {"BKG-1": None, "BKG-A": 1, "BKG-C": 4}
+    assert set_aside(warehouse) == {"2": "overlap", "5": "overlap"}
 
 
 def test_a_late_payment_update_only_sets_what_no_newer_one_did(deliver):
@@ -105,7 +111,7 @@ def test_a_late_payment_update_only_sets_what_no_newer_one_did(deliver):
     assert (payment["payment_status"], payment["processed_at"]) == ("voided", at(hours=1))
     assert payment["updated_at"] == at(hours=9)
     assert (payment["accepted_updates"], payment["rejected_updates"]) == (2, 1)
-    assert by_key(warehouse.read(REJECTED_ROWS), "row_key", "reason") == {"3": "unreadable processed_at"}
+    assert set_aside(warehouse) == {"3": "invalid"}
 
 
 def test_daily_cash_counts_a_reference_once_and_takes_late_rows(deliver):

@@ -38,7 +38,7 @@ def test_core_tables_come_back_unchanged_and_once(spark, odd_data, root):
         for place, field in enumerate(table.fields, start=1):
             values = published.column(place - 1).to_pylist()
             counts = (len(values), values.count(None), values.count(""))
-            expected.append((table.name, field.name, place, field.dtype.simpleString(), *counts))
+            expected.append((table.name, field.name, place, field.sql_type, *counts))
     assert sorted(profile) == sorted(expected)
 
 

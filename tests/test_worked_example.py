@@ -137,7 +137,8 @@ def test_checks(data):
 
 def test_summaries_of_empty_tables_keep_their_rows(data):
     bookings, payments, rooms = data.bookings.limit(0), data.payments.limit(0), data.rooms.limit(0)
-    assert lines(cash.executive_snapshot(bookings, payments)) == ["0, 0, 0, None, None, None, 0, None"]
+    snapshot = cash.executive_snapshot(bookings, payments)
+    assert lines(snapshot) == ["0, 0, 0, None, None, None, 0, None"]
     assert lines(checks.quality_report(bookings, payments).select("failed_rows")) == ["0"] * 3
     months = grids.hotel_months(bookings, rooms, data.hotel_properties)
     assert occupancy.portfolio_kpis(months).collect() == [(None,) * 6]
