@@ -147,6 +147,7 @@ BOOKINGS = Table(
         ForeignKey("guest_id", "guests"),
         ForeignKey("room_id", "rooms", same_hotel=True),
     ),
+    sort_by=("booking_status", "check_in_date"),
 )
 
 # Leads from a refund to its charge, and from a retry to the failed attempt before it.
@@ -179,6 +180,7 @@ PAYMENTS = Table(
         "payment_currency_code": matches("currency_code", words.CURRENCY_CODE),
     },
     foreign_keys=(ForeignKey("booking_id", "bookings"), RELATED_PAYMENT),
+    sort_by=("payment_status", "processed_at"),
 )
 
 # Parents come before their children.

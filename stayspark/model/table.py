@@ -54,7 +54,8 @@ class Table:
     """A table in one of the layers raw, core, analytics and audit.
 
     The first ``key_width`` fields are the primary key. ``rules`` maps names to SQL conditions;
-    a row breaks a rule when the condition is false, not when it is null.
+    a row breaks a rule when the condition is false, not when it is null. Files are sorted by
+    ``sort_by``, so that filters on those columns can skip most pages by their statistics.
     """
 
     layer: str
@@ -64,6 +65,7 @@ class Table:
     business_key: tuple[str, ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def full_name(self) -> str:

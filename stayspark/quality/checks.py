@@ -91,9 +91,10 @@ def quality_report(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     return payment_checks.unionByName(overlap_check)
 
 
-def all_checks_pass(warehouse: Warehouse) -> bool:
-    """Whether the published quality report is at zero for every check."""
-    return warehouse.read(QUALITY_REPORT).where("failed_rows > 0").isEmpty()
+def run_checks(warehouse: Warehouse, bookings: DataFrame, payments: DataFrame) -> bool:
+    """Publish the ``quality_report``, and say whether every check is at zero."""
+    report = warehouse.publish(QUALITY_REPORT, quality_report(bookings, payments))
+    return report.where("failed_rows > 0").isEmpty()
 
 
 def quality_hotspots(bookings: DataFrame, payments: DataFrame) -> DataFrame:

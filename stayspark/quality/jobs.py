@@ -96,14 +96,14 @@ def quality_report(
     Unless all are zero, the job logs a warning or, with ``must_pass``, raises ``ChecksFailed``.
     """
     warehouse = Warehouse(spark, root)
-    report = checks.quality_report(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS))
-    published = warehouse.publish(checks.QUALITY_REPORT, report)
-    if not checks.all_checks_pass(warehouse):
-        message = f"Quality checks failed; see {checks.QUALITY_REPORT} in {warehouse.root}"
-        if must_pass:
-            raise ChecksFailed(message)
-        log.warning(message)
-    return published
+    where = f"see {checks.QUALITY_REPORT} in {warehouse.root}"
+    if checks.run_checks(warehouse, *read_tables(spark, data_dir, BOOKINGS, PAYMENTS)):
+        log.info("All quality checks pass")
+    elif must_pass:
+        raise ChecksFailed(f"Quality checks failed; {where}")
+    else:
+        log.warning("Quality checks failed; %s", where)
+    return warehouse.read(checks.QUALITY_REPORT)
 
 
 def quality_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ class Entry:
     """One table. Folders are relative to the table's own; ``attached`` is a full path."""
 
     schema: dict
-    key: list[str]
-    attached: str | None = None
+    key: list[str] = field(default_factory=list)
+    sort_by: list[str] = field(default_factory=list)
     generated: dict[str, str] = field(default_factory=dict)
+    attached: str | None = None
     folders: list[str] = field(default_factory=list)
     merge_folders: list[str] = field(default_factory=list)
 

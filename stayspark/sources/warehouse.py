@@ -8,6 +8,7 @@ the version that it was read from. A warehouse has one writer at a time.
 
 from dataclasses import dataclass, replace
 from functools import partial
+from threading import RLock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -64,11 +65,15 @@ class Step(NamedTuple):
 
 
 class Warehouse:
-    """The tables under ``root``; without one, a new warehouse in the cluster's shared folder."""
+    """The tables under ``root``; without one, a new warehouse in the cluster's shared folder.
+
+    Threads that share a warehouse hold ``writing`` from the first read for a commit to its end.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
+        self.writing = RLock()
         self._manifests = Folder(spark, f"{self.root}/manifests")
         self._current = latest_manifest(self._manifests)
 
@@ -121,10 +126,12 @@ class Warehouse:
 
         The files are checked against the declarations. Later changes leave them untouched.
         """
-        missing = [table for table in tables if not self.has(table)]
-        if missing:
+        with self.writing:
+            missing = [table for table in tables if not self.has(table)]
             verify_tables(self.spark, data_dir, *missing)
-            self._publish({t.full_name: _new_entry(t, table_path(data_dir, t)) for t in missing})
+            entries = {t.full_name: _new_entry(t, table_path(data_dir, t)) for t in missing}
+            if entries:
+                self._publish(entries)
         return self
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -142,7 +149,9 @@ class Warehouse:
         names = [_name(change.table) for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit changes each table once, but got {names}")
-        if not (step and self.is_done(step)):
+        with self.writing:
+            if step and self.is_done(step):
+                return
             entries = concurrently(self.spark, (partial(self._write, change) for change in changes))
             self._publish(dict(zip(names, entries)), step)
 
@@ -153,30 +162,35 @@ class Warehouse:
 
     def compact(self, table: Table | str) -> None:
         """Rewrite a table as one folder, which makes it cheaper to read after many commits."""
-        written = self._write(Replace(_name(table), self.read(table)))
-        entry = self._current.tables[_name(table)]
-        self._publish({_name(table): replace(written, schema=entry.schema, key=entry.key)})
+        name = _name(table)
+        with self.writing:
+            entry = self._current.tables[name]
+            folder = self._write_folder(name, self.read(name), entry)
+            self._publish({name: replace(entry, attached=None, folders=[folder], merge_folders=[])})
 
     def _write(self, change: Change) -> Entry:
         """Write the rows of a change, and return the table's entry as it will then be."""
         table, rows = change.table, change.rows
-        version = self._current.version + 1
-        folder = f"{version:06d}-{uuid4().hex[:12]}"
-        path = self._path(table, folder)
         if isinstance(table, str):
-            rows.write.parquet(path)
-            return Entry(rows.schema.jsonValue(), key=[], folders=[folder])
+            entry = Entry(rows.schema.jsonValue())
+            return replace(entry, folders=[self._write_folder(table, rows, entry)])
 
         extends = self.has(table) and not isinstance(change, Replace)
         entry = self._current.tables[table.full_name] if extends else _new_entry(table)
         if isinstance(change, Merge):
-            dropped = F.lit(False) if change.drop_when is None else change.drop_when
-            marks = (F.lit(-version).cast("long").alias("_age"), dropped.alias("_dropped"))
-            conform(rows, table, *marks).write.parquet(path)
+            age = F.lit(-self._current.version).cast("long").alias("_age")
+            dropped = F.lit(change.drop_when).cast("boolean").alias("_dropped")
+            folder = self._write_folder(table, conform(rows, table, age, dropped), entry)
             return replace(entry, merge_folders=[*entry.merge_folders, folder])
-        conform(rows, table).write.parquet(path)
+        folder = self._write_folder(table, conform(rows, table), entry)
         return replace(entry, folders=[*entry.folders, folder])
 
+    def _write_folder(self, table: Table | str, rows: DataFrame, entry: Entry) -> str:
+        folder = f"{self._current.version + 1:06d}-{uuid4().hex[:12]}"
+        laid_out = rows.sortWithinPartitions(*entry.sort_by) if entry.sort_by else rows
+        laid_out.write.parquet(self._path(table, folder))
+        return folder
+
     def _publish(self, entries: dict[str, Entry], step: Step | None = None) -> None:
         current = self._current
         progress = {**current.progress, step.job: step.number} if step else current.progress
@@ -196,5 +210,10 @@ def _name(table: Table | str) -> str:
 
 
 def _new_entry(table: Table, attached: str | None = None) -> Entry:
-    schema = schema_of(table.fields).jsonValue()
-    return Entry(schema, table.primary_key, attached, generated_columns(table))
+    return Entry(
+        schema=schema_of(table.fields).jsonValue(),
+        key=table.primary_key,
+        sort_by=list(table.sort_by),
+        generated=generated_columns(table),
+        attached=attached,
+    )

@@ -1,7 +1,8 @@
 """Bringing a streaming query up to date with tables that were stored before it existed."""
 
 from collections.abc import Callable, Mapping
-from uuid import uuid4
+from dataclasses import replace
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,27 +11,25 @@ from stayspark.model.table import Table
 from stayspark.operators.joins import union_all
 from stayspark.sources.files import read_table
 from stayspark.sources.folder import Folder
-from stayspark.sources.warehouse import Warehouse
-from stayspark.streaming.runtime import Streams
+from stayspark.streaming.runtime import CATCH_UP, Streams
 
 DELIVERIES = 3
 
 
 def backfill(
-    warehouse: Warehouse,
+    streams: Streams,
     data_dir: str,
     start: Callable[[Streams], StreamingQuery],
     arrival: Mapping[Table, str],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver whole tables, by their ``arrival`` column, to ``<root>/inbox/<name of start>``.
+    """Deliver whole tables to the inbox, unchanged and in the order of their ``arrival`` column.
 
     The range of that column is cut into equal parts, one per delivery, each of as many files as the
     scan has tasks. After each delivery the query resumes from its checkpoint until it has caught
     up. A delivery appears by one rename and never twice, so a backfill can simply be run again.
     """
-    spark = warehouse.spark
-    streams = Streams(warehouse, f"{warehouse.root}/inbox/{start.__name__}")
+    spark = streams.warehouse.spark
     tables = {
         table: read_table(spark, data_dir, table).withColumn("_at", F.col(column).cast("double"))
         for table, column in arrival.items()
@@ -45,10 +44,10 @@ def backfill(
         parts = rows.withColumn("delivery", delivery).drop("_at").write.partitionBy("delivery")
         parts.parquet(f"{streams.inbox}/{outgoing}/{table.name}")
 
-    inbox = Folder(spark, streams.inbox)
+    inbox, origin = Folder(spark, streams.inbox), uuid5(NAMESPACE_URL, data_dir.rstrip("/")).hex
     for number in range(1, deliveries + 1):
         for table in tables:
             files = f"{outgoing}/{table.name}/delivery={number}"
             if inbox.exists(files):
-                inbox.rename(files, f"{table.name}/backfill-{number}")
-        start(streams).awaitTermination()
+                inbox.rename(files, f"{table.name}/backfill-{origin}-{number}")
+        start(replace(streams, trigger=CATCH_UP)).awaitTermination()

@@ -1,9 +1,13 @@
 """The streaming queries as jobs that backfill from a data folder and return the final table.
 
-Each takes the ``root`` of a warehouse; without one it starts a new warehouse.
+Each takes the ``root`` of a warehouse; without one it starts a new warehouse. A query that goes on
+live afterwards takes its deliveries from the same inbox, ``<root>/inbox/<job name>``.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stayspark.history.changes import logged_changes
 from stayspark.model import raw
@@ -11,6 +15,7 @@ from stayspark.model.analytics import DAILY_CASH, DAILY_OCCUPANCY
 from stayspark.model.audit import OVERDUE_REFUNDS, SETTLEMENTS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOMS
 from stayspark.model.raw import ROW_UPDATES, STATUS_LOG
+from stayspark.model.table import Table
 from stayspark.sources.files import read_table
 from stayspark.sources.warehouse import Warehouse
 from stayspark.streaming import (
@@ -23,12 +28,23 @@ from stayspark.streaming import (
     refund_alerts,
 )
 from stayspark.streaming.backfill import backfill
+from stayspark.streaming.runtime import Streams
+
+
+def _backfill(
+    warehouse: Warehouse,
+    data_dir: str,
+    start: Callable[[Streams], StreamingQuery],
+    arrival: Mapping[Table, str],
+) -> None:
+    inbox = f"{warehouse.root}/inbox/{start.__name__}"
+    backfill(Streams(warehouse, inbox), data_dir, start, arrival)
 
 
 def stream_status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write status changes in the order in which the log arrives, passing over stale rows."""
     warehouse = Warehouse(spark, root)
-    backfill(warehouse, data_dir, history.stream_status_history, {STATUS_LOG: "received_at"})
+    _backfill(warehouse, data_dir, history.stream_status_history, {STATUS_LOG: "received_at"})
     return logged_changes(warehouse.read(STATUS_HISTORY))
 
 
@@ -37,7 +53,7 @@ def stream_validated_ingest(
 ) -> DataFrame:
     """Load landing bookings as they arrive, giving each room to the first that asks for it."""
     warehouse = Warehouse(spark, root).attach(data_dir, HOTELS, ROOMS, GUESTS, BOOKINGS)
-    backfill(warehouse, data_dir, ingest.stream_validated_ingest, {raw.BOOKINGS: "landing_id"})
+    _backfill(warehouse, data_dir, ingest.stream_validated_ingest, {raw.BOOKINGS: "landing_id"})
     return ingest.trace_outcomes(warehouse, read_table(spark, data_dir, raw.BOOKINGS))
 
 
@@ -47,7 +63,7 @@ def stream_payment_updates(
     """Merge payment updates as they arrive, whether late, repeated or malformed."""
     warehouse = Warehouse(spark, root).attach(data_dir, PAYMENTS)
     arrival = {ROW_UPDATES: "update_id"}
-    backfill(warehouse, data_dir, payment_updates.stream_payment_updates, arrival)
+    _backfill(warehouse, data_dir, payment_updates.stream_payment_updates, arrival)
     return payment_updates.with_update_counts(warehouse).select(
         "payment_id",
         "payment_status",
@@ -61,7 +77,7 @@ def stream_payment_updates(
 def stream_daily_cash(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Total landing payments per day and currency as they arrive, each reference once."""
     warehouse = Warehouse(spark, root)
-    backfill(warehouse, data_dir, cash.stream_daily_cash, {raw.PAYMENTS: "landing_id"})
+    _backfill(warehouse, data_dir, cash.stream_daily_cash, {raw.PAYMENTS: "landing_id"})
     return warehouse.read(DAILY_CASH)
 
 
@@ -70,7 +86,7 @@ def stream_daily_occupancy(
 ) -> DataFrame:
     """Move each hotel day's nights and revenue with every check-out that is logged or undone."""
     warehouse = Warehouse(spark, root).attach(data_dir, BOOKINGS)
-    backfill(warehouse, data_dir, occupancy.stream_daily_occupancy, {STATUS_LOG: "received_at"})
+    _backfill(warehouse, data_dir, occupancy.stream_daily_occupancy, {STATUS_LOG: "received_at"})
     return warehouse.read(DAILY_OCCUPANCY)
 
 
@@ -80,7 +96,7 @@ def stream_payment_reconciliation(
     """Track whether each completed booking is paid exactly, as bookings and payments arrive."""
     warehouse = Warehouse(spark, root)
     arrival = {BOOKINGS: "updated_at", PAYMENTS: "created_at"}
-    backfill(warehouse, data_dir, reconciliation.stream_payment_reconciliation, arrival)
+    _backfill(warehouse, data_dir, reconciliation.stream_payment_reconciliation, arrival)
     return warehouse.read(SETTLEMENTS)
 
 
@@ -90,5 +106,5 @@ def stream_overdue_refunds(
     """Keep an alert open for each cancellation that went a week without refund or reinstatement."""
     warehouse = Warehouse(spark, root)
     arrival = {STATUS_LOG: "received_at", PAYMENTS: "created_at"}
-    backfill(warehouse, data_dir, refund_alerts.stream_overdue_refunds, arrival)
+    _backfill(warehouse, data_dir, refund_alerts.stream_overdue_refunds, arrival)
     return warehouse.read(OVERDUE_REFUNDS)

@@ -11,6 +11,8 @@ from stayspark.model.table import Table, schema_of
 from stayspark.operators.joins import touched_by
 from stayspark.sources.warehouse import Change, Merge, Step, Warehouse
 
+CATCH_UP = {"availableNow": True}
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -19,11 +21,12 @@ class Streams:
     Senders put each delivery of a table into a new folder under ``<inbox>/<table name>/``.
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``: by default a query works off
     what has arrived and stops, and with ``{"processingTime": "1 minute"}`` it keeps running.
+    Queries that share a warehouse take turns with their micro-batches.
     """
 
     warehouse: Warehouse
     inbox: str
-    trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    trigger: Mapping[str, object] = field(default_factory=CATCH_UP.copy)
     source_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
@@ -47,7 +50,8 @@ class Streams:
             step = Step(name, number)
             if self.warehouse.is_done(step):
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            with self.warehouse.writing:
                 self.warehouse.commit(*changes_for(self.warehouse, batch), step=step)
 
         return (

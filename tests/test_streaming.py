@@ -1,8 +1,8 @@
 """Streaming queries after every delivery, with late rows, repeats and repeated micro-batches."""
 
 from decimal import Decimal
-from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,18 +35,22 @@ class StopsAfterCommit(Warehouse):
         raise InterruptedError("stopped after the commit")
 
 
+def send(inbox: str, tables: dict) -> None:
+    for table, rows in tables.items():
+        folder = Path(inbox, table.name, uuid4().hex)
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table(table, rows), folder / "rows.parquet")
+
+
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
     """Deliver rows, stop the query during their micro-batch, restart it, and open the result."""
     stored = write_folder(tmp_path / "data", {table: [{}] for table in core.TABLES})
     warehouse.attach(stored, *core.TABLES)
-    inbox, numbers = str(tmp_path / "inbox"), count()
+    inbox = str(tmp_path / "inbox")
 
     def run(start, tables) -> Warehouse:
-        for table, rows in tables.items():
-            folder = Path(inbox, table.name, str(next(numbers)))
-            folder.mkdir(parents=True)
-            pq.write_table(arrow_table(table, rows), folder / "rows.parquet")
+        send(inbox, tables)
         with pytest.raises(StreamingQueryException, match="stopped after the commit"):
             start(Streams(StopsAfterCommit(spark, warehouse.root), inbox)).awaitTermination()
         restarted = Warehouse(spark, warehouse.root)
@@ -167,3 +171,25 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, root):
     again = jobs.stream_daily_cash(spark, sample_data("sf0.001"), root).collect()
     assert sorted(again) == sorted(first)
     assert Warehouse(spark, root).last_step("daily_cash") == 2
+
+
+def test_a_backfill_from_another_folder_adds_to_the_first(spark, root, tmp_path):
+    for name in ("A", "B"):
+        rows = [{"payment_reference": name, "processed_at": at(hours=1)}]
+        data_dir = write_folder(tmp_path / name, {raw.PAYMENTS: rows})
+        days = jobs.stream_daily_cash(spark, data_dir, root)
+    assert days.first().payments == 2
+
+
+def test_running_queries_share_a_warehouse_without_losing_rows(warehouse, tmp_path):
+    streams = Streams(warehouse, str(tmp_path / "inbox"), {"processingTime": "1 second"})
+    send(streams.inbox, {STATUS_LOG: [write(1, 0, None)], ROW_UPDATES: [update(PAYMENTS, "Y9")]})
+    queries = [stream_status_history(streams), stream_payment_updates(streams)]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    outcomes = by_key(warehouse.read(REJECTED_ROWS), "source_table", "outcome")
+    assert outcomes == {STATUS_LOG.name: "invalid", ROW_UPDATES.name: "unresolved"}
