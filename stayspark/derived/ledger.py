@@ -118,7 +118,8 @@ def payment_schedule(
     proposed = screening.begin(instalments(bookings, terms).drop("payment_id"))
     malformed = F.when(~F.expr(_IS_WELL_FORMED), "breaks payment_reference_format")
     checked = screening.refuse(proposed, "invalid", malformed)
-    return screening.finish(screening.skip_known(checked, payments, PAYMENTS, "booking_id"))
+    new = screening.skip_known(checked, payments, PAYMENTS, "booking_id", narrow=False)
+    return screening.finish(new)
 
 
 def cancellation_ledger(

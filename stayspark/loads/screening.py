@@ -56,16 +56,20 @@ def is_bad() -> Column:
 
 
 def skip_known(
-    rows: DataFrame, stored: DataFrame, table: Table, order_by: str = "landing_id"
+    rows: DataFrame,
+    stored: DataFrame,
+    table: Table,
+    order_by: str = "landing_id",
+    narrow: bool = True,
 ) -> DataFrame:
-    """Skip the rows whose business key is stored, or is on an earlier undecided row."""
+    """Skip the rows whose business key is stored, or is on an earlier undecided row.
+
+    Turn off ``narrow`` where the rows name most stored keys anyway, so that it would only cost.
+    """
     key = table.business_key or table.primary_key
-    claims = union_all(
-        [
-            undecided(rows).selectExpr(*key, f"{order_by} AS _first", "false AS _is_stored"),
-            touched_by(stored.selectExpr(*key, "true AS _is_stored"), rows, key),
-        ]
-    )
+    known = stored.selectExpr(*key, "true AS _is_stored")
+    wanted = undecided(rows).selectExpr(*key, f"{order_by} AS _first", "false AS _is_stored")
+    claims = union_all([wanted, touched_by(known, rows, key) if narrow else known])
     contested = (
         claims.groupBy(*key)
         .agg(

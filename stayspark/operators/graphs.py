@@ -7,7 +7,8 @@ pass is staged in the shared folder, so plans stay short and a lost executor cos
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.operators.joins import lookup, union_all
+from stayspark.operators.hot_keys import salted_lookup
+from stayspark.operators.joins import lookup, touched_by, union_all
 from stayspark.sources.shared_folder import stage
 
 JUMPS_PER_PASS = 3
@@ -20,32 +21,49 @@ def follow_links(links: DataFrame) -> DataFrame:
     ``end`` is the value without a link, ``last_node`` the node that points to it, and ``steps`` the
     number of links followed. Nodes on a ring, or leading into one, are left out.
 
-    Walks jump along each other, so their length multiplies in every pass. While any walk that can
-    end is open, the shortest such walk ends in the next pass; a pass that ends none leaves rings.
+    Only the nodes that others point to take part in the passes. All nodes then finish in one jump.
     """
     walks = links.selectExpr(
         "node", "parent AS end", "node AS last_node", "1L AS steps", "false AS ended"
     )
-    open_walks, ended_walks = stage(walks), []
+    pointed_to = touched_by(walks, links.selectExpr("parent AS node"), ["node"])
+    onward = _as_onward(_walk_to_the_end(stage(pointed_to)))
+    return _jump(salted_lookup(walks, onward, ["end"], "node")).where("ended").drop("ended")
+
+
+def _walk_to_the_end(open_walks: DataFrame) -> DataFrame:
+    """Let walks jump along each other, which multiplies their length in every pass.
+
+    While any walk that can end is open, the shortest such walk ends in the next pass. So a pass
+    that ends none leaves only rings.
+    """
+    ended_walks = []
     while True:
-        onward = union_all([open_walks, *ended_walks]).selectExpr(
-            "node AS end", "struct(end, last_node, steps, ended) AS onward"
-        )
+        onward = _as_onward(union_all([open_walks, *ended_walks]))
         walks = open_walks
         for _ in range(JUMPS_PER_PASS):
-            walks = lookup(walks, onward, ["end"]).selectExpr(
-                "node",
-                "coalesce(onward.end, end) AS end",
-                "coalesce(onward.last_node, last_node) AS last_node",
-                "steps + coalesce(onward.steps, 0) AS steps",
-                "coalesce(onward.ended, true) AS ended",
-            )
+            walks = _jump(lookup(walks, onward, ["end"]))
         walks = stage(walks)
-        open_walks = walks.where("NOT ended")
-        ended_walks.append(walks.where("ended"))
         (goes_on,) = walks.selectExpr("any(ended) AND NOT every(ended)").first()
         if not goes_on:
-            return union_all(ended_walks).drop("ended")
+            return union_all([walks, *ended_walks])
+        open_walks = walks.where("NOT ended")
+        ended_walks.append(walks.where("ended"))
+
+
+def _as_onward(walks: DataFrame) -> DataFrame:
+    return walks.selectExpr("node AS end", "struct(end, last_node, steps, ended) AS onward")
+
+
+def _jump(walks: DataFrame) -> DataFrame:
+    """Extend walks by the ``onward`` walk from their end. Where there is none, they have ended."""
+    return walks.selectExpr(
+        "node",
+        "coalesce(onward.end, end) AS end",
+        "coalesce(onward.last_node, last_node) AS last_node",
+        "steps + coalesce(onward.steps, 0) AS steps",
+        "coalesce(onward.ended, true) AS ended",
+    )
 
 
 def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
@@ -63,8 +81,8 @@ def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("low"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    ties = lookup(tokens, lowest, ["token"], "inner").selectExpr("node AS high", "low")
-    edges = stage(ties.where("high > low").distinct())
+    ties = salted_lookup(tokens, lowest, ["token"], "node", "inner")
+    edges = stage(ties.selectExpr("node AS high", "low").where("high > low").distinct())
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
     return edges.selectExpr("explode(array(high, low)) AS node", "low AS group").distinct()
@@ -73,7 +91,8 @@ def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest neighbour, if it has a lower one."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return lookup(edges, lowest, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
+    handed_on = salted_lookup(edges, lowest, ["low"], "high")
+    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

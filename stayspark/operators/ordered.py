@@ -4,13 +4,12 @@ A plain window sorts each group in one task, which fails for a house account or
 that owns a third of a table, and for numbering a whole table. ``with_running`` gives the same
 answers without that limit:
 
-1. A bounded number of rows is drawn by hash to serve as cut points. A group gets cuts in
-   proportion to its size, so most get none and a hot one is cut into many slices.
+1. The rows of a ``hot_keys.draw`` serve as cut points. A group gets cuts in proportion to its
+   size, so most get none and a hot one is cut into many slices.
 2. The window runs inside each slice. This is the only shuffle of the whole input.
 3. The slices of cut groups are summarised, and what came before each slice is carried into it.
 
-Cut points only decide where the work happens, never its result. They depend on the values alone,
-so a task that is run again puts every row into the same slice.
+The cut points and the summaries are broadcast. The size of the draw bounds both.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,10 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stayspark.operators import hot_keys
 from stayspark.operators.joins import lookup
 
-SLICES_PER_PARTITION = 8
-
 
 @dataclass(frozen=True)
 class Running:
@@ -100,11 +98,10 @@ def with_running(
     ``parents``, with at most one row per group, is inner-joined to the result. Each parent is
     repeated for the slices of its group, so the join shares the window's shuffle and its balance.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = partitions * SLICES_PER_PARTITION - 1
     placed = rows.withColumn("_place", F.struct(*order_by))
-    cuts = _draw_cuts(placed, group_by, max_cuts)
-    sliced = _with_slice(_with_cuts(placed, cuts, group_by), max_cuts)
+    drawn = hot_keys.draw(placed.select(*group_by, "_place"))
+    cuts = drawn.groupBy(*group_by).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    sliced = _with_slice(_with_cuts(placed, cuts, group_by))
 
     slice_key = [*group_by, "_slice"]
     own_slice = Window.partitionBy(*slice_key).orderBy(*order_by)
@@ -123,34 +120,20 @@ def with_running(
     return lookup(local, carried, slice_key).withColumns(combined).drop("_slice", "_carried")
 
 
-def _draw_cuts(placed: DataFrame, group_by: Sequence[str], max_cuts: int) -> DataFrame:
-    """The places of the ``max_cuts`` rows with the lowest hashes, as one sorted array per group."""
-    # Only one row in max_cuts enters the draw, which keeps the draw smaller than a normal task.
-    entry_threshold = -(2**63) + 2**64 // max_cuts
-    return (
-        placed.select(F.xxhash64(*group_by, "_place").alias("_draw"), *group_by, "_place")
-        .where(F.col("_draw") < entry_threshold)
-        .orderBy("_draw", *group_by, "_place")
-        .limit(max_cuts)
-        .groupBy(*group_by)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
-
-
 def _with_cuts(rows: DataFrame, cuts: DataFrame, group_by: Sequence[str]) -> DataFrame:
     if group_by:
         return lookup(rows, F.broadcast(cuts), group_by)
     return rows.withColumn("_cuts", cuts.scalar())
 
 
-def _with_slice(rows: DataFrame, max_cuts: int) -> DataFrame:
+def _with_slice(rows: DataFrame) -> DataFrame:
     """Add ``_slice``, the number of cuts at or before the row, by binary search.
 
     The search is unrolled into projections, because generated code reads the array in place while
     a higher-order function would have it copied into every row.
     """
     rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(max_cuts.bit_length())):
+    for power in reversed(range(hot_keys.draw_size(rows.sparkSession).bit_length())):
         step = 2**power
         advance = f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
         rows = rows.withColumn("_slice", F.expr(advance))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stayspark.functions.money import or_zero
 from stayspark.functions.text import ascii_lower
 from stayspark.operators.graphs import groups_by_shared_token
-from stayspark.operators.joins import lookup
+from stayspark.operators.hot_keys import salted_lookup
 from stayspark.reports.guests import stay_totals
+from stayspark.sources.shared_folder import checkpoint
 
 # Shorter numbers are extensions or placeholders, which say nothing about who a guest is.
 MIN_PHONE_DIGITS = 7
@@ -27,7 +28,7 @@ def duplicate_guest_clusters(guests: DataFrame, bookings: DataFrame) -> DataFram
     Most guests are a cluster of one, and are never grouped again.
     """
     tokens = guests.select("guest_id", F.explode(contact_details())).toDF("node", "token").dropna()
-    members = groups_by_shared_token(tokens).toDF("guest_id", "cluster_id")
+    members = checkpoint(groups_by_shared_token(tokens).toDF("guest_id", "cluster_id"))
     totals = stay_totals(bookings)
     clusters = (
         members.join(totals, "guest_id", "left")
@@ -40,7 +41,7 @@ def duplicate_guest_clusters(guests: DataFrame, bookings: DataFrame) -> DataFram
     )
     return (
         guests.join(totals, "guest_id", "left")
-        .join(lookup(members, clusters, ["cluster_id"]), "guest_id", "left")
+        .join(salted_lookup(members, clusters, ["cluster_id"], "guest_id"), "guest_id", "left")
         .select(
             "guest_id",
             F.coalesce("cluster_id", "guest_id").alias("cluster_id"),

@@ -5,11 +5,12 @@ lack one letter. Two names that differ by a dropped, added, wrong or swapped let
 those in common, so equal keys find them all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayspark.functions.text import plain_letters
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.hot_keys import salted_lookup
+from stayspark.operators.joins import lookup
 from stayspark.quality.identity import contact_details
 from stayspark.sources.shared_folder import checkpoint
 
@@ -20,27 +21,22 @@ MIN_LETTERS_FOR_TYPO = 8
 def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
     """Propose matches between profiles, without relying on e-mail or phone.
 
-    Profiles with a spelling and a place in common are each matched to the one with the lowest id
-    among them, so a person with n profiles yields about n rows and following them finds the rest.
+    Equal names in one place are matched to the profile with the lowest id among them, and only that
+    one is matched on to similar names. So a person with n profiles yields about n rows, and
+    following the matches finds them all.
 
     ``chance_namesakes`` is how many guests of that city would have the matched name by coincidence,
     judging by how common its two parts are. ``match_score`` is the similarity of the names, from 0
     to 1, discounted by that number. ``shares_contact`` marks what contact details confirm anyway.
     """
     profiles = checkpoint(_profiles(guests))
-    keyed = _with_place(_spellings(profiles))
-    key = ["spelling", "place"]
-    anchors = (
-        keyed.groupBy(*key)
-        .agg(F.min("guest_id").alias("matched_guest_id"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    pairs = (
-        lookup(keyed, anchors, key, "inner")
-        .where("guest_id <> matched_guest_id")
-        .select("guest_id", "matched_guest_id")
-        .distinct()
+    same_name = ["letters", "city", "country"]
+    names = profiles.groupBy(*same_name).agg(
+        F.min("guest_id").alias("matched_guest_id"), F.count("*").alias("holders")
     )
+    equal = salted_lookup(profiles, names.where("holders > 1"), same_name, "guest_id", "inner")
+    similar = _similar_names(names.withColumnRenamed("matched_guest_id", "guest_id"))
+    pairs = equal.select(*similar.columns).union(similar).where("guest_id <> matched_guest_id")
     matched = profiles.select(
         F.col("guest_id").alias("matched_guest_id"),
         "first",
@@ -67,6 +63,8 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
 
 
 def _profiles(guests: DataFrame) -> DataFrame:
+    """The guests who have a full name and a place, with both reduced to plain letters."""
+
     def plain(column: str) -> Column:
         return F.nullif(plain_letters(column), F.lit(""))
 
@@ -81,14 +79,14 @@ def _profiles(guests: DataFrame) -> DataFrame:
             contact_details().alias("contacts"),
         )
         .withColumn("letters", F.concat("first", "last"))
-        .dropna(subset="letters")
+        .where("letters IS NOT NULL AND coalesce(city, country) IS NOT NULL")
     )
 
 
-def _spellings(profiles: DataFrame) -> DataFrame:
-    """One row per profile and hashed spelling. Leaving out letter 0 gives the name itself."""
+def _spellings(names: DataFrame) -> DataFrame:
+    """One row per name and hashed spelling. Leaving out letter 0 gives the name itself."""
     last_gap = f"IF(length(letters) >= {MIN_LETTERS_FOR_TYPO}, length(letters), 0)"
-    return profiles.selectExpr("*", f"explode(sequence(0, {last_gap})) AS gap").selectExpr(
+    return names.selectExpr("*", f"explode(sequence(0, {last_gap})) AS gap").selectExpr(
         "guest_id",
         "city",
         "country",
@@ -96,24 +94,27 @@ def _spellings(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _with_place(spellings: DataFrame) -> DataFrame:
-    """Add ``place``: the city, or else the only city of the country that has this spelling.
+def _similar_names(names: DataFrame) -> DataFrame:
+    """Match each name to the lowest id that has one of its spellings in the same place.
+
+    A name without a city is placed in the only city of its country that has the spelling. If there
+    is none, or several, it can only meet other names without a city.
 
-    A profile without a city whose spelling is in no city, or in several, is placed in its country,
-    where it can only meet other profiles without a city.
+    Equal names were merged before, so the rows of a spelling are limited to the ways of adding one
+    letter to it, per place, however many guests there are.
     """
-    key = ["spelling", "country"]
-    located, unlocated = spellings.dropna(subset="city"), spellings.where("city IS NULL")
-    only_cities = (
-        touched_by(located, unlocated, key)
-        .groupBy(*key)
-        .agg(F.min("city").alias("only_city"), F.max("city").alias("last_city"))
-        .where("only_city = last_city")
-    )
-    guessed = lookup(unlocated.dropna(subset="country"), only_cities, key).selectExpr(
-        "guest_id", "spelling", "coalesce(only_city, 'country ' || country) AS place"
+    in_country = Window.partitionBy("spelling", "country")
+    first_city, last_city = F.min("city").over(in_country), F.max("city").over(in_country)
+    only_city = F.when(first_city == last_city, first_city)
+    place = F.coalesce("city", only_city, F.concat(F.lit("country "), "country"))
+    lowest = F.min("guest_id").over(Window.partitionBy("spelling", "place"))
+    return (
+        _spellings(names)
+        .repartition("spelling")
+        .withColumn("place", place)
+        .select("guest_id", lowest.alias("matched_guest_id"))
+        .distinct()
     )
-    return located.selectExpr("guest_id", "spelling", "city AS place").union(guessed)
 
 
 def _with_chance(matches: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from stayspark.functions.money import total
 from stayspark.functions.payments import is_completed_refund, is_room_charge
 from stayspark.operators import ordered
 from stayspark.operators.graphs import follow_links
+from stayspark.operators.hot_keys import salted_lookup
 from stayspark.operators.joins import lookup, union_all
 from stayspark.sources.shared_folder import checkpoint
 
@@ -77,9 +78,10 @@ def payment_chain_roots(payments: DataFrame) -> DataFrame:
     """
     nodes = payments.selectExpr("payment_id AS node", "related_payment_id AS parent")
     links, originals = nodes.where("parent IS NOT NULL"), nodes.where("parent IS NULL")
+    walks = checkpoint(follow_links(links))
     roots = originals.selectExpr("node AS end", "true AS is_rooted")
     traced = checkpoint(
-        lookup(follow_links(links), roots, ["end"]).selectExpr(
+        salted_lookup(walks, roots, ["end"], "node").selectExpr(
             "node",
             "IF(is_rooted, 'rooted', 'dangling') AS chain_state",
             "IF(is_rooted, end, last_node) AS root",
@@ -88,7 +90,7 @@ def payment_chain_roots(payments: DataFrame) -> DataFrame:
     )
     own_roots = originals.selectExpr("node", "'rooted'", "node", "0").toDF(*traced.columns)
     descendants = traced.where("depth > 0").groupBy("root").agg(F.count("*").alias("descendants"))
-    sized = lookup(traced.union(own_roots), descendants, ["root"]).withColumn(
+    sized = salted_lookup(traced.union(own_roots), descendants, ["root"], "node").withColumn(
         "chain_size", F.zeroifnull("descendants") + 1
     )
     cyclic = links.join(traced, "node", "left_anti").selectExpr("node", "'cyclic' AS chain_state")

@@ -14,6 +14,7 @@ from stayspark.model.table import TOTAL_MONEY
 from stayspark.model.vocabulary import HOME_ZONE
 from stayspark.operators import ordered
 from stayspark.operators.graphs import follow_links
+from stayspark.operators.hot_keys import salted_lookup
 
 DAYS_OVERDUE = Bands((0, 31, 61, 91, 366))
 
@@ -58,8 +59,9 @@ def executive_snapshot(bookings: DataFrame, payments: DataFrame) -> DataFrame:
 def monthly_cash_flow(payments: DataFrame, bookings: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     """Cash captured and refunded, and failed attempts, per hotel, month, currency and method."""
     month_start = F.trunc(local_date(effective_at(), zone), "month").alias("month_start")
+    hotels = bookings.select("booking_id", "property_id")
     return (
-        payments.join(bookings.select("booking_id", "property_id"), "booking_id")
+        salted_lookup(payments, hotels, ["booking_id"], "payment_id", "inner")
         .groupBy("property_id", month_start, "currency_code", "payment_method")
         .agg(
             F.count("*").alias("payments"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayspark.model.core import BOOKINGS
 from stayspark.operators import graphs, ordered, overlaps
+from stayspark.operators.hot_keys import salted_lookup
 from stayspark.operators.joins import insert_if_absent
 from tests.rows import by_key, day, frame, frame_of, settings
 
@@ -58,6 +59,18 @@ def test_a_single_huge_group_is_spread_over_tasks(spark):
     assert sum(sizes) == 100_000 and max(sizes) < 30_000
 
 
+def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 7)) AS key")
+    entries = spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        joined = salted_lookup(rows, entries, ["key"], "id")
+        values = by_key(joined, "id", "value")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert values == by_key(rows.join(entries, "key", "left"), "id", "value")
+    assert max(sizes) < 15_000
+
+
 @pytest.fixture(scope="module")
 def stays() -> list[dict]:
     draw = random.Random(8)
