@@ -14,15 +14,22 @@ _BASE_LETTERS = {
 }
 
 
+def _is_ascii(text: Column | str) -> Column:
+    """Most text is, and is spared the slow ``translate``."""
+    return F.octet_length(text) == F.length(text)
+
+
 def plain_letters(text: Column | str) -> Column:
     """Only the letters of a text, in lower case and without accents."""
-    letters = F.regexp_replace(F.lower(text), r"\P{L}+", "")
-    return F.translate(letters, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    lowered = F.lower(text)
+    unaccented = F.translate(lowered, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_replace(F.when(_is_ascii(text), lowered).otherwise(unaccented), r"\P{L}+", "")
 
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower the letters A to Z only. ``lower`` would also turn the Kelvin sign into a k."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(translated)
 
 
 def stable_id(table_name: str, *key: Column | str) -> Column:

@@ -59,7 +59,8 @@ def _validated(batch: DataFrame, table: Table, now: Column) -> DataFrame:
         rows = assign_keys(apply_defaults(rows, table, now), table)
     unreadable = {
         f"unreadable {name}": f"_sent.{name} IS NOT NULL AND {name} IS NULL"
-        for name in batch.columns
+        for name, given_type in batch.dtypes
+        if given_type != table[name].sql_type
     }
     defects = {**unreadable, **constraints.row_defects(table, table.given_fields)}
     complete = screening.begin(apply_defaults(rows, table, now))

@@ -45,7 +45,7 @@ def with_booking_parents(
 
 
 def missed_booking_keys() -> Column:
-    """The keys that ``with_booking_parents`` could not resolve, in words; otherwise null."""
+    """The keys that ``with_booking_parents`` could not resolve, in words, if any."""
     return describe(
         {
             "no single match for property_code": "property_id IS NULL",

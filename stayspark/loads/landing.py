@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions.landing import is_unreadable, read_value
 from stayspark.model.raw import Feed
+from stayspark.model.table import TEXT
 from stayspark.operators.constraints import describe, row_defects
 
 
@@ -13,7 +14,7 @@ def read_feed(landing: DataFrame, feed: Feed) -> DataFrame:
 
     No row is dropped. An unreadable value becomes null and is named in ``unreadable_columns``.
     """
-    names = sorted(field.name for field in feed.fields)
+    names = sorted(field.name for field in feed.fields if field.dtype != TEXT)
     typed = landing.select(
         "landing_id",
         "batch_id",
@@ -21,12 +22,12 @@ def read_feed(landing: DataFrame, feed: Feed) -> DataFrame:
         *(read_value(f.name, f, F.col("landed_at")).alias(f.name) for f in feed.fields),
         F.struct(*names).alias("_sent"),
     )
-    unreadable = (f"IF({is_unreadable(f'_sent.{name}', name)}, '{name}', NULL)" for name in names)
-    listed = F.expr(f"concat_ws(',', {', '.join(unreadable)})")
-    return typed.withColumn("unreadable_columns", listed).drop("_sent")
+    unreadable = {name: is_unreadable(f"_sent.{name}", name) for name in names}
+    return typed.withColumn("unreadable_columns", describe(unreadable, ",")).drop("_sent")
 
 
 def defects(feed: Feed) -> Column:
-    """What makes a row of ``read_feed`` invalid, in words; null for a valid row."""
-    unreadable = F.expr("'unreadable ' || nullif(unreadable_columns, '')")
-    return F.coalesce(unreadable, describe(row_defects(feed.target, feed.fields)))
+    """What makes a row of ``read_feed`` invalid, in words; empty for a valid row."""
+    unreadable = F.concat(F.lit("unreadable "), "unreadable_columns")
+    other_defects = describe(row_defects(feed.target, feed.fields))
+    return F.when(F.col("unreadable_columns") != "", unreadable).otherwise(other_defects)

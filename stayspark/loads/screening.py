@@ -33,11 +33,14 @@ def undecided(rows: DataFrame) -> DataFrame:
 
 
 def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
-    """Give an outcome to the undecided rows for which ``reason`` is not null."""
-    explained = rows.withColumn("reason", F.coalesce("reason", reason))
-    return explained.withColumn(
-        "outcome", F.expr(f"coalesce(outcome, IF(reason IS NULL, NULL, '{outcome}'))")
-    )
+    """Give an outcome to the undecided rows for which ``reason`` is neither null nor empty."""
+    # As a column of its own, a long reason is generated once and stays small enough for the JIT.
+    objects = "outcome IS NULL AND _reason <> ''"
+    verdict = {
+        "outcome": F.expr(f"IF({objects}, '{outcome}', outcome)"),
+        "reason": F.expr(f"IF({objects}, _reason, reason)"),
+    }
+    return rows.withColumn("_reason", reason).withColumns(verdict).drop("_reason")
 
 
 def finish(rows: DataFrame, outcome: str = INSERTED) -> DataFrame:

@@ -17,7 +17,7 @@ from stayspark.loads import screening
 from stayspark.model import core
 from stayspark.model.audit import STATUS_HISTORY, UPDATE_LOG
 from stayspark.model.raw import ROW_UPDATES
-from stayspark.model.table import Table
+from stayspark.model.table import TEXT, Table
 from stayspark.operators.constraints import describe, row_defects
 from stayspark.operators.joins import lookup, union_all
 from stayspark.sources.quarantine import quarantine, rejections
@@ -83,7 +83,8 @@ def propose(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
         .join(winners, table.id_column)
         .withColumns({**values, "updated_at": F.col("issued_at")})
     )
-    unreadable = {f"unreadable {name}": is_unreadable(f"won.{name}.text", name) for name in columns}
+    typed = (name for name in columns if table[name].dtype != TEXT)
+    unreadable = {f"unreadable {name}": is_unreadable(f"won.{name}.text", name) for name in typed}
     defects = describe({**unreadable, **row_defects(table, table.given_fields)})
     return screening.refuse(screening.begin(proposed), "invalid", defects)
 

@@ -24,9 +24,9 @@ def _labels(findings: Findings) -> str:
     return ", ".join(labels) or "CAST(NULL AS STRING)"
 
 
-def describe(findings: Findings) -> Column:
-    """The labels that apply to a row, as one text; null if none does."""
-    return F.expr(f"nullif(concat_ws('; ', {_labels(findings)}), '')")
+def describe(findings: Findings, separator: str = "; ") -> Column:
+    """The labels that apply to a row, as one text that is empty if none does."""
+    return F.expr(f"concat_ws('{separator}', {_labels(findings)})")
 
 
 def list_findings(rows: DataFrame, findings: Findings, label: str) -> DataFrame:

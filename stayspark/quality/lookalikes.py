@@ -29,7 +29,8 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
     judging by how common its two parts are. ``match_score`` is the similarity of the names, from 0
     to 1, discounted by that number. ``shares_contact`` marks what contact details confirm anyway.
     """
-    profiles = checkpoint(_profiles(guests))
+    is_comparable = "letters IS NOT NULL AND coalesce(city, country) IS NOT NULL"
+    profiles = checkpoint(_profiles(guests)).where(is_comparable)
     same_name = ["letters", "city", "country"]
     names = profiles.groupBy(*same_name).agg(
         F.min("guest_id").alias("matched_guest_id"), F.count("*").alias("holders")
@@ -63,24 +64,20 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
 
 
 def _profiles(guests: DataFrame) -> DataFrame:
-    """The guests who have a full name and a place, with both reduced to plain letters."""
+    """Names and places reduced to plain letters; null where no letter is left."""
 
     def plain(column: str) -> Column:
         return F.nullif(plain_letters(column), F.lit(""))
 
-    return (
-        guests.select(
-            "guest_id",
-            F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
-            plain("first_name").alias("first"),
-            plain("last_name").alias("last"),
-            plain("city").alias("city"),
-            plain("country_code").alias("country"),
-            contact_details().alias("contacts"),
-        )
-        .withColumn("letters", F.concat("first", "last"))
-        .where("letters IS NOT NULL AND coalesce(city, country) IS NOT NULL")
-    )
+    return guests.select(
+        "guest_id",
+        F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
+        plain("first_name").alias("first"),
+        plain("last_name").alias("last"),
+        plain("city").alias("city"),
+        plain("country_code").alias("country"),
+        contact_details().alias("contacts"),
+    ).withColumn("letters", F.concat("first", "last"))
 
 
 def _spellings(names: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ SETTINGS = {
     # cache keeps, and with a class loader per session the cache is rarely hit.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a larger method, and validating a wide row can come to more.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
