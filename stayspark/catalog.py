@@ -6,7 +6,7 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "loads", "derived", "reports", "quality", "history", "streaming", "learning")
+AREAS = ("reports", "derived", "quality", "history", "loads", "plans", "streaming", "learning")
 
 Job = Callable[..., DataFrame]
 

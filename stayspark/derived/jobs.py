@@ -6,10 +6,10 @@ Jobs that write take the ``root`` of a warehouse; without one they start a new w
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.derived import ledger, numbering, rooms, seasons
-from stayspark.loads.screening import inserted
 from stayspark.model.core import BOOKINGS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.model.vocabulary import BOOKING_PREFIX
 from stayspark.operators.conform import assign_keys, with_generated
+from stayspark.operators.screening import inserted
 from stayspark.sources.files import read_table, read_tables
 from stayspark.sources.warehouse import Append, Warehouse
 

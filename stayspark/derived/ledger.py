@@ -11,13 +11,13 @@ from stayspark.functions.dates import hours_after, local_midnight
 from stayspark.functions.money import share_of
 from stayspark.functions.payments import is_captured
 from stayspark.functions.text import hash_score
-from stayspark.loads import screening
 from stayspark.model.core import PAYMENTS
 from stayspark.model.table import MONEY
 from stayspark.model.vocabulary import BOOKING_PREFIX, HOME_ZONE
+from stayspark.operators import screening
 from stayspark.operators.conform import apply_defaults, assign_keys
 from stayspark.operators.joins import first_per_key, insert_if_absent, union_all
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 _IS_WELL_FORMED = PAYMENTS.rules["payment_reference_format"]
 

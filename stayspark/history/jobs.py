@@ -10,9 +10,9 @@ from stayspark.model import raw
 from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, PAYMENTS
 from stayspark.model.raw import ROW_UPDATES, STATUS_LOG
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.files import read_table, read_tables
 from stayspark.sources.quarantine import quarantine
-from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Warehouse
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayspark.concurrency import concurrently
 from stayspark.learning.common import damped
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 MEASURES = ("recency_days", "completed_stays", "lifetime_room_revenue")
 

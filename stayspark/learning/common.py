@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions.bookings import lead_time_days, stay_nights
 from stayspark.model.calendar import Calendar
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Warehouse
 
 TEST_YEAR = Calendar.of_years(2025, 2025)

@@ -18,7 +18,7 @@ from stayspark.functions.money import total
 from stayspark.learning import common
 from stayspark.model.calendar import Calendar
 from stayspark.reports.guests import of_known_guests
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 
 def _features(today: date) -> dict[str, Column]:

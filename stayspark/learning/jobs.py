@@ -17,8 +17,8 @@ from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, ROOM_TYPES, ROOMS
 from stayspark.operators.nights import within
 from stayspark.reports import grids
 from stayspark.reports.guests import of_known_guests, stay_totals
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.files import read_table, read_tables
-from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Replace, Warehouse
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayspark.learning import common
 from stayspark.model.calendar import Calendar
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 # A hotel's own pattern weighs as much as that of all hotels once it has sold this many nights.
 POOLING_NIGHTS = 5_000

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from stayspark.derived import ledger
 from stayspark.history.changes import opening_entries
-from stayspark.loads import screening
 from stayspark.loads.keys import missed_booking_keys, with_booking_parents
 from stayspark.loads.landing import defects, read_feed
 from stayspark.loads.records import audit_trail, new_rows
@@ -14,8 +13,9 @@ from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOMS
 from stayspark.model.raw import BOOKING_FEED
 from stayspark.model.vocabulary import BOOKING_PREFIX
+from stayspark.operators import screening
+from stayspark.shared_folder import stage
 from stayspark.sources.files import empty_table
-from stayspark.sources.shared_folder import stage
 from stayspark.sources.warehouse import Append, Change, Replace, Step, Warehouse
 
 PARENTS = (HOTELS, ROOMS, GUESTS)

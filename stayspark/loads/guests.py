@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from stayspark.loads import screening
 from stayspark.loads.landing import defects, read_feed
 from stayspark.loads.records import audit_trail, new_rows
 from stayspark.model.core import GUESTS
 from stayspark.model.raw import GUEST_FEED
+from stayspark.operators import screening
 from stayspark.operators.conform import assign_keys
-from stayspark.sources.shared_folder import checkpoint, stage
+from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Append, Step, Warehouse
 
 

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.history.changes import opening_entries
-from stayspark.loads import screening
 from stayspark.model import core
 from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.table import ForeignKey, Table
-from stayspark.operators import constraints
+from stayspark.operators import constraints, screening
 from stayspark.operators.conform import apply_defaults, assign_keys
 from stayspark.operators.joins import lookup, touched_by
+from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.quarantine import as_json, quarantine
-from stayspark.sources.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Append, Warehouse
 
 

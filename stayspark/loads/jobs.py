@@ -7,7 +7,7 @@ warehouse does not have yet start from the stored tables of the data folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayspark.loads import bookings, guests, keys, master_data, payments, screening, updates
+from stayspark.loads import bookings, guests, keys, master_data, payments, updates
 from stayspark.loads.landing import read_feed
 from stayspark.loads.records import set_aside
 from stayspark.loads.staging import stage_new_keys, staging_table
@@ -15,11 +15,12 @@ from stayspark.model import raw
 from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.model.table import Table
+from stayspark.operators import screening
 from stayspark.operators.conform import with_generated
 from stayspark.operators.joins import union_all
 from stayspark.reports.cash import cash_totals
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.files import read_table, read_tables
-from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Warehouse
 
 _FEEDS_BY_REFERENCE = (raw.GUEST_FEED, raw.BOOKING_FEED, raw.PAYMENT_FEED)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.derived.rooms import expand_room_inventory
-from stayspark.loads import screening
 from stayspark.loads.keys import with_id
 from stayspark.loads.landing import defects, read_feed
 from stayspark.loads.records import audit_trail, new_rows
 from stayspark.model.core import HOTELS, ROOM_TYPES, ROOMS
 from stayspark.model.raw import CATALOG, HOTEL_FEED, ROOM_TYPE_FEED, Feed
+from stayspark.operators import screening
 from stayspark.operators.conform import apply_defaults, assign_keys
 from stayspark.operators.joins import union_all
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Append, Step, Warehouse
 
 
@@ -25,15 +25,14 @@ def load_master_data(
     """
     stored_hotels, stored_types = warehouse.read(HOTELS), warehouse.read(ROOM_TYPES)
 
-    sent_hotels = checkpoint(_validated(catalog, HOTEL_FEED))
-    hotel_verdicts = screening.finish(screening.skip_known(sent_hotels, stored_hotels, HOTELS))
+    hotel_verdicts = _verdicts(_validated(catalog, HOTEL_FEED), stored_hotels, HOTELS)
     new_hotels = new_rows(hotel_verdicts, HOTELS)
     hotels = union_all([stored_hotels, new_hotels]).select("property_id", "property_code")
 
     no_hotel = F.when(F.isnull("property_id"), "no single match for property_code")
     sent_types = with_id(_validated(catalog, ROOM_TYPE_FEED), hotels, HOTELS)
-    sent_types = checkpoint(screening.refuse(sent_types, "unresolved", no_hotel))
-    type_verdicts = screening.finish(screening.skip_known(sent_types, stored_types, ROOM_TYPES))
+    sent_types = screening.refuse(sent_types, "unresolved", no_hotel)
+    type_verdicts = _verdicts(sent_types, stored_types, ROOM_TYPES)
     new_types = new_rows(type_verdicts, ROOM_TYPES)
 
     room_types = union_all([stored_types.join(hotels, "property_id"), new_types])
@@ -64,6 +63,11 @@ def _validated(catalog: DataFrame, feed: Feed) -> DataFrame:
     return screening.refuse(screening.begin(typed), "invalid", defects(feed))
 
 
+def _verdicts(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """A catalog repeats most of what is stored, so the stored keys are not narrowed first."""
+    return screening.finish(screening.skip_known(rows, stored, table, narrow=False))
+
+
 def _of_unknown_kind(catalog: DataFrame) -> DataFrame:
     is_known = F.col("record_kind").isin(HOTEL_FEED.record_kind, ROOM_TYPE_FEED.record_kind)
     return catalog.where(~is_known | F.isnull("record_kind")).selectExpr(

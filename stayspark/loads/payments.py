@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.text import stable_id
-from stayspark.loads import records, screening
+from stayspark.loads import records
 from stayspark.loads.keys import holders, with_id
 from stayspark.loads.landing import defects, read_feed
 from stayspark.model.core import BOOKINGS, PAYMENTS
 from stayspark.model.raw import PAYMENT_FEED
+from stayspark.operators import screening
 from stayspark.operators.joins import lookup, touched_by
-from stayspark.sources.shared_folder import checkpoint, stage
+from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Append, Step, Warehouse
 
 LINK = "related_payment_reference"

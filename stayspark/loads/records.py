@@ -5,9 +5,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.loads import screening
 from stayspark.model.audit import LOAD_RECORDS
 from stayspark.model.table import Table
+from stayspark.operators import screening
 from stayspark.operators.conform import apply_defaults, assign_keys
 from stayspark.sources.quarantine import quarantine, rejections
 from stayspark.sources.warehouse import Append, Warehouse

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from stayspark.functions.bookings import holds_room, share_a_night
 from stayspark.functions.landing import is_unreadable, last_assignment, read_value
 from stayspark.history.changes import history_entries
-from stayspark.loads import screening
 from stayspark.model import core
 from stayspark.model.audit import STATUS_HISTORY, UPDATE_LOG
 from stayspark.model.raw import ROW_UPDATES
 from stayspark.model.table import TEXT, Table
+from stayspark.operators import screening
 from stayspark.operators.constraints import describe, row_defects
 from stayspark.operators.joins import lookup, union_all
+from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.quarantine import quarantine, rejections
-from stayspark.sources.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Append, Change, Merge, Warehouse
 
 UPDATED = "updated"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayspark.model.table import Field, ForeignKey, Table
 from stayspark.operators.conform import generated_columns
 from stayspark.operators.joins import lookup
-from stayspark.sources.shared_folder import stage
+from stayspark.shared_folder import stage
 
 # Findings are stated as a mapping from a label to the SQL condition under which it applies.
 Findings = Mapping[str, str]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayspark.operators.hot_keys import salted_lookup
 from stayspark.operators.joins import lookup, touched_by, union_all
-from stayspark.sources.shared_folder import stage
+from stayspark.shared_folder import stage
 
 JUMPS_PER_PASS = 3
 

@@ -16,7 +16,7 @@ from stayspark.model.table import Table
 from stayspark.operators import overlaps
 from stayspark.operators.graphs import follow_links
 from stayspark.operators.joins import lookup, touched_by, union_all
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 INSERTED = "inserted"
 SKIPPED = "skipped"

@@ -11,7 +11,7 @@ from stayspark.model.core import BOOKINGS
 from stayspark.model.table import DAILY_MONEY
 from stayspark.operators import nights
 from stayspark.reports import grids
-from stayspark.sources.shared_folder import checkpoint, stage
+from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Merge, Warehouse
 
 

@@ -7,7 +7,7 @@ from stayspark.functions.bookings import is_active, is_completed, stay_revenue
 from stayspark.functions.payments import is_captured, is_failed, is_refunded
 from stayspark.operators import ordered
 from stayspark.reports.cash import cash_totals
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 
 def payment_signals(payments: DataFrame, bookings: DataFrame) -> DataFrame:

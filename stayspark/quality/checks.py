@@ -9,7 +9,7 @@ from stayspark.functions.payments import is_captured, is_completed_refund
 from stayspark.model.table import TOTAL_MONEY
 from stayspark.operators import overlaps
 from stayspark.operators.joins import lookup
-from stayspark.sources.shared_folder import stage
+from stayspark.shared_folder import stage
 from stayspark.sources.warehouse import Warehouse
 
 QUALITY_REPORT = "audit.quality_report"

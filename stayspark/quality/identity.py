@@ -8,7 +8,7 @@ from stayspark.functions.text import ascii_lower
 from stayspark.operators.graphs import groups_by_shared_token
 from stayspark.operators.hot_keys import salted_lookup
 from stayspark.reports.guests import stay_totals
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 # Shorter numbers are extensions or placeholders, which say nothing about who a guest is.
 MIN_PHONE_DIGITS = 7

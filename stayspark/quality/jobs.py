@@ -16,8 +16,8 @@ from stayspark.model.table import Table
 from stayspark.model.vocabulary import HOLDING_STATUSES
 from stayspark.operators.overlaps import ROOM_SPAN
 from stayspark.quality import anomalies, checks, identity, integrity, lookalikes, payments, stays
+from stayspark.shared_folder import stage
 from stayspark.sources.files import read_table, read_tables
-from stayspark.sources.shared_folder import stage
 from stayspark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from stayspark.functions.text import plain_letters
 from stayspark.operators.hot_keys import salted_lookup
 from stayspark.operators.joins import lookup
 from stayspark.quality.identity import contact_details
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 # In a shorter full name, one other letter usually makes another name rather than a typing error.
 MIN_LETTERS_FOR_TYPO = 8

@@ -10,7 +10,7 @@ from stayspark.operators import ordered
 from stayspark.operators.graphs import follow_links
 from stayspark.operators.hot_keys import salted_lookup
 from stayspark.operators.joins import lookup, union_all
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 
 
 def refund_link_audit(payments: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from stayspark.model.analytics import DAILY_PERFORMANCE
 from stayspark.model.calendar import SNAPSHOT_DAY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.reports import cash, demand, grids, guests, occupancy
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.files import read_table, read_tables
-from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Warehouse
 
 

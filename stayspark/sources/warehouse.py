@@ -20,10 +20,10 @@ from stayspark.concurrency import concurrently
 from stayspark.model.table import Table, schema_of
 from stayspark.operators.conform import conform, generated_columns
 from stayspark.operators.joins import first_per_key, union_all, without_keys_of
+from stayspark.shared_folder import new_folder
 from stayspark.sources.files import empty_table, table_path, verify_files, verify_tables
 from stayspark.sources.folder import Folder
 from stayspark.sources.manifest import Entry, Manifest, latest_manifest, publish_manifest
-from stayspark.sources.shared_folder import new_folder
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from stayspark.model.table import Field, Table
 from stayspark.model.vocabulary import HOME_ZONE
 from stayspark.operators.joins import insert_if_absent
 from stayspark.reports.cash import cash_totals
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Append, Change, Warehouse
 from stayspark.streaming.runtime import Streams, add_to_totals
 

@@ -10,8 +10,8 @@ from stayspark.model.raw import STATUS_LOG
 from stayspark.model.table import Table
 from stayspark.operators import ordered
 from stayspark.operators.joins import touched_by, union_all
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.quarantine import quarantine, rejections
-from stayspark.sources.shared_folder import checkpoint
 from stayspark.sources.warehouse import Append, Change, Merge, Warehouse
 from stayspark.streaming.runtime import Streams
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayspark.loads import bookings, screening
+from stayspark.loads import bookings
 from stayspark.model import raw
 from stayspark.model.audit import REJECTED_ROWS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS
+from stayspark.operators import screening
 from stayspark.sources.warehouse import Change, Warehouse
 from stayspark.streaming.runtime import Streams
 

@@ -12,7 +12,7 @@ from stayspark.model.core import BOOKINGS
 from stayspark.model.raw import STATUS_LOG
 from stayspark.model.table import Table
 from stayspark.reports.grids import nightly_totals
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Change, Merge, Warehouse
 from stayspark.streaming.runtime import Streams, add_to_totals
 

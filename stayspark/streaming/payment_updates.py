@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayspark.functions.landing import is_unreadable, read_value
-from stayspark.loads import screening, updates
+from stayspark.loads import updates
 from stayspark.model.audit import UPDATE_LOG
 from stayspark.model.core import PAYMENTS
 from stayspark.model.raw import ROW_UPDATES
 from stayspark.model.table import BIGINT, INSTANT, Field, Table, schema_of
+from stayspark.operators import screening
 from stayspark.operators.constraints import describe
 from stayspark.operators.joins import lookup, touched_by
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Change, Merge, Warehouse
 from stayspark.streaming.runtime import Streams
 

@@ -22,7 +22,7 @@ from stayspark.model.raw import STATUS_LOG
 from stayspark.model.table import BIGINT, INSTANT, Field, Table, schema_of
 from stayspark.model.vocabulary import HOLDING_STATUSES
 from stayspark.operators.joins import lookup, touched_by, union_all
-from stayspark.sources.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Append, Change, Replace, Warehouse
 from stayspark.streaming.runtime import Streams
 

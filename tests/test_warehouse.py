@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stayspark.model import core
 from stayspark.model.core import GUESTS, ROOMS
 from stayspark.plans.jobs import publish_layered_tables
+from stayspark.shared_folder import shared_folder
 from stayspark.sources.files import SchemaMismatch, read_table
 from stayspark.sources.manifest import ConcurrentWrite
-from stayspark.sources.shared_folder import shared_folder
 from stayspark.sources.warehouse import Append, Merge, Replace, Step, Warehouse
 from tests.rows import arrow_table, by_key, frame, write_folder
 
