@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from stayspark.catalog import all_jobs
@@ -14,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(len(words) > 3 for words in listed)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}`" not in readme] == []
+
+
 def test_a_report_can_be_written_out(spark, tmp_path):
     output = str(tmp_path / "report")
     main(["run", "monthly_revenue_occupancy", "--data", sample_data("sf0.001"), "--output", output])

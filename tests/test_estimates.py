@@ -4,6 +4,8 @@ import random
 from decimal import Decimal
 from string import ascii_lowercase
 
+import pytest
+
 from stayspark.definitions import definition
 from stayspark.model.core import BOOKINGS, GUESTS, PAYMENTS
 from stayspark.quality.anomalies import payment_anomaly_scores
@@ -13,8 +15,9 @@ from tests.comparison import connect, sample_data
 from tests.rows import by_key, frame
 
 
-def test_sketched_guest_counts_are_close_at_every_level(spark):
-    data_dir = sample_data("sf0.1")
+@pytest.mark.parametrize("data", ["odd", "sf0.1"])
+def test_sketched_guest_counts_are_close_at_every_level(spark, odd_data, data):
+    data_dir = odd_data if data == "odd" else sample_data(data)
     exact = sorted(connect(data_dir).execute(definition("exact_active_guests")).fetchall())
     estimated = sorted(approx_active_guests(spark, data_dir).collect())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]

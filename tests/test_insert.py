@@ -1,4 +1,7 @@
-"""Inserting typed rows: every constraint catches its defect and lets legal oddities pass."""
+"""Inserting typed rows: every constraint catches its defect and lets legal oddities pass.
+
+All guests and addresses are made up for the tests.
+"""
 
 from decimal import Decimal
 
@@ -9,7 +12,7 @@ from stayspark.loads.insert import ConstraintViolation, append_validated
 from stayspark.model import core
 from stayspark.model.audit import REJECTED_ROWS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
-from stayspark.operators.constraints import check_required, check_rules
+from stayspark.operators.constraints import check_required, check_rules, check_unique
 from stayspark.plans.jobs import migrate_validated_core
 from stayspark.quality import checks, integrity
 from stayspark.sources.files import read_table
@@ -58,6 +61,15 @@ DEFECTS = {
 }
 
 
+def spoiled_tables() -> dict:
+    """One sound row in every core table, followed by rows with defects."""
+    defects = {**DEFECTS, ROOMS: {"orphan": {"property_id": "property_code_format"}}}
+    return {
+        table: [{}, *({table.id_column: name, **row} for name, row in defects[table].items())]
+        for table in core.TABLES
+    }
+
+
 @pytest.fixture
 def hotel(warehouse, tmp_path):
     """A warehouse with one valid row in every core table, and a second hotel."""
@@ -79,6 +91,12 @@ def test_only_required_columns_may_not_be_null(spark):
     assert lines(check_required(rows, GUESTS)) == ["guests, last_name, G1"]
 
 
+def test_primary_keys_can_be_audited_like_business_keys(spark):
+    rows = frame(spark, ROOMS, [{}, {"room_number": "102"}, {"room_id": "R2", "property_id": "P2"}])
+    assert check_unique(rows, ROOMS).isEmpty()
+    assert lines(check_unique(rows, ROOMS, ROOMS.primary_key)) == ["rooms, room_id, R1, 2"] * 2
+
+
 def test_left_out_columns_get_defaults_and_an_id(spark, hotel):
     batch = frame_of(spark, property_id=["P1"], room_type_id=["T1"], room_number=[102])
     append_validated(hotel, ROOMS, batch, now=F.lit(at(hours=5)))
@@ -157,8 +175,9 @@ def test_payments_may_link_within_the_batch_but_not_to_a_refused_row(spark, hote
     assert outcomes == {"A": "inserted", "B": "inserted", "C": "dangling", "D": "dangling"}
 
 
-def test_a_migration_accounts_for_every_row_and_passes_every_audit(spark, root):
-    data_dir = sample_data("sf0.01")
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_a_migration_accounts_for_every_row_and_passes_every_audit(spark, root, tmp_path, data):
+    data_dir = write_folder(tmp_path, spoiled_tables()) if data == "odd" else sample_data(data)
     counts = migrate_validated_core(spark, data_dir, root).toPandas()
     warehouse = Warehouse(spark, root)
     tables = {table: warehouse.read(table) for table in core.TABLES}
