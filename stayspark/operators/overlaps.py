@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayspark.functions.bookings import share_a_night
 from stayspark.operators.joins import lookup
 from stayspark.operators.nights import by_night
 
@@ -113,13 +112,22 @@ def first_come(stays: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """
     turn = F.struct(*order_by)
     claims = stays.groupBy(*ROOM_SPAN).agg(F.min(turn).alias("turn"), F.count("*").alias("copies"))
+    refused = F.coalesce(F.col("_holder") != turn, F.lit(False))
+    return (
+        lookup(stays, _first_holders(_contested_runs(claims)), ROOM_SPAN)
+        .withColumns({"admitted": ~refused, "blocker": F.when(refused, F.col("_holder"))})
+        .drop("_holder")
+    )
 
+
+def _contested_runs(claims: DataFrame) -> DataFrame:
+    """One row per unbroken run of overlapping spans, with its ``claims`` in order of their turn."""
     by_arrival = Window.partitionBy("room_id").orderBy(*SPAN)
     held_until = F.max("check_out_date").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
-        claims.withColumn("_after_gap", F.col("check_in_date") >= held_until)
-        .withColumn("_run", F.count_if("_after_gap").over(by_arrival))
-        .groupBy("room_id", "_run")
+    return (
+        claims.withColumn("after_gap", F.col("check_in_date") >= held_until)
+        .withColumn("run", F.count_if("after_gap").over(by_arrival))
+        .groupBy("room_id", "run")
         .agg(
             F.sort_array(F.collect_list(F.struct("turn", *SPAN))).alias("claims"),
             F.sum("copies").alias("stays"),
@@ -127,21 +135,39 @@ def first_come(stays: DataFrame, order_by: Sequence[str]) -> DataFrame:
         .where("stays > 1")
     )
 
-    def admit(winners: Column, claim: Column) -> Column:
-        taken = F.exists(winners, lambda winner: share_a_night(winner, claim))
-        return F.when(taken, winners).otherwise(F.concat(winners, F.array(claim)))
 
-    def with_holder(claim: Column) -> Column:
-        holders = F.filter("winners", lambda winner: share_a_night(winner, claim))
-        return claim.withField("_holder", F.get(holders, 0)["turn"]).dropFields("turn")
+def _first_holders(runs: DataFrame) -> DataFrame:
+    """For every span of the runs, as ``_holder``, the turn of the first admitted stay on it.
+
+    The days on which claims begin or end cut a run into stretches. A fold over the claims keeps an
+    array with the number of the claim that holds each stretch, or null while the stretch is free.
+    """
 
-    holders = runs.withColumn(
-        "winners", F.aggregate("claims", F.array(F.get("claims", 0)), admit)
-    ).select("room_id", F.inline(F.transform("claims", with_holder)))
+    def in_stretches(claim: Column, number: Column) -> Column:
+        first, end = (F.array_position("days", claim[day]).cast("int") for day in SPAN)
+        return F.struct(number.alias("number"), first.alias("first"), end.alias("end"))
 
-    refused = F.coalesce(F.col("_holder") != turn, F.lit(False))
+    def first_holder(holders: Column, claim: Column) -> Column:
+        return F.array_min(F.slice(holders, claim["first"], claim["end"] - claim["first"]))
+
+    def admit(holders: Column, claim: Column) -> Column:
+        granted = F.concat(
+            F.slice(holders, 1, claim["first"] - 1),
+            F.array_repeat(claim["number"], claim["end"] - claim["first"]),
+            F.slice(holders, claim["end"], F.size(holders)),
+        )
+        return F.when(first_holder(holders, claim).isNull(), granted).otherwise(holders)
+
+    def with_holder(claim: Column) -> Column:
+        holder = F.get("claims", first_holder(F.col("holders"), claim))
+        return F.get("claims", claim["number"]).withField("_holder", holder["turn"])
+
+    days = F.sort_array(F.array_union("claims.check_in_date", "claims.check_out_date"))
+    all_free = F.array_repeat(F.lit(None).cast("int"), F.size("days"))
     return (
-        lookup(stays, holders, ROOM_SPAN)
-        .withColumns({"admitted": ~refused, "blocker": F.when(refused, F.col("_holder"))})
-        .drop("_holder")
+        runs.withColumn("days", days)
+        .withColumn("wanted", F.transform("claims", in_stretches))
+        .withColumn("holders", F.aggregate("wanted", all_free, admit))
+        .select("room_id", F.inline(F.transform("wanted", with_holder)))
+        .drop("turn")
     )

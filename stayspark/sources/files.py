@@ -37,7 +37,8 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 def verify_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> None:
     """Raise ``SchemaMismatch`` unless the files have exactly these columns and types.
 
-    A scan under a declared schema would silently read a missing column as null.
+    A scan under a declared schema would silently read a missing column as null. The files are
+    checked together, so a column that only some of them lack is left to ``check_required``.
     """
     schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     found = {f"{field.name} {field.dataType.simpleString()}" for field in schema}

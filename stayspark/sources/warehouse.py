@@ -97,7 +97,7 @@ class Warehouse:
         """Scan a table under its schema. A declared table is empty until it is first written."""
         if isinstance(table, Table) and not self.has(table):
             return empty_table(self.spark, table)
-        entry = self._current.tables[_name(table)]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry.schema)
         parts = [self._scan(table, entry.folders, schema)] if entry.folders else []
         if entry.attached:
@@ -117,7 +117,7 @@ class Warehouse:
         checks = (
             partial(verify_files, self.spark, self._path(table, folder), table.fields)
             for table in tables
-            for folder in self._current.tables[table.full_name].folders
+            for folder in self._entry(table).folders
         )
         concurrently(self.spark, checks)
 
@@ -164,10 +164,15 @@ class Warehouse:
         """Rewrite a table as one folder, which makes it cheaper to read after many commits."""
         name = _name(table)
         with self.writing:
-            entry = self._current.tables[name]
+            entry = self._entry(name)
             folder = self._write_folder(name, self.read(name), entry)
             self._publish({name: replace(entry, attached=None, folders=[folder], merge_folders=[])})
 
+    def _entry(self, table: Table | str) -> Entry:
+        if not self.has(table):
+            raise LookupError(f"{self.root} has no {_name(table)}, only {self.table_names()}")
+        return self._current.tables[_name(table)]
+
     def _write(self, change: Change) -> Entry:
         """Write the rows of a change, and return the table's entry as it will then be."""
         table, rows = change.table, change.rows
@@ -176,7 +181,7 @@ class Warehouse:
             return replace(entry, folders=[self._write_folder(table, rows, entry)])
 
         extends = self.has(table) and not isinstance(change, Replace)
-        entry = self._current.tables[table.full_name] if extends else _new_entry(table)
+        entry = self._entry(table) if extends else _new_entry(table)
         if isinstance(change, Merge):
             age = F.lit(-self._current.version).cast("long").alias("_age")
             dropped = F.lit(change.drop_when).cast("boolean").alias("_dropped")
