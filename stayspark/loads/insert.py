@@ -106,8 +106,10 @@ def _with_parents_found(
     for link in links:
         parent, columns = core.BY_NAME[link.parent], constraints.link_columns(link)
         keys = constraints.parent_keys(warehouse.read(parent), parent, link)
-        found = touched_by(keys, rows, columns).withColumn(f"_found_{link.column}", F.lit(True))
-        marked = lookup(marked, found, columns)
+        # Straight out of a join on the same key, the parents would get no shuffle of their own,
+        # and a hot key could not be split.
+        found = touched_by(keys, rows, columns).distinct()
+        marked = lookup(marked, found.withColumn(f"_found_{link.column}", F.lit(True)), columns)
     return marked
 
 
