@@ -72,9 +72,6 @@ def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
     Returns ``node`` and ``group``, the lowest node of the group, for the groups of two or more.
     The holders of a token are tied to the lowest among them rather than to each other, so a token
     that many share costs one edge per holder.
-
-    The edges are then reshaped by the alternating large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014), until each group is one star.
     """
     lowest = (
         tokens.groupBy("token")
@@ -82,7 +79,17 @@ def groups_by_shared_token(tokens: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     ties = salted_lookup(tokens, lowest, ["token"], "node", "inner")
-    edges = stage(ties.selectExpr("node AS high", "low").where("high > low").distinct())
+    return connected_groups(ties.selectExpr("node AS high", "low"))
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Group the nodes that ``edges`` connect, each of which leads from ``high`` down to ``low``.
+
+    Returns ``node`` and ``group``, the lowest node of the group, for the groups of two or more.
+    The edges are reshaped by the alternating large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), until each group is one star.
+    """
+    edges = stage(edges.select("high", "low").where("high > low").distinct())
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
     return edges.selectExpr("explode(array(high, low)) AS node", "low AS group").distinct()
