@@ -68,14 +68,19 @@ class Layouts:
         self._hint_chance = self._random.choice((1, 1, 1, 0.7, 0))
         before = self._some("notice", "edge", "menu", "advert", "form", "side", chance=0.45)
         after = self._some("advert", "side", "comments", "form", "edge", "notice", chance=0.5)
-        if self._chance(0.25):
-            html = before + self._as("content", self._article() + after)
-        else:
-            html = before + self._article() + after
         wrappers = self._random.choice(("", "<body>", "<html><body>", "<html><body><div>"))
-        blocks = parse_page(wrappers + html).blocks
+        column = self._random.choice(("<main>", '<div id="content">', "<div>", "<section>"))
+        html = wrappers + before + (column if self._chance(0.3) else "") + self._article() + after
+        blocks = parse_page(html).blocks
         labels = [block.text.startswith(_MARK) for block in blocks]
-        return [block._replace(text=block.text.lstrip(_MARK)) for block in blocks], labels
+        blocks = [block._replace(text=block.text.lstrip(_MARK)) for block in blocks]
+        is_told = self._hint_chance == 1
+        return self.with_texts_swapped(blocks) if is_told and self._chance(0.4) else blocks, labels
+
+    def with_texts_swapped(self, blocks: list[Block]) -> list[Block]:
+        """The same paths with other texts, which teaches that clear markup overrules the text."""
+        others = self._random.choices(blocks, k=len(blocks))
+        return [other._replace(path=block.path) for block, other in zip(blocks, others)]
 
     def _article(self) -> str:
         title = self._block(self._random.choice(("h1", "h1", "h2")), _MARK + self._text(2, 14))
@@ -83,8 +88,10 @@ class Layouts:
             named = f'<div class="entry-header">{title}</div>'
             title = self._random.choice((self._block("header", title), named))
         parts = [title] if self._chance(0.85) else []
+        # Where the markup tells what it is, an article may read like anything, such as a poem.
+        is_terse = self._hint_chance == 1 and self._chance(0.3)
         for _ in range(self._random.choice((1, 2, 4, 6, 9, 14))):
-            parts.append(self._passage())
+            parts.append(self._verses() if is_terse and self._chance(0.7) else self._passage())
             if self._hint_chance == 1:
                 parts.append(self._some("advert", "side", "form", "menu", "notice", chance=0.03))
         if self._hint_chance == 1:
@@ -110,6 +117,10 @@ class Layouts:
             return self._block(self._random.choice(("blockquote", "pre")), text)
         return self._block(kind, text if self._chance(0.5) or kind == "p" else f"<p>{text}")
 
+    def _verses(self) -> str:
+        verse = _MARK + self._text(1, self._random.choice((1, 3, 9))) + self._random.choice(("", "."))
+        return self._block("p", verse) * self._random.choice((1, 1, 1, 2, 8))
+
     def _some(self, *roles: str, chance: float) -> str:
         return "".join(self._as(role, self._furniture(role)) for role in roles if self._chance(chance))
 

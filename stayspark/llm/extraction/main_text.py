@@ -22,9 +22,9 @@ class Training:
 
     max_pages: int = 200
     max_page_bytes: int = 200_000
-    layouts: int = 1500
+    layouts: int = 2500
     blocks_per_example: int = 64  # longer pages are learned from in parts
-    steps: int = 300
+    steps: int = 600
     pages_per_step: int = 24
     seed: int = 0
 
@@ -42,8 +42,10 @@ def train_extractor(
     words = [word for blocks in parsed for block in blocks for word in block.text.split()]
     layouts = Layouts(words, training.seed)
     examples = [layouts.draw() for _ in range(training.layouts)]
+    marked = list(filter(None, map(self_labelled, parsed)))
+    swapped = [(layouts.with_texts_swapped(blocks), labels) for blocks, labels in marked]
     size = training.blocks_per_example
-    for blocks, labels in (*filter(None, map(self_labelled, parsed)), *labelled):
+    for blocks, labels in (*marked, *swapped, *labelled):
         examples += zip(batched(blocks, size), batched(labels, size))
     return fit(examples, training.steps, training.pages_per_step, training.seed)
 
