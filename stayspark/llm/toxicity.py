@@ -24,6 +24,9 @@ from stayspark.llm.words import Subwords
 
 SUBWORDS = Subwords(shortest=3, longest=8, bits=22, with_digits=True)
 
+# Zero vectors that join every average, so that a text of two words cannot be extreme.
+_BLANK_SUBWORDS = 400
+
 
 @dataclass(frozen=True)
 class Training:
@@ -31,11 +34,11 @@ class Training:
 
     max_examples: int = 12_000
     max_subwords: int = 1024
-    min_chi_square: float = 20.0
+    min_chi_square: float = 12.0
     dimensions: int = 8
     steps: int = 400
     rate: float = 0.05
-    weight_decay: float = 1e-5
+    weight_decay: float = 1e-4
     seed: int = 0
 
 
@@ -61,10 +64,6 @@ class Vocabulary:
         return counts
 
 
-# Zero vectors that join every average, so that one word cannot decide a text of two.
-_BLANK_SUBWORDS = 400
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A vector for each of the ``buckets``, and the softmax over harmless and toxic."""
