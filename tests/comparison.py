@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from stayspark.definitions import definition
-from stayspark.model import core, raw
 
 
 def sample_data(scale: str) -> str:
@@ -20,10 +19,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in a data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in (*core.TABLES, *raw.TABLES):
-        path = Path(data_dir) / f"{table.name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
