@@ -67,11 +67,12 @@ class Path(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Text with its references decoded and single spaces, and how much of it is in links."""
+    """Text with its references decoded and single spaces."""
 
     text: str
-    path: Path
     link_share: float
+    path: Path
+    distance: int  # the steps up and down the tree from the block before; 2 for a sibling
 
 
 class Page(NamedTuple):
@@ -121,7 +122,7 @@ class _Reader:
         self._stack = [_Element("", "", Path(), False, False)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked = 0
+        self._linked = self._moves = 0
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -133,7 +134,9 @@ class _Reader:
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._stack[-1].path, min(self._linked / len(text), 1)))
+                link_share = min(self._linked / len(text), 1)
+                self.blocks.append(Block(text, link_share, self._stack[-1].path, self._moves))
+                self._moves = 0
             self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -154,6 +157,7 @@ class _Reader:
         if is_block:
             own = TOKEN_BITS[tag] | roles
             block_tag = tag
+            self._moves += 1
             path = Path(own, own & _LANDMARK_BITS or path.landmark, own | path.ancestors)
         is_hidden = is_hidden or in_hidden or tag in UNSHOWN
         self._stack.append(_Element(tag, block_tag, path, in_link or tag == "a", is_hidden))
@@ -166,6 +170,7 @@ class _Reader:
             inner = self._stack[-1].tag
             if inner in TOKEN_BITS:
                 self.end_block()
+                self._moves += 1
             self._stack.pop()
             self._open[inner] -= 1
             if inner == tag:

@@ -65,12 +65,15 @@ class Layouts:
 
     def draw(self) -> Example:
         """A page of furniture, an article, and more furniture."""
-        self._hint_chance = self._random.choice((1, 1, 1, 0.7, 0))
-        before = self._some("notice", "edge", "menu", "advert", "form", "side", chance=0.45)
-        after = self._some("advert", "side", "comments", "form", "edge", "notice", chance=0.5)
+        self._hint_chance = self._random.choice((1, 1, 1, 1, 0.7, 0, 0))
+        # Some pages mark their article and nothing else.
+        bare = self._hint_chance == 1 and self._chance(0.25)
+        before = self._some("notice edge menu advert form side", 0.4, bare)
+        after = self._some("advert side comments form edge notice", 0.4, bare)
         wrappers = self._random.choice(("", "<body>", "<html><body>", "<html><body><div>"))
-        column = self._random.choice(("<main>", '<div id="content">', "<div>", "<section>"))
-        html = wrappers + before + (column if self._chance(0.3) else "") + self._article() + after
+        if not bare and self._chance(0.3):
+            before += self._random.choice(("<main>", '<div id="content">', "<div>", "<section>"))
+        html = wrappers + before + self._article() + after
         blocks = parse_page(html).blocks
         labels = [block.text.startswith(_MARK) for block in blocks]
         blocks = [block._replace(text=block.text.lstrip(_MARK)) for block in blocks]
@@ -80,23 +83,28 @@ class Layouts:
     def with_texts_swapped(self, blocks: list[Block]) -> list[Block]:
         """The same paths with other texts, which teaches that clear markup overrules the text."""
         others = self._random.choices(blocks, k=len(blocks))
-        return [other._replace(path=block.path) for block, other in zip(blocks, others)]
+        return [
+            block._replace(text=other.text, link_share=other.link_share)
+            for block, other in zip(blocks, others)
+        ]
 
     def _article(self) -> str:
         title = self._block(self._random.choice(("h1", "h1", "h2")), _MARK + self._text(2, 14))
         if self._hint_chance == 1 and self._chance(0.2):
             named = f'<div class="entry-header">{title}</div>'
             title = self._random.choice((self._block("header", title), named))
-        parts = [title] if self._chance(0.85) else []
+        parts = [title] if self._chance(0.75) else []
         # Where the markup tells what it is, an article may read like anything, such as a poem.
         is_terse = self._hint_chance == 1 and self._chance(0.3)
-        for _ in range(self._random.choice((1, 2, 4, 6, 9, 14))):
-            parts.append(self._verses() if is_terse and self._chance(0.7) else self._passage())
+        boxes = self._random.choice((0, 0, 0, 1, 1, 2))
+        for _ in range(self._random.choice((1, 2, 3, 4, 6, 9, 14))):
+            passage = self._verses() if is_terse and self._chance(0.7) else self._passage()
+            parts.append("<div>" * boxes + passage + "</div>" * boxes)
             if self._hint_chance == 1:
-                parts.append(self._some("advert", "side", "form", "menu", "notice", chance=0.03))
+                parts.append(self._some("advert side form menu notice", 0.03))
         if self._hint_chance == 1:
             parts.append(self._block("footer", self._text(2, 20)) if self._chance(0.15) else "")
-            parts.append(self._some("side", "comments", chance=0.2))
+            parts.append(self._some("side comments", 0.2))
         return self._as("content", "".join(parts))
 
     def _passage(self) -> str:
@@ -121,8 +129,12 @@ class Layouts:
         verse = _MARK + self._text(1, self._random.choice((1, 3, 9))) + self._random.choice(("", "."))
         return self._block("p", verse) * self._random.choice((1, 1, 1, 2, 8))
 
-    def _some(self, *roles: str, chance: float) -> str:
-        return "".join(self._as(role, self._furniture(role)) for role in roles if self._chance(chance))
+    def _some(self, roles: str, chance: float, bare: bool = False) -> str:
+        parts = {role: self._furniture(role) for role in roles.split() if self._chance(chance)}
+        return "".join(
+            self._block("div", html) if bare else self._as(role, html)
+            for role, html in parts.items()
+        )
 
     def _furniture(self, role: str) -> str:
         links = self._block("ul", "".join(f"<li>{self._link()}" for _ in self._few()))

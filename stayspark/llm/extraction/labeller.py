@@ -23,7 +23,7 @@ EMBEDDING_SIZE = 32
 STATE_SIZE = 24
 
 _PATH_INPUTS = len(Path._fields) * len(PATH_TOKENS)
-_SHAPE_INPUTS = 4
+_SHAPE_INPUTS = 5
 _DIRECTIONS = ("forward", "backward")
 _WORD_DROPOUT = 0.5
 
@@ -50,6 +50,7 @@ class Inputs(NamedTuple):
             np.log(np.minimum(counts, 200)) / 2 - 1,
             [block.link_share for block in blocks],
             [block.text[-1] in ".!?。" for block in blocks],
+            [min(block.distance, 6) / 2 - 1.5 for block in blocks],
             np.ones(len(blocks)),
         ]
         return cls(

@@ -24,7 +24,7 @@ class Training:
     max_page_bytes: int = 200_000
     layouts: int = 2500
     blocks_per_example: int = 64  # longer pages are learned from in parts
-    steps: int = 600
+    steps: int = 800
     pages_per_step: int = 24
     seed: int = 0
 
