@@ -213,7 +213,7 @@ def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     pairs = []
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if pairs and line[0] in " \t":
-            pairs[-1] = (pairs[-1][0], f"{pairs[-1][1]} {line.strip()}")
+            pairs[-1] = (pairs[-1][0], f"{pairs[-1][1]} {line.strip()}".strip())
         else:
             name, _, value = line.partition(":")
             pairs.append((name.lower(), value.strip()))
