@@ -69,4 +69,5 @@ DAILY_CASH = Table(
         Field("net_cash", TOTAL_MONEY),
     ),
     key_width=2,
+    bucket_by="cash_date",
 )

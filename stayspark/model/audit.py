@@ -67,6 +67,7 @@ LOAD_RECORDS = Table(
         Field("first_violation", nullable=True),
     ),
     key_width=2,
+    bucket_by="load_id",
 )
 
 # Every update that was dealt with, so that none is applied twice.
@@ -97,4 +98,5 @@ OVERDUE_REFUNDS = Table(
         Field("cancelled_at", INSTANT),
         Field("due_at", INSTANT),
     ),
+    bucket_by="booking_id",
 )

@@ -55,7 +55,8 @@ class Table:
 
     The first ``key_width`` fields are the primary key. ``rules`` maps names to SQL conditions;
     a row breaks a rule when the condition is false, not when it is null. Files are sorted by
-    ``sort_by``, so that filters on those columns can skip most pages by their statistics.
+    ``sort_by``, so that filters on those columns can skip most pages by their statistics. A large
+    table is dealt into buckets by ``bucket_by``, a column that no change to a row may alter.
     """
 
     layer: str
@@ -66,6 +67,7 @@ class Table:
     rules: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -88,6 +90,11 @@ class Table:
         (name,) = self.primary_key
         return name
 
+    @property
+    def bucket_column(self) -> str:
+        """The column that decides a row's bucket: by default the last one of the primary key."""
+        return self.bucket_by or self.primary_key[-1]
+
     @property
     def given_fields(self) -> tuple[Field, ...]:
         """The fields that a sender supplies, as opposed to the generated ones."""

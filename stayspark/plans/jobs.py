@@ -33,7 +33,6 @@ def publish_layered_tables(
     """Make the stored tables the core layer, and profile every column as it reads back."""
     warehouse = Warehouse(spark, root)
     warehouse.commit(*publish.copy_in(warehouse, data_dir, *core.TABLES))
-    warehouse.verify(*core.TABLES)
     return union_all(publish.column_profile(warehouse.read(t), t.name) for t in core.TABLES)
 
 

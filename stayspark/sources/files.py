@@ -2,11 +2,25 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from stayspark.concurrency import concurrently
 from stayspark.model.table import Field, Table, schema_of
+from stayspark.sources.folder import Folder
+
+# For each type, a value at the edge of its range, which the statistics of sound files rule out.
+_MARKERS = {
+    T.StringType: "'\U0010ffff'",
+    T.ShortType: "-32767S",
+    T.IntegerType: "-2147483647",
+    T.LongType: "-9223372036854775807L",
+    T.DecimalType: "-9999999999.99",
+    T.DateType: "DATE '9999-12-30'",
+    T.TimestampType: "TIMESTAMP '9999-12-30 00:00:00Z'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -19,8 +33,16 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table of a data folder under its declared schema, without a job to infer one."""
-    return spark.read.schema(schema_of(table.given_fields)).parquet(table_path(data_dir, table))
+    """Scan a table of a data folder under its declared schema, without a job to infer one.
+
+    Spark would read a missing column as null, so one file's footer has to show them all.
+    """
+    path = table_path(data_dir, table)
+    rows = spark.read.schema(schema_of(table.given_fields)).parquet(path)
+    found = Folder(spark, path).parquet_columns()
+    if found and (missing := [f.name for f in table.given_fields if f.name not in found]):
+        raise SchemaMismatch(f"{path} lacks {missing}")
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -29,17 +51,31 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """A table without rows, in a form that lets the optimizer remove joins to it."""
-    nulls = (f"CAST(NULL AS {field.sql_type}) AS {field.name}" for field in table.fields)
+    """A declared table without rows."""
+    return empty_rows(spark, schema_of(table.fields))
+
+
+def empty_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer remove joins to them."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
 def verify_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> None:
-    """Raise ``SchemaMismatch`` unless the files have exactly these columns and types.
+    """Raise ``SchemaMismatch`` unless every file has exactly these columns and types."""
+    _verify_merged_schema(spark, path, fields)
+    if Folder(spark, path).is_directory():
+        for (file,) in _files_that_may_lack_a_column(spark, path, fields).toLocalIterator():
+            _verify_merged_schema(spark, unquote(file), fields)
 
-    A scan under a declared schema would silently read a missing column as null. The files are
-    checked together, so a column that only some of them lack is left to ``check_required``.
-    """
+
+def verify_tables(spark: SparkSession, data_dir: str, *tables: Table) -> None:
+    """Raise ``SchemaMismatch`` unless the tables of a data folder fit their declarations."""
+    checks = (partial(verify_files, spark, table_path(data_dir, t), t.given_fields) for t in tables)
+    concurrently(spark, checks)
+
+
+def _verify_merged_schema(spark: SparkSession, path: str, fields: Sequence[Field]) -> None:
     schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     found = {f"{field.name} {field.dataType.simpleString()}" for field in schema}
     declared = {f"{field.name} {field.sql_type}" for field in fields}
@@ -49,7 +85,18 @@ def verify_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> Non
         )
 
 
-def verify_tables(spark: SparkSession, data_dir: str, *tables: Table) -> None:
-    """Raise ``SchemaMismatch`` unless the tables of a data folder fit their declarations."""
-    checks = (partial(verify_files, spark, table_path(data_dir, t), t.given_fields) for t in tables)
-    concurrently(spark, checks)
+def _files_that_may_lack_a_column(
+    spark: SparkSession, path: str, fields: Sequence[Field]
+) -> DataFrame:
+    """A merged schema hides a column that only some files lack, so executors look for those.
+
+    Spark fills an absent column with its default value. With a marker as the default, a filter for
+    markers skips sound files by their footers. Types without a spare value are searched for nulls.
+    """
+    schema, suspicions = T.StructType(), []
+    for field in fields:
+        marker = _MARKERS.get(type(field.dtype))
+        schema.add(field.name, field.dtype, metadata={"EXISTS_DEFAULT": marker} if marker else None)
+        suspicions.append(f"{field.name} = {marker}" if marker else f"{field.name} IS NULL")
+    suspect = spark.read.schema(schema).parquet(path).where(" OR ".join(suspicions))
+    return suspect.select("_metadata.file_path").distinct()

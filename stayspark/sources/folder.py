@@ -1,4 +1,9 @@
-"""Small files and renames, on whichever file system Spark reaches under a path."""
+"""Listings, small files and renames, on whichever file system Spark reaches under a path."""
+
+import re
+import time
+from collections.abc import Iterator, Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -8,8 +13,46 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._hadoop_path(path)
+        self._files = self._root.getFileSystem(self._settings)
+
+    def is_directory(self) -> bool:
+        """Whether the path is a folder indeed, as a table may also be a single file."""
+        return self._files.getFileStatus(self._root).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of all files."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes under each name that fits a glob pattern."""
+        paths = (found.getPath() for found in self._matches(pattern))
+        return {path.getName(): self._files.getContentSummary(path).getLength() for path in paths}
+
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a data file is added, replaced or removed."""
+        files = (
+            f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+            for file in self._data_files(self._root)
+        )
+        return sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+    def parquet_columns(self) -> list[str]:
+        """The columns in the footer of any one data file; none if there is no file."""
+        file = next(self._data_files(self._root), None)
+        if file is None:
+            return []
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._settings, file).getFileMetaData().getSchema()
+        return re.findall(r"^  \w+ \S+ (\w+)", schema.toString(), re.MULTILINE)
+
+    def date_in_order(self, pattern: str) -> None:
+        """Give the files that fit a pattern modification times that rise with their names."""
+        files = self._matches(pattern)
+        for moment, file in enumerate(files, time.time_ns() // 1_000_000 - len(files)):
+            self._files.setTimes(file.getPath(), moment, -1)
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder is there."""
@@ -17,7 +60,7 @@ class Folder:
 
     def last_match(self, pattern: str) -> str | None:
         """The last name, in sort order, that fits a glob pattern."""
-        found = self._files.globStatus(self._at(pattern))
+        found = self._matches(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read(self, name: str) -> bytes:
@@ -47,5 +90,16 @@ class Folder:
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
         return True
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._at(pattern)) or []
+
+    def _data_files(self, path) -> Iterator:
+        """The files at or under a path, except those that Spark takes for hidden."""
+        listing = self._files.listStatusIterator(path)
+        while listing.hasNext():
+            found = listing.next()
+            if not found.getPath().getName().startswith(("_", ".")):
+                yield from self._data_files(found.getPath()) if found.isDirectory() else [found]
+
     def _at(self, name: str):
         return self._hadoop_path(self.path, name)

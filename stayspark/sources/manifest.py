@@ -1,9 +1,11 @@
 """The small JSON file that says which Parquet folders make up a warehouse's tables."""
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
+from stayspark.model.table import Table
 from stayspark.sources.folder import Folder
 
 
@@ -13,15 +15,30 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Entry:
-    """One table. Folders are relative to the table's own; ``attached`` is a full path."""
+    """One table. ``folders`` has the bytes of each partition in use; ``attached`` is a full path.
+
+    ``version`` is that of the manifest which last changed its rows, and ``follows`` has the versions
+    of the tables that it was derived from.
+    """
 
     schema: dict
-    key: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    buckets: int = 1
     sort_by: list[str] = field(default_factory=list)
     generated: dict[str, str] = field(default_factory=dict)
     attached: str | None = None
-    folders: list[str] = field(default_factory=list)
-    merge_folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    version: int = 0
+    follows: dict[str, int] = field(default_factory=dict)
+
+    def folders_of(self, buckets: Collection[int] | None) -> list[str]:
+        """The folders of some buckets, or of all."""
+        return [one for one in self.folders if buckets is None or bucket_of(one) in buckets]
+
+
+def bucket_of(folder: str) -> int:
+    """The number of the bucket that a folder belongs to."""
+    return int(folder.rpartition("=")[2])
 
 
 @dataclass(frozen=True)
@@ -32,6 +49,25 @@ class Manifest:
     tables: dict[str, Entry] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def versions_of(self, tables: Iterable[Table]) -> dict[str, int]:
+        """The version of each table's rows; 0 for a table that was never written."""
+        names = (table.full_name for table in tables)
+        return {name: self.tables[name].version if name in self.tables else 0 for name in names}
+
+    def with_tables(self, entries: Mapping[str, Entry]) -> "Manifest":
+        """The next manifest, with some entries replaced."""
+        return replace(self, version=self.version + 1, tables={**self.tables, **entries})
+
+    def with_new_rows(
+        self, entries: Mapping[str, Entry], follows: Mapping[str, Iterable[Table]] | None = None
+    ) -> "Manifest":
+        """The next manifest, in which some tables have other rows and follow those given."""
+        stamped = {name: replace(one, version=self.version + 1) for name, one in entries.items()}
+        changed = self.with_tables(stamped)
+        for name, sources in (follows or {}).items():
+            stamped[name] = replace(stamped[name], follows=changed.versions_of(sources))
+        return self.with_tables(stamped)
+
 
 def latest_manifest(folder: Folder) -> Manifest:
     """The newest manifest in a folder, or an empty one for a new warehouse."""

@@ -1,12 +1,18 @@
 """Layered Parquet tables that are changed together or not at all.
 
-A commit first writes its rows to new folders under ``<root>/<layer>/<table>/`` and then publishes
-one manifest that lists them. Nothing is overwritten or removed. So a job that stops midway leaves
-the tables as they were, a booking never appears without its history, and a DataFrame keeps showing
-the version that it was read from. A warehouse has one writer at a time.
+A commit first writes its rows to new partitions ``<root>/<layer>/<table>/commit=…/bucket=…`` and
+then publishes one manifest that lists the partitions in use. Nothing is overwritten or removed. So
+a job that stops midway leaves the tables as they were, a booking never appears without its history,
+and a DataFrame keeps showing the version that it was read from. There is one writer at a time.
+
+Tables that are changed by key are dealt into more buckets as they grow. A small change then reads
+and replaces only the few buckets that hold its keys, however large and old the table is.
 """
 
-from dataclasses import dataclass, replace
+import math
+from collections import Counter
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import RLock
 from typing import NamedTuple
@@ -19,42 +25,38 @@ from pyspark.sql.types import StructType
 from stayspark.concurrency import concurrently
 from stayspark.model.table import Table, schema_of
 from stayspark.operators.conform import conform, generated_columns
-from stayspark.operators.joins import first_per_key, union_all, without_keys_of
-from stayspark.shared_folder import new_folder
-from stayspark.sources.files import empty_table, table_path, verify_files, verify_tables
+from stayspark.operators.joins import touched_by, union_all, without_keys_of
+from stayspark.shared_folder import checkpoint, new_folder
+from stayspark.sources.files import empty_rows, table_path, verify_tables
 from stayspark.sources.folder import Folder
-from stayspark.sources.manifest import Entry, Manifest, latest_manifest, publish_manifest
-
+from stayspark.sources.manifest import Entry, Manifest, bucket_of, latest_manifest, publish_manifest
 
-@dataclass(frozen=True)
-class Append:
-    """Add rows with keys that the table has never held."""
-
-    table: Table
-    rows: DataFrame
+BUCKET_BYTES = 64 * 2**20
+FOLDERS_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
-class Replace:
-    """Make the rows the whole table. A report needs no declaration, only a ``layer.name``."""
+class Change:
+    """New rows for a table. With them, it is up to date with the tables that it ``follows``."""
 
     table: Table | str
     rows: DataFrame
+    follows: tuple[Table, ...] = field(default=(), kw_only=True)
 
 
-@dataclass(frozen=True)
-class Merge:
-    """Insert or overwrite rows by primary key, and drop the keys that meet ``drop_when``.
+class Append(Change):
+    """Add rows with keys that the table does not hold."""
 
-    Only these rows are written. Readers lay them over the older ones until the table is compacted.
-    """
 
-    table: Table
-    rows: DataFrame
-    drop_when: Column | None = None
+class Replace(Change):
+    """Make the rows the whole table. A report needs no declaration, only a ``layer.name``."""
 
 
-Change = Append | Replace | Merge
+@dataclass(frozen=True)
+class Merge(Change):
+    """Insert or overwrite rows by primary key, and drop the keys that meet ``drop_when``."""
+
+    drop_when: Column | None = None
 
 
 class Step(NamedTuple):
@@ -70,10 +72,13 @@ class Warehouse:
     Threads that share a warehouse hold ``writing`` from the first read for a commit to its end.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, bucket_bytes: int = BUCKET_BYTES
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
         self.writing = RLock()
+        self._bucket_bytes = bucket_bytes
         self._manifests = Folder(spark, f"{self.root}/manifests")
         self._current = latest_manifest(self._manifests)
 
@@ -85,6 +90,10 @@ class Warehouse:
         """Whether the table has been published."""
         return _name(table) in self._current.tables
 
+    def is_current(self, table: Table | str, *sources: Table) -> bool:
+        """Whether a table was written to follow these tables, and they have not changed since."""
+        return self.has(table) and self._entry(table).follows == self._current.versions_of(sources)
+
     def last_step(self, job: str) -> int:
         """The number of the last step that a job has committed, or -1."""
         return self._current.progress.get(job, -1)
@@ -95,31 +104,26 @@ class Warehouse:
 
     def read(self, table: Table | str) -> DataFrame:
         """Scan a table under its schema. A declared table is empty until it is first written."""
-        if isinstance(table, Table) and not self.has(table):
-            return empty_table(self.spark, table)
+        return self._scan(table)
+
+    def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Scan only the buckets in which the ``bucket_column`` values of some rows belong."""
         entry = self._entry(table)
-        schema = StructType.fromJson(entry.schema)
-        parts = [self._scan(table, entry.folders, schema)] if entry.folders else []
-        if entry.attached:
-            derived = {name: F.expr(sql) for name, sql in entry.generated.items()}
-            attached = self.spark.read.schema(schema).parquet(entry.attached)
-            parts.append(attached.withColumns(derived))
-        if entry.merge_folders:
-            marked = StructType(list(schema)).add("_age", "long").add("_dropped", "boolean")
-            merges = self._scan(table, entry.merge_folders, marked)
-            newest = first_per_key(merges, entry.key, ["_age"])
-            parts = [part.join(merges.select(*entry.key), entry.key, "left_anti") for part in parts]
-            parts.append(newest.where("_dropped IS NOT TRUE"))
-        return union_all(part.select(*schema.names) for part in parts)
-
-    def verify(self, *tables: Table) -> None:
-        """Raise ``SchemaMismatch`` if any written files do not fit their table's declaration."""
-        checks = (
-            partial(verify_files, self.spark, self._path(table, folder), table.fields)
-            for table in tables
-            for folder in self._entry(table).folders
-        )
-        concurrently(self.spark, checks)
+        return self._scan(table, _buckets_of(rows, entry) if entry.buckets > 1 else None)
+
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that agree with any of some rows in the ``bucket_column``."""
+        return touched_by(self.read_for(table, rows), rows, [table.bucket_column])
+
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose primary key the table does not hold yet."""
+        if not self.has(table):
+            return rows
+        return without_keys_of(rows, self.read_for(table, rows), table.primary_key)
+
+    def append_unseen(self, table: Table, rows: DataFrame) -> Append:
+        """The change that adds the ``unseen`` rows, and so adds nothing when it is repeated."""
+        return Append(table, self.unseen(table, rows))
 
     def attach(self, data_dir: str, *tables: Table) -> "Warehouse":
         """Start tables that the warehouse lacks from a data folder's files, without copying them.
@@ -131,19 +135,9 @@ class Warehouse:
             verify_tables(self.spark, data_dir, *missing)
             entries = {t.full_name: _new_entry(t, table_path(data_dir, t)) for t in missing}
             if entries:
-                self._publish(entries)
+                self._publish(self._current.with_new_rows(entries))
         return self
 
-    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose primary key the table does not hold yet."""
-        if not self.has(table):
-            return rows
-        return without_keys_of(rows, self.read(table), table.primary_key)
-
-    def append_unseen(self, table: Table, rows: DataFrame) -> Append:
-        """The change that adds the ``unseen`` rows, and so adds nothing when it is repeated."""
-        return Append(table, self.unseen(table, rows))
-
     def commit(self, *changes: Change, step: Step | None = None) -> None:
         """Write changes to different tables side by side, then publish them all at once."""
         names = [_name(change.table) for change in changes]
@@ -153,71 +147,135 @@ class Warehouse:
             if step and self.is_done(step):
                 return
             entries = concurrently(self.spark, (partial(self._write, change) for change in changes))
-            self._publish(dict(zip(names, entries)), step)
+            manifest = self._current.with_new_rows(
+                dict(zip(names, entries)), {_name(one.table): one.follows for one in changes}
+            )
+            progress = {step.job: step.number} if step else {}
+            self._publish(replace(manifest, progress=manifest.progress | progress))
 
     def publish(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return it as it was written."""
         self.commit(Replace(table, rows))
         return self.read(table)
 
-    def compact(self, table: Table | str) -> None:
-        """Rewrite a table as one folder, which makes it cheaper to read after many commits."""
-        name = _name(table)
+    def maintain(self, *tables: Table | str) -> None:
+        """Split tables that have outgrown their buckets, and compact buckets of many folders."""
+        with self.writing:
+            for table in tables:
+                entry = self._entry(table)
+                folders = Counter(map(bucket_of, entry.folders))
+                if self._wanted_buckets(entry) > entry.buckets:
+                    self.compact(table)
+                elif crowded := [one for one in folders if folders[one] > FOLDERS_PER_BUCKET]:
+                    self.compact(table, crowded)
+
+    def compact(self, table: Table | str, buckets: Collection[int] | None = None) -> None:
+        """Rewrite some buckets, by default the whole table, as one folder each."""
         with self.writing:
-            entry = self._entry(name)
-            folder = self._write_folder(name, self.read(name), entry)
-            self._publish({name: replace(entry, attached=None, folders=[folder], merge_folders=[])})
+            entry = self._rewrite(table, buckets, self._scan(table, buckets))
+            self._publish(self._current.with_tables({_name(table): entry}))
 
     def _entry(self, table: Table | str) -> Entry:
-        if not self.has(table):
-            raise LookupError(f"{self.root} has no {_name(table)}, only {self.table_names()}")
-        return self._current.tables[_name(table)]
+        if self.has(table):
+            return self._current.tables[_name(table)]
+        if isinstance(table, Table):
+            return _new_entry(table)
+        raise LookupError(f"{self.root} has no {table}, only {self.table_names()}")
+
+    def _scan(self, table: Table | str, buckets: Collection[int] | None = None) -> DataFrame:
+        entry, path = self._entry(table), self._path(table)
+        schema = StructType.fromJson(entry.schema)
+        parts = []
+        if entry.attached:
+            derived = {name: F.expr(sql) for name, sql in entry.generated.items()}
+            attached = self.spark.read.schema(schema).parquet(entry.attached)
+            parts.append(attached.withColumns(derived))
+        if folders := [f"{path}/{folder}" for folder in entry.folders_of(buckets)]:
+            rows = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+            parts.append(rows.where(F.col("bucket").isin(*buckets)) if buckets else rows)
+        return union_all(parts or [empty_rows(self.spark, schema)]).select(*schema.names)
 
     def _write(self, change: Change) -> Entry:
         """Write the rows of a change, and return the table's entry as it will then be."""
         table, rows = change.table, change.rows
         if isinstance(table, str):
-            entry = Entry(rows.schema.jsonValue())
-            return replace(entry, folders=[self._write_folder(table, rows, entry)])
-
-        extends = self.has(table) and not isinstance(change, Replace)
-        entry = self._entry(table) if extends else _new_entry(table)
+            return self._add(table, Entry(rows.schema.jsonValue()), rows)
         if isinstance(change, Merge):
-            age = F.lit(-self._current.version).cast("long").alias("_age")
-            dropped = F.lit(change.drop_when).cast("boolean").alias("_dropped")
-            folder = self._write_folder(table, conform(rows, table, age, dropped), entry)
-            return replace(entry, merge_folders=[*entry.merge_folders, folder])
-        folder = self._write_folder(table, conform(rows, table), entry)
-        return replace(entry, folders=[*entry.folders, folder])
-
-    def _write_folder(self, table: Table | str, rows: DataFrame, entry: Entry) -> str:
-        folder = f"{self._current.version + 1:06d}-{uuid4().hex[:12]}"
-        laid_out = rows.sortWithinPartitions(*entry.sort_by) if entry.sort_by else rows
-        laid_out.write.parquet(self._path(table, folder))
-        return folder
-
-    def _publish(self, entries: dict[str, Entry], step: Step | None = None) -> None:
-        current = self._current
-        progress = {**current.progress, step.job: step.number} if step else current.progress
-        manifest = Manifest(current.version + 1, {**current.tables, **entries}, progress)
+            return self._merge(change)
+        entry = self._entry(table)
+        if isinstance(change, Replace):
+            entry = replace(_new_entry(table), buckets=entry.buckets)
+        return self._add(table, entry, conform(rows, table))
+
+    def _merge(self, change: Merge) -> Entry:
+        table, entry = change.table, self._entry(change.table)
+        dropped = F.lit(change.drop_when).cast("boolean").alias("_dropped")
+        rows = checkpoint(conform(change.rows, table, dropped))
+        buckets = _buckets_of(rows, entry)
+        if not buckets:
+            return entry
+        if self._wanted_buckets(entry) > entry.buckets:
+            buckets = None
+        others = self._scan(table, buckets).join(rows, table.primary_key, "left_anti")
+        new = rows.where("_dropped IS NOT TRUE").drop("_dropped")
+        return self._rewrite(table, buckets, others.unionByName(new))
+
+    def _rewrite(
+        self, table: Table | str, buckets: Collection[int] | None, rows: DataFrame
+    ) -> Entry:
+        """Put rows in the place of some buckets, or of all, whose number may then grow."""
+        entry = self._entry(table)
+        replaced = set(entry.folders_of(buckets))
+        others = {folder: size for folder, size in entry.folders.items() if folder not in replaced}
+        count = self._wanted_buckets(entry) if buckets is None else entry.buckets
+        return self._add(table, replace(entry, attached=None, folders=others, buckets=count), rows)
+
+    def _add(self, table: Table | str, entry: Entry, rows: DataFrame) -> Entry:
+        commit = f"commit=v{self._current.version + 1:06d}-{uuid4().hex[:12]}"
+        path = f"{self._path(table)}/{commit}"
+        if entry.buckets > 1:
+            dealt = rows.withColumn("bucket", _bucket(entry)).hint("rebalance", "bucket")
+            laid_out = dealt.sortWithinPartitions("bucket", *entry.sort_by)
+            laid_out.write.partitionBy("bucket").parquet(path)
+        else:
+            laid_out = rows.sortWithinPartitions(*entry.sort_by) if entry.sort_by else rows
+            laid_out.write.parquet(f"{path}/bucket=0")
+        sizes = Folder(self.spark, path).sizes("bucket=*")
+        written = {f"{commit}/{bucket}": size for bucket, size in sizes.items()}
+        return replace(entry, folders=entry.folders | written)
+
+    def _wanted_buckets(self, entry: Entry) -> int:
+        """A power of two, so that all the splitting of a table costs less than two rewrites."""
+        attached = Folder(self.spark, entry.attached).size() if entry.attached else 0
+        needed = math.ceil((attached + sum(entry.folders.values())) / self._bucket_bytes)
+        if entry.bucket_by is None or needed <= entry.buckets:
+            return entry.buckets
+        return 2 ** (needed - 1).bit_length()
+
+    def _publish(self, manifest: Manifest) -> None:
         publish_manifest(self._manifests, manifest)
         self._current = manifest
 
-    def _path(self, table: Table | str, folder: str) -> str:
-        return "/".join([self.root, *_name(table).split("."), folder])
-
-    def _scan(self, table: Table | str, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self._path(table, f) for f in folders))
+    def _path(self, table: Table | str) -> str:
+        return "/".join([self.root, *_name(table).split(".")])
 
 
 def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.full_name
 
 
+def _bucket(entry: Entry) -> Column:
+    return F.pmod(F.xxhash64(F.col(entry.bucket_by).cast("string")), entry.buckets)
+
+
+def _buckets_of(rows: DataFrame, entry: Entry) -> set[int]:
+    return {bucket for (bucket,) in rows.select(_bucket(entry)).distinct().collect()}
+
+
 def _new_entry(table: Table, attached: str | None = None) -> Entry:
     return Entry(
         schema=schema_of(table.fields).jsonValue(),
-        key=table.primary_key,
+        bucket_by=table.bucket_column,
         sort_by=list(table.sort_by),
         generated=generated_columns(table),
         attached=attached,

@@ -118,11 +118,17 @@ def frame_of(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
-def write_folder(folder: Path, tables: Mapping[Table, Rows]) -> str:
-    """Write a data folder, in which the tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_folder(folder: Path, tables: Mapping[Table, Rows], files: int = 1) -> str:
+    """Write a data folder, in which the tables that are not given are empty.
+
+    With several ``files``, each table is a folder over which its rows are dealt in turn.
+    """
     for table in (*core.TABLES, *raw.TABLES):
-        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table.name}.parquet")
+        rows, path = arrow_table(table, tables.get(table, [])), folder / f"{table.name}.parquet"
+        for part in range(files):
+            file = path / f"{part}.parquet" if files > 1 else path
+            file.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows.take(pa.array(range(part, len(rows), files), pa.int64())), file)
     return str(folder)
 
 

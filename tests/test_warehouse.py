@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayspark.model import core
-from stayspark.model.core import GUESTS, ROOMS
+from stayspark.model.core import BOOKINGS, GUESTS, ROOMS
 from stayspark.plans.jobs import publish_layered_tables
+from stayspark.reports.jobs import portfolio_kpis
 from stayspark.shared_folder import shared_folder
 from stayspark.sources.files import SchemaMismatch, read_table
 from stayspark.sources.manifest import ConcurrentWrite
@@ -61,6 +62,54 @@ def test_files_that_do_not_fit_are_refused(spark, warehouse, tmp_path, spoil):
     assert Warehouse(spark, warehouse.root).table_names() == []
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        *((BOOKINGS, name) for name in ("agreed_nightly_rate", "cancelled_at", "check_in_date")),
+        *((ROOMS, name) for name in ("is_active", "floor_number", "room_number")),
+    ],
+)
+def test_one_file_without_a_column_is_refused_by_name(spark, root, tmp_path, table, column):
+    data_dir = write_folder(tmp_path / "my data", {table: [{}] * 3}, files=3)
+    publish_layered_tables(spark, data_dir)
+    spoilt = f"{data_dir}/{table.name}.parquet/1.parquet"
+    pq.write_table(arrow_table(table, [{}]).drop_columns(column), spoilt)
+    with pytest.raises(SchemaMismatch, match=f"/1.parquet lacks ..{column}"):
+        publish_layered_tables(spark, data_dir, root)
+    assert Warehouse(spark, root).table_names() == []
+
+
+def test_a_report_on_a_table_without_a_column_raises(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", {})
+    rateless = arrow_table(BOOKINGS, [{}]).drop_columns("agreed_nightly_rate")
+    pq.write_table(rateless, f"{data_dir}/bookings.parquet")
+    with pytest.raises(SchemaMismatch, match="agreed_nightly_rate"):
+        portfolio_kpis(spark, data_dir)
+
+
+def test_a_small_merge_into_a_large_table_replaces_one_bucket(spark, root):
+    warehouse = Warehouse(spark, root, bucket_bytes=2000)
+    stored = {f"G{number}": "old" for number in range(2000)}
+    warehouse.commit(Append(GUESTS, guests_in(spark, **stored)))
+    warehouse.maintain(GUESTS)
+    before = set(warehouse.read(GUESTS).inputFiles())
+
+    warehouse = Warehouse(spark, root)
+    warehouse.commit(Merge(GUESTS, guests_in(spark, G7="new")))
+    assert len(before) >= 4 and len(before - set(warehouse.read(GUESTS).inputFiles())) == 1
+    assert len(warehouse.read_for(GUESTS, guests_in(spark, G7="")).inputFiles()) == 1
+    assert cities(warehouse) == stored | {"G7": "new"}
+
+
+def test_a_derived_table_is_current_until_its_source_gets_other_rows(spark, warehouse):
+    guests = guests_in(spark, G1="a")
+    warehouse.commit(Append(GUESTS, guests), Replace("analytics.copy", guests, follows=(GUESTS,)))
+    warehouse.compact(GUESTS)
+    assert warehouse.is_current("analytics.copy", GUESTS)
+    warehouse.commit(Append(GUESTS, guests_in(spark, G2="b")))
+    assert not warehouse.is_current("analytics.copy", GUESTS)
+
+
 def test_a_commit_that_fails_midway_changes_no_table(spark, warehouse):
     warehouse.commit(Replace(GUESTS, guests_in(spark, G1="old")))
     failing = frame(spark, ROOMS, [{}]).withColumn("room_id", F.raise_error("disk full"))
