@@ -63,7 +63,8 @@ def remove_repeats(
     )
     texts = rows.drop("given_id")
     suspects = settle(_suspect_pieces(texts, min_bytes, shard_bytes, bucket_runs))
-    runs = _sort_shards(texts.join(suspects, list(ROW_KEY)), min_bytes, shard_bytes)
+    stretches = settle(_suspect_stretches(texts.join(suspects, list(ROW_KEY))))
+    runs = _sort_shards(stretches, min_bytes, shard_bytes)
     repeats = settle(_merge_shards(runs, min_bytes).groupBy(*ROW_KEY).agg(_gathered_spans()))
     return _cut(rows.join(repeats, list(ROW_KEY), "left").select("given_id", "text", "spans"))
 
@@ -95,16 +96,42 @@ def _suspect_pieces(texts: DataFrame, width: int, shard_bytes: int, bucket_runs:
     )
 
 
+def _suspect_stretches(suspects: DataFrame) -> DataFrame:
+    """Each maximal stretch of suspect ``text``, with its ``start`` and its document's ``splits``."""
+
+    def cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for portion in portions(batches, "text"):
+            owners, starts, parts = [], [], []
+            for row, (*key, text, spans) in enumerate(_rows([portion.drop_columns("splits")])):
+                for start, end in _united(spans) if key != previous else ():
+                    owners.append(row)
+                    starts.append(start)
+                    parts.append(text[start:end])
+                previous = key
+            yield (
+                portion.select([*ROW_KEY, "splits"])
+                .take(pa.array(owners, pa.int64()))
+                .append_column("start", pa.array(starts, pa.int64()))
+                .append_column("text", pa.array(parts, pa.binary()))
+            )
+
+    return (
+        suspects.repartition(*ROW_KEY)
+        .sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(
+            cut_out, "doc_id long, variant int, splits array<array<long>>, start long, text binary"
+        )
+    )
+
+
 def _sort_shards(suspects: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """The sorted runs of every shard and, without ``bytes``, the spans that repeat within one."""
 
     def stretches(batches: Batches, splits: dict[int, int]) -> Iterator[Stretch]:
-        previous = None
-        for *key, text, spans, own_splits in _rows(batches):
-            if key != previous:
-                splits.update(own_splits)
-                yield from (Stretch(*key, start, text[start:end]) for start, end in _united(spans))
-            previous = key
+        for *key, own_splits, start, text in _rows(batches):
+            splits.update(own_splits)
+            yield Stretch(*key, start, text)
 
     def sort(batches: Batches) -> Iterator[pa.RecordBatch]:
         splits: dict[int, int] = {}
@@ -115,8 +142,7 @@ def _sort_shards(suspects: DataFrame, width: int, shard_bytes: int) -> DataFrame
             yield pa.record_batch({**repeats, "bucket": spread, "bytes": none, "order": none})
             yield from map(pa.record_batch, shard.runs(windows, splits))
 
-    in_order = suspects.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    return in_order.mapInArrow(sort, f"{_SPAN}, bucket long, bytes binary, order binary")
+    return suspects.mapInArrow(sort, f"{_SPAN}, bucket long, bytes binary, order binary")
 
 
 def _merge_shards(runs: DataFrame, width: int) -> DataFrame:
