@@ -15,8 +15,9 @@ from stayspark.shared_folder import checkpoint
 # A hotel's own pattern weighs as much as that of all hotels once it has sold this many nights.
 POOLING_NIGHTS = 5_000
 
-# Growth from one year to the next is carried forward within these bounds.
-GROWTH_BOUNDS = (0.9, 1.1)
+# Growth is measured as if both years had sold this many nights more, which draws the growth of a
+# small or new portfolio towards none and leaves that of a large one as it is.
+STEADY_NIGHTS = 1_000
 
 
 def _patterns() -> list[dict[str, Column]]:
@@ -48,9 +49,9 @@ def train(sold: DataFrame, history: Calendar) -> DataFrame:
         prior = POOLING_NIGHTS * F.col(f"pool.{name}") / F.col("pool.nights")
         return ((F.col(name) + prior) / (F.col("nights") + POOLING_NIGHTS)).alias(name)
 
-    lowest, highest = map(F.lit, GROWTH_BOUNDS)
-    growth = F.coalesce(F.try_divide("pool.last_year", "pool.year_before"), F.lit(1.0))
-    level = F.col("last_year") / common.DAYS_PER_YEAR * F.least(F.greatest(growth, lowest), highest)
+    growth = (F.col("pool.last_year") + STEADY_NIGHTS) / (F.col("pool.year_before") + STEADY_NIGHTS)
+    has_trend = F.col("pool.year_before") > 0
+    level = F.col("last_year") / common.DAYS_PER_YEAR * F.when(has_trend, growth).otherwise(1.0)
     return hotels.withColumn("pool", pool.scalar()).select(
         "property_id",
         level.alias("level"),

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from stayspark.learning import common
 
-# A stay far outside the learned dates still gets a factor between e^-3 and e^3.
-MAX_LOG_FACTOR = 3.0
-
 
 def _features() -> dict[str, Column]:
     years = F.unix_date("check_in_date") / common.DAYS_PER_YEAR
@@ -32,7 +29,6 @@ def train(priced: DataFrame) -> PipelineModel | None:
 
 def score(model: PipelineModel | None, priced: DataFrame) -> DataFrame:
     """Add ``predicted_rate`` to bookings that have a ``base_nightly_rate``."""
-    log_factor = F.least(F.greatest("prediction", F.lit(-MAX_LOG_FACTOR)), F.lit(MAX_LOG_FACTOR))
     described = priced.withColumns(_features())
-    scored = common.predict(model, described, "factor", F.exp(log_factor), without_model=1.0)
+    scored = common.predict(model, described, "factor", F.exp("prediction"), without_model=1.0)
     return scored.selectExpr(*priced.columns, "base_nightly_rate * factor AS predicted_rate")

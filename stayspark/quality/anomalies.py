@@ -11,7 +11,7 @@ from stayspark.shared_folder import checkpoint
 
 
 def payment_signals(payments: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per booking with payments: its ``peers``, and signals that are odder the higher they are."""
+    """Per booking: its ``peers``, and signals that are odder the higher they are."""
 
     def captures_of(payment_type: str) -> Column:
         return F.count_if(is_captured() & (F.col("payment_type") == payment_type))
@@ -41,13 +41,14 @@ def payment_signals(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     net = F.col("net_cash")
     signals = {
         **{name: F.col(name) for name in counts},
-        "other_currency": ~F.col("only_currency").eqNullSafe(currency),
+        "other_currency": (F.col("payments") > 0) & ~F.col("only_currency").eqNullSafe(currency),
         "overpaid_pct": percent_of_stay(net - F.when(is_active(), stay_revenue()).otherwise(0)),
         "underpaid_pct": percent_of_stay(F.when(is_completed(), stay_revenue() - net)),
         "over_refunded_pct": percent_of_stay(-net),
     }
     peers = F.when(is_completed() | ~is_active(), F.col("booking_status")).otherwise("open")
-    return bookings.join(activity, "booking_id").select(
+    accounts = bookings.join(activity, "booking_id", "left").fillna(0, [*counts, "net_cash"])
+    return accounts.select(
         "booking_id",
         peers.alias("peers"),
         *(signal.cast("bigint").alias(name) for name, signal in signals.items()),
@@ -55,7 +56,7 @@ def payment_signals(payments: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def payment_anomaly_scores(payments: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Score and rank every booking that has payments, and name what stands out most.
+    """Score and rank every booking, with or without payments, and name what stands out most.
 
     A signal's surprise is minus the logarithm of the share of the booking's peers, the bookings
     with the same fate, that reach its order of magnitude. The score is the sum of all surprises.

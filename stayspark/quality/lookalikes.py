@@ -14,8 +14,8 @@ from stayspark.operators.joins import lookup
 from stayspark.quality.identity import contact_details
 from stayspark.shared_folder import checkpoint
 
-# In a shorter full name, one other letter usually makes another name rather than a typing error.
-MIN_LETTERS_FOR_TYPO = 8
+# What is left of the score of a match if either profile names no place.
+WITHOUT_PLACE = 0.8
 
 
 def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
@@ -26,11 +26,11 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
     following the matches finds them all.
 
     ``chance_namesakes`` is how many guests of that city would have the matched name by coincidence,
-    judging by how common its two parts are. ``match_score`` is the similarity of the names, from 0
-    to 1, discounted by that number. ``shares_contact`` marks what contact details confirm anyway.
+    judging by how common its two parts are. ``match_score`` is the share of the letters that agree,
+    discounted by that number and for a missing place. So every name that has a letter is matched,
+    but a short one scores less. ``shares_contact`` marks what contact details confirm anyway.
     """
-    is_comparable = "letters IS NOT NULL AND coalesce(city, country) IS NOT NULL"
-    profiles = checkpoint(_profiles(guests)).where(is_comparable)
+    profiles = checkpoint(_profiles(guests)).where("letters <> ''")
     same_name = ["letters", "city", "country"]
     names = profiles.groupBy(*same_name).agg(
         F.min("guest_id").alias("matched_guest_id"), F.count("*").alias("holders")
@@ -43,14 +43,15 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
         "first",
         "last",
         "city",
-        F.struct("full_name", "letters", "contacts").alias("matched"),
+        F.struct("full_name", "letters", "contacts", "has_place").alias("matched"),
     )
-    own = profiles.select("guest_id", "full_name", "letters", "contacts")
+    own = profiles.select("guest_id", "full_name", "letters", "contacts", "has_place")
     proposals = lookup(pairs, matched, ["matched_guest_id"])
     compared = _with_chance(proposals, profiles).join(own, "guest_id")
 
     edits = F.levenshtein("letters", "matched.letters")
     similarity = 1 - edits / F.greatest(F.length("letters"), F.length("matched.letters"))
+    certainty = F.when(F.expr("has_place AND matched.has_place"), 1.0).otherwise(WITHOUT_PLACE)
     return compared.select(
         "guest_id",
         "matched_guest_id",
@@ -59,7 +60,7 @@ def fuzzy_guest_matching(guests: DataFrame) -> DataFrame:
         edits.alias("name_edits"),
         F.arrays_overlap("contacts", "matched.contacts").eqNullSafe(True).alias("shares_contact"),
         "chance_namesakes",
-        (similarity / (1 + F.col("chance_namesakes"))).alias("match_score"),
+        (certainty * similarity / (1 + F.col("chance_namesakes"))).alias("match_score"),
     )
 
 
@@ -77,13 +78,16 @@ def _profiles(guests: DataFrame) -> DataFrame:
         plain("city").alias("city"),
         plain("country_code").alias("country"),
         contact_details().alias("contacts"),
-    ).withColumn("letters", F.concat("first", "last"))
+    ).selectExpr(
+        "*",
+        "concat_ws('', first, last) AS letters",
+        "coalesce(city, country) IS NOT NULL AS has_place",
+    )
 
 
 def _spellings(names: DataFrame) -> DataFrame:
     """One row per name and hashed spelling. Leaving out letter 0 gives the name itself."""
-    last_gap = f"IF(length(letters) >= {MIN_LETTERS_FOR_TYPO}, length(letters), 0)"
-    return names.selectExpr("*", f"explode(sequence(0, {last_gap})) AS gap").selectExpr(
+    return names.selectExpr("*", "explode(sequence(0, length(letters))) AS gap").selectExpr(
         "guest_id",
         "city",
         "country",
@@ -95,20 +99,25 @@ def _similar_names(names: DataFrame) -> DataFrame:
     """Match each name to the lowest id that has one of its spellings in the same place.
 
     A name without a city is placed in the only city of its country that has the spelling. If there
-    is none, or several, it can only meet other names without a city.
+    is none, or several, it can only meet other names without a city. A name without any place
+    likewise takes the only place that has the spelling.
 
     Equal names were merged before, so the rows of a spelling are limited to the ways of adding one
     letter to it, per place, however many guests there are.
     """
-    in_country = Window.partitionBy("spelling", "country")
-    first_city, last_city = F.min("city").over(in_country), F.max("city").over(in_country)
-    only_city = F.when(first_city == last_city, first_city)
+
+    def only(column: str, *among: str) -> Column:
+        first, last = (edge(column).over(Window.partitionBy(*among)) for edge in (F.min, F.max))
+        return F.when(first == last, first)
+
+    only_city = F.when(F.isnotnull("country"), only("city", "spelling", "country"))
     place = F.coalesce("city", only_city, F.concat(F.lit("country "), "country"))
     lowest = F.min("guest_id").over(Window.partitionBy("spelling", "place"))
     return (
         _spellings(names)
         .repartition("spelling")
         .withColumn("place", place)
+        .withColumn("place", F.coalesce("place", only("place", "spelling")))
         .select("guest_id", lowest.alias("matched_guest_id"))
         .distinct()
     )

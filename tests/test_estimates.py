@@ -63,8 +63,28 @@ def test_matching_ignores_layout_and_respects_places(spark):
         guest("11", "- ?"),
     ]
     matches = fuzzy_guest_matching(frame(spark, GUESTS, profiles))
-    assert by_key(matches, "guest_id", "matched_guest_id") == {"2": "1", "3": "1", "8": "7"}
-    assert by_key(matches, "guest_id", "shares_contact") == {"2": True, "3": False, "8": False}
+    expected = {"2": "1", "3": "1", "6": "5", "8": "7"}
+    assert by_key(matches, "guest_id", "matched_guest_id") == expected
+    assert by_key(matches, "guest_id", "shares_contact") == {key: key == "2" for key in expected}
+
+
+def test_short_names_and_missing_parts_lower_the_score_but_still_match(spark):
+    nowhere = {"city": None, "country_code": None}
+    pairs = {
+        "long": (("Thomas Testsmit", {}), ("Thomas Testsmti", {})),
+        "short": (("Tom Smit", {}), ("Tom Smti", {})),
+        "placed": (("Alba Madeupia", {}), ("Alba Madeupia", {})),
+        "placeless": (("Quirin Inventus", nowhere), ("Quirin Inventus", nowhere)),
+        "half placed": (("Oda Fictivia", {}), ("Oda Fictivia", nowhere)),
+        "one name": (("Mononymus", {}), ("Mononimus", {})),
+    }
+    profiles = [guest(f"crowd{number}", "Walkin Customer") for number in range(200)]
+    for case, pair in pairs.items():
+        profiles += [guest(f"{case}{n}", name, **place) for n, (name, place) in enumerate(pair)]
+    matches = fuzzy_guest_matching(frame(spark, GUESTS, profiles)).where("guest_id NOT LIKE 'c%'")
+    assert by_key(matches, "guest_id", "matched_guest_id") == {f"{c}1": f"{c}0" for c in pairs}
+    scores = by_key(matches, "guest_id", "match_score")
+    assert scores["short1"] < scores["long1"] and scores["placeless1"] < scores["placed1"]
 
 
 def test_a_very_common_name_yields_few_rows_and_low_scores(spark):
@@ -84,6 +104,7 @@ def test_planted_payment_anomalies_rank_first(spark):
     bookings = [{"booking_id": name} for name in completed]
     bookings += [{"booking_id": name, "booking_status": "cancelled"} for name in cancelled]
     bookings += [{"booking_id": "free", "agreed_nightly_rate": Decimal(0), "booking_status": ""}]
+    bookings += [{"booking_id": "unpaid"}]
     payments = [paid(name, 25, "deposit") for name in [*completed, *cancelled, "free", "unknown"]]
     payments += [paid(name, 75) for name in completed]
     payments += [paid(name, 25, "refund", payment_status="refunded") for name in cancelled]
@@ -98,5 +119,5 @@ def test_planted_payment_anomalies_rank_first(spark):
     )
     ranked = by_key(scores, "anomaly_rank", "booking_id")
     assert sorted(ranked) == list(range(1, len(bookings) + 1))
-    assert {ranked[rank] for rank in (1, 2, 3, 4)} == {"S1", "S2", "S3", "C1"}
+    assert {ranked[rank] for rank in range(1, 6)} == {"S1", "S2", "S3", "C1", "unpaid"}
     assert by_key(scores, "booking_id", "main_signal")["C2"] is None

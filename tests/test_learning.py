@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stayspark.catalog import jobs_of
 from stayspark.definitions import definition
-from stayspark.learning import cancellation, jobs
+from stayspark.learning import cancellation, jobs, occupancy
+from stayspark.model.calendar import Calendar
 from stayspark.model.core import BOOKINGS
 from stayspark.sources.files import read_table
 from stayspark.sources.warehouse import Warehouse
@@ -132,3 +133,16 @@ def test_predictions_do_not_depend_on_later_outcomes(spark, odd_data, tmp_path,
 @pytest.mark.parametrize("name", jobs_of("learning"))
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     assert jobs_of("learning")[name](spark, write_folder(tmp_path, {})).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("before", "last", "expected"), [(200, 300, 450), (200, 100, 50), (0, 9, 9)]
+)
+def test_growth_is_carried_forward_however_steep(spark, before, last, expected):
+    sold = spark.range(731).selectExpr(
+        "'P1' AS property_id",
+        "date_add(DATE '2023-01-01', int(id)) AS date_day",
+        f"IF(id < 365, {before}, {last}) AS occupied_room_nights",
+    )
+    (hotel,) = occupancy.train(sold, Calendar.of_years(2023, 2024)).collect()
+    assert hotel.level == pytest.approx(expected, rel=0.03)
