@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from stayspark.functions.bands import Bands
 from stayspark.functions.bookings import is_active, is_cancelled, is_completed, stay_revenue
 from stayspark.functions.dates import local_date
-from stayspark.functions.money import percentage, ratio, total
+from stayspark.functions.money import or_zero, percentage, ratio, total
 from stayspark.functions.payments import effective_at, is_captured, is_failed, is_refunded
 from stayspark.model.table import TOTAL_MONEY
 from stayspark.model.vocabulary import HOME_ZONE
 from stayspark.operators import ordered
 from stayspark.operators.graphs import follow_links
 from stayspark.operators.hot_keys import salted_lookup
+from stayspark.shared_folder import stage
 
 DAYS_OVERDUE = Bands((0, 31, 61, 91, 366))
 
@@ -103,20 +104,43 @@ def booking_running_balance(payments: DataFrame, bookings: DataFrame) -> DataFra
 
 
 def receivables_aging(
-    bookings: DataFrame, payments: DataFrame, today: date, ages: Bands = DAYS_OVERDUE
+    bookings: DataFrame,
+    payments: DataFrame,
+    today: date,
+    ages: Bands = DAYS_OVERDUE,
+    zone: str = HOME_ZONE,
 ) -> DataFrame:
-    """What departed guests still owe, per hotel, currency and days since their check-out."""
-    paid = payments.where(is_captured() | is_refunded()).groupBy("booking_id").agg(*cash_totals())
-    owed = (stay_revenue() - F.zeroifnull("net_cash")).cast(TOTAL_MONEY)
+    """What departed guests owed at the end of ``today``, per hotel, currency and age of the debt.
+
+    Only money in a booking's own currency settles it. Without exchange rates the rest cannot be set
+    off, so ``other_currency_payments`` counts what a clerk has to look at before a reminder.
+    """
+    is_known = local_date(effective_at(), zone) <= F.lit(today)
+    paid = (
+        payments.where((is_captured() | is_refunded()) & is_known)
+        .groupBy("booking_id", F.col("currency_code").alias("paid_in"))
+        .agg(F.count("*").alias("payments"), *cash_totals())
+    )
+    in_own_currency = F.col("paid_in") == F.col("currency_code")
+    settled = or_zero(F.sum(F.when(in_own_currency, F.col("net_cash"))))
     days_overdue = ages.label(F.datediff(F.lit(today), "check_out_date")).alias("days_overdue")
+    debts = (
+        bookings.where(is_completed() & (F.col("check_out_date") <= F.lit(today)))
+        .join(paid, "booking_id", "left")
+        .groupBy("booking_id", "property_id", "currency_code", days_overdue)
+        .agg(
+            (F.max(stay_revenue()) - settled).cast(TOTAL_MONEY).alias("owed"),
+            F.sum(F.when(~in_own_currency, F.col("payments")).otherwise(0)).alias("others"),
+        )
+    )
     return (
-        bookings.join(paid, "booking_id", "left")
-        .where(is_completed() & (owed > 0))
-        .groupBy("property_id", "currency_code", days_overdue)
+        debts.where("owed > 0")
+        .groupBy("property_id", "currency_code", "days_overdue")
         .agg(
             F.count("*").alias("open_bookings"),
-            total(owed).alias("open_amount"),
-            F.max(owed).alias("largest_amount"),
+            total("owed").alias("open_amount"),
+            F.max("owed").alias("largest_amount"),
+            F.sum("others").alias("other_currency_payments"),
         )
     )
 
@@ -124,18 +148,24 @@ def receivables_aging(
 def payment_retry_recovery(payments: DataFrame) -> DataFrame:
     """How often a first attempt at a charge fails, and how often its retries bring the money in.
 
-    Each chain of attempts counts for the provider, method and currency of its first one.
+    A retry is a charge that links to another charge of the same booking. Refunds are no attempts,
+    and a charge whose link leads anywhere else is a first attempt. Each chain of attempts counts
+    for the provider, method and currency of its first one.
     """
-    links = payments.selectExpr("payment_id AS node", "related_payment_id AS parent").dropna()
-    followers = payments.dropna(subset="related_payment_id")
+    charges = payments.where("payment_type <> 'refund'")
+    linking = charges.selectExpr("payment_id AS node", "related_payment_id AS parent", "booking_id")
+    targets = charges.selectExpr("payment_id AS parent", "booking_id")
+    retries = salted_lookup(linking.dropna(), targets, targets.columns, "node", "left_semi")
+    links = stage(retries.drop("booking_id"))
+    is_retry = F.col("node") == F.col("payment_id")
     chains = (
-        followers.join(follow_links(links), F.col("node") == F.col("payment_id"))
+        charges.join(follow_links(links), is_retry)
         .groupBy(F.col("end").alias("payment_id"))
         .agg(F.count_if(is_failed()).alias("failures"), F.bool_or(is_captured()).alias("is_paid"))
     )
     is_paid = F.col("is_paid").eqNullSafe(True)
     return (
-        payments.where("related_payment_id IS NULL AND payment_type <> 'refund'")
+        charges.join(links, is_retry, "left_anti")
         .join(chains, "payment_id", "left")
         .groupBy("provider_name", "payment_method", "currency_code")
         .agg(

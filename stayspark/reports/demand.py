@@ -215,16 +215,18 @@ def room_availability(
     )
 
 
-def overbooked_nights(
-    rooms: DataFrame, bookings: DataFrame, calendar: Calendar = SALES_CALENDAR
-) -> DataFrame:
-    """The hotel days with more active bookings than active rooms, which no room change can fix."""
+def overbooked_nights(rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The hotel days with more active bookings than active rooms, which no room change can fix.
+
+    All dates count, and a hotel that is unknown or has no rooms has none available.
+    """
     return (
-        nights.by_night(nights.within(bookings.where(is_active()), calendar))
+        nights.by_night(bookings.where(is_active()))
         .groupBy("property_id", "date_day")
         .agg(F.count("*").alias("booked_room_nights"))
-        .join(room_inventory(rooms), "property_id")
+        .join(room_inventory(rooms), "property_id", "left")
         .select("property_id", "date_day", "available_room_nights", "booked_room_nights")
+        .fillna(0)
         .withColumn("rooms_short", F.expr("booked_room_nights - available_room_nights"))
         .where("rooms_short > 0")
     )

@@ -1,6 +1,8 @@
-SELECT property_id, date_day, available_room_nights, count(*) AS booked_room_nights,
-       count(*) - available_room_nights AS rooms_short
-FROM {{booked_nights}} JOIN {{property_inventory}} USING (property_id)
-WHERE booking_status NOT IN ('cancelled', 'no_show') AND year(date_day) BETWEEN 2023 AND 2026
-GROUP BY property_id, date_day, available_room_nights
+SELECT property_id, date_day,
+       coalesce(any_value(available_room_nights), 0) AS available_room_nights,
+       count(*) AS booked_room_nights,
+       count(*) - coalesce(any_value(available_room_nights), 0) AS rooms_short
+FROM {{booked_nights}} LEFT JOIN {{property_inventory}} USING (property_id)
+WHERE booking_status NOT IN ('cancelled', 'no_show')
+GROUP BY property_id, date_day
 HAVING rooms_short > 0

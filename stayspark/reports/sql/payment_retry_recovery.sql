@@ -1,8 +1,17 @@
-WITH chains AS (
-    SELECT root_payment_id AS payment_id, count_if(payment_status = 'failed') AS failures,
+WITH RECURSIVE charges AS (FROM payments WHERE payment_type <> 'refund'),
+attempts AS (
+    SELECT payment_id AS first_id, payment_id, booking_id, payment_status FROM charges c
+    WHERE NOT EXISTS (
+        FROM charges p WHERE p.payment_id = c.related_payment_id AND p.booking_id = c.booking_id)
+    UNION ALL
+    SELECT a.first_id, c.payment_id, c.booking_id, c.payment_status
+    FROM attempts a
+    JOIN charges c ON c.related_payment_id = a.payment_id AND c.booking_id = a.booking_id
+), chains AS (
+    SELECT first_id AS payment_id, count_if(payment_status = 'failed') AS failures,
            bool_or(payment_status = 'captured') AS is_recovered
-    FROM payments JOIN {{payment_chain_roots}} USING (payment_id)
-    GROUP BY ALL
+    FROM attempts
+    GROUP BY first_id
 )
 SELECT provider_name, payment_method, currency_code, count(*) AS first_attempts,
        count_if(payment_status = 'failed')::BIGINT AS failed_first_attempts,
@@ -15,5 +24,4 @@ SELECT provider_name, payment_method, currency_code, count(*) AS first_attempts,
        (100 * recovered / nullif(failed_first_attempts, 0))::DECIMAL(30, 9)::DECIMAL(18, 2)
            AS recovery_rate_pct
 FROM payments JOIN chains USING (payment_id)
-WHERE related_payment_id IS NULL AND payment_type <> 'refund'
 GROUP BY provider_name, payment_method, currency_code
