@@ -7,16 +7,21 @@ of a room is then limited by the calendar, however many bookings it has.
 All of them expect stays that have at least one night.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayspark.functions.bookings import stay_nights
 from stayspark.operators.joins import lookup
 from stayspark.operators.nights import by_night
+from stayspark.shared_folder import checkpoint, stage
 
 SPAN = ("check_in_date", "check_out_date")
 ROOM_SPAN = ("room_id", *SPAN)
+PAIRS_PER_SALT = 1_000_000
+
+_ROOM_NIGHT = ("room_id", "date_day")
 
 
 def count_overlaps(stays: DataFrame, key: Sequence[str], **kinds: Column) -> DataFrame:
@@ -72,22 +77,33 @@ def near(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_pairs(stays: DataFrame) -> DataFrame:
+def overlapping_pairs(stays: DataFrame, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """Every pair of overlapping stays once, with the first night and number of nights they share.
 
-    Two stays overlap exactly when one arrives on a night of the other. Joining on room and that day
-    therefore meets only pairs that belong in the result.
+    Two stays overlap exactly when one arrives on a night of the other. Joining the contested stays
+    on room and that day therefore meets only pairs that belong in the result. Adaptive execution
+    cannot foresee how many they are, so the arrivals of a busy day are salted by their rivals.
     """
-    nights = by_night(
-        stays.selectExpr(*ROOM_SPAN, "struct(check_in_date, booking_id, check_out_date) AS earlier")
-    )
-    arrivals = stays.selectExpr(
-        "room_id",
-        "check_in_date AS date_day",
-        "struct(check_in_date, booking_id, check_out_date) AS later",
+    spans = stage(contested_spans(stays))
+    contested = lookup(stays, spans, ROOM_SPAN, "left_semi").selectExpr(
+        *ROOM_SPAN, "struct(check_in_date, booking_id, check_out_date) AS stay"
     )
+    salts = F.least(F.ceil(F.expr("sum(copies * rivals)") / pairs_per_salt), F.sum("copies"))
+    days = spans.groupBy("room_id", "check_in_date").agg(salts).toDF(*_ROOM_NIGHT, "salts")
+    partitions = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, name: str, salt: str) -> DataFrame:
+        return (
+            lookup(rows, days, _ROOM_NIGHT, "inner")
+            .selectExpr(*_ROOM_NIGHT, f"{salt} AS salt", f"stay AS {name}")
+            .repartition(partitions, *_ROOM_NIGHT, "salt")
+        )
+
+    nights = salted(by_night(contested), "earlier", "explode(sequence(0, salts - 1))")
+    arrivals = contested.withColumnRenamed("check_in_date", "date_day")
     return (
-        nights.join(arrivals, ["room_id", "date_day"])
+        salted(arrivals, "later", "pmod(xxhash64(stay), salts)")
+        .join(nights, [*_ROOM_NIGHT, "salt"])
         .where("earlier < later")
         .selectExpr(
             "least(earlier.booking_id, later.booking_id) AS booking_id_a",
@@ -106,68 +122,61 @@ def first_come(stays: DataFrame, order_by: Sequence[str]) -> DataFrame:
     ``blocker`` is the struct of ``order_by`` values of the first admitted stay in a refused stay's
     way. ``order_by`` must be unique.
 
-    Whether a stay gets in can hang on a chain of earlier decisions, so they are made one after
-    another, but only where that is needed. Of the stays with the same span only the first has a
-    chance, and runs of spans with a free moment between them cannot affect each other.
+    Of the stays with the same span only the first has a claim. A claim that comes first on each of
+    its nights is admitted at once, which refuses all that it overlaps. That settles nearly
+    everything, night by night in parallel. Only claims that hang on a chain of decisions are left
+    to be decided one after another.
     """
     turn = F.struct(*order_by)
-    claims = stays.groupBy(*ROOM_SPAN).agg(F.min(turn).alias("turn"), F.count("*").alias("copies"))
+    contested = lookup(stays, contested_spans(stays), ROOM_SPAN, "left_semi")
+    claims = checkpoint(contested.groupBy(*ROOM_SPAN).agg(F.min(turn).alias("turn")))
+    admitted = checkpoint(_first_on_all_nights(claims))
+    undecided = checkpoint(lookup(claims, _first_holders(claims, admitted), ROOM_SPAN, "left_anti"))
+    if not undecided.isEmpty():
+        admitted = admitted.union(checkpoint(_admit_in_turn(undecided)))
+
     refused = F.coalesce(F.col("_holder") != turn, F.lit(False))
     return (
-        lookup(stays, _first_holders(_contested_runs(claims)), ROOM_SPAN)
+        lookup(stays, _first_holders(claims, admitted), ROOM_SPAN)
         .withColumns({"admitted": ~refused, "blocker": F.when(refused, F.col("_holder"))})
         .drop("_holder")
     )
 
 
-def _contested_runs(claims: DataFrame) -> DataFrame:
-    """One row per unbroken run of overlapping spans, with its ``claims`` in order of their turn."""
-    by_arrival = Window.partitionBy("room_id").orderBy(*SPAN)
-    held_until = F.max("check_out_date").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        claims.withColumn("after_gap", F.col("check_in_date") >= held_until)
-        .withColumn("run", F.count_if("after_gap").over(by_arrival))
-        .groupBy("room_id", "run")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("turn", *SPAN))).alias("claims"),
-            F.sum("copies").alias("stays"),
-        )
-        .where("stays > 1")
-    )
-
-
-def _first_holders(runs: DataFrame) -> DataFrame:
-    """For every span of the runs, as ``_holder``, the turn of the first admitted stay on it.
-
-    The days on which claims begin or end cut a run into stretches. A fold over the claims keeps an
-    array with the number of the claim that holds each stretch, or null while the stretch is free.
-    """
-
-    def in_stretches(claim: Column, number: Column) -> Column:
-        first, end = (F.array_position("days", claim[day]).cast("int") for day in SPAN)
-        return F.struct(number.alias("number"), first.alias("first"), end.alias("end"))
+def _nights_of(claims: DataFrame, name: str) -> DataFrame:
+    return by_night(claims.select(*ROOM_SPAN, F.struct("turn", *SPAN).alias(name)))
 
-    def first_holder(holders: Column, claim: Column) -> Column:
-        return F.array_min(F.slice(holders, claim["first"], claim["end"] - claim["first"]))
 
-    def admit(holders: Column, claim: Column) -> Column:
-        granted = F.concat(
-            F.slice(holders, 1, claim["first"] - 1),
-            F.array_repeat(claim["number"], claim["end"] - claim["first"]),
-            F.slice(holders, claim["end"], F.size(holders)),
-        )
-        return F.when(first_holder(holders, claim).isNull(), granted).otherwise(holders)
+def _first_on_all_nights(claims: DataFrame) -> DataFrame:
+    firsts = _nights_of(claims, "claim").groupBy(*_ROOM_NIGHT).agg(F.min("claim").alias("claim"))
+    led = firsts.groupBy("room_id", "claim").count().select("room_id", "claim.*", "count")
+    return led.where(F.col("count") == stay_nights()).select(*claims.columns)
 
-    def with_holder(claim: Column) -> Column:
-        holder = F.get("claims", first_holder(F.col("holders"), claim))
-        return F.get("claims", claim["number"]).withField("_holder", holder["turn"])
 
-    days = F.sort_array(F.array_union("claims.check_in_date", "claims.check_out_date"))
-    all_free = F.array_repeat(F.lit(None).cast("int"), F.size("days"))
+def _first_holders(claims: DataFrame, admitted: DataFrame) -> DataFrame:
+    """For each claim that meets admitted ones, itself included, the first turn as ``_holder``."""
     return (
-        runs.withColumn("days", days)
-        .withColumn("wanted", F.transform("claims", in_stretches))
-        .withColumn("holders", F.aggregate("wanted", all_free, admit))
-        .select("room_id", F.inline(F.transform("wanted", with_holder)))
-        .drop("turn")
+        lookup(_nights_of(claims, "claim"), _nights_of(admitted, "holder"), _ROOM_NIGHT, "inner")
+        .groupBy("room_id", *(F.col("claim")[day].alias(day) for day in SPAN))
+        .agg(F.min("holder.turn").alias("_holder"))
     )
+
+
+def _admit_in_turn(claims: DataFrame) -> DataFrame:
+    """Stream each room's claims in order, remembering only which of its nights are taken."""
+
+    def sweep(batches: Iterator) -> Iterator:
+        current_room, taken = None, set()
+        for batch in batches:
+            is_admitted = []
+            days = (batch[day].cast("int32").to_pylist() for day in SPAN)
+            for room, nights in zip(batch["room_id"].to_pylist(), map(range, *days)):
+                if room != current_room:
+                    current_room, taken = room, set()
+                is_admitted.append(taken.isdisjoint(nights))
+                if is_admitted[-1]:
+                    taken.update(nights)
+            yield batch.filter(is_admitted)
+
+    in_turn = claims.repartition("room_id").sortWithinPartitions("room_id", "turn")
+    return in_turn.mapInArrow(sweep, claims.schema)

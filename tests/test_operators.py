@@ -139,3 +139,21 @@ def test_insert_if_absent_keeps_the_first_row_of_each_new_composite_key(spark):
     batch = frame_of(spark, hotel=["A", "B", "B", "A"], room=["1", "1", "1", "01"], n=[1, 3, 2, 4])
     kept = insert_if_absent(existing, batch, ["hotel", "room"], ["n"])
     assert sorted(kept.collect()) == [("A", "01", 4), ("B", "1", 2)]
+
+
+def test_a_long_chain_in_one_room_is_decided(spark):
+    chain = spark.range(40_000).selectExpr(
+        "id",
+        "'hot' AS room_id",
+        "date_from_unix_date(int(id)) AS check_in_date",
+        "date_from_unix_date(int(id + 2)) AS check_out_date",
+    )
+    decided = overlaps.first_come(chain, ["id"]).withColumn("blocker", F.col("blocker.id"))
+    assert by_key(decided, "id", "blocker") == {n: n - 1 if n % 2 else None for n in range(40_000)}
+
+
+def test_the_pairs_of_a_hot_night_are_formed_in_many_tasks(spark):
+    crowd = frame(spark, BOOKINGS, [{"booking_id": f"B{number}"} for number in range(2000)])
+    pairs = overlaps.overlapping_pairs(crowd, pairs_per_salt=20_000)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 4
