@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark import catalog
+from stayspark.model.analytics import DAILY_PERFORMANCE, DAILY_SOURCES
 from stayspark.plans.views import register_views
 from stayspark.session import build_session
 from stayspark.sources.files import read_table
@@ -35,10 +36,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
 
-    run = commands.add_parser("run", parents=[output], help="run a job on a data folder")
+    run = commands.add_parser("run", parents=[output], help="run a job")
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="the folder with the input tables")
-    run.add_argument("--warehouse", help="the warehouse to write to, by default a new one")
+    run.add_argument("--data", help="the folder with the input tables that the warehouse lacks")
+    run.add_argument("--warehouse", help="the warehouse to read and write, by default a new one")
+    run.add_argument("--run-id", help="the name under which an end-to-end run can be resumed")
     run.set_defaults(action=_run_job)
 
     sql = commands.add_parser("sql", parents=[output], help="query tables by name with Spark SQL")
@@ -64,13 +66,21 @@ def _list_jobs() -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog.all_jobs()[options.job]
-    if "root" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if not (options.data or options.warehouse):
+        raise SystemExit("Name the input with --data, --warehouse or both")
+    data = options.data or _existing_warehouse(spark, options.warehouse).root
+    if options.run_id:
+        if "run_id" not in parameters:
+            raise SystemExit(f"{options.job} takes no --run-id")
+        job = partial(job, run_id=options.run_id)
+    if "root" in parameters:
         root = Warehouse(spark, options.warehouse).root
         print(f"Warehouse: {root}")
         job = partial(job, root=root)
     elif options.warehouse:
-        raise SystemExit(f"{options.job} writes nothing, so it takes no --warehouse")
-    _deliver(job(spark, options.data), options)
+        data = [_existing_warehouse(spark, options.warehouse).root, data]
+    _deliver(job(spark, data), options)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,9 +88,11 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         register_views(spark, partial(read_table, spark, options.data))
     else:
         warehouse = _existing_warehouse(spark, options.warehouse)
-        register_views(spark, warehouse.read)
         for name in warehouse.table_names():
             warehouse.read(name).createOrReplaceTempView(name.partition(".")[2])
+        register_views(spark, warehouse.read)
+        if warehouse.is_current(DAILY_PERFORMANCE, *DAILY_SOURCES):
+            warehouse.read(DAILY_PERFORMANCE).createOrReplaceTempView(DAILY_PERFORMANCE.name)
     _deliver(spark.sql(options.query), options)
 
 

@@ -10,40 +10,40 @@ from stayspark.model.core import BOOKINGS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.model.vocabulary import BOOKING_PREFIX
 from stayspark.operators.conform import assign_keys, with_generated
 from stayspark.operators.screening import inserted
-from stayspark.sources.files import read_table, read_tables
+from stayspark.sources.inputs import Places, read_input, read_inputs
 from stayspark.sources.warehouse import Append, Warehouse
 
 
-def derive_stay_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_stay_measures(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Work out how long each stay is and what it earns at its agreed rate."""
-    return with_generated(read_table(spark, data_dir, BOOKINGS), BOOKINGS).select(
+    return with_generated(read_input(spark, data_dir, BOOKINGS), BOOKINGS).select(
         "booking_id", "stay_nights", "room_revenue_amount", "currency_code"
     )
 
 
-def expand_room_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_room_inventory(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Plan twelve numbered rooms for every room type, ten to a floor."""
-    return rooms.expand_room_inventory(read_table(spark, data_dir, ROOM_TYPES))
+    return rooms.expand_room_inventory(read_input(spark, data_dir, ROOM_TYPES))
 
 
-def assign_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_references(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Give all bookings consecutive references, by hotel, room and arrival."""
     order = ["property_id", "room_id", "check_in_date", "booking_id"]
-    bookings = read_table(spark, data_dir, BOOKINGS).select(*order)
+    bookings = read_input(spark, data_dir, BOOKINGS).select(*order)
     return numbering.assign_references(bookings, order, BOOKING_PREFIX, width=7).selectExpr(
         "booking_id", "sequence AS booking_sequence", "new_reference"
     )
 
 
-def seasonal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_rates(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show how far each agreed rate lies from the list price for its season."""
-    priced = seasons.with_list_price(*read_tables(spark, data_dir, BOOKINGS, ROOMS, ROOM_TYPES))
+    priced = seasons.with_list_price(*read_inputs(spark, data_dir, BOOKINGS, ROOMS, ROOM_TYPES))
     return seasons.seasonal_rates(priced, seasons.reference_surcharge())
 
 
-def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_split(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Deal bookings into three groups, in shares set per season, the same way in every run."""
-    return seasons.hash_split(read_table(spark, data_dir, BOOKINGS), "booking_id")
+    return seasons.hash_split(read_input(spark, data_dir, BOOKINGS), "booking_id")
 
 
 def payment_schedule(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

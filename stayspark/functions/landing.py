@@ -37,6 +37,14 @@ def read_value(text: str, field: Field, now: Column) -> Column:
     return F.when(F.expr(f"{text} = ''"), default_of(field, now)).otherwise(F.expr(value))
 
 
+def as_text(field: Field) -> Column:
+    """A column as a sender would write it. Instants are cut to whole seconds, and shown in UTC."""
+    if field.dtype != INSTANT:
+        return F.col(field.name).cast("string")
+    in_utc = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"}
+    return F.when(F.isnotnull(field.name), F.to_csv(F.struct(field.name), in_utc))
+
+
 def is_unreadable(text: str, value: str) -> str:
     """The SQL condition that ``read_value`` made nothing of a text that was given."""
     return f"{text} <> '' AND {value} IS NULL"

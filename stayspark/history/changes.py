@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions.landing import last_assignment
 from stayspark.functions.text import stable_id
-from stayspark.model.audit import STATUS_HISTORY
+from stayspark.model.audit import REBUILT_UNTIL, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS
 from stayspark.model.raw import STATUS_LOG
 from stayspark.model.vocabulary import BOOKING_STATUSES
@@ -21,6 +21,7 @@ from stayspark.sources.warehouse import Replace, Warehouse
 
 # The order in which the writes of the status log happened, whenever they arrived.
 WRITE_ORDER = ("changed_at", "change_seq")
+ARRIVAL_ORDER = ("received_at", "change_seq")
 
 
 def has_known_status() -> Column:
@@ -78,10 +79,17 @@ def status_history(log: DataFrame) -> DataFrame:
     return history_entries(writes, "log", "change_seq")
 
 
-def rebuild_from_log(warehouse: Warehouse, log: DataFrame) -> Replace:
-    """The change that derives the log's part of the history afresh, since late rows revise it."""
+def rebuild_from_log(warehouse: Warehouse, log: DataFrame) -> list[Replace]:
+    """The changes that derive the log's part of the history afresh, since late rows revise it.
+
+    They note how far the log went, so that a stream can carry on from there.
+    """
     others = warehouse.read(STATUS_HISTORY).where("operation IS DISTINCT FROM 'log'")
-    return Replace(STATUS_HISTORY, union_all([others, status_history(log)]))
+    last_arrival = log.agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).select("last.*")
+    return [
+        Replace(STATUS_HISTORY, union_all([others, status_history(log)])),
+        Replace(REBUILT_UNTIL, last_arrival),
+    ]
 
 
 def logged_changes(history: DataFrame) -> DataFrame:

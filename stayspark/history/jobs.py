@@ -5,13 +5,13 @@ Jobs that write take the ``root`` of a warehouse; without one they start a new w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayspark.history import changes, reports
+from stayspark.history import changes, reports, versions
 from stayspark.model import raw
 from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, PAYMENTS
 from stayspark.model.raw import ROW_UPDATES, STATUS_LOG
 from stayspark.shared_folder import checkpoint
-from stayspark.sources.files import read_table, read_tables
+from stayspark.sources.inputs import Places, read_input, read_inputs
 from stayspark.sources.quarantine import quarantine
 from stayspark.sources.warehouse import Warehouse
 
@@ -19,9 +19,9 @@ from stayspark.sources.warehouse import Warehouse
 def status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the status changes that the log implies, and set its unusable rows aside."""
     warehouse = Warehouse(spark, root)
-    log = read_table(spark, data_dir, STATUS_LOG)
+    log = read_input(spark, [root, data_dir], STATUS_LOG)
     warehouse.commit(
-        changes.rebuild_from_log(warehouse, log),
+        *changes.rebuild_from_log(warehouse, log),
         quarantine(warehouse, changes.unusable_log_rows(log)),
     )
     return changes.logged_changes(warehouse.read(STATUS_HISTORY))
@@ -34,7 +34,7 @@ def capture_status_changes(
     warehouse = Warehouse(spark, root)
     entries = checkpoint(
         changes.capture_status_changes(
-            *read_tables(spark, data_dir, BOOKINGS, raw.BOOKINGS, ROW_UPDATES)
+            *read_inputs(spark, [root, data_dir], BOOKINGS, raw.BOOKINGS, ROW_UPDATES)
         )
     )
     warehouse.commit(warehouse.append_unseen(STATUS_HISTORY, entries))
@@ -49,23 +49,33 @@ def capture_status_changes(
     )
 
 
-def status_transition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transition_summary(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Measure each channel's funnel: which status follows which, how often and how soon."""
-    log, bookings = read_tables(spark, data_dir, STATUS_LOG, BOOKINGS)
+    log, bookings = read_inputs(spark, data_dir, STATUS_LOG, BOOKINGS)
     logged = changes.logged_changes(changes.status_history(log)).drop("change_source")
     return reports.status_transition_summary(checkpoint(logged), bookings)
 
 
-def month_end_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_status_counts(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show each hotel's books as they stood at the end of every month."""
-    return reports.month_end_status_counts(*read_tables(spark, data_dir, STATUS_LOG, BOOKINGS))
+    return reports.month_end_status_counts(*read_inputs(spark, data_dir, STATUS_LOG, BOOKINGS))
 
 
-def status_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_log_drift(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the bookings for which the table and the log tell different stories."""
-    return reports.status_log_drift(*read_tables(spark, data_dir, STATUS_LOG, BOOKINGS))
+    return reports.status_log_drift(*read_inputs(spark, data_dir, STATUS_LOG, BOOKINGS))
 
 
-def booking_status_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_status_at_payment(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Look up each payment's booking status at the time, and flag charges after cancellation."""
-    return reports.booking_status_at_payment(*read_tables(spark, data_dir, PAYMENTS, STATUS_LOG))
+    return reports.booking_status_at_payment(*read_inputs(spark, data_dir, PAYMENTS, STATUS_LOG))
+
+
+def master_data_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish when each hotel and room was open and each list price held.
+
+    The periods start from the data folder's rows, since a warehouse's have the updates applied.
+    """
+    stored = {table: read_input(spark, data_dir, table) for table in versions.TRACKED}
+    periods = versions.master_data_versions(stored, read_input(spark, data_dir, ROW_UPDATES))
+    return Warehouse(spark, root).publish("analytics.master_data_versions", periods)

@@ -18,7 +18,7 @@ from stayspark.operators.nights import within
 from stayspark.reports import grids
 from stayspark.reports.guests import of_known_guests, stay_totals
 from stayspark.shared_folder import checkpoint
-from stayspark.sources.files import read_table, read_tables
+from stayspark.sources.inputs import read_input, read_inputs
 from stayspark.sources.warehouse import Replace, Warehouse
 
 
@@ -27,7 +27,7 @@ def cancellation_risk_model(
 ) -> DataFrame:
     """Estimate how likely each booking from the test year onwards is to be cancelled."""
     warehouse = Warehouse(spark, root)
-    bookings = read_table(spark, data_dir, BOOKINGS)
+    bookings = read_input(spark, [root, data_dir], BOOKINGS)
     is_earlier = F.col("check_in_date") < F.lit(year.first_day)
     model = cancellation.train(bookings.where(is_earlier))
     scored = cancellation.score(model, bookings.where(~is_earlier)).withColumn(
@@ -46,7 +46,7 @@ def nightly_rate_model(
 ) -> DataFrame:
     """Predict the agreed rate of the test year's bookings from list price, season and channel."""
     warehouse = Warehouse(spark, root)
-    priced = with_list_price(*read_tables(spark, data_dir, BOOKINGS, ROOMS, ROOM_TYPES))
+    priced = with_list_price(*read_inputs(spark, [root, data_dir], BOOKINGS, ROOMS, ROOM_TYPES))
     model = pricing.train(priced.where(F.col("check_in_date") < F.lit(year.first_day)))
     in_year = pricing.with_prices(priced).where(common.falls_in("check_in_date", year))
     scored = pricing.score(model, in_year).select(
@@ -66,7 +66,7 @@ def occupancy_forecast(
 ) -> DataFrame:
     """Publish how many rooms each hotel can expect to sell per day, from the two years before."""
     warehouse = Warehouse(spark, root)
-    bookings, rooms, hotels = read_tables(spark, data_dir, BOOKINGS, ROOMS, HOTELS)
+    bookings, rooms, hotels = read_inputs(spark, [root, data_dir], BOOKINGS, ROOMS, HOTELS)
     history = Calendar.of_years(year.first_day.year - 2, year.first_day.year - 1)
     parameters = occupancy.train(grids.stay_room_nights(within(bookings, history)), history)
     days = grids.hotel_days(bookings, rooms, hotels, year)
@@ -83,7 +83,7 @@ def guest_value_forecast(
 ) -> DataFrame:
     """Publish each past guest's chance of returning in the test year, and the revenue to expect."""
     warehouse = Warehouse(spark, root)
-    bookings, guests = read_tables(spark, data_dir, BOOKINGS, GUESTS)
+    bookings, guests = read_inputs(spark, [root, data_dir], BOOKINGS, GUESTS)
     scores = checkpoint(guest_value.forecast(bookings.where(is_completed()), guests, year))
     warehouse.commit(
         Replace("analytics.guest_value_forecast", scores.drop("actual_revenue")),
@@ -96,7 +96,7 @@ def guest_behaviour_clusters(
     spark: SparkSession, data_dir: str, root: str | None = None, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Sort the guests who stayed into four learned segments, and publish what marks each."""
-    bookings, guests = read_tables(spark, data_dir, BOOKINGS, GUESTS)
+    bookings, guests = read_inputs(spark, [root, data_dir], BOOKINGS, GUESTS)
     points = behaviour.guest_points(of_known_guests(stay_totals(bookings), guests), today)
     clustered = behaviour.cluster(points)
     Warehouse(spark, root).publish("analytics.guest_cluster_centres", behaviour.centres(clustered))

@@ -1,15 +1,19 @@
 """Inserting the rows of any DataFrame into a table, with the guarantees that a database gives."""
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.history.changes import opening_entries
+from stayspark.loads.parents import is_open, with_parents_found
 from stayspark.model import core
 from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.table import ForeignKey, Table
 from stayspark.operators import constraints, screening
 from stayspark.operators.conform import apply_defaults, assign_keys
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.overlaps import ROOM_SPAN
 from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.quarantine import as_json, quarantine
 from stayspark.sources.warehouse import Append, Warehouse
@@ -35,89 +39,80 @@ def append_validated(
 
     If ``strict``, one bad row raises ``ConstraintViolation``; otherwise bad rows are quarantined.
     With ``skip_known``, a row whose business key is stored or came earlier is passed over.
+
+    The rows are staged once. Every check reads only its own key columns, and hands back nothing but
+    its refusals.
     """
     rows = stage(_validated(batch, table, F.current_timestamp() if now is None else now))
-    rows = _refuse_orphans(warehouse, table, rows)
-    rows = _refuse_known_keys(warehouse.read(table), table, rows, skip_known)
-    verdicts = screening.finish(_refuse_conflicts(warehouse, table, rows))
-    _commit(warehouse, table, verdicts, strict)
+    for columns, check in _checks(warehouse, table, skip_known):
+        extract = screening.undecided(rows).select("_position", *columns, "outcome", "reason")
+        rows = screening.with_refusals(rows, "_position", check(extract))
+    verdicts = rows.fillna({"outcome": screening.INSERTED})
+    sources = {c: f"_sent_{c}" if f"_sent_{c}" in rows.columns else c for c in batch.columns}
+    sent = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
+    _commit(warehouse, table, verdicts, sent, strict)
     return verdicts.select(*(field.name for field in table.given_fields), "outcome", "reason")
 
 
 def _validated(batch: DataFrame, table: Table, now: Column) -> DataFrame:
-    """Cast and complete the rows, and mark those ``invalid`` that are wrong on their own."""
+    """Cast and complete the rows, and mark those ``invalid`` that are wrong on their own.
+
+    A column that had to be cast keeps its given values under the prefix ``_sent_``.
+    """
     unknown = set(batch.columns) - {field.name for field in table.given_fields}
     if unknown:
         raise ValueError(f"{table.name} takes no values for {sorted(unknown)}")
+    cast = [name for name, given_type in batch.dtypes if given_type != table[name].sql_type]
     rows = batch.select(
         *(F.col(name).try_cast(table[name].dtype).alias(name) for name in batch.columns),
-        F.struct(*batch.columns).alias("_sent"),
+        *(F.col(name).alias(f"_sent_{name}") for name in cast),
         F.monotonically_increasing_id().alias("_position"),
     )
     if table.id_column not in batch.columns:
         rows = assign_keys(apply_defaults(rows, table, now), table)
-    unreadable = {
-        f"unreadable {name}": f"_sent.{name} IS NOT NULL AND {name} IS NULL"
-        for name, given_type in batch.dtypes
-        if given_type != table[name].sql_type
-    }
+    unreadable = {f"unreadable {c}": f"_sent_{c} IS NOT NULL AND {c} IS NULL" for c in cast}
     defects = {**unreadable, **constraints.row_defects(table, table.given_fields)}
     complete = screening.begin(apply_defaults(rows, table, now))
     return screening.refuse(complete, "invalid", constraints.describe(defects))
 
 
-def _refuse_orphans(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Check the foreign keys that lead to other tables."""
-    links = [link for link in table.foreign_keys if link.parent != table.name]
-    if not links:
-        return rows
-    missing = {f"no parent for {link.column}": _is_open(link) for link in links}
-    marked = _with_parents_found(warehouse, rows, links)
-    return stage(screening.refuse(marked, "unresolved", constraints.describe(missing)))
-
-
-def _refuse_known_keys(stored: DataFrame, table: Table, rows: DataFrame, skip: bool) -> DataFrame:
-    if skip:
-        rows = screening.skip_known(rows, stored, table, "_position")
-    elif table.business_key:
-        rows = screening.refuse_repeated(rows, stored, table.business_key)
-    return screening.refuse_repeated(stage(rows), stored, table.primary_key)
-
-
-def _refuse_conflicts(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Check what only one table has. It comes last, since it depends on which rows get in."""
+def _checks(
+    warehouse: Warehouse, table: Table, skip_known: bool
+) -> Iterator[tuple[Sequence[str], Callable[[DataFrame], DataFrame]]]:
+    """The checks across rows in their order, each with the columns that it needs."""
+    stored = warehouse.read(table)
+    if links := [link for link in table.foreign_keys if link.parent != table.name]:
+        yield [link.column for link in links], partial(_refuse_orphans, warehouse, links)
+    if skip_known:
+        skip = partial(screening.skip_known, stored=stored, table=table, order_by="_position")
+        yield table.business_key or table.primary_key, skip
+    for key in filter(None, (() if skip_known else table.business_key, table.primary_key)):
+        yield key, partial(screening.refuse_repeated, stored=stored, key=key)
+
+    # What only one table has comes last, since it depends on which rows get in.
     if table is core.GUESTS:
-        return screening.refuse_shared_emails(stage(rows), warehouse.read(table))
-    if table is core.BOOKINGS:
-        return screening.refuse_overlaps(stage(rows), warehouse.read(table))
-    if table is core.PAYMENTS:
-        link = core.RELATED_PAYMENT
-        marked = checkpoint(_with_parents_found(warehouse, stage(rows), [link]))
-        open_link = F.when(F.expr(_is_open(link)), F.col(link.column))
-        return screening.refuse_dangling(marked, table.id_column, open_link)
-    return rows
+        yield ["guest_id", "email"], partial(screening.refuse_shared_emails, stored=stored)
+    elif table is core.BOOKINGS:
+        yield ["booking_status", *ROOM_SPAN], partial(screening.refuse_overlaps, stored=stored)
+    elif table is core.PAYMENTS:
+        yield ["payment_id", core.RELATED_PAYMENT.column], partial(_refuse_dangling, warehouse)
 
 
-def _with_parents_found(
-    warehouse: Warehouse, rows: DataFrame, links: list[ForeignKey]
-) -> DataFrame:
-    """Add a ``_found_`` column per link, which is null unless a stored parent has its value."""
-    marked = rows
-    for link in links:
-        parent, columns = core.BY_NAME[link.parent], constraints.link_columns(link)
-        keys = constraints.parent_keys(warehouse.read(parent), parent, link)
-        # Straight out of a join on the same key, the parents would get no shuffle of their own,
-        # and a hot key could not be split.
-        found = touched_by(keys, rows, columns).distinct()
-        marked = lookup(marked, found.withColumn(f"_found_{link.column}", F.lit(True)), columns)
-    return marked
+def _refuse_orphans(warehouse: Warehouse, links: list[ForeignKey], rows: DataFrame) -> DataFrame:
+    missing = constraints.describe({f"no parent for {one.column}": is_open(one) for one in links})
+    return screening.refuse(with_parents_found(warehouse, rows, links), "unresolved", missing)
 
 
-def _is_open(link: ForeignKey) -> str:
-    return f"{link.column} IS NOT NULL AND _found_{link.column} IS NULL"
+def _refuse_dangling(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    link = core.RELATED_PAYMENT
+    marked = checkpoint(with_parents_found(warehouse, payments, [link]))
+    open_link = F.when(F.expr(is_open(link)), F.col(link.column))
+    return screening.refuse_dangling(marked, "payment_id", open_link)
 
 
-def _commit(warehouse: Warehouse, table: Table, verdicts: DataFrame, strict: bool) -> None:
+def _commit(
+    warehouse: Warehouse, table: Table, verdicts: DataFrame, sent: Column, strict: bool
+) -> None:
     good, bad = screening.inserted(verdicts), verdicts.where(screening.is_bad())
     changes = [Append(table, good)]
     if table is core.BOOKINGS:
@@ -127,7 +122,7 @@ def _commit(warehouse: Warehouse, table: Table, verdicts: DataFrame, strict: boo
         if count:
             raise ConstraintViolation(f"{count} bad rows for {table.name}, first: {first_reason}")
     else:
-        entries = bad.withColumn("sent_row", as_json(F.col("_sent"))).select(
+        entries = bad.withColumn("sent_row", as_json(sent)).select(
             F.lit(table.name).alias("source_table"),
             F.sha2("sent_row", 256).alias("row_key"),
             "outcome",

@@ -7,20 +7,31 @@ warehouse does not have yet start from the stored tables of the data folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayspark.loads import bookings, guests, keys, master_data, payments, updates
+from stayspark.loads import (
+    bookings,
+    guest_merges,
+    guests,
+    keys,
+    master_data,
+    payments,
+    relocation,
+    updates,
+)
 from stayspark.loads.landing import read_feed
 from stayspark.loads.records import set_aside
 from stayspark.loads.staging import stage_new_keys, staging_table
-from stayspark.model import raw
-from stayspark.model.audit import STATUS_HISTORY
+from stayspark.model import core, raw
+from stayspark.model.audit import RELOCATIONS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.model.table import Table
 from stayspark.operators import screening
 from stayspark.operators.conform import with_generated
 from stayspark.operators.joins import union_all
+from stayspark.quality.identity import cluster_members
 from stayspark.reports.cash import cash_totals
 from stayspark.shared_folder import checkpoint
-from stayspark.sources.files import read_table, read_tables
+from stayspark.sources.files import read_table
+from stayspark.sources.inputs import Places, read_input, read_inputs
 from stayspark.sources.warehouse import Warehouse
 
 _FEEDS_BY_REFERENCE = (raw.GUEST_FEED, raw.BOOKING_FEED, raw.PAYMENT_FEED)
@@ -40,9 +51,9 @@ def _updated(
     return [updates.with_update_outcome(warehouse, table) for table in tables]
 
 
-def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_defaults(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show how landing bookings read once typed and defaulted, and which values are unreadable."""
-    return read_feed(read_table(spark, data_dir, raw.BOOKINGS), raw.BOOKING_FEED).select(
+    return read_feed(read_input(spark, data_dir, raw.BOOKINGS), raw.BOOKING_FEED).select(
         "landing_id",
         "booking_reference",
         "booked_at",
@@ -60,7 +71,7 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Look up the hotel, room and guest of landing bookings, and quarantine those that miss one."""
     warehouse = Warehouse(spark, root)
-    landing, *parents = read_tables(spark, data_dir, raw.BOOKINGS, *bookings.PARENTS)
+    landing, *parents = read_inputs(spark, [root, data_dir], raw.BOOKINGS, *bookings.PARENTS)
     columns = ["landing_id", "booking_reference", "property_id", "room_id", "guest_id"]
     rows = screening.begin(keys.with_booking_parents(landing, *parents).select(*columns))
     rows = checkpoint(screening.refuse(rows, "unresolved", keys.missed_booking_keys()))
@@ -68,10 +79,10 @@ def resolve_keys(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return screening.undecided(rows).select(*columns)
 
 
-def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_keys(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Give the id that each landing guest, booking and payment has, or will get when loaded."""
     return union_all(
-        keys.ids_for_keys(*read_tables(spark, data_dir, feed.source, feed.target), feed.target)
+        keys.ids_for_keys(*read_inputs(spark, data_dir, feed.source, feed.target), feed.target)
         for feed in _FEEDS_BY_REFERENCE
     )
 
@@ -194,3 +205,31 @@ def apply_master_updates(spark: SparkSession, data_dir: str, root: str | None =
         "created_at",
         "updated_at",
     )
+
+
+def apply_any_column_updates(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Correct any business column of any table, and show what became of each value addressed."""
+    warehouse = Warehouse(spark, root).attach(data_dir, *core.TABLES)
+    sent = read_table(spark, data_dir, raw.ROW_UPDATES)
+    updates.apply_updates(warehouse, sent, permissions=updates.CORRECTIONS)
+    return union_all(updates.final_values(warehouse, sent, table) for table in core.TABLES)
+
+
+def merge_duplicate_guests(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Merge the profiles that share contact details, move their bookings, and show every guest."""
+    warehouse = Warehouse(spark, root).attach(data_dir, GUESTS, BOOKINGS)
+    guest_merges.merge_guests(warehouse, cluster_members(warehouse.read(GUESTS)))
+    return guest_merges.persons(warehouse)
+
+
+def relocate_displaced_stays(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Move upcoming stays out of closed or double-booked rooms, and list who got which room."""
+    warehouse = Warehouse(spark, root).attach(data_dir, *relocation.SOURCES)
+    relocation.relocate(warehouse)
+    return warehouse.read(RELOCATIONS)

@@ -2,19 +2,23 @@
 
 All updates of a row are folded into one proposed row, which is checked like a new one and then
 accepted or refused whole. Every update is logged when it is dealt with, so a batch that is sent or
-run again changes nothing.
+run again changes nothing. The winning assignment to each column is remembered, so an update that
+comes late sets only what no newer one has set.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.functions.bookings import holds_room, share_a_night
-from stayspark.functions.landing import is_unreadable, last_assignment, read_value
+from stayspark.concurrency import concurrently
+from stayspark.functions.landing import as_text, is_unreadable, last_assignment, read_value
 from stayspark.history.changes import history_entries
+from stayspark.loads import update_checks
 from stayspark.model import core
-from stayspark.model.audit import STATUS_HISTORY, UPDATE_LOG
+from stayspark.model.audit import STATUS_HISTORY, UPDATE_LOG, WINNING_ASSIGNMENTS
 from stayspark.model.raw import ROW_UPDATES
 from stayspark.model.table import TEXT, Table
 from stayspark.operators import screening
@@ -26,7 +30,7 @@ from stayspark.sources.warehouse import Append, Change, Merge, Warehouse
 
 UPDATED = "updated"
 
-# The columns that updates may set. Assignments to any other column are ignored.
+# The columns that day-to-day updates may set. ``core.BUSINESS_COLUMNS`` allows for corrections too.
 ASSIGNABLE = {
     core.HOTELS: ("is_active",),
     core.ROOM_TYPES: ("base_nightly_rate",),
@@ -44,10 +48,25 @@ ASSIGNABLE = {
 }
 
 
+@dataclass(frozen=True)
+class Permissions:
+    """What updates may do. Assignments to columns that are not ``assignable`` are ignored."""
+
+    assignable: Mapping[Table, Sequence[str]]
+    # Whether a guest who shares an e-mail address has to give it up with any update. Otherwise the
+    # address is a key like the others, and is checked only when it changes.
+    settle_shared_emails: bool = False
+
+
+ROUTINE = Permissions(ASSIGNABLE, settle_shared_emails=True)
+CORRECTIONS = Permissions(core.BUSINESS_COLUMNS)
+
+
 def unlogged(warehouse: Warehouse, updates: DataFrame, *tables: Table) -> DataFrame:
-    """The updates of some tables that have not been dealt with yet, each once."""
-    addressed = updates.where(F.col("table_name").isin(*(table.name for table in tables)))
-    return warehouse.unseen(UPDATE_LOG, addressed).distinct()
+    """The updates that have not been dealt with yet, each once: of some tables, or else all."""
+    if tables:
+        updates = updates.where(F.col("table_name").isin(*(table.name for table in tables)))
+    return warehouse.unseen(UPDATE_LOG, updates).distinct()
 
 
 def timed_assignment(column: str) -> Column:
@@ -57,19 +76,33 @@ def timed_assignment(column: str) -> Column:
     return F.when(entry.isNotNull(), timed)
 
 
-def propose(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
-    """The stored rows that have updates, as they would become; ``invalid`` ones are marked.
+def propose(
+    warehouse: Warehouse, updates: DataFrame, table: Table, columns: Sequence[str]
+) -> DataFrame:
+    """The stored rows that have updates, as they would become. Updates are reduced per row first.
 
-    Per column the assignment issued last wins. ``updated_at`` moves even if no value does. The row
-    as it was is kept in ``before``. Updates are reduced per row before the join.
+    ``won`` has, per column, the assignment that was issued last, unless a still later one has been
+    applied already. ``updated_at`` moves even if no value does, but never back to before an applied
+    update. The row as it was is kept in ``before``.
     """
-    columns = ASSIGNABLE[table]
+    key = table.id_column
+    own = updates.where(F.col("table_name") == table.name).withColumnRenamed("row_id", key)
+    latest = F.struct(*(F.max(timed_assignment(name)).alias(name) for name in columns))
+    applied = warehouse.matching(WINNING_ASSIGNMENTS[table], own).toDF(key, "applied_at", "applied")
+    newer = (f"IF(latest.{c} < applied.{c}, NULL, latest.{c}) AS {c}" for c in columns)
+    winning = (
+        f"greatest(applied.{c}, latest.{c}) AS {c}" if c in columns else f"applied.{c}"
+        for c in core.BUSINESS_COLUMNS[table]
+    )
     winners = (
-        updates.where(F.col("table_name") == table.name)
-        .groupBy(F.col("row_id").alias(table.id_column))
-        .agg(
-            F.max("issued_at").alias("issued_at"),
-            F.struct(*(F.max(timed_assignment(name)).alias(name) for name in columns)).alias("won"),
+        own.groupBy(key)
+        .agg(F.max("issued_at").alias("issued_at"), latest.alias("latest"))
+        .join(applied, key, "left")
+        .selectExpr(
+            key,
+            "greatest(issued_at, applied_at) AS issued_at",
+            f"struct({', '.join(newer)}) AS won",
+            f"struct({', '.join(winning)}) AS winning",
         )
     )
     values = {
@@ -78,32 +111,29 @@ def propose(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
         )
         for name in columns
     }
-    proposed = (
-        stored.withColumn("before", F.struct(*columns))
-        .join(winners, table.id_column)
+    return (
+        warehouse.read_for(table, own)
+        .withColumn("before", F.struct(*core.BUSINESS_COLUMNS[table]))
+        .join(winners, key)
         .withColumns({**values, "updated_at": F.col("issued_at")})
     )
+
+
+def screen_updates(
+    warehouse: Warehouse, updates: DataFrame, table: Table, permissions: Permissions = ROUTINE
+) -> DataFrame:
+    """Mark each proposed row ``invalid``, with an outcome of ``update_checks``, or ``updated``."""
+    columns = permissions.assignable[table]
     typed = (name for name in columns if table[name].dtype != TEXT)
     unreadable = {f"unreadable {name}": is_unreadable(f"won.{name}.text", name) for name in typed}
     defects = describe({**unreadable, **row_defects(table, table.given_fields)})
-    return screening.refuse(screening.begin(proposed), "invalid", defects)
-
-
-def screen_updates(stored: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
-    """Mark each proposed row ``invalid``, ``email_conflict``, ``overlap`` or ``updated``.
-
-    A row must get along with the others both as they are stored and as they are proposed, so the
-    table is sound whichever proposals are refused.
-    """
-    if table is core.BOOKINGS:
-        proposed = stage(propose(stored.withColumn("held_room", holds_room()), updates, table))
-        after = F.struct("check_in_date", "check_out_date")
-        overlaps_itself = F.col("held_room") & share_a_night(F.col("before"), after)
-        rows = screening.refuse_overlaps(proposed, stored, overlaps_itself)
-    elif table is core.GUESTS:
-        rows = screening.refuse_shared_emails(stage(propose(stored, updates, table)), stored)
-    else:
-        rows = propose(stored, updates, table)
+    rows = screening.begin(propose(warehouse, updates, table, columns))
+    rows = screening.refuse(rows, "invalid", defects)
+    if checks := update_checks.checks_for(table, columns, permissions.settle_shared_emails):
+        rows = stage(rows)
+        valid = screening.undecided(rows)
+        screened = (check(warehouse, table, valid) for check in checks)
+        rows = screening.with_refusals(rows, table.id_column, *screened)
     return screening.finish(rows, UPDATED)
 
 
@@ -112,6 +142,11 @@ def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("outcome") == UPDATED)
 
 
+def replacements(table: Table, proposed: DataFrame) -> list[Change]:
+    """The changes that store proposed rows, and remember the assignments behind them."""
+    return [Merge(table, proposed), Merge(WINNING_ASSIGNMENTS[table], proposed)]
+
+
 def log_updates(warehouse: Warehouse, decided: DataFrame) -> list[Change]:
     """The changes that log updates with their ``outcome``, and quarantine the refused ones."""
     refused = rejections(decided.where(F.col("outcome") != UPDATED), ROW_UPDATES)
@@ -122,14 +157,14 @@ def update_changes(
     warehouse: Warehouse, updates: DataFrame, verdicts: Mapping[Table, DataFrame]
 ) -> list[Change]:
     """All that follows from the verdicts on some tables: new rows, history, log and quarantine."""
-    changes: list[Change] = [Merge(table, accepted(rows)) for table, rows in verdicts.items()]
+    changes = [one for table in verdicts for one in replacements(table, accepted(verdicts[table]))]
     if core.BOOKINGS in verdicts:
         statuses = accepted(verdicts[core.BOOKINGS]).selectExpr(
             "booking_id",
             "before.booking_status AS previous_status",
             "booking_status",
-            "won.booking_status.issued_at AS changed_at",
-            "won.booking_status.update_id",
+            "winning.booking_status.issued_at AS changed_at",
+            "winning.booking_status.update_id",
         )
         entries = history_entries(statuses, "update", "update_id")
         changes.append(warehouse.append_unseen(STATUS_HISTORY, entries))
@@ -145,11 +180,17 @@ def update_changes(
     return [*changes, *log_updates(warehouse, checkpoint(decided))]
 
 
-def apply_updates(warehouse: Warehouse, updates: DataFrame, *tables: Table) -> None:
-    """Apply the updates of some tables in one commit."""
-    updates = checkpoint(unlogged(warehouse, updates, *tables))
-    verdicts = {table: screen_updates(warehouse.read(table), updates, table) for table in tables}
-    warehouse.commit(*update_changes(warehouse, updates, verdicts))
+def apply_updates(
+    warehouse: Warehouse, updates: DataFrame, *tables: Table, permissions: Permissions = ROUTINE
+) -> None:
+    """Apply the updates of some tables in one commit.
+
+    Without ``tables`` all updates are dealt with, and those for unknown tables are quarantined.
+    """
+    pending, tables = checkpoint(unlogged(warehouse, updates, *tables)), tables or core.TABLES
+    screens = (partial(screen_updates, warehouse, pending, table, permissions) for table in tables)
+    verdicts = dict(zip(tables, concurrently(warehouse.spark, screens)))
+    warehouse.commit(*update_changes(warehouse, pending, verdicts))
 
 
 def with_update_outcome(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -162,3 +203,20 @@ def with_update_outcome(warehouse: Warehouse, table: Table) -> DataFrame:
     )
     rows = warehouse.read(table).join(outcomes, table.id_column, "left")
     return rows.fillna({"outcome": "untouched"})
+
+
+def final_values(warehouse: Warehouse, updates: DataFrame, table: Table) -> DataFrame:
+    """The current text of ``updated_at`` and of each column that an update addressed."""
+    shown = [*core.BUSINESS_COLUMNS[table], "updated_at"]
+    addressed = F.array_append(F.coalesce("assignments.column_name", F.array()), "updated_at")
+    cells = (
+        updates.where(F.col("table_name") == table.name)
+        .select("table_name", "row_id", F.explode(addressed).alias("column_name"))
+        .where(F.col("column_name").isin(shown))
+        .distinct()
+    )
+    texts = (F.when(F.col("column_name") == name, as_text(table[name])) for name in shown)
+    rows = with_update_outcome(warehouse, table)
+    return cells.join(rows, F.col("row_id") == F.col(table.id_column)).select(
+        *cells.columns, "outcome", F.coalesce(*texts).alias("final_value")
+    )

@@ -1,5 +1,6 @@
 """The analytics layer: the models that reports and dashboards read."""
 
+from stayspark.model.core import BOOKINGS, HOTELS, ROOMS
 from stayspark.model.table import (
     BIGINT,
     BOOLEAN,
@@ -44,6 +45,7 @@ DAILY_PERFORMANCE = Table(
     ),
     key_width=2,
 )
+DAILY_SOURCES = (BOOKINGS, ROOMS, HOTELS)
 
 DAILY_OCCUPANCY = Table(
     "analytics",

@@ -1,14 +1,17 @@
 """The audit layer: what happened to bookings, loads and updates, and the rows that were refused."""
 
+from stayspark.model.core import BUSINESS_COLUMNS, GUESTS
 from stayspark.model.table import (
     BIGINT,
     INSTANT,
+    INT,
     NOW,
     TOTAL_MONEY,
     Field,
     ForeignKey,
     Table,
     one_of,
+    schema_of,
 )
 from stayspark.model.vocabulary import BOOKING_STATUSES
 
@@ -77,6 +80,28 @@ UPDATE_LOG = Table(
     fields=(Field("update_id", BIGINT), Field("table_name"), Field("row_id"), Field("outcome")),
 )
 
+_ASSIGNMENT = schema_of([Field("issued_at", INSTANT), Field("update_id", BIGINT), Field("text")])
+
+# Per row and column, the accepted assignment that was issued last. A late update is measured
+# against it, since the row itself does not show when each of its values was set.
+WINNING_ASSIGNMENTS = {
+    table: Table(
+        "audit",
+        f"winning_{table.name}_assignments",
+        fields=(
+            table.fields[0],
+            Field("issued_at", INSTANT),
+            Field("winning", schema_of(Field(name, _ASSIGNMENT) for name in columns)),
+        ),
+    )
+    for table, columns in BUSINESS_COLUMNS.items()
+}
+
+# The last row of the status log, in order of arrival, that a rebuild of the history has seen.
+REBUILT_UNTIL = Table(
+    "audit", "history_rebuilt_until", (Field("received_at", INSTANT), Field("change_seq", BIGINT))
+)
+
 SETTLEMENTS = Table(
     "audit",
     "settlements",
@@ -100,3 +125,41 @@ OVERDUE_REFUNDS = Table(
     ),
     bucket_by="booking_id",
 )
+
+# The profiles that were merged into another, as they were.
+MERGED_GUESTS = Table(
+    "audit",
+    "merged_guests",
+    fields=(*GUESTS.fields, Field("survivor_id"), Field("moved_bookings", BIGINT)),
+)
+
+# The latest displacement of each booking. Without a new room it is still waiting for one.
+RELOCATIONS = Table(
+    "audit",
+    "relocations",
+    fields=(
+        Field("booking_id"),
+        Field("reason"),
+        Field("old_room_id"),
+        Field("new_room_id", nullable=True),
+    ),
+)
+
+# What the reports and checks showed after each stage of a sequence of loads and updates.
+STAGE_FIGURES = Table(
+    "audit",
+    "stage_figures",
+    fields=(
+        Field("stage", INT),
+        Field("total_bookings", BIGINT),
+        Field("gross_room_revenue", TOTAL_MONEY, nullable=True),
+        Field("net_cash_collected", TOTAL_MONEY, nullable=True),
+        Field("active_guests", BIGINT),
+        Field("total_room_revenue", TOTAL_MONEY),
+        Field("occupied_room_nights", BIGINT),
+        Field("available_room_nights", BIGINT),
+        Field("unreconciled", BIGINT),
+        Field("unrefunded", BIGINT),
+        Field("overlapping_pairs", BIGINT),
+    ),
+)

@@ -186,3 +186,13 @@ PAYMENTS = Table(
 # Parents come before their children.
 TABLES = (HOTELS, ROOM_TYPES, ROOMS, GUESTS, BOOKINGS, PAYMENTS)
 BY_NAME = {table.name: table for table in TABLES}
+
+# What can ever change in a row, besides its stamps. Only a booking can move to another hotel.
+BUSINESS_COLUMNS = {
+    table: tuple(
+        field.name
+        for field in table.given_fields[1 : -len(_STAMPS)]
+        if field.name != "property_id" or table is BOOKINGS
+    )
+    for table in TABLES
+}

@@ -15,8 +15,8 @@ from stayspark.functions.text import ascii_lower
 from stayspark.model.table import Table
 from stayspark.operators import overlaps
 from stayspark.operators.graphs import follow_links
-from stayspark.operators.joins import lookup, touched_by, union_all
-from stayspark.shared_folder import checkpoint
+from stayspark.operators.joins import first_per_key, lookup, touched_by, union_all
+from stayspark.shared_folder import checkpoint, stage
 
 INSERTED = "inserted"
 SKIPPED = "skipped"
@@ -43,6 +43,22 @@ def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
     return rows.withColumn("_reason", reason).withColumns(verdict).drop("_reason")
 
 
+def with_refusals(rows: DataFrame, key: str, *screened: DataFrame) -> DataFrame:
+    """Copy to undecided rows the first outcome that any of their ``screened`` extracts got.
+
+    Checks can so work on just the columns that they need, and only refusals are joined back.
+    """
+    refusals = union_all(
+        extract.where("outcome IS NOT NULL").selectExpr(
+            key, "outcome AS _outcome", "reason AS _reason", f"{rank} AS _rank"
+        )
+        for rank, extract in enumerate(screened)
+    )
+    joined = rows.join(stage(first_per_key(refusals, [key], ["_rank"])), key, "left")
+    verdict = {name: F.coalesce(name, f"_{name}") for name in ("outcome", "reason")}
+    return joined.withColumns(verdict).select(*rows.columns)
+
+
 def finish(rows: DataFrame, outcome: str = INSERTED) -> DataFrame:
     """Accept the undecided rows, and fix all verdicts so that every write sees the same ones."""
     return checkpoint(rows.withColumn("outcome", F.coalesce("outcome", F.lit(outcome))))
@@ -95,19 +111,24 @@ def refuse_repeated(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return refuse(lookup(rows, repeated, key), "duplicate", reason).select(*rows.columns)
 
 
-def refuse_shared_emails(guests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Refuse all guests whose e-mail, ignoring case, another stored or undecided guest has."""
-    keyed = guests.withColumn("_email", ascii_lower("email"))
-    wanted = undecided(keyed).select("_email", "guest_id").dropna()
-    held = stored.select(ascii_lower("email").alias("_email"), "guest_id").dropna()
+def with_sharing(rows: DataFrame, stored: DataFrame, key: Column, id_column: str) -> DataFrame:
+    """Add ``_is_shared``: a stored or undecided row with another id has this key, if not null."""
+    keyed = rows.withColumn("_key", key)
+    wanted = undecided(keyed).select("_key", id_column).dropna()
+    held = stored.select(key.alias("_key"), id_column).dropna()
     shared = (
-        wanted.union(touched_by(held, wanted, ["_email"]))
-        .groupBy("_email")
-        .agg((F.min("guest_id") != F.max("guest_id")).alias("_is_shared"))
+        wanted.union(touched_by(held, wanted, ["_key"]))
+        .groupBy("_key")
+        .agg((F.min(id_column) != F.max(id_column)).alias("_is_shared"))
         .where("_is_shared")
     )
+    return lookup(keyed, shared, ["_key"])
+
+
+def refuse_shared_emails(guests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Refuse all guests whose e-mail, ignoring case, another stored or undecided guest has."""
+    marked = with_sharing(guests, stored, ascii_lower("email"), "guest_id")
     reason = F.when(F.col("_is_shared"), "another guest has this email")
-    marked = lookup(keyed, shared, ["_email"])
     return refuse(marked, "email_conflict", reason).select(*guests.columns)
 
 

@@ -1,8 +1,10 @@
 """The whole warehouse in one run: land, load, check and report."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import replace
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.loads.bookings import load_bookings
 from stayspark.loads.guests import load_guests
@@ -11,13 +13,16 @@ from stayspark.loads.payments import load_payments
 from stayspark.model import core, raw
 from stayspark.model.analytics import DAILY_PERFORMANCE, DATE_DIMENSION
 from stayspark.model.calendar import REPORTING_CALENDAR, Calendar
+from stayspark.model.table import Table
 from stayspark.plans.publish import control_totals, copy_in
 from stayspark.quality import checks
 from stayspark.reports import cash, demand, grids, occupancy
 from stayspark.reports.calendar import date_dimension
+from stayspark.reports.daily_model import rebuilt_daily_model
 from stayspark.reports.guests import guest_lifetime_metrics, guest_segments
-from stayspark.sources.files import read_table, read_tables
-from stayspark.sources.warehouse import Change, Replace, Step, Warehouse
+from stayspark.sources.files import empty_table, read_table, table_path
+from stayspark.sources.folder import Folder
+from stayspark.sources.warehouse import Append, Replace, Step, Warehouse
 
 # The tables that sum up a run, each with the column whose total vouches for its content.
 CONTROLS = {
@@ -34,49 +39,63 @@ CONTROLS = {
     checks.QUALITY_REPORT: "failed_rows",
 }
 
+# Parents are loaded before their children.
+_LOADS = {
+    raw.CATALOG: load_master_data,
+    raw.GUESTS: load_guests,
+    raw.BOOKINGS: load_bookings,
+    raw.PAYMENTS: load_payments,
+}
+# The rows of each landing table that have been taken in, but not yet loaded.
+_WAITING = {table: replace(table, name=f"waiting_{table.name}") for table in _LOADS}
+
+
+def delivery_id(spark: SparkSession, data_dir: str) -> str:
+    """A name for a folder's landing files, which changes when any of them does."""
+    files = (Folder(spark, table_path(data_dir, table)).fingerprint() for table in _LOADS)
+    return sha256(" ".join(files).encode()).hexdigest()[:16]
+
 
 def run_warehouse(
     warehouse: Warehouse, data_dir: str, run_id: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
     """Take a data folder through all stages, and return the ``CONTROLS`` of the result.
 
-    Each stage is one commit that also notes the stage as done for ``run_id``. The same id again
-    resumes after the last finished stage, and a new id takes in a new delivery.
+    Each stage is one commit. The same ``run_id`` again resumes after the last finished stage, and a
+    new id takes in the landing rows that are new.
     """
-    landing = read_tables(warehouse.spark, data_dir, *raw.LANDING_TABLES)
-    catalog, guests, bookings, payments = landing
-    stages: list[Callable[[Step], object]] = [
-        lambda step: warehouse.commit(*_intake(warehouse, data_dir), step=step),
-        lambda step: load_master_data(warehouse, catalog, step),
-        lambda step: load_guests(warehouse, guests, step),
-        lambda step: load_bookings(warehouse, bookings, step),
-        lambda step: load_payments(warehouse, payments, step),
-        lambda step: warehouse.commit(*_checks_and_reports(warehouse, calendar), step=step),
-    ]
-    for number, run_stage in enumerate(stages):
-        step = Step(f"run {run_id}", number)
-        if not warehouse.is_done(step):
-            run_stage(step)
+    if missing := [table for table in core.TABLES if not warehouse.has(table)]:
+        warehouse.commit(*copy_in(warehouse, data_dir, *missing))
+    landing = {table: read_table(warehouse.spark, data_dir, table) for table in _LOADS}
+    load_delivery(warehouse, landing, run_id)
+    refresh_reports(warehouse, calendar)
     return control_totals(warehouse, CONTROLS)
 
 
-def _intake(warehouse: Warehouse, data_dir: str) -> list[Change]:
-    """Keep the landing rows as they came, and start a new core layer from the stored tables."""
-    landed = [
-        warehouse.append_unseen(table, read_table(warehouse.spark, data_dir, table))
-        for table in raw.LANDING_TABLES
-    ]
-    missing = (table for table in core.TABLES if not warehouse.has(table))
-    return [*landed, *copy_in(warehouse, data_dir, *missing)]
+def load_delivery(warehouse: Warehouse, landing: Mapping[Table, DataFrame], run_id: str) -> None:
+    """Keep new landing rows in the raw layer and load them from there, once per ``run_id``.
+
+    A run that resumes so sees the rows that it began with, and rows that a stopped run left waiting
+    are loaded by the next.
+    """
+    intake, *loads, done = (Step(f"run {run_id}", number) for number in range(len(_LOADS) + 2))
+    if not warehouse.is_done(intake):
+        new = {table: warehouse.unseen(table, rows) for table, rows in landing.items()}
+        kept = (Append(target, new[table]) for table in new for target in (table, _WAITING[table]))
+        warehouse.commit(*kept, step=intake)
+    for step, (table, load) in zip(loads, _LOADS.items()):
+        if not warehouse.is_done(step):
+            load(warehouse, warehouse.read(_WAITING[table]), step)
+    emptied = (Replace(table, empty_table(warehouse.spark, table)) for table in _WAITING.values())
+    warehouse.commit(*emptied, step=done)
 
 
-def _checks_and_reports(warehouse: Warehouse, calendar: Calendar) -> list[Change]:
+def refresh_reports(warehouse: Warehouse, calendar: Calendar = REPORTING_CALENDAR) -> None:
+    """Publish the calendar, daily model, checks and five reports of the current core tables."""
     hotels, room_types, rooms, guests, bookings, payments = map(warehouse.read, core.TABLES)
-    days = grids.hotel_days(bookings, rooms, hotels, calendar)
     months = grids.hotel_months(bookings, rooms, hotels, calendar)
     results = {
         DATE_DIMENSION: date_dimension(warehouse.spark, calendar),
-        DAILY_PERFORMANCE: grids.daily_property_performance(days),
         "analytics.monthly_revenue_occupancy": occupancy.monthly_revenue_occupancy(months),
         "analytics.cancellation_by_lead_time": demand.cancellation_by_lead_time(bookings),
         "analytics.guest_segments": guest_segments(guest_lifetime_metrics(guests, bookings)),
@@ -86,4 +105,5 @@ def _checks_and_reports(warehouse: Warehouse, calendar: Calendar) -> list[Change
         "analytics.executive_snapshot": cash.executive_snapshot(bookings, payments),
         checks.QUALITY_REPORT: checks.quality_report(bookings, payments),
     }
-    return [Replace(table, rows) for table, rows in results.items()]
+    reports = (Replace(table, rows) for table, rows in results.items())
+    warehouse.commit(rebuilt_daily_model(warehouse, calendar), *reports)

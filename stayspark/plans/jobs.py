@@ -3,28 +3,33 @@
 Jobs that write take the ``root`` of a warehouse; without one they start a new warehouse.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.model import core
-from stayspark.model.analytics import DAILY_PERFORMANCE
+from stayspark.model.analytics import DAILY_SOURCES
 from stayspark.model.raw import ROW_UPDATES
 from stayspark.operators.joins import union_all
-from stayspark.plans import full_run, migration, publish, restatement, views
-from stayspark.reports import grids
+from stayspark.plans import deliveries, full_run, migration, publish, restatement, views
 from stayspark.sources.files import read_table
+from stayspark.sources.inputs import Places, read_input
 from stayspark.sources.warehouse import Warehouse
 
+SECOND_DELIVERY = datetime(2026, 2, 15, tzinfo=UTC)
+
 
 def run_warehouse_end_to_end(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Load all landing data, then publish the daily model, the checks and the five main reports.
 
-    A run is known by ``run_id``, by default its data folder, and resumes where it stopped.
+    A run is known by ``run_id``, by default a digest of its landing files, and resumes where it
+    stopped.
     """
-    return full_run.run_warehouse(Warehouse(spark, root), data_dir, run_id or data_dir)
+    run_id = run_id or full_run.delivery_id(spark, data_dir)
+    return full_run.run_warehouse(Warehouse(spark, root), data_dir, run_id)
 
 
 def publish_layered_tables(
@@ -43,9 +48,9 @@ def migrate_validated_core(
     return migration.migrate(Warehouse(spark, root), data_dir)
 
 
-def weekday_performance_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_performance_from_views(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Register the SQL views, and use them to compare each hotel's days of the week."""
-    views.register_views(spark, partial(read_table, spark, data_dir))
+    views.register_views(spark, partial(read_input, spark, data_dir))
     return views.weekday_performance(spark)
 
 
@@ -53,9 +58,12 @@ def incremental_daily_performance(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Carry booking updates through to the published daily model, and list the days that moved."""
-    sources = (core.BOOKINGS, core.ROOMS, core.HOTELS)
-    warehouse = Warehouse(spark, root).attach(data_dir, *sources)
-    if not warehouse.has(DAILY_PERFORMANCE):
-        days = grids.hotel_days(*map(warehouse.read, sources))
-        warehouse.publish(DAILY_PERFORMANCE, grids.daily_property_performance(days))
+    warehouse = Warehouse(spark, root).attach(data_dir, *DAILY_SOURCES)
     return restatement.correct_bookings(warehouse, read_table(spark, data_dir, ROW_UPDATES))
+
+
+def report_across_deliveries(
+    spark: SparkSession, data_dir: str, root: str | None = None, cut_off: datetime = SECOND_DELIVERY
+) -> DataFrame:
+    """Load two deliveries with updates between them, and show the headlines after each stage."""
+    return deliveries.report_across_deliveries(Warehouse(spark, root), data_dir, cut_off)

@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from stayspark.functions.bookings import is_completed
 from stayspark.loads import updates
-from stayspark.model.analytics import DAILY_PERFORMANCE
+from stayspark.model.analytics import DAILY_PERFORMANCE, DAILY_SOURCES
 from stayspark.model.calendar import REPORTING_CALENDAR, Calendar
-from stayspark.model.core import BOOKINGS
+from stayspark.model.core import BOOKINGS, BUSINESS_COLUMNS
 from stayspark.model.table import DAILY_MONEY
 from stayspark.operators import nights
 from stayspark.reports import grids
+from stayspark.reports.daily_model import rebuilt_daily_model
 from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Merge, Warehouse
 
+_CELL = ["property_id", "date_day"]
+
 
 def sales_shifts(corrected: DataFrame, calendar: Calendar) -> DataFrame:
     """By how much corrected bookings move each hotel day: new nights in, old nights out."""
-    after = corrected.selectExpr("property_id", *updates.ASSIGNABLE[BOOKINGS], "1 AS sign")
-    before = corrected.selectExpr("property_id", "before.*", "-1 AS sign")
+    after = corrected.selectExpr(*BUSINESS_COLUMNS[BOOKINGS], "1 AS sign")
+    before = corrected.selectExpr("before.*", "-1 AS sign")
     stays = nights.within(after.unionByName(before).where(is_completed()), calendar)
     return (
         grids.nightly_totals(stays, F.col("sign"))
-        .toDF("property_id", "date_day", "occupied_shift", "revenue_shift")
+        .toDF(*_CELL, "occupied_shift", "revenue_shift")
         .where("occupied_shift <> 0 OR revenue_shift <> 0")
     )
 
@@ -32,34 +35,41 @@ def correct_bookings(
 ) -> DataFrame:
     """Apply booking updates and restate the hotel days that they move, in one commit.
 
-    Only those days are written. Returns them with their figures before and after.
+    The warehouse knows which versions of its sources the daily model follows. If other jobs have
+    changed them since, the model is first rebuilt. Returns the days whose figures differ from those
+    that were published, with the figures before and after.
     """
+    if not warehouse.has(DAILY_PERFORMANCE):
+        warehouse.commit(rebuilt_daily_model(warehouse, calendar))
+    published = warehouse.read(DAILY_PERFORMANCE)
+    was_current = warehouse.is_current(DAILY_PERFORMANCE, *DAILY_SOURCES)
+    if not was_current:
+        warehouse.commit(rebuilt_daily_model(warehouse, calendar))
+
     pending = checkpoint(updates.unlogged(warehouse, row_updates, BOOKINGS))
-    verdicts = updates.screen_updates(warehouse.read(BOOKINGS), pending, BOOKINGS)
+    verdicts = updates.screen_updates(warehouse, pending, BOOKINGS)
     shifts = stage(sales_shifts(updates.accepted(verdicts), calendar))
-
-    occupied, revenue = F.col("occupied_room_nights"), F.col("gross_room_revenue")
-    restated = checkpoint(
-        warehouse.read(DAILY_PERFORMANCE)
-        .join(shifts, DAILY_PERFORMANCE.primary_key)
-        .withColumns(
-            {
-                "occupied_before": occupied,
-                "revenue_before": revenue,
-                "occupied_room_nights": occupied + F.col("occupied_shift"),
-                "gross_room_revenue": (revenue + F.col("revenue_shift")).cast(DAILY_MONEY),
-            }
-        )
-    )
+    figures = {
+        "occupied_room_nights": F.expr("occupied_room_nights + occupied_shift"),
+        "gross_room_revenue": F.expr("gross_room_revenue + revenue_shift").cast(DAILY_MONEY),
+    }
+    days = warehouse.read_for(DAILY_PERFORMANCE, shifts)
+    restated = days.join(shifts, _CELL).withColumns(figures).withColumns(grids.rates())
     warehouse.commit(
-        Merge(DAILY_PERFORMANCE, restated.withColumns(grids.rates())),
+        Merge(DAILY_PERFORMANCE, restated, follows=DAILY_SOURCES),
         *updates.update_changes(warehouse, pending, {BOOKINGS: verdicts}),
     )
-    return restated.select(
-        "property_id",
-        "date_day",
-        "occupied_before",
-        occupied.alias("occupied_after"),
-        "revenue_before",
-        revenue.alias("revenue_after"),
+    return _differences(published, restated if was_current else warehouse.read(DAILY_PERFORMANCE))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    def figures(days: DataFrame, when: str) -> DataFrame:
+        return days.select(*_CELL, *grids.SOLD).toDF(*_CELL, f"occupied_{when}", f"revenue_{when}")
+
+    return (
+        figures(after, "after")
+        .join(figures(before, "before"), _CELL, "left")
+        .fillna(0)
+        .where("occupied_before <> occupied_after OR revenue_before <> revenue_after")
+        .select(*_CELL, "occupied_before", "occupied_after", "revenue_before", "revenue_after")
     )

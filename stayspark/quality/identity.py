@@ -22,13 +22,18 @@ def contact_details() -> Column:
     return F.array(F.concat(F.lit("email "), email), F.concat(F.lit("phone "), phone))
 
 
+def cluster_members(guests: DataFrame) -> DataFrame:
+    """``guest_id`` and ``cluster_id`` of the profiles that e-mail or phone connects with others."""
+    tokens = guests.select("guest_id", F.explode(contact_details())).toDF("node", "token").dropna()
+    return checkpoint(groups_by_shared_token(tokens).toDF("guest_id", "cluster_id"))
+
+
 def duplicate_guest_clusters(guests: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each guest's cluster of profiles connected by e-mail or phone, with the cluster's totals.
 
     Most guests are a cluster of one, and are never grouped again.
     """
-    tokens = guests.select("guest_id", F.explode(contact_details())).toDF("node", "token").dropna()
-    members = checkpoint(groups_by_shared_token(tokens).toDF("guest_id", "cluster_id"))
+    members = cluster_members(guests)
     totals = stay_totals(bookings)
     clusters = (
         members.join(totals, "guest_id", "left")

@@ -1,6 +1,7 @@
-"""The audits as jobs over a data folder.
+"""The audits as jobs over a data folder or a warehouse.
 
-Jobs that publish take the ``root`` of a warehouse; without one they start a new warehouse.
+Jobs that publish take the ``root`` of a warehouse, and prefer its tables to those of the data
+folder. Without a root they start a new warehouse.
 """
 
 import logging
@@ -15,53 +16,76 @@ from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOMS
 from stayspark.model.table import Table
 from stayspark.model.vocabulary import HOLDING_STATUSES
 from stayspark.operators.overlaps import ROOM_SPAN
-from stayspark.quality import anomalies, checks, identity, integrity, lookalikes, payments, stays
+from stayspark.quality import (
+    anomalies,
+    checks,
+    identity,
+    integrity,
+    lookalikes,
+    payments,
+    stays,
+    warehouse_audit,
+)
 from stayspark.shared_folder import stage
-from stayspark.sources.files import read_table, read_tables
+from stayspark.sources.inputs import Places, read_input, read_inputs
 from stayspark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_WITH_LOG = (*core.TABLES, raw.STATUS_LOG)
+
 
 class ChecksFailed(RuntimeError):
-    """The quality report is not at zero."""
+    """A check that had to pass is not at zero."""
+
 
+def _tables(spark: SparkSession, data_dir: Places, *tables: Table) -> integrity.Tables:
+    return {table: read_input(spark, data_dir, table) for table in tables}
 
-def _tables(spark: SparkSession, data_dir: str, *tables: Table) -> integrity.Tables:
-    return {table: read_table(spark, data_dir, table) for table in tables}
 
+def _verdict(warehouse: Warehouse, report: str, all_pass: bool, must_pass: bool) -> DataFrame:
+    """Tell the caller whether a published report is at zero, and return it."""
+    failure = f"Checks failed; see {report} in {warehouse.root}"
+    if all_pass:
+        log.info("All checks of %s pass", report)
+    elif must_pass:
+        raise ChecksFailed(failure)
+    else:
+        log.warning(failure)
+    return warehouse.read(report)
 
-def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def check_required(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Name the required values that senders left out of the landing tables."""
     return integrity.missing_landing_values(_tables(spark, data_dir, *raw.LANDING_TABLES))
 
 
 def check_rules(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the stored rows and log rows that break a format, value list or range."""
-    findings = integrity.broken_rules(_tables(spark, data_dir, *core.TABLES, raw.STATUS_LOG))
+    findings = integrity.broken_rules(_tables(spark, [root, data_dir], *_WITH_LOG))
     return Warehouse(spark, root).publish("audit.rule_violations", findings)
 
 
 def check_unique(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the stored rows whose business key is not theirs alone."""
-    findings = integrity.repeated_keys(_tables(spark, data_dir, *core.TABLES))
+    findings = integrity.repeated_keys(_tables(spark, [root, data_dir], *core.TABLES))
     return Warehouse(spark, root).publish("audit.key_violations", findings)
 
 
 def check_references(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the stored rows and log rows that break a foreign key."""
-    findings = integrity.broken_references(_tables(spark, data_dir, *core.TABLES, raw.STATUS_LOG))
+    findings = integrity.broken_references(_tables(spark, [root, data_dir], *_WITH_LOG))
     return Warehouse(spark, root).publish("audit.reference_violations", findings)
 
 
-def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_email(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the guests who share an e-mail address, whatever its case."""
-    return integrity.repeated_emails(read_table(spark, data_dir, GUESTS))
+    return integrity.repeated_emails(read_input(spark, data_dir, GUESTS))
 
 
-def check_stay_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_stay_exclusion(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Warn of landing bookings that ask for a room on a night on which it is wanted twice."""
-    landing, hotels, rooms, stored = read_tables(
+    landing, hotels, rooms, stored = read_inputs(
         spark, data_dir, raw.BOOKINGS, HOTELS, ROOMS, BOOKINGS
     )
     holding = landing.where(F.col("booking_status").isin(*HOLDING_STATUSES))
@@ -73,19 +97,19 @@ def check_stay_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the completed stays for which more or less was captured than they earned."""
-    return checks.payment_reconciliation(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS))
+    return checks.payment_reconciliation(*read_inputs(spark, data_dir, BOOKINGS, PAYMENTS))
 
 
-def missing_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_refunds(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the cancellations that still wait for a refund."""
-    return checks.missing_refunds(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS))
+    return checks.missing_refunds(*read_inputs(spark, data_dir, BOOKINGS, PAYMENTS))
 
 
-def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_stays(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the double bookings, pair by pair."""
-    return checks.overlapping_stays(read_table(spark, data_dir, BOOKINGS))
+    return checks.overlapping_stays(read_input(spark, data_dir, BOOKINGS))
 
 
 def quality_report(
@@ -96,51 +120,58 @@ def quality_report(
     Unless all are zero, the job logs a warning or, with ``must_pass``, raises ``ChecksFailed``.
     """
     warehouse = Warehouse(spark, root)
-    where = f"see {checks.QUALITY_REPORT} in {warehouse.root}"
-    if checks.run_checks(warehouse, *read_tables(spark, data_dir, BOOKINGS, PAYMENTS)):
-        log.info("All quality checks pass")
-    elif must_pass:
-        raise ChecksFailed(f"Quality checks failed; {where}")
-    else:
-        log.warning("Quality checks failed; %s", where)
-    return warehouse.read(checks.QUALITY_REPORT)
+    tables = read_inputs(spark, [root, data_dir], BOOKINGS, PAYMENTS)
+    all_pass = checks.run_checks(warehouse, *tables)
+    return _verdict(warehouse, checks.QUALITY_REPORT, all_pass, must_pass)
+
+
+def audit_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None = None, must_pass: bool = False
+) -> DataFrame:
+    """Check keys and required values of a warehouse's core tables, and the rules of its history.
+
+    Unless all pass, the job logs a warning or, with ``must_pass``, raises ``ChecksFailed``.
+    """
+    warehouse = Warehouse(spark, root).attach(data_dir, *core.TABLES)
+    all_pass = warehouse_audit.audit_warehouse(warehouse)
+    return _verdict(warehouse, warehouse_audit.SUMMARY, all_pass, must_pass)
 
 
-def quality_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_hotspots(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Break the failures of the three checks down by hotel and channel."""
-    return checks.quality_hotspots(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS))
+    return checks.quality_hotspots(*read_inputs(spark, data_dir, BOOKINGS, PAYMENTS))
 
 
-def refund_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_link_audit(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the refunds that lack a matching charge or pay back too much."""
-    return payments.refund_link_audit(read_table(spark, data_dir, PAYMENTS))
+    return payments.refund_link_audit(read_input(spark, data_dir, PAYMENTS))
 
 
-def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the charges that repeat an equal one within ten minutes."""
-    return payments.duplicate_charges(read_table(spark, data_dir, PAYMENTS))
+    return payments.duplicate_charges(read_input(spark, data_dir, PAYMENTS))
 
 
-def payment_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_chain_roots(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Find the original payment behind each retry and refund, and the chains that have none."""
-    return payments.payment_chain_roots(read_table(spark, data_dir, PAYMENTS))
+    return payments.payment_chain_roots(read_input(spark, data_dir, PAYMENTS))
 
 
-def first_come_stay_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_come_stay_admission(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Settle double bookings in favour of whoever booked first."""
-    return stays.first_come_stay_admission(read_table(spark, data_dir, BOOKINGS))
+    return stays.first_come_stay_admission(read_input(spark, data_dir, BOOKINGS))
 
 
-def duplicate_guest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_guest_clusters(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Count stays and revenue per person, joining profiles that share contact details."""
-    return identity.duplicate_guest_clusters(*read_tables(spark, data_dir, GUESTS, BOOKINGS))
+    return identity.duplicate_guest_clusters(*read_inputs(spark, data_dir, GUESTS, BOOKINGS))
 
 
-def fuzzy_guest_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_guest_matching(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Propose profiles for merging whose names differ by no more than a typing error."""
-    return lookalikes.fuzzy_guest_matching(read_table(spark, data_dir, GUESTS))
+    return lookalikes.fuzzy_guest_matching(read_input(spark, data_dir, GUESTS))
 
 
-def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_anomaly_scores(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Order bookings for inspection, those with the rarest payment patterns first."""
-    return anomalies.payment_anomaly_scores(*read_tables(spark, data_dir, PAYMENTS, BOOKINGS))
+    return anomalies.payment_anomaly_scores(*read_inputs(spark, data_dir, PAYMENTS, BOOKINGS))

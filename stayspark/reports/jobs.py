@@ -1,169 +1,173 @@
-"""The reports as jobs over a data folder.
+"""The reports as jobs over a data folder or a warehouse.
 
-Jobs that publish take the ``root`` of a warehouse; without one they start a new warehouse.
+Jobs that publish take the ``root`` of a warehouse, and prefer its tables to those of the data
+folder. Without a root they start a new warehouse.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayspark.model.analytics import DAILY_PERFORMANCE
+from stayspark.model.analytics import DAILY_PERFORMANCE, DAILY_SOURCES
 from stayspark.model.calendar import SNAPSHOT_DAY
-from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
-from stayspark.reports import cash, demand, grids, guests, occupancy
+from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS, TABLES
+from stayspark.model.raw import STATUS_LOG
+from stayspark.reports import cash, demand, grids, guests, occupancy, star
+from stayspark.reports.daily_model import rebuilt_daily_model
 from stayspark.shared_folder import checkpoint
-from stayspark.sources.files import read_table, read_tables
+from stayspark.sources.inputs import Places, read_input, read_inputs
 from stayspark.sources.warehouse import Warehouse
 
 
-def _hotel_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids.hotel_days(*read_tables(spark, data_dir, BOOKINGS, ROOMS, HOTELS))
+def _hotel_days(spark: SparkSession, data_dir: Places) -> DataFrame:
+    return grids.hotel_days(*read_inputs(spark, data_dir, BOOKINGS, ROOMS, HOTELS))
 
 
-def _hotel_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids.hotel_months(*read_tables(spark, data_dir, BOOKINGS, ROOMS, HOTELS))
+def _hotel_months(spark: SparkSession, data_dir: Places) -> DataFrame:
+    return grids.hotel_months(*read_inputs(spark, data_dir, BOOKINGS, ROOMS, HOTELS))
 
 
-def property_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_inventory(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Count each hotel's rooms, and those that it can sell per night."""
-    return grids.room_inventory(read_table(spark, data_dir, ROOMS))
+    return grids.room_inventory(read_input(spark, data_dir, ROOMS))
 
 
-def stay_room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_room_nights(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Total the nights and revenue of completed stays per hotel and day."""
-    return grids.stay_room_nights(read_table(spark, data_dir, BOOKINGS))
+    return grids.stay_room_nights(read_input(spark, data_dir, BOOKINGS))
 
 
 def daily_property_performance(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Publish occupancy and rates for every hotel and calendar day, empty days included."""
-    model = grids.daily_property_performance(_hotel_days(spark, data_dir))
-    return Warehouse(spark, root).publish(DAILY_PERFORMANCE, model)
+    warehouse = Warehouse(spark, root).attach(data_dir, *DAILY_SOURCES)
+    warehouse.commit(rebuilt_daily_model(warehouse))
+    return warehouse.read(DAILY_PERFORMANCE)
 
 
-def monthly_revenue_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_occupancy(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show the monthly trend of revenue, occupancy and rates for all hotels together."""
     return occupancy.monthly_revenue_occupancy(_hotel_months(spark, data_dir))
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Sum up revenue, occupancy and rates of all hotels and the whole calendar in one row."""
     return occupancy.portfolio_kpis(_hotel_months(spark, data_dir))
 
 
-def property_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_performance(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Rank the hotels by revenue, with their occupancy and rates."""
     return occupancy.property_performance(_hotel_months(spark, data_dir))
 
 
-def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_seasonality(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show how revenue, occupancy and rates move through the months of a year."""
     return occupancy.monthly_seasonality(_hotel_months(spark, data_dir))
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the dashboard table that drills down from all hotels and years to one of each."""
-    rollup = occupancy.kpi_rollup(_hotel_months(spark, data_dir))
+    rollup = occupancy.kpi_rollup(_hotel_months(spark, [root, data_dir]))
     return Warehouse(spark, root).publish("analytics.kpi_rollup", rollup)
 
 
-def year_over_year_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_performance(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Set each hotel month against the year before, so that growth shows through the season."""
     return occupancy.year_over_year_performance(_hotel_months(spark, data_dir))
 
 
-def rolling_property_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_property_performance(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Give each hotel's occupancy and rates over the last week and the last four weeks."""
     return occupancy.rolling_property_performance(_hotel_days(spark, data_dir))
 
 
-def room_type_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_type_monthly_performance(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Give revenue, occupancy and rates per room type and month."""
-    type_months = grids.room_type_months(*read_tables(spark, data_dir, BOOKINGS, ROOMS, ROOM_TYPES))
+    type_months = grids.room_type_months(*read_inputs(spark, data_dir, BOOKINGS, ROOMS, ROOM_TYPES))
     return occupancy.room_type_monthly_performance(type_months)
 
 
-def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_lead_time(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Say for every booking how many days ahead it was made."""
-    return demand.booking_lead_time(read_table(spark, data_dir, BOOKINGS))
+    return demand.booking_lead_time(read_input(spark, data_dir, BOOKINGS))
 
 
-def cancellation_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_by_lead_time(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show how cancellations depend on the channel and on how early guests book."""
-    return demand.cancellation_by_lead_time(read_table(spark, data_dir, BOOKINGS))
+    return demand.cancellation_by_lead_time(read_input(spark, data_dir, BOOKINGS))
 
 
-def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Give percentiles of lead time per channel and status, where a mean hides the spread."""
-    return demand.lead_time_quantiles(read_table(spark, data_dir, BOOKINGS))
+    return demand.lead_time_quantiles(read_input(spark, data_dir, BOOKINGS))
 
 
-def room_type_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_type_channel_performance(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Rank the combinations of hotel, room type and channel by the revenue that they bring."""
     return demand.room_type_channel_performance(
-        *read_tables(spark, data_dir, BOOKINGS, HOTELS, ROOMS, ROOM_TYPES)
+        *read_inputs(spark, data_dir, BOOKINGS, HOTELS, ROOMS, ROOM_TYPES)
     )
 
 
-def monthly_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_channel_mix(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Split each hotel's monthly revenue over the channels."""
-    return demand.monthly_channel_mix(read_table(spark, data_dir, BOOKINGS))
+    return demand.monthly_channel_mix(read_input(spark, data_dir, BOOKINGS))
 
 
-def length_of_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def length_of_stay_profile(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show what short and long stays earn, as a basis for minimum-stay rules and discounts."""
-    return demand.length_of_stay_profile(read_table(spark, data_dir, BOOKINGS))
+    return demand.length_of_stay_profile(read_input(spark, data_dir, BOOKINGS))
 
 
-def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_pace(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show how much of each hotel month was already booked 60, 30, 7 and 0 days ahead."""
-    return demand.booking_pace(read_table(spark, data_dir, BOOKINGS))
+    return demand.booking_pace(read_input(spark, data_dir, BOOKINGS))
 
 
-def room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_availability(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the runs of nights for which each active room can be sold."""
-    return demand.room_availability(*read_tables(spark, data_dir, ROOMS, BOOKINGS))
+    return demand.room_availability(*read_inputs(spark, data_dir, ROOMS, BOOKINGS))
 
 
-def overbooked_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+def overbooked_nights(spark: SparkSession, data_dir: Places) -> DataFrame:
     """List the nights on which a hotel has promised more rooms than it has."""
-    return demand.overbooked_nights(*read_tables(spark, data_dir, ROOMS, BOOKINGS))
+    return demand.overbooked_nights(*read_inputs(spark, data_dir, ROOMS, BOOKINGS))
 
 
-def cancelled_night_resale(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancelled_night_resale(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Separate the cancelled nights that were sold again from those that cost revenue."""
-    return demand.cancelled_night_resale(read_table(spark, data_dir, BOOKINGS))
+    return demand.cancelled_night_resale(read_input(spark, data_dir, BOOKINGS))
 
 
-def guest_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_lifetime_metrics(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Total the stays and revenue of every guest."""
-    return guests.guest_lifetime_metrics(*read_tables(spark, data_dir, GUESTS, BOOKINGS))
+    return guests.guest_lifetime_metrics(*read_inputs(spark, data_dir, GUESTS, BOOKINGS))
 
 
-def guest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_segments(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Group guests by how often they stayed, and value each group."""
     return guests.guest_segments(guest_lifetime_metrics(spark, data_dir))
 
 
-def guest_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_cohort_retention(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Track the guests who first stayed in each month through the months after it."""
-    return guests.guest_cohort_retention(*read_tables(spark, data_dir, BOOKINGS, GUESTS))
+    return guests.guest_cohort_retention(*read_inputs(spark, data_dir, BOOKINGS, GUESTS))
 
 
-def guest_return_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_return_gaps(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Number each guest's stays, and measure how long the guest took to come back."""
-    return guests.guest_return_gaps(*read_tables(spark, data_dir, BOOKINGS, GUESTS))
+    return guests.guest_return_gaps(*read_inputs(spark, data_dir, BOOKINGS, GUESTS))
 
 
-def top_guests_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_guests_by_property(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Name the ten guests who spent the most in each hotel."""
-    return guests.top_guests_by_property(*read_tables(spark, data_dir, BOOKINGS, GUESTS))
+    return guests.top_guests_by_property(*read_inputs(spark, data_dir, BOOKINGS, GUESTS))
 
 
-def guest_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_revenue_deciles(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Show which share of revenue comes from each tenth of the guests who stayed."""
-    bookings, profiles = read_tables(spark, data_dir, BOOKINGS, GUESTS)
+    bookings, profiles = read_inputs(spark, data_dir, BOOKINGS, GUESTS)
     totals = guests.of_known_guests(guests.stay_totals(bookings), profiles)
     return guests.guest_revenue_deciles(
         checkpoint(totals.select("guest_id", "lifetime_room_revenue"))
@@ -172,31 +176,40 @@ def guest_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_guests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish a guest sketch per hotel and month, and estimate distinct guests from them."""
-    sketches = guests.guest_sketches(read_table(spark, data_dir, BOOKINGS))
+    sketches = guests.guest_sketches(read_input(spark, [root, data_dir], BOOKINGS))
     published = Warehouse(spark, root).publish("analytics.guest_sketches", sketches)
     return guests.approx_active_guests(published)
 
 
-def executive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_snapshot(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Put the headline figures on bookings, revenue, cash and guests in one row."""
-    return cash.executive_snapshot(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS))
+    return cash.executive_snapshot(*read_inputs(spark, data_dir, BOOKINGS, PAYMENTS))
 
 
-def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cash_flow(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Total the money that came in and went out per hotel, month, currency and method."""
-    return cash.monthly_cash_flow(*read_tables(spark, data_dir, PAYMENTS, BOOKINGS))
+    return cash.monthly_cash_flow(*read_inputs(spark, data_dir, PAYMENTS, BOOKINGS))
 
 
-def booking_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_running_balance(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Draw up a statement of account for every booking."""
-    return cash.booking_running_balance(*read_tables(spark, data_dir, PAYMENTS, BOOKINGS))
+    return cash.booking_running_balance(*read_inputs(spark, data_dir, PAYMENTS, BOOKINGS))
 
 
-def receivables_aging(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+def receivables_aging(
+    spark: SparkSession, data_dir: Places, today: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Sort the money that departed guests still owe by how long it has been open."""
-    return cash.receivables_aging(*read_tables(spark, data_dir, BOOKINGS, PAYMENTS), today)
+    return cash.receivables_aging(*read_inputs(spark, data_dir, BOOKINGS, PAYMENTS), today)
 
 
-def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_retry_recovery(spark: SparkSession, data_dir: Places) -> DataFrame:
     """Compare providers and methods by how often charges fail and how often retries succeed."""
-    return cash.payment_retry_recovery(read_table(spark, data_dir, PAYMENTS))
+    return cash.payment_retry_recovery(read_input(spark, data_dir, PAYMENTS))
+
+
+def publish_booking_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish a star schema of bookings for dashboards, and show each fact with its labels."""
+    warehouse = Warehouse(spark, root).attach(data_dir, *TABLES)
+    star.publish_star(warehouse, read_input(spark, data_dir, STATUS_LOG))
+    return star.labelled_facts(warehouse)

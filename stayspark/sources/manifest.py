@@ -17,8 +17,8 @@ class ConcurrentWrite(RuntimeError):
 class Entry:
     """One table. ``folders`` has the bytes of each partition in use; ``attached`` is a full path.
 
-    ``version`` is that of the manifest which last changed its rows, and ``follows`` has the versions
-    of the tables that it was derived from.
+    ``version`` is that of the manifest which last changed its rows, and ``follows`` has the
+    versions of the tables that it was derived from.
     """
 
     schema: dict

@@ -1,19 +1,22 @@
 """Bringing a streaming query up to date with tables that were stored before it existed."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayspark.model.table import Table
-from stayspark.operators.joins import union_all
-from stayspark.sources.files import read_table
+from stayspark.sources.files import read_table, table_path
 from stayspark.sources.folder import Folder
 from stayspark.streaming.runtime import CATCH_UP, Streams
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+FILE_BYTES = 128 * 2**20
+FILES_PER_DELIVERY = 1024
 
 
 def backfill(
@@ -21,33 +24,43 @@ def backfill(
     data_dir: str,
     start: Callable[[Streams], StreamingQuery],
     arrival: Mapping[Table, str],
-    deliveries: int = DELIVERIES,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Deliver whole tables to the inbox, unchanged and in the order of their ``arrival`` column.
 
-    The range of that column is cut into equal parts, one per delivery, each of as many files as the
-    scan has tasks. After each delivery the query resumes from its checkpoint until it has caught
-    up. A delivery appears by one rename and never twice, so a backfill can simply be run again.
+    The volume decides the number of deliveries. Every file holds one range of the arrival order,
+    with ties broken by the primary key, and files are dated in that order. So however many of them
+    the source takes for a micro-batch, no row overtakes another.
+
+    After each delivery the query resumes from its checkpoint until it has caught up. The tables
+    are cut once, and a delivery appears by one rename, so a backfill can simply be run again.
     """
     spark = streams.warehouse.spark
-    tables = {
-        table: read_table(spark, data_dir, table).withColumn("_at", F.col(column).cast("double"))
-        for table, column in arrival.items()
+    files = {
+        table: math.ceil(Folder(spark, table_path(data_dir, table)).size() / file_bytes)
+        for table in arrival
     }
-    moments = union_all(rows.select("_at") for rows in tables.values())
-    first, last = moments.agg(F.min("_at"), F.max("_at")).first()
-    part = F.width_bucket("_at", F.lit(first), F.lit(last), deliveries)
-    delivery = F.least(part, F.lit(deliveries))
-
-    outgoing = f"outgoing-{uuid4().hex}"
-    for table, rows in tables.items():
-        parts = rows.withColumn("delivery", delivery).drop("_at").write.partitionBy("delivery")
-        parts.parquet(f"{streams.inbox}/{outgoing}/{table.name}")
-
-    inbox, origin = Folder(spark, streams.inbox), uuid5(NAMESPACE_URL, data_dir.rstrip("/")).hex
-    for number in range(1, deliveries + 1):
-        for table in tables:
-            files = f"{outgoing}/{table.name}/delivery={number}"
-            if inbox.exists(files):
-                inbox.rename(files, f"{table.name}/backfill-{origin}-{number}")
+    deliveries = max(MIN_DELIVERIES, math.ceil(sum(files.values()) / FILES_PER_DELIVERY))
+    inbox = Folder(spark, streams.inbox)
+    origin = f"backfill-{uuid5(NAMESPACE_URL, data_dir.rstrip('/')).hex}"
+    if not inbox.exists(origin):
+        draft = f"draft-{uuid4().hex}"
+        for table, column in arrival.items():
+            rows, order = read_table(spark, data_dir, table), [column, *table.primary_key]
+            cut = _in_deliveries(rows, order, deliveries, math.ceil(files[table] / deliveries) or 1)
+            cut.write.partitionBy("delivery").parquet(f"{streams.inbox}/{draft}/{table.name}")
+        inbox.rename(draft, origin)
+
+    for number in range(deliveries):
+        for table in arrival:
+            waiting = f"{origin}/{table.name}/delivery={number}"
+            if inbox.exists(waiting):
+                inbox.date_in_order(f"{waiting}/part-*")
+                inbox.rename(waiting, f"{table.name}/{origin}-{number}")
         start(replace(streams, trigger=CATCH_UP)).awaitTermination()
+
+
+def _in_deliveries(rows: DataFrame, order: Sequence[str], deliveries: int, files: int) -> DataFrame:
+    """One partition per file, with the number of its ``delivery``, each of so many files."""
+    ranges = rows.repartitionByRange(deliveries * files, *order)
+    return ranges.withColumn("delivery", F.floor(F.spark_partition_id() / files))

@@ -46,7 +46,7 @@ def cash_changes(warehouse: Warehouse, landing: DataFrame, zone: str = HOME_ZONE
         .where(PAYMENTS.rules["payment_currency_code"])
         .dropna(subset=["payment_reference", "cash_date"])
     )
-    counted = warehouse.read(COUNTED_PAYMENTS)
+    counted = warehouse.read_for(COUNTED_PAYMENTS, movements)
     new = checkpoint(insert_if_absent(counted, movements, ["payment_reference"], ["landing_id"]))
     days = new.groupBy(*DAILY_CASH.primary_key)
     shifts = days.agg(F.count("*").alias("payments"), *cash_totals())

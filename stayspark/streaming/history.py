@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayspark.history import changes
-from stayspark.model.audit import STATUS_HISTORY
+from stayspark.model.audit import REBUILT_UNTIL, STATUS_HISTORY
 from stayspark.model.raw import STATUS_LOG
 from stayspark.model.table import Table
 from stayspark.operators import ordered
-from stayspark.operators.joins import touched_by, union_all
+from stayspark.operators.joins import union_all
 from stayspark.shared_folder import checkpoint
 from stayspark.sources.quarantine import quarantine, rejections
-from stayspark.sources.warehouse import Append, Change, Merge, Warehouse
+from stayspark.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 from stayspark.streaming.runtime import Streams
 
-ARRIVAL_ORDER = ("received_at", "change_seq")
 _WRITE = (*changes.WRITE_ORDER, "booking_status")
 
 # The latest write of every booking. No status is final, so no booking is ever forgotten.
@@ -36,28 +35,44 @@ def history_changes(warehouse: Warehouse, log: DataFrame) -> list[Change]:
     newer one follows on from that write's status. The state is a table rather than per-key operator
     state, which would hand all new rows of a hot booking to one task.
     """
-    remembered = touched_by(warehouse.read(LATEST_WRITES), log, ["booking_id"])
+    if warehouse.has(REBUILT_UNTIL):
+        log = _follow_rebuild(warehouse, log)
+    remembered = warehouse.matching(LATEST_WRITES, log)
     # Remembered writes have no arrival time, which sorts them ahead of all new rows.
     writes = union_all([log.where(changes.has_known_status()), checkpoint(remembered)])
     compared = checkpoint(
         ordered.with_running(
             writes.withColumn("write", F.struct(*_WRITE)),
             ["booking_id"],
-            ARRIVAL_ORDER,
+            changes.ARRIVAL_ORDER,
             newest=ordered.greatest_before("write"),
         ).where("received_at IS NOT NULL")
     )
 
     newer = compared.where("newest IS NULL OR write > newest")
     followed = newer.withColumn("previous_status", F.col("newest.booking_status"))
-    latest = newer.groupBy("booking_id").agg(F.max("write").alias("write"))
     stale = compared.where("write < newest").selectExpr(
         *STATUS_LOG.columns, "'stale' AS outcome", "'a later write arrived first' AS reason"
     )
     return [
         Append(STATUS_HISTORY, changes.history_entries(followed, "log", "change_seq")),
-        Merge(LATEST_WRITES, latest.select("booking_id", "write.*")),
+        Merge(LATEST_WRITES, _latest(newer), follows=(REBUILT_UNTIL,)),
         quarantine(
             warehouse, changes.unusable_log_rows(log), rejections(stale.distinct(), STATUS_LOG)
         ),
     ]
+
+
+def _follow_rebuild(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+    """Take over the statuses that a rebuild of the history left, and the rows it has not seen."""
+    if not warehouse.is_current(LATEST_WRITES, REBUILT_UNTIL):
+        rebuilt = changes.logged_changes(warehouse.read(STATUS_HISTORY))
+        latest = _latest(rebuilt.withColumnRenamed("new_status", "booking_status"))
+        warehouse.commit(Replace(LATEST_WRITES, latest, follows=(REBUILT_UNTIL,)))
+    arrival = F.struct(*changes.ARRIVAL_ORDER)
+    return checkpoint(log.where(arrival > warehouse.read(REBUILT_UNTIL).select(arrival).scalar()))
+
+
+def _latest(writes: DataFrame) -> DataFrame:
+    latest = writes.groupBy("booking_id").agg(F.max(F.struct(*_WRITE)).alias("latest"))
+    return latest.select("booking_id", "latest.*")

@@ -4,14 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayspark.functions.bookings import holds_room
 from stayspark.loads import bookings
+from stayspark.loads.keys import with_room
 from stayspark.model import raw
 from stayspark.model.audit import REJECTED_ROWS, STATUS_HISTORY
-from stayspark.model.core import BOOKINGS
+from stayspark.model.core import BOOKINGS, HOTELS, ROOMS
+from stayspark.model.table import Table
 from stayspark.operators import screening
-from stayspark.sources.warehouse import Change, Warehouse
+from stayspark.operators.overlaps import ROOM_SPAN
+from stayspark.sources.warehouse import Append, Change, Replace, Warehouse
 from stayspark.streaming.runtime import Streams
 
+# What the stream has to know of the bookings so far, each in buckets by what a landing row names.
+USED_REFERENCES = Table("audit", "used_booking_references", (BOOKINGS["booking_reference"],))
+HELD_ROOMS = Table(
+    "audit",
+    "held_rooms",
+    tuple(BOOKINGS[name] for name in ("booking_reference", "booking_status", *ROOM_SPAN)),
+    bucket_by="room_id",
+)
+
 
 def stream_validated_ingest(streams: Streams) -> StreamingQuery:
     """Load landing bookings continuously, with history, quarantine and a record per micro-batch."""
@@ -25,14 +38,28 @@ def ingest_changes(warehouse: Warehouse, landing: DataFrame) -> list[Change]:
     room goes to the first row that asks for it, and a reference stays used up even if its first
     valid row did not get the room.
     """
+    if not warehouse.is_current(HELD_ROOMS, BOOKINGS):
+        _catch_up(warehouse)
+    rooms = with_room(landing, warehouse.read(HOTELS), warehouse.read(ROOMS))
+    rows = bookings.screen_rows(warehouse, landing, warehouse.read_for(USED_REFERENCES, landing))
+    held = warehouse.read_for(HELD_ROOMS, rooms)
+    verdicts = screening.finish(screening.refuse_latecomers(rows, held))
+    uses_reference = F.col("outcome").isin(screening.INSERTED, "overlap")
+    return [
+        *bookings.additions(warehouse, landing, verdicts),
+        Append(USED_REFERENCES, verdicts.where(uses_reference)),
+        Append(HELD_ROOMS, screening.inserted(verdicts).where(holds_room()), follows=(BOOKINGS,)),
+    ]
+
+
+def _catch_up(warehouse: Warehouse) -> None:
+    """Take in what other jobs have done to the bookings. This is the only scan of them all."""
     stored = warehouse.read(BOOKINGS)
-    turned_away = _refused(warehouse).where("outcome = 'overlap'")
-    used_up = stored.select("booking_reference").union(
-        turned_away.select(F.get_json_object("sent_row", "$.booking_reference"))
+    warehouse.commit(
+        warehouse.append_unseen(USED_REFERENCES, stored.select("booking_reference").distinct()),
+        Replace(HELD_ROOMS, stored.where(holds_room()), follows=(BOOKINGS,)),
     )
-    rows = bookings.screen_rows(warehouse, landing, used_up)
-    verdicts = screening.finish(screening.refuse_latecomers(rows, stored))
-    return bookings.additions(warehouse, landing, verdicts)
+    warehouse.maintain(USED_REFERENCES, HELD_ROOMS)
 
 
 def trace_outcomes(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
@@ -44,7 +71,8 @@ def trace_outcomes(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     inserted = opened.join(warehouse.read(BOOKINGS), "booking_id").selectExpr(
         "source_id AS landing_id", "booking_reference", "room_id", "room_revenue_amount"
     )
-    refused = _refused(warehouse).selectExpr("CAST(row_key AS BIGINT) AS landing_id", "outcome")
+    set_aside = warehouse.read(REJECTED_ROWS).where(F.col("source_table") == raw.BOOKINGS.name)
+    refused = set_aside.selectExpr("CAST(row_key AS BIGINT) AS landing_id", "outcome")
     outcome = F.when(F.isnotnull("booking_reference"), screening.INSERTED).otherwise(
         F.coalesce("outcome", F.lit(screening.SKIPPED))
     )
@@ -54,7 +82,3 @@ def trace_outcomes(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
         .join(inserted, "landing_id", "left")
         .withColumn("outcome", outcome)
     )
-
-
-def _refused(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(REJECTED_ROWS).where(F.col("source_table") == raw.BOOKINGS.name)

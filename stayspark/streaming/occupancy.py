@@ -24,6 +24,7 @@ COUNTED_STAYS = Table("audit", "counted_stays", tuple(BOOKINGS[name] for name in
 
 def stream_daily_occupancy(streams: Streams) -> StreamingQuery:
     """Count a booking's nights for as long as its latest logged status is ``checked_out``."""
+    streams.warehouse.maintain(BOOKINGS)
     latest_statuses = (
         streams.read(STATUS_LOG)
         .where(has_known_status())
@@ -36,8 +37,8 @@ def stream_daily_occupancy(streams: Streams) -> StreamingQuery:
 def occupancy_changes(warehouse: Warehouse, statuses: DataFrame) -> list[Change]:
     """The changes for bookings whose latest status may have moved, given one row for each."""
     statuses = checkpoint(statuses)
-    counted = warehouse.read(COUNTED_STAYS).join(statuses, "booking_id")
-    stays = warehouse.read(BOOKINGS).select(*_STAY)
+    counted = warehouse.read_for(COUNTED_STAYS, statuses).join(statuses, "booking_id")
+    stays = warehouse.read_for(BOOKINGS, statuses.where(is_completed())).select(*_STAY)
     completed = stays.join(statuses.where(is_completed()), "booking_id")
     added = completed.join(counted, "booking_id", "left_anti").withColumn("sign", F.lit(1))
     taken_back = counted.where(~is_completed()).withColumn("sign", F.lit(-1))

@@ -9,28 +9,14 @@ from stayspark.loads import updates
 from stayspark.model.audit import UPDATE_LOG
 from stayspark.model.core import PAYMENTS
 from stayspark.model.raw import ROW_UPDATES
-from stayspark.model.table import BIGINT, INSTANT, Field, Table, schema_of
 from stayspark.operators import screening
 from stayspark.operators.constraints import describe
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.joins import lookup
 from stayspark.shared_folder import checkpoint
-from stayspark.sources.warehouse import Change, Merge, Warehouse
+from stayspark.sources.warehouse import Change, Warehouse
 from stayspark.streaming.runtime import Streams
 
 _COLUMNS = updates.ASSIGNABLE[PAYMENTS]
-_TIMED_TEXT = schema_of([Field("issued_at", INSTANT), Field("update_id", BIGINT), Field("text")])
-
-# Per payment and column, the accepted assignment that was issued last. A late update is measured
-# against it, since the payment itself does not show when each of its values was set.
-WINNING_ASSIGNMENTS = Table(
-    "audit",
-    "winning_payment_assignments",
-    fields=(
-        Field("payment_id"),
-        Field("issued_at", INSTANT),
-        *(Field(f"set_{name}", _TIMED_TEXT, nullable=True) for name in _COLUMNS),
-    ),
-)
 
 
 def stream_payment_updates(streams: Streams) -> StreamingQuery:
@@ -40,27 +26,12 @@ def stream_payment_updates(streams: Streams) -> StreamingQuery:
 
 def payment_changes(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
     """The changes for the next updates. Each update is accepted or refused whole, on its own."""
-    key = PAYMENTS.primary_key
-    batch = batch.withColumn("payment_id", F.col("row_id"))
-    targets = checkpoint(touched_by(warehouse.read(PAYMENTS), batch, key))
-    decided = _screen(updates.unlogged(warehouse, batch, PAYMENTS), targets)
-
-    accepted = updates.accepted(decided).select(*WINNING_ASSIGNMENTS.columns)
-    winners = checkpoint(
-        accepted.union(touched_by(warehouse.read(WINNING_ASSIGNMENTS), batch, key))
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in accepted.columns if name not in key))
-    )
-    values = {
-        name: F.when(F.isnull(f"set_{name}"), F.col(name)).otherwise(_assigned(name))
-        for name in _COLUMNS
-    }
-    current = targets.join(winners, key).withColumns({**values, "updated_at": F.col("issued_at")})
-    return [
-        Merge(PAYMENTS, current),
-        Merge(WINNING_ASSIGNMENTS, winners),
-        *updates.log_updates(warehouse, decided),
-    ]
+    pending = updates.unlogged(warehouse, batch, PAYMENTS)
+    pending = checkpoint(pending.withColumn("payment_id", F.col("row_id")))
+    decided = _screen(pending, warehouse.matching(PAYMENTS, pending))
+    accepted = updates.accepted(decided).select(*ROW_UPDATES.columns)
+    proposed = checkpoint(updates.propose(warehouse, accepted, PAYMENTS, _COLUMNS))
+    return [*updates.replacements(PAYMENTS, proposed), *updates.log_updates(warehouse, decided)]
 
 
 def with_update_counts(warehouse: Warehouse) -> DataFrame:

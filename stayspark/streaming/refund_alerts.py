@@ -7,6 +7,7 @@ grace, and only the last reinstatement in a cancellation's own period or the fir
 can matter.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,19 +22,19 @@ from stayspark.model.core import PAYMENTS
 from stayspark.model.raw import STATUS_LOG
 from stayspark.model.table import BIGINT, INSTANT, Field, Table, schema_of
 from stayspark.model.vocabulary import HOLDING_STATUSES
-from stayspark.operators.joins import lookup, touched_by, union_all
+from stayspark.operators.joins import lookup, union_all
 from stayspark.shared_folder import checkpoint
-from stayspark.sources.warehouse import Append, Change, Replace, Warehouse
+from stayspark.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 from stayspark.streaming.runtime import Streams
 
 GRACE_HOURS = 168
 
-# Cancellations that nothing has cleared so far, whether or not their deadline has passed.
-OPEN_CANCELLATIONS = Table("audit", "open_cancellations", OVERDUE_REFUNDS.fields)
+# Cancellations that nothing has cleared and whose deadline lies ahead, so only recent ones.
+OPEN_CANCELLATIONS = replace(OVERDUE_REFUNDS, name="open_cancellations")
 
 # Each micro-batch adds its first refund per booking, and its reinstatements per booking and period.
 REFUNDS = Table(
-    "audit", "first_refunds", (Field("booking_id"), Field("refunded_at", INSTANT)), key_width=2
+    "audit", "first_refunds", (Field("refunded_at", INSTANT), Field("booking_id")), key_width=2
 )
 REINSTATEMENTS = Table(
     "audit",
@@ -45,6 +46,7 @@ REINSTATEMENTS = Table(
         Field("first_at", INSTANT),
     ),
     key_width=2,
+    bucket_by="booking_id",
 )
 
 # The latest write in the log. Deadlines pass by this clock, so a backfill raises the right alerts.
@@ -66,7 +68,10 @@ def stream_overdue_refunds(streams: Streams, grace_hours: int = GRACE_HOURS) ->
 def alert_changes(
     warehouse: Warehouse, events: DataFrame, grace_hours: int = GRACE_HOURS
 ) -> list[Change]:
-    """The changes for the next log rows and refunds. A cleared cancellation stays cleared."""
+    """The changes for the next log rows and refunds. A cleared cancellation stays cleared.
+
+    Only the cancellations of the bookings in the batch are looked at, and those that fall due.
+    """
     refunds = _first_refunds(events.dropna(subset="refunded_at"))
     reinstatements = (
         events.where(F.col("booking_status").isin(*HOLDING_STATUSES))
@@ -82,22 +87,26 @@ def alert_changes(
         F.col("changed_at").alias("cancelled_at"),
         hours_after("changed_at", grace_hours).alias("due_at"),
     )
-    candidates = cancellations.unionByName(warehouse.read(OPEN_CANCELLATIONS))
+    times = events.select("changed_at").union(warehouse.read(LOG_CLOCK))
+    clock = checkpoint(times.agg(F.max("changed_at").alias("changed_at")))
+    is_due = F.col("due_at") <= clock.scalar()
+    earlier = (warehouse.matching(table, events) for table in (OPEN_CANCELLATIONS, OVERDUE_REFUNDS))
+    falling_due = warehouse.read(OPEN_CANCELLATIONS).where(is_due)
+    candidates = checkpoint(union_all([cancellations, *earlier, falling_due]).distinct())
 
     def with_earlier(new: DataFrame, table: Table) -> DataFrame:
-        return new.unionByName(touched_by(warehouse.read(table), candidates, ["booking_id"]))
+        return new.unionByName(warehouse.matching(table, candidates))
 
-    unrefunded = _without_refund(candidates, with_earlier(refunds, REFUNDS))
-    reinstated = with_earlier(reinstatements, REINSTATEMENTS)
-    still_open = checkpoint(_without_reinstatement(unrefunded, reinstated, grace_hours).distinct())
-    times = events.select("changed_at").union(warehouse.read(LOG_CLOCK))
-    clock = times.agg(F.max("changed_at").alias("changed_at"))
+    judged = _with_refund(candidates, with_earlier(refunds, REFUNDS))
+    judged = _with_reinstatement(judged, with_earlier(reinstatements, REINSTATEMENTS), grace_hours)
+    judged = checkpoint(judged.withColumn("is_due", is_due))
+    is_cleared = F.col("is_refunded") | F.col("is_reinstated")
     return [
         Append(REFUNDS, refunds),
         Append(REINSTATEMENTS, reinstatements),
-        Replace(OPEN_CANCELLATIONS, still_open),
         Replace(LOG_CLOCK, clock),
-        Replace(OVERDUE_REFUNDS, still_open.where(F.col("due_at") <= clock.scalar())),
+        Merge(OPEN_CANCELLATIONS, judged, drop_when=is_cleared | F.col("is_due")),
+        Merge(OVERDUE_REFUNDS, judged.where("is_due"), drop_when=is_cleared),
     ]
 
 
@@ -111,15 +120,12 @@ def _first_refunds(refunds: DataFrame) -> DataFrame:
     return refunds.groupBy("booking_id").agg(F.min("refunded_at").alias("refunded_at"))
 
 
-def _without_refund(cancellations: DataFrame, refunds: DataFrame) -> DataFrame:
-    return (
-        lookup(cancellations, _first_refunds(refunds), ["booking_id"])
-        .where("(refunded_at <= due_at) IS NOT TRUE")
-        .drop("refunded_at")
-    )
+def _with_refund(cancellations: DataFrame, refunds: DataFrame) -> DataFrame:
+    refunded = lookup(cancellations, _first_refunds(refunds), ["booking_id"])
+    return refunded.selectExpr(*cancellations.columns, "refunded_at <= due_at AS is_refunded")
 
 
-def _without_reinstatement(
+def _with_reinstatement(
     cancellations: DataFrame, reinstatements: DataFrame, grace_hours: int
 ) -> DataFrame:
     periods = (
@@ -131,9 +137,7 @@ def _without_reinstatement(
         )
     )
     dated = cancellations.withColumn("period", _period("cancelled_at", grace_hours))
-    return (
-        lookup(dated, periods, ["booking_id", "period"])
-        .where("(last_own > struct(cancelled_at AS changed_at, change_seq)) IS NOT TRUE")
-        .where("(first_next <= due_at) IS NOT TRUE")
-        .select(*cancellations.columns)
+    in_time = "last_own > struct(cancelled_at AS changed_at, change_seq) OR first_next <= due_at"
+    return lookup(dated, periods, ["booking_id", "period"]).selectExpr(
+        *cancellations.columns, f"{in_time} AS is_reinstated"
     )

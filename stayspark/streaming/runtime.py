@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayspark.model.table import Table, schema_of
-from stayspark.operators.joins import touched_by
+from stayspark.shared_folder import checkpoint
 from stayspark.sources.warehouse import Change, Merge, Step, Warehouse
 
 CATCH_UP = {"availableNow": True}
@@ -18,7 +18,8 @@ CATCH_UP = {"availableNow": True}
 class Streams:
     """Where streaming queries read and write, and when they run.
 
-    Senders put each delivery of a table into a new folder under ``<inbox>/<table name>/``.
+    Senders put each delivery of a table into a new folder under ``<inbox>/<table name>/``. Files
+    count as arriving in the order of their modification times.
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``: by default a query works off
     what has arrived and stops, and with ``{"processingTime": "1 minute"}`` it keeps running.
     Queries that share a warehouse take turns with their micro-batches.
@@ -44,6 +45,7 @@ class Streams:
 
         The batch number is published in the same commit as the rows. If Spark repeats a batch after
         a failure, the batch is only read through, which lets a stateful query save its state again.
+        The tables are compacted along the way, so a batch costs no more as the query gets older.
         """
 
         def commit(batch: DataFrame, number: int) -> None:
@@ -52,7 +54,9 @@ class Streams:
                 batch.write.format("noop").mode("append").save()
                 return
             with self.warehouse.writing:
-                self.warehouse.commit(*changes_for(self.warehouse, batch), step=step)
+                changes = changes_for(self.warehouse, batch)
+                self.warehouse.commit(*changes, step=step)
+                self.warehouse.maintain(*(change.table for change in changes))
 
         return (
             stream.writeStream.outputMode("update")
@@ -69,5 +73,6 @@ def add_to_totals(
     """The change that adds ``shifts`` to a table of sums, writing only the keys that they touch."""
     key = table.primary_key
     sums = (F.sum(name).alias(name) for name in table.columns if name not in key)
-    current = touched_by(warehouse.read(table), shifts, key)
+    shifts = checkpoint(shifts)
+    current = warehouse.read_for(table, shifts).join(shifts, key, "left_semi")
     return Merge(table, shifts.unionByName(current).groupBy(*key).agg(*sums), drop_when)

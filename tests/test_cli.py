@@ -6,7 +6,9 @@ import pytest
 
 from stayspark.catalog import all_jobs
 from stayspark.cli import main
+from stayspark.model import core, raw
 from tests.comparison import sample_data
+from tests.rows import write_folder
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -34,6 +36,19 @@ def test_published_tables_can_be_compacted_and_queried(spark, root, capsys):
     assert "3 checks" in capsys.readouterr().out
 
 
+def test_reports_and_views_show_what_was_just_loaded(spark, root, tmp_path, capsys):
+    tables = {table: [{}] for table in (core.HOTELS, core.ROOMS, core.GUESTS, raw.BOOKINGS)}
+    places = ["--data", write_folder(tmp_path / "data", tables), "--warehouse", root]
+    main(["run", "daily_property_performance", *places])
+    main(["run", "load_bookings", *places])
+    total = "SELECT sum(gross_room_revenue) FROM daily_property_performance"
+    commands = ["run", "portfolio_kpis"], ["run", "executive_snapshot", *places], ["sql", total]
+    for command in commands:
+        capsys.readouterr()
+        main([*command, "--warehouse", root])
+        assert "|100.00" in capsys.readouterr().out
+
+
 def test_views_of_a_data_folder_have_the_generated_columns(spark, capsys):
     query = "SELECT every(room_revenue_amount = stay_nights * agreed_nightly_rate) FROM bookings"
     main(["sql", query, "--data", sample_data("sf0.001")])
@@ -47,7 +62,7 @@ def test_views_of_a_data_folder_have_the_generated_columns(spark, capsys):
         ["run", "portfolio_kpis", "--data", "unused"],
         ["sql", "SELECT 1"],
     ],
-    ids=["unknown job", "job that writes nothing", "no warehouse there"],
+    ids=["unknown job", "no warehouse to read", "no warehouse to query"],
 )
 def test_mistakes_end_with_a_message(spark, root, arguments):
     with pytest.raises(SystemExit):

@@ -11,7 +11,7 @@ from stayspark.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_definition, sample_data
 from tests.rows import by_key
 
-STAGES = 6
+STAGES = 8
 
 
 def test_a_run_that_stops_in_every_stage_ends_like_one_that_never_did(spark, root, monkeypatch):

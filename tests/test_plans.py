@@ -10,6 +10,7 @@ from stayspark.loads.keys import with_id
 from stayspark.model.core import GUESTS
 from stayspark.operators.joins import touched_by
 from stayspark.reports import jobs as reports
+from stayspark.sources.warehouse import Warehouse
 from tests.comparison import sample_data
 from tests.rows import frame, settings
 
@@ -72,3 +73,11 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of):
         resolved = with_id(rows, guests, GUESTS).selectExpr("count(guest_id)", "max(payload)")
         assert resolved.collect()[0][0] == 102_500
     assert "skew=true" in plan_of(resolved)
+
+
+def test_a_lookup_by_key_filters_the_partitions_of_a_large_table(spark, plan_of, root):
+    warehouse = Warehouse(spark, root, bucket_bytes=1000)
+    warehouse.publish(GUESTS, frame(spark, GUESTS, [{"guest_id": f"G{n}"} for n in range(200)]))
+    warehouse.maintain(GUESTS)
+    plan = plan_of(warehouse.matching(GUESTS, frame(spark, GUESTS, [{}])), "formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+", plan)

@@ -1,20 +1,40 @@
 """Streaming queries after every delivery, with late rows, repeats and repeated micro-batches."""
 
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from stayspark.catalog import jobs_of
 from stayspark.model import core, raw
 from stayspark.model.analytics import DAILY_CASH, DAILY_OCCUPANCY
-from stayspark.model.audit import OVERDUE_REFUNDS, REJECTED_ROWS, SETTLEMENTS, STATUS_HISTORY
+from stayspark.model.audit import (
+    OVERDUE_REFUNDS,
+    REJECTED_ROWS,
+    SETTLEMENTS,
+    STATUS_HISTORY,
+    UPDATE_LOG,
+)
 from stayspark.model.core import BOOKINGS, PAYMENTS
 from stayspark.model.raw import ROW_UPDATES, STATUS_LOG
-from stayspark.sources.warehouse import Warehouse
-from stayspark.streaming import jobs
+from stayspark.sources.files import table_path
+from stayspark.sources.folder import Folder
+from stayspark.sources.warehouse import FOLDERS_PER_BUCKET, Warehouse
+from stayspark.streaming import (
+    cash,
+    history,
+    ingest,
+    jobs,
+    occupancy,
+    payment_updates,
+    refund_alerts,
+)
+from stayspark.streaming.backfill import backfill
 from stayspark.streaming.cash import stream_daily_cash
 from stayspark.streaming.history import stream_status_history
 from stayspark.streaming.ingest import stream_validated_ingest
@@ -23,8 +43,11 @@ from stayspark.streaming.payment_updates import stream_payment_updates, with_upd
 from stayspark.streaming.reconciliation import stream_payment_reconciliation
 from stayspark.streaming.refund_alerts import stream_overdue_refunds
 from stayspark.streaming.runtime import Streams
-from tests.comparison import sample_data
-from tests.rows import arrow_table, at, by_key, day, lines, update, write_folder
+from tests.comparison import assert_matches_definition, sample_data
+from tests.odd_data import odd_tables
+from tests.rows import arrow_table, at, by_key, day, frame, lines, update, write_folder
+
+FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
 
 
 class StopsAfterCommit(Warehouse):
@@ -193,3 +216,94 @@ def test_running_queries_share_a_warehouse_without_losing_rows(warehouse, tmp_pa
             query.stop()
     outcomes = by_key(warehouse.read(REJECTED_ROWS), "source_table", "outcome")
     assert outcomes == {STATUS_LOG.name: "invalid", ROW_UPDATES.name: "unresolved"}
+
+
+@pytest.mark.parametrize("name", jobs_of("streaming"))
+def test_one_file_per_batch_gives_the_same_rows(spark, root, tmp_path, monkeypatch, name):
+    data_dir = write_folder(tmp_path / "data", odd_tables(seed=2), files=2)
+    monkeypatch.setattr(jobs, "Streams", partial(Streams, source_options=FILE_BY_FILE))
+
+    def in_small_files(streams, data_dir, start, arrival):
+        sizes = (Folder(spark, table_path(data_dir, table)).size() for table in arrival)
+        backfill(streams, data_dir, start, arrival, file_bytes=max(sizes) // 4)
+
+    monkeypatch.setattr(jobs, "backfill", in_small_files)
+    assert_matches_definition(getattr(jobs, name)(spark, data_dir, root), name, data_dir)
+    assert len(list(Path(root).glob("streams/*/commits/[0-9]*"))) >= 6
+
+
+def stay(number: int) -> dict:
+    names = {"booking_id": f"B{number}", "booking_reference": f"BKG-{number}"}
+    return {**names, "room_id": f"R{number}", "room_number": str(number), "landing_id": number}
+
+
+def charge(number: int) -> dict:
+    names = {"payment_id": f"Y{number}", "payment_reference": f"PAY-{number}"}
+    return {**names, "processed_at": at(days=number), "landing_id": number}
+
+
+def check_out(number: int) -> dict:
+    return write(number, 0, "checked_out", f"B{number}")
+
+
+def void(number: int) -> dict:
+    return {"update_id": number, **update(PAYMENTS, f"Y{number}", payment_status="voided")}
+
+
+def old_cancellation(number: int) -> dict:
+    return write(number, 999 * (number == 1), "cancelled", f"B{number}")
+
+
+def alerts_from_log(warehouse, log):
+    events = log.selectExpr("*", "timestamp(NULL) AS refunded_at")
+    return refund_alerts.alert_changes(warehouse, events)
+
+
+@pytest.mark.parametrize(
+    ("changes_for", "source", "row", "pruned"),
+    [
+        (cash.cash_changes, raw.PAYMENTS, charge, [cash.COUNTED_PAYMENTS, DAILY_CASH]),
+        (history.history_changes, STATUS_LOG, check_out, [history.LATEST_WRITES]),
+        (occupancy.occupancy_changes, STATUS_LOG, check_out, [occupancy.COUNTED_STAYS, BOOKINGS]),
+        (payment_updates.payment_changes, ROW_UPDATES, void, [PAYMENTS, UPDATE_LOG]),
+        (alerts_from_log, STATUS_LOG, old_cancellation, [OVERDUE_REFUNDS]),
+        (
+            ingest.ingest_changes,
+            raw.BOOKINGS,
+            stay,
+            [ingest.USED_REFERENCES, ingest.HELD_ROOMS, BOOKINGS, STATUS_HISTORY],
+        ),
+    ],
+    ids=["cash", "history", "occupancy", "payment updates", "alerts", "ingest"],
+)
+def test_a_batch_of_one_row_touches_one_bucket(
+    spark, root, tmp_path, monkeypatch, changes_for, source, row, pruned
+):
+    numbers = range(300)
+    stays, charges = list(map(stay, numbers)), list(map(charge, numbers))
+    stored = {core.HOTELS: [{}], core.GUESTS: [{}], core.ROOMS: stays, PAYMENTS: charges}
+    data_dir = write_folder(tmp_path / "data", stored | {BOOKINGS: [] if row is stay else stays})
+    warehouse = Warehouse(spark, root).attach(data_dir, *core.TABLES)
+    warehouse.commit(*changes_for(warehouse, frame(spark, source, list(map(row, numbers[1:])))))
+    Warehouse(spark, root, bucket_bytes=900).maintain(*pruned)
+
+    warehouse, read, scanned = Warehouse(spark, root), DataFrameReader.parquet, set()
+    before = {table: set(warehouse.read(table).inputFiles()) for table in pruned}
+    monkeypatch.setattr(
+        DataFrameReader, "parquet", lambda own, *paths: scanned.update(paths) or read(own, *paths)
+    )
+    warehouse.commit(*changes_for(warehouse, frame(spark, source, [row(0)])))
+    for table, files in before.items():
+        assert len(files) > 1 >= sum(f"/{table.name}/" in path for path in scanned), table.name
+        assert len(files - set(warehouse.read(table).inputFiles())) <= 1, table.name
+
+
+def test_many_small_batches_leave_few_folders(warehouse, tmp_path):
+    streams = Streams(warehouse, str(tmp_path / "in"), source_options=FILE_BY_FILE)
+    for number in range(20):
+        send(streams.inbox, {raw.PAYMENTS: [charge(number)]})
+    stream_daily_cash(streams).awaitTermination()
+    assert warehouse.last_step("daily_cash") == 19
+    for rows in map(warehouse.read, warehouse.table_names()):
+        assert rows.count() == 20
+        assert len({Path(file).parent for file in rows.inputFiles()}) <= FOLDERS_PER_BUCKET
