@@ -59,22 +59,26 @@ class Layouts:
 
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self._random = Random(seed)
-        usable = [word for word in words if word.rstrip(".,").isalnum()]
-        self._words = usable + [f"word{number}" for number in range(1000 - len(usable))]
+        # Articles use the words of the stock phrases too, so that none of them decides by itself.
+        stock = " ".join(phrase for phrases in _PHRASES.values() for phrase in phrases).split()
+        filler = [f"word{number}" for number in range(2000)] + 8 * stock
+        self._random.shuffle(filler)
+        self._words = [word for word in (*words, *filler) if word.rstrip(".,").isalnum()]
         self._hint_chance = 1.0
 
     def draw(self) -> Example:
-        """A page of furniture, an article, and more furniture."""
+        """A page of furniture, as a rule an article, and more furniture."""
         self._hint_chance = self._random.choice((1, 1, 1, 1, 0.7, 0, 0))
         # Some pages mark their article and nothing else.
         bare = self._hint_chance == 1 and self._chance(0.25)
-        before = self._some("notice edge menu advert form side", 0.4, bare)
-        after = self._some("advert side comments form edge notice", 0.4, bare)
+        clutter = self._random.choice((0, 0.2, 0.4, 0.6))
+        before = self._some("notice edge menu advert form side", clutter, bare)
+        after = self._some("advert side comments form menu edge notice", clutter, bare)
         wrappers = self._random.choice(("", "<body>", "<html><body>", "<html><body><div>"))
         if not bare and self._chance(0.3):
             before += self._random.choice(("<main>", '<div id="content">', "<div>", "<section>"))
-        html = wrappers + before + self._article() + after
-        blocks = parse_page(html).blocks
+        is_index = self._hint_chance == 1 and after and not bare and self._chance(0.1)
+        blocks = parse_page(wrappers + before + ("" if is_index else self._article()) + after).blocks
         labels = [block.text.startswith(_MARK) for block in blocks]
         blocks = [block._replace(text=block.text.lstrip(_MARK)) for block in blocks]
         is_told = self._hint_chance == 1
@@ -102,6 +106,8 @@ class Layouts:
             parts.append("<div>" * boxes + passage + "</div>" * boxes)
             if self._hint_chance == 1:
                 parts.append(self._some("advert side form menu notice", 0.03))
+        if self._chance(0.04):
+            parts += [self._passage()] * 60
         if self._hint_chance == 1:
             parts.append(self._block("footer", self._text(2, 20)) if self._chance(0.15) else "")
             parts.append(self._some("side comments", 0.2))
@@ -148,7 +154,8 @@ class Layouts:
         line = self._random.choice((line, *(self._block(tag, line) for tag in ("p", "p", "div", "h3"))))
         if role == "comments":
             tag = self._random.choice(("div", "li", "article" if self._hint_chance == 1 else "div"))
-            said = (f"{line}<p>{self._text(3, 70)}.</p>" for _ in self._few())
+            byline = line if is_plain else f"{self._link()} {phrase}"
+            said = (f"{byline}<p>{self._text(3, 70)}.</p>" for _ in self._few())
             return "".join(self._block(tag, comment) for comment in said)
         if role in ("form", "notice"):
             control = self._random.choice(("button", "label", "select", "a"))

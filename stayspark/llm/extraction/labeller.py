@@ -13,7 +13,7 @@ import numpy as np
 
 from stayspark.llm.adam import Adam, sigmoid
 from stayspark.llm.batches import offsets_of
-from stayspark.llm.extraction.blocks import PATH_TOKENS, Block, Path
+from stayspark.llm.extraction.blocks import PATH_TOKENS, TOKEN_BITS, Block, Path
 from stayspark.llm.hashing import StretchHasher
 from stayspark.llm.words import spaced_words
 
@@ -23,9 +23,13 @@ EMBEDDING_SIZE = 32
 STATE_SIZE = 24
 
 _PATH_INPUTS = len(Path._fields) * len(PATH_TOKENS)
-_SHAPE_INPUTS = 5
+_SHAPE_INPUTS = 6
+_CONTENT_BITS = TOKEN_BITS["article"] | TOKEN_BITS["main"] | TOKEN_BITS[".content"]
 _DIRECTIONS = ("forward", "backward")
 _WORD_DROPOUT = 0.5
+_WEIGHT_DECAY = 1e-5
+# A cell always leaks a little, so that on a very long page it stays in the range seen in training.
+_RETENTION = 0.95
 
 Weights = dict[str, np.ndarray]
 
@@ -45,19 +49,22 @@ class Inputs(NamedTuple):
         counts = np.diff(words.offsets)
         paths = np.array([block.path for block in blocks], np.uint64).reshape(-1, 3, 1)
         bits = paths >> np.arange(len(PATH_TOKENS), dtype=np.uint64) & 1
+        lengths = np.array([len(page) for page in pages], np.int64)
+        is_marked = [any(block.path.ancestors & _CONTENT_BITS for block in page) for page in pages]
         columns = [
             bits.reshape(-1, _PATH_INPUTS),
             np.log(np.minimum(counts, 200)) / 2 - 1,
             [block.link_share for block in blocks],
             [block.text[-1] in ".!?。" for block in blocks],
             [min(block.distance, 6) / 2 - 1.5 for block in blocks],
+            np.repeat(is_marked, lengths),
             np.ones(len(blocks)),
         ]
         return cls(
             np.column_stack(columns).astype(np.float32),
             (words.hashes % WORD_BUCKETS).astype(np.int16),
             counts,
-            np.array([len(page) for page in pages], np.int64),
+            lengths,
         )
 
     @classmethod
@@ -148,7 +155,7 @@ class _Reading:
             self.states_before[blocks], self._cells_before[blocks] = state, cell
             self._gates[blocks] = gates = sigmoid(drives[blocks] + state @ recurrent)
             write, keep, show, candidate = _four(gates)
-            self._cells[blocks] = cell = keep * cell + write * (2 * candidate - 1)
+            self._cells[blocks] = cell = _RETENTION * keep * cell + write * (2 * candidate - 1)
             self.states[blocks] = state = show * np.tanh(cell)
 
     def back_through_time(self, by_state: np.ndarray) -> np.ndarray:
@@ -156,7 +163,9 @@ class _Reading:
         write, keep, show, candidate = _four(self._gates)
         squashed = np.tanh(self._cells)
         state_to_cell = show * (1 - squashed**2)
-        by_gate = np.hstack([2 * candidate - 1, self._cells_before, squashed, 2 * write])
+        by_gate = np.hstack(
+            [2 * candidate - 1, _RETENTION * self._cells_before, squashed, 2 * write]
+        )
         by_gate *= self._gates * (1 - self._gates)
         later_state, later_cell = np.zeros((2, len(self._steps[0]), STATE_SIZE), by_gate.dtype)
         for blocks in reversed(self._steps):
@@ -164,7 +173,8 @@ class _Reading:
             state = by_state[blocks] + later_state[:pages]
             cell = state * state_to_cell[blocks] + later_cell[:pages]
             by_gate[blocks] = gates = by_gate[blocks] * np.concatenate([cell, cell, state, cell], 1)
-            later_state[:pages], later_cell[:pages] = gates @ self._recurrent.T, cell * keep[blocks]
+            later_state[:pages] = gates @ self._recurrent.T
+            later_cell[:pages] = _RETENTION * keep[blocks] * cell
         return by_gate
 
 
@@ -190,5 +200,6 @@ def fit(
         word_scale = (random.random(len(labels)) > _WORD_DROPOUT).astype(np.float32)
         run = Pass(weights, Inputs.joined([encoded[page] for page in chosen]), word_scale)
         gradients = run.gradients((sigmoid(run.logits) - labels) / len(labels))
+        gradients = {name: gradients[name] + _WEIGHT_DECAY * weights[name] for name in weights}
         optimizer.step(gradients, 0.02 * (1 - step / steps))
     return weights
