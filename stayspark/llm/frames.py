@@ -56,13 +56,15 @@ def attach(
     return lookup(rows, broadcast_if_small(entries, entry_bytes), on, how)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """Mark settled rows for broadcast if they measure at most ``BROADCAST_BYTES``.
-
-    Larger ones are returned as they are, and so take part in a shuffled join.
-    """
+def is_small(rows: DataFrame, row_bytes: Column | int = 64) -> bool:
+    """Whether settled rows measure at most ``BROADCAST_BYTES``."""
     (total,) = rows.agg(F.sum(F.lit(row_bytes))).first()
-    return F.broadcast(rows) if (total or 0) <= BROADCAST_BYTES else rows
+    return (total or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Mark small rows for broadcast. Larger ones stay as they are, for a shuffled join."""
+    return F.broadcast(rows) if is_small(rows, row_bytes) else rows
 
 
 def settle(rows: DataFrame) -> DataFrame:

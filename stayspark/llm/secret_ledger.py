@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.llm.expressions import indexes, let, running_sums
-from stayspark.llm.frames import attach, broadcast_if_small, settle, text_or_empty
+from stayspark.llm.frames import broadcast_if_small, is_small, settle, text_or_empty
 from stayspark.operators.joins import lookup
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -87,15 +87,21 @@ class SecretLedger:
         return self.with_spans(versions)
 
     def update(self, versions: DataFrame) -> int:
-        """Scan the pairs of blob and rule version that are new, and say how many there were."""
+        """Scan the pairs of blob and rule version that are new, and say how many there were.
+
+        Each task passes on one copy of a text. If little is new, the rest is not even shuffled.
+        """
         self._create()
         texts = versions.select(_blob().alias("blob"), text_or_empty().alias("text"))
         due = settle(self._due(texts.select("blob").distinct()))
         (pairs,) = due.agg(F.sum(F.bit_count("due_bits"))).first()
-        if pairs:
-            unseen = attach(texts, due, ("blob",), "inner", 80).dropDuplicates(["blob"])
-            self._scanned(unseen).write.mode("append").parquet(self.path)
-        return pairs or 0
+        if not pairs:
+            return 0
+        if is_small(due, row_bytes=1024):
+            texts = texts.join(F.broadcast(due), "blob", "left_semi")
+        unseen = texts.dropDuplicates(["blob"]).join(due, "blob")
+        self._scanned(unseen).write.mode("append").parquet(self.path)
+        return pairs
 
     def with_spans(self, versions: DataFrame) -> DataFrame:
         """Add the recorded ``spans`` to every version, replacing any column of that name.
