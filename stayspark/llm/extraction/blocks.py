@@ -178,7 +178,8 @@ class _Reader:
 
     def _read_attributes(self, tag: str, attributes: str) -> tuple[int, bool]:
         """The bits of an element's roles, and whether it is hidden. The root names the language."""
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        pairs = _ATTRIBUTE.findall(attributes)
+        values = {name.lower(): value.strip("\"'") for name, value in pairs}
         if tag in ("html", "body"):
             self.language = self.language or values.get("lang") or values.get("xml:lang") or None
             return 0, False

@@ -32,7 +32,7 @@ _PHRASES = {
     "side": ("Related articles", "Share this", "Most popular", "Read more"),
 }
 # A character that starts every block of main text in a layout, and is taken off after parsing.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def _bits(tokens: str) -> int:
@@ -78,7 +78,8 @@ class Layouts:
         if not bare and self._chance(0.3):
             before += self._random.choice(("<main>", '<div id="content">', "<div>", "<section>"))
         is_index = self._hint_chance == 1 and after and not bare and self._chance(0.1)
-        blocks = parse_page(wrappers + before + ("" if is_index else self._article()) + after).blocks
+        article = "" if is_index else self._article()
+        blocks = parse_page(wrappers + before + article + after).blocks
         labels = [block.text.startswith(_MARK) for block in blocks]
         blocks = [block._replace(text=block.text.lstrip(_MARK)) for block in blocks]
         is_told = self._hint_chance == 1
@@ -132,7 +133,8 @@ class Layouts:
         return self._block(kind, text if self._chance(0.5) or kind == "p" else f"<p>{text}")
 
     def _verses(self) -> str:
-        verse = _MARK + self._text(1, self._random.choice((1, 3, 9))) + self._random.choice(("", "."))
+        verse = _MARK + self._text(1, self._random.choice((1, 3, 9)))
+        verse += self._random.choice(("", "."))
         return self._block("p", verse) * self._random.choice((1, 1, 1, 2, 8))
 
     def _some(self, roles: str, chance: float, bare: bool = False) -> str:
@@ -151,7 +153,8 @@ class Layouts:
         phrase = "" if is_plain else self._random.choice(_PHRASES[role])
         line = f"{phrase} {self._text(1, self._random.choice((12, 90)) if is_plain else 6)}"
         line += "." if self._chance(0.4) else ""
-        line = self._random.choice((line, *(self._block(tag, line) for tag in ("p", "p", "div", "h3"))))
+        if self._chance(0.8):
+            line = self._block(self._random.choice(("p", "p", "div", "h3")), line)
         if role == "comments":
             tag = self._random.choice(("div", "li", "article" if self._hint_chance == 1 else "div"))
             byline = line if is_plain else f"{self._link()} {phrase}"

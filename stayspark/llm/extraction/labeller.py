@@ -101,12 +101,16 @@ def initial_weights(random: np.random.Generator) -> Weights:
 class Pass:
     """One run of the network over some pages. ``logits`` is positive for main text."""
 
-    def __init__(self, weights: Weights, inputs: Inputs, word_scale: np.ndarray | float = 1) -> None:
+    def __init__(
+        self, weights: Weights, inputs: Inputs, word_scale: np.ndarray | float = 1
+    ) -> None:
         self._weights, self._inputs = weights, inputs
         self._word_scale = (word_scale / inputs.word_counts)[:, None].astype(inputs.dense.dtype)
         vectors = weights["words"].take(inputs.words, axis=0)
-        self._words = np.add.reduceat(vectors, offsets_of(inputs.word_counts)[:-1]) * self._word_scale
-        self._embedded = np.tanh(inputs.dense @ weights["dense"] + self._words @ weights["word_mix"])
+        sums = np.add.reduceat(vectors, offsets_of(inputs.word_counts)[:-1])
+        self._words = sums * self._word_scale
+        mixed = inputs.dense @ weights["dense"] + self._words @ weights["word_mix"]
+        self._embedded = np.tanh(mixed)
         self._readings = [
             _Reading(
                 self._embedded @ weights[f"{direction}_input"] + weights[f"{direction}_bias"],
@@ -132,7 +136,8 @@ class Pass:
             gradients[f"{direction}_bias"] = by_gate.sum(axis=0)
             by_embedded = by_embedded + by_gate @ weights[f"{direction}_input"].T
         by_sum = by_embedded * (1 - self._embedded**2)
-        by_word = np.repeat(by_sum @ weights["word_mix"].T * self._word_scale, inputs.word_counts, 0)
+        by_mean = by_sum @ weights["word_mix"].T
+        by_word = np.repeat(by_mean * self._word_scale, inputs.word_counts, axis=0)
         by_bucket = [np.bincount(inputs.words, column, WORD_BUCKETS) for column in by_word.T]
         return gradients | {
             "dense": inputs.dense.T @ by_sum,

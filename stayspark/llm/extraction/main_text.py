@@ -74,5 +74,6 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     return (
         pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"))
         .mapInArrow(extract, "page_id long, url string, text string, declared_language string")
-        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "declared_language")
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .select("page_id", "url", "text", "n_chars", "declared_language")
     )

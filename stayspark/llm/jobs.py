@@ -1,7 +1,7 @@
 """Each text operator applied to its whole table, as a function of a session and a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text). A job needs only what it reads.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``pages`` (page_id, url, html) and ``benchmark`` (item_id, text). A job needs only what it reads.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,7 +138,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """List the secrets in every document. With the ledger of an earlier run, scan only what is new."""
+    """List the secrets in every document. Given an earlier ledger, scan only what is new."""
     ledger = SecretLedger(spark, ledger_dir or new_folder(spark, "secret-ledger"))
     scanned = ledger.scan(read(spark, data_dir, "documents").select("doc_id", "text"))
     base_kinds = [rule.kind for rule in BASE_RULES]

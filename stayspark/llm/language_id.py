@@ -86,7 +86,8 @@ def identify_languages(
 
     corpus, declarations = _corpus_statistics(_total_votes(votes, ["declared"], count), count)
     priors = settle(_host_priors(votes, corpus, model.languages))
-    factors = attach(evidence, priors, ("host",), entry_bytes=F.octet_length("host") + 8 * count + 64)
+    prior_bytes = F.octet_length("host") + 16 * count + 64
+    factors = attach(evidence, priors, ("host",), entry_bytes=prior_bytes)
     by_host = _smoothed(F.col("inherited"), "host_votes", "likelihoods")
     prior = F.transform(F.coalesce(by_host, corpus), lambda share: share + _PRIOR_FLOOR)
     declaration = F.get(declarations, F.coalesce("declared", F.lit(count)))
@@ -203,7 +204,8 @@ def _product(first: Column, *others: Column) -> Column:
 
 
 def _from_logs(logs: Column) -> Column:
-    return let(F.array_max(logs), lambda top: _normalized(F.transform(logs, lambda x: F.exp(x - top))))
+    odds = let(F.array_max(logs), lambda top: F.transform(logs, lambda log: F.exp(log - top)))
+    return _normalized(odds)
 
 
 def _normalized(weights: Column) -> Column:

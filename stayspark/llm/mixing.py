@@ -3,8 +3,8 @@
 1. The words that the mix should hold are shared out by weight. No source is repeated more than
    ``max_copies`` times; what it cannot supply goes to the others.
 2. Every document gets the whole copies that its source's target makes certain.
-3. The rest of the target is a sample of a fixed number of words. Documents are ranked by random odds
-   over their inclusion odds, and taken in that order for as long as they fit.
+3. The rest of the target is a sample of a fixed number of words. Documents are ranked by random
+   odds over their inclusion odds, and taken in that order for as long as they fit.
 4. Of the documents left over, the one that best fills the last gap closes the sample.
 
 The random numbers are hashes, so reruns and retried tasks agree. No source is ever sorted in one
@@ -112,7 +112,8 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         words_so_far=ordered.total("source_size"),
         weight_so_far=ordered.total("weight"),
     )
-    open_words = mix.volume * F.lit(all_words) - mix.max_copies * F.expr("words_so_far - source_size")
+    from_full = mix.max_copies * F.expr("words_so_far - source_size")
+    open_words = mix.volume * F.lit(all_words) - from_full
     open_weight = F.lit(all_weight) - F.expr("weight_so_far - weight")
     (level,) = filling.agg(F.max(F.try_divide(open_words, open_weight))).first()
     limit = F.col("source_size") * float(mix.max_copies)

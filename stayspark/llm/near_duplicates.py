@@ -186,11 +186,11 @@ def _link_circles(
     circles: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int
 ) -> DataFrame:
     """``doc_id`` and a ``root`` that it is connected with, enough to span all links in circles."""
-    members = circles.join(texts.select("doc_id", "text"), "doc_id")
-    weight = F.octet_length("text") + _TEXT_WEIGHT
+    texts = texts.select("doc_id", "text", (F.octet_length("text") + _TEXT_WEIGHT).alias("weight"))
+    members = circles.join(texts, "doc_id")
 
     def blocks_of(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, weight).otherwise(0)) / block_bytes)
+        return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / block_bytes)
 
     def block_among(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
@@ -209,7 +209,7 @@ def _link_circles(
 
     # The blocks of the texts that are apart from the anchor come first, and meet all blocks.
     crowds = attach(within, crowded, ("anchor",), "left_semi").drop("root").distinct()
-    crowds = crowds.join(texts.select("doc_id", "text"), "doc_id")
+    crowds = crowds.join(texts, "doc_id")
     sizes = crowds.groupBy("anchor").agg(
         blocks_of(~F.col("anchored")).alias("apart"), blocks_of(F.col("anchored")).alias("joined")
     )

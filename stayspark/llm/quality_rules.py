@@ -109,7 +109,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return own["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            return own["words"].isin(*(F.get(ordered, at + step)["words"] for step in (-1, 1)))
 
         return F.sort_array(F.transform(F.filter(ordered, has_twin), lambda own: own["start"]))
 

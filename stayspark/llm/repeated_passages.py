@@ -97,7 +97,7 @@ def _suspect_pieces(texts: DataFrame, width: int, shard_bytes: int, bucket_runs:
 
 
 def _suspect_stretches(suspects: DataFrame) -> DataFrame:
-    """Each maximal stretch of suspect ``text``, with its ``start`` and its document's ``splits``."""
+    """Each stretch of suspect ``text``, with its ``start`` and its document's ``splits``."""
 
     def cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         previous = None

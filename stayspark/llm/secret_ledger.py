@@ -152,11 +152,12 @@ class SecretLedger:
         def span(found: Column) -> Column:
             return F.struct(F.element_at(kinds, found["place"]), found["start"], found["end"])
 
+        place = F.array_position(self._versions(), F.col("rule_version")).cast("int")
         in_order = F.sort_array(F.collect_set(F.struct("start", "place", "end")))
         return (
             self.entries()
             .select("blob", F.inline("findings"))
-            .withColumn("place", F.array_position(self._versions(), F.col("rule_version")).cast("int"))
+            .withColumn("place", place)
             .where("place > 0")
             .groupBy(F.col("blob").alias("_found_blob"))
             .agg(F.transform(in_order, span).cast(SPANS).alias("_found_spans"))

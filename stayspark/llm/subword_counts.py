@@ -20,7 +20,8 @@ def count_subwords(examples: DataFrame, subwords: Subwords, once_per_text: bool)
         for portion in portions(batches, "text"):
             labels = portion["label"].to_numpy()
             for label in np.unique(labels).tolist():
-                by_length, offsets = subwords.of(portion["text"].filter(labels == label).to_pylist())
+                texts = portion["text"].filter(labels == label).to_pylist()
+                by_length, offsets = subwords.of(texts)
                 text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
                 for buckets in by_length:
                     if once_per_text:
@@ -33,5 +34,9 @@ def count_subwords(examples: DataFrame, subwords: Subwords, once_per_text: bool)
                 {"label": np.full(len(seen), label), "bucket": seen, "count": total[seen]}
             )
 
-    counts = examples.select("label", "text").mapInArrow(count, "label long, bucket long, count long")
-    return counts.groupBy("label", "bucket").agg(F.sum("count").alias("count"))
+    return (
+        examples.select("label", "text")
+        .mapInArrow(count, "label long, bucket long, count long")
+        .groupBy("label", "bucket")
+        .agg(F.sum("count").alias("count"))
+    )

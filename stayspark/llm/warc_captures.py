@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.llm.frames import settle
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.joins import lookup, touched_by, union_all
 
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 
@@ -57,8 +57,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         "url",
         F.try_to_timestamp("date").alias("captured_at"),
         F.struct(status.alias("status"), "http_head", "archive", "complete").alias("response"),
-        listed("request", lambda record: record["http_head"].alias("http_head")).alias("requests"),
-        listed("metadata", lambda record: _fields(record["note"]).alias("fields")).alias("metadata"),
+        listed("request", lambda one: one["http_head"].alias("http_head")).alias("requests"),
+        listed("metadata", lambda one: _fields(one["note"]).alias("fields")).alias("metadata"),
         "refers_to",
         *_PAYLOAD,
     )
@@ -90,4 +90,4 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "record_id AS refers_to", "metadata AS original_metadata", *_PAYLOAD
     )
     originals = touched_by(originals, revisits, ["refers_to"]).dropDuplicates(["refers_to"])
-    return responses.unionByName(lookup(revisits, originals, ["refers_to"]), allowMissingColumns=True)
+    return union_all([responses, lookup(revisits, originals, ["refers_to"])])

@@ -71,7 +71,8 @@ def write_captures(
         .agg(F.count("*").alias("pages"), F.max(F.struct("page_id", "url")).alias("last"))
         .where("pages > 1")
         .select("digest", "last.*")
-        .select("digest", _record_id("response").alias("original"), F.col("url").alias("original_url"))
+        .select("digest", _record_id("response"), "url")
+        .toDF("digest", "original", "original_url")
     )
     entry_bytes = F.octet_length("original_url") + 160
     captures = attach(captures, settle(originals), ("digest",), entry_bytes=entry_bytes)
@@ -209,7 +210,7 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
-    """Names in lower case and their values, up to an empty line. Indented lines continue a value."""
+    """Names in lower case and their values, up to an empty line. Indents continue a value."""
     pairs = []
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if pairs and line[0] in " \t":

@@ -75,8 +75,8 @@ def mix_targets(sizes: Mapping[str | None, int]) -> dict[str | None, float]:
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(ordered)}
     targets, rest = {}, Fraction(3, 2) * sum(sizes.values())
     while weights:
-        shares = {source: rest * weight / sum(weights.values()) for source, weight in weights.items()}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {name: rest * weights[name] / sum(weights.values()) for name in weights}
+        full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         for source, target in (full or shares).items():
             targets[source], rest = float(target), rest - target
             del weights[source]

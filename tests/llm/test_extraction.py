@@ -76,7 +76,8 @@ def test_gradients_equal_finite_differences():
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_however_the_page_is_marked_up(spark, weights, layout):
-    (page,) = records(extract_main_text(table(spark, "pages", [(1, "u", LAYOUTS[layout])]), weights))
+    pages = table(spark, "pages", [(1, "u", LAYOUTS[layout])])
+    (page,) = records(extract_main_text(pages, weights))
     assert page["text"].split("\n") == ["The title", FIRST, SECOND, "More", THIRD]
 
 

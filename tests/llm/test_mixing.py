@@ -35,7 +35,7 @@ def test_sample_sources_get_their_targets(spark):
 
 def test_small_sources_pass_their_excess_on_to_a_hot_one(spark, tmp_path):
     draw = random.Random(1)
-    sources = ["hot"] * 900 + ["B"] * 200 + [None] * 260 + ["a", "", "é", "￿", "😀"] * 9
+    sources = ["hot"] * 900 + ["B"] * 200 + [None] * 260 + ["a", "", "é", "\uffff", "😀"] * 9
     rows = [(n, "w\t" * draw.randrange(80), None, source) for n, source in enumerate(sources)]
     rows += [(-1, None, None, "wordless"), (-2, " ", None, "hot"), (-3, "w " * 9000, None, "hot")]
     found = records(jobs.source_mix(spark, write_tables(tmp_path, documents=rows)))
@@ -57,7 +57,8 @@ def test_documents_are_drawn_with_their_inclusion_probabilities(spark):
 def test_odd_rows_and_sources_without_a_weight(spark):
     twice = (1, "a b", None, "x")
     long = (None, "w " * 300_000, None, "x")
-    rows = table(spark, "documents", [twice, twice, long, (2, None, None, "x"), (3, "c", None, "y")])
+    untaken = [(2, None, None, "x"), (3, "c", None, "y")]
+    rows = table(spark, "documents", [twice, twice, long, *untaken])
     weights = spark.createDataFrame([("x", 0.5), ("absent", 1.0)], "source string, weight double")
     mixed = apply_mix(rows, plan_mix(rows, weights, Mix(volume=5)))
     assert mixed.columns == rows.columns

@@ -9,7 +9,8 @@ from tests.llm.corpus import SCHEMAS, edited, prose, records, table, write_table
 
 DRAW = random.Random(1)
 ITEM = prose(DRAW, 30)
-CLEAN = [(n, prose(DRAW, 200, lang), lang, f"s{n % 3}", 0) for n, lang in enumerate(["en", "de"] * 15)]
+LANGUAGES = ["en", "de"] * 15
+CLEAN = [(n, prose(DRAW, 200, lang), lang, f"s{n % 3}", 0) for n, lang in enumerate(LANGUAGES)]
 PLANTED = [
     (100, None),
     (101, "1 2 3", "en", "s0"),

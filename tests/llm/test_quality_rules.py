@@ -28,7 +28,7 @@ def test_sample_documents_match_the_definition(spark):
 
 def test_odd_texts_match_the_definition(spark, tmp_path):
     draw = random.Random(2)
-    pieces = ["a ", "a ", "a ", "b\n", "\r\n", "\x0b", "É😀 ", " ", "<#>\t", "\n\n"]
+    pieces = ["a ", "a ", "a ", "b\n", "\r\n", "\x0b", "É😀 ", "\u00a0", "<#>\t", "\n\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(90))) for _ in range(200)]
     texts += [None, "", " \n ", "a " * 8, "a " * 9, f"{prose(draw, 60_000)} {GOOD} {GOOD}"]
     data_dir = write_tables(tmp_path, documents=list(enumerate(texts)))

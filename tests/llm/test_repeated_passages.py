@@ -40,12 +40,12 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(text, copies, cap)
 @pytest.mark.parametrize("width", [1, 7, 14])
 def test_dense_repeats_are_found_across_tiny_shards(spark, width):
     draw = random.Random(width)
-    texts = {n: "".join(draw.choices("a\x00é", (5, 5, 1), k=draw.randrange(150))) for n in range(60)}
-    assert_equals_brute_force(spark, texts, width, shard_bytes=64, bucket_runs=3)
+    texts = ("".join(draw.choices("a\x00é", (5, 5, 1), k=draw.randrange(150))) for _ in range(60))
+    assert_equals_brute_force(spark, dict(enumerate(texts)), width, shard_bytes=64, bucket_runs=3)
 
 
 @pytest.mark.parametrize("width", [100, 500])
-@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 900, "bucket_runs": 8}], ids=["usual", "tiny"])
+@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 900, "bucket_runs": 8}], ids=str)
 def test_copies_and_a_hot_passage_equal_brute_force(spark, width, limits):
     draw = random.Random(3)
     passage, original = prose(draw, 80, "de"), prose(draw, 300)

@@ -33,12 +33,13 @@ def test_sample_documents_equal_brute_force(spark):
 
 def test_tangled_texts_equal_brute_force(spark, tmp_path):
     draw = random.Random(1)
-    pieces = ["token=", "API_Key: '", "secret", "toKen=", " = ", "AKIA", "MADEUP7", HEX[:9]]
+    pieces = ["token=", "API_Key: '", "secret", "to\u212aen=", " = ", "AKIA", "MADEUP7", HEX[:9]]
     pieces += [HEX, " ", "😀", "\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(500)]
     texts += [None, "", f"é{HEX} " * 20_000, HEX * 50_000]
     data_dir = write_tables(tmp_path, documents=list(enumerate(texts)))
-    assert_equals_brute_force(records(jobs.secret_findings(spark, data_dir)), dict(enumerate(texts)))
+    rows = records(jobs.secret_findings(spark, data_dir))
+    assert_equals_brute_force(rows, dict(enumerate(texts)))
 
 
 def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, root):

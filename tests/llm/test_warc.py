@@ -13,7 +13,7 @@ from tests.llm.corpus import records, table, write_tables
 
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\n\r\n\r"
 PAYLOADS = [
-    *(None, "", "﻿\x00é😀\r\n", LOOKS_LIKE_A_RECORD, "long " * 1_000_000),
+    *(None, "", "\ufeff\x00é😀\r\n", LOOKS_LIKE_A_RECORD, "long " * 1_000_000),
     *["x" * 999] * 2,
     *["é" * 500] * 3,
     *[LOOKS_LIKE_A_RECORD * 50] * 200,
