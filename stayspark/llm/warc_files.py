@@ -3,6 +3,7 @@
 Files pass through Spark's own sources only, so they may lie in any store that Spark reaches.
 """
 
+import gzip
 import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -19,8 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stayspark.functions.text import stable_id
 from stayspark.llm.batches import PORTION_BYTES, Batches, portions
 from stayspark.llm.frames import attach, settle, text_or_empty
+from stayspark.sources.folder import Folder
 
 MIN_REVISIT_BYTES = 1000
+COMPRESSION_LEVEL = 5
 
 _BLANK_LINE = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -50,8 +53,9 @@ def write_captures(
 ) -> None:
     """Archive each page as a request, a response and a metadata record, in a new folder.
 
-    Each task writes one archive, compressed with gzip. Of the pages with one payload of at least
-    ``min_revisit_bytes``, that with the largest ``page_id`` stores it, and the others revisit it.
+    Each task writes one ``.warc.gz`` file, with every record in a gzip member of its own, so that
+    readers can seek to it. Of the pages with one payload of at least ``min_revisit_bytes``, that
+    with the largest ``page_id`` stores it, and the others revisit it.
 
     The payload is the whole ``html`` in UTF-8, and empty for null. A null ``url`` becomes
     ``about:blank``, and line breaks in one are percent-encoded. A null id is the smallest. Repeated
@@ -77,9 +81,29 @@ def write_captures(
     entry_bytes = F.octet_length("original_url") + 160
     captures = attach(captures, settle(originals), ("digest",), entry_bytes=entry_bytes)
     transactions = captures.withColumn("response_id", _record_id("response"))
-    transactions.select(_transaction(date)).write.options(
-        **{"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": _BLANK_LINE}
-    ).text(path)
+    _write_archives(transactions.select(F.explode(_transaction(date)).alias("record")), path)
+
+
+def _write_archives(records: DataFrame, path: str) -> None:
+    """Spark has no binary sink, but its text sink passes bytes on and ends each row as it is told.
+
+    A gzip member ends in the top byte of its length, so a zero byte as line separator completes it.
+    """
+
+    def all_but_last_zero(record: bytes) -> bytes:
+        member = gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
+        return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+    def compress(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, "record"):
+            members = map(all_but_last_zero, portion["record"].to_pylist())
+            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+    members = records.select(F.col("record").cast("binary")).mapInArrow(compress, "member binary")
+    members.select(F.col("member").cast("string")).write.text(path, "none", lineSep="\0")
+    folder = Folder(records.sparkSession, path)
+    for name in folder.sizes("part-*.txt"):
+        folder.rename(name, name.replace(".txt", ".warc.gz"))
 
 
 def _record_id(role: str) -> Column:
@@ -88,7 +112,7 @@ def _record_id(role: str) -> Column:
 
 
 def _transaction(date: Column) -> Column:
-    """The three records of a capture. The writer's line separator ends the last one."""
+    """The three records of a capture."""
     is_revisit = F.coalesce(F.col("original") != F.col("response_id"), F.lit(False))
     common = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
     companion = {**common, "WARC-Concurrent-To": F.col("response_id")}
@@ -133,12 +157,12 @@ def _transaction(date: Column) -> Column:
         },
         _fields({"page-id": F.col("page_id")}),
     )
-    return F.concat_ws(_BLANK_LINE, request, response, metadata)
+    return F.array(request, response, metadata)
 
 
 def _record(fields: dict[str, Column], block: Column) -> Column:
     head = _fields({**fields, "Content-Length": F.octet_length(block)})
-    return F.concat(F.lit("WARC/1.1\r\n"), head, block)
+    return F.concat(F.lit("WARC/1.1\r\n"), head, block, F.lit(_BLANK_LINE))
 
 
 def _fields(fields: dict[str, Column]) -> Column:

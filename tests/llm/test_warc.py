@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -51,9 +52,21 @@ def test_payloads_survive_the_round_trip_byte_for_byte(spark, root):
         for one in captures
     } == {(moment, 200, 1, 1)}
 
-    archives = b"".join(gzip.decompress(file.read_bytes()) for file in Path(root).glob("*.gz"))
-    assert len(list(parse_records(io.BytesIO(archives)))) == 3 * len(pages)
-    assert archives.count(("é" * 500).encode()) == 1
+    members = []
+    for file in Path(root).glob("*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(wbits=31)
+            members.append(inflater.decompress(rest))
+            rest = inflater.unused_data
+    assert [len(list(parse_records(io.BytesIO(one)))) for one in members] == [1] * 3 * len(pages)
+    assert b"".join(members).count(("é" * 500).encode()) == 1
+
+
+def test_a_record_of_more_than_16_megabytes_reads_back(spark, root):
+    write_captures(table(spark, "pages", [(1, "u", "x" * 17_000_000), (2, "u", "y")]), root)
+    captures = assemble_captures(read_records(spark, root)).select("payload_bytes")
+    assert sorted(captures.collect()) == [(1,), (17_000_000,)]
 
 
 def test_records_are_assembled_across_files_and_in_both_directions(spark, tmp_path):
