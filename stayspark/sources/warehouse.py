@@ -33,6 +33,8 @@ from stayspark.sources.manifest import Entry, Manifest, bucket_of, latest_manife
 
 BUCKET_BYTES = 64 * 2**20
 FOLDERS_PER_BUCKET = 8
+# Beyond this many, buckets grow instead, which keeps the manifest and lists of buckets small.
+MAX_BUCKETS = 2**14
 
 
 @dataclass(frozen=True)
@@ -250,7 +252,7 @@ class Warehouse:
         needed = math.ceil((attached + sum(entry.folders.values())) / self._bucket_bytes)
         if entry.bucket_by is None or needed <= entry.buckets:
             return entry.buckets
-        return 2 ** (needed - 1).bit_length()
+        return min(2 ** (needed - 1).bit_length(), MAX_BUCKETS)
 
     def _publish(self, manifest: Manifest) -> None:
         publish_manifest(self._manifests, manifest)
