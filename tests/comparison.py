@@ -27,8 +27,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the definition, in any order."""
+    assert_matches_sql(result, definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows of a query, in any order."""
     connection = connect(data_dir)
-    connection.execute(f"CREATE TABLE expected AS {definition(name)}")
+    connection.execute(f"CREATE TABLE expected AS {sql}")
     connection.register("actual", result.toArrow())
 
     def columns(table: str) -> list[tuple[str, str]]:
