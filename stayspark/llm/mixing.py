@@ -18,16 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.llm.expressions import indexes
-from stayspark.llm.frames import (
-    ROW_KEY,
-    WORD,
-    attach,
-    broadcast_if_small,
-    keyed_texts,
-    settle,
-    unit_hash,
-    variant,
-)
+from stayspark.llm.frames import ROW_KEY, WORD, attach, keyed_texts, settle, unit_hash, variant
 from stayspark.operators import ordered
 from stayspark.operators.joins import lookup
 
@@ -137,18 +128,14 @@ def _sample_in_rank_order(ranked: DataFrame) -> DataFrame:
 
 
 def _by_source(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    return attach(rows, entries, ("source",), entry_bytes=_bytes_with("source", 128))
-
-
-def _bytes_with(name: str, fixed: int) -> Column:
-    return F.zeroifnull(F.octet_length(name)) + fixed
+    entry_bytes = F.zeroifnull(F.octet_length("source")) + 128
+    return attach(rows, entries, ("source",), entry_bytes=entry_bytes)
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents as often as planned. ``copy`` counts from 0 and replaces a column so named."""
     taken = plan.where("copies > 0").select(*ROW_KEY, "source", "copies").distinct()
-    taken = settle(taken).toDF("_taken_id", "_taken_variant", "_taken_source", "_taken_copies")
-    taken = broadcast_if_small(taken, _bytes_with("_taken_source", 64))
+    taken = taken.toDF("_taken_id", "_taken_variant", "_taken_source", "_taken_copies")
     same_row = (
         F.col("doc_id").eqNullSafe(taken["_taken_id"])
         & (variant() == taken["_taken_variant"])
