@@ -1,6 +1,6 @@
 """DataFrame steps that the text operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,12 @@ BROADCAST_BYTES = 32 * 2**20
 # An id and a hash of the text, which tells rows apart even if their ids are null or repeated.
 ROW_KEY = ("doc_id", "variant")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Nothing reads the shuffle files behind a staged table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the heap, and tasks work on small portions of them anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -68,19 +73,21 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFra
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Stage rows in the shared folder, and let Spark free the shuffle files that led to them."""
-    with _freeing_shuffles(rows.sparkSession):
+    """Stage rows in the shared folder, which cuts their lineage, with little disk and memory."""
+    with _settings(rows.sparkSession, _WHILE_SETTLING):
         return stage(rows)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def training_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
