@@ -158,3 +158,18 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = (
+    page_texts,
+    text_languages,
+    toxicity_scores,
+    quality_verdicts,
+    quality_rule_ablations,
+    archived_pages,
+    benchmark_leaks,
+    passage_repeats,
+    near_duplicate_components,
+    source_mix,
+    secret_findings,
+)
