@@ -91,7 +91,9 @@ def load_delivery(warehouse: Warehouse, landing: Mapping[Table, DataFrame], run_
 
 
 def refresh_reports(warehouse: Warehouse, calendar: Calendar = REPORTING_CALENDAR) -> None:
-    """Publish the calendar, daily model, checks and five reports of the current core tables."""
+    """Publish the calendar, daily model, checks and five reports, unless they are up to date."""
+    if warehouse.is_current(checks.QUALITY_REPORT, *core.TABLES):
+        return
     hotels, room_types, rooms, guests, bookings, payments = map(warehouse.read, core.TABLES)
     months = grids.hotel_months(bookings, rooms, hotels, calendar)
     results = {
@@ -105,5 +107,5 @@ def refresh_reports(warehouse: Warehouse, calendar: Calendar = REPORTING_CALENDA
         "analytics.executive_snapshot": cash.executive_snapshot(bookings, payments),
         checks.QUALITY_REPORT: checks.quality_report(bookings, payments),
     }
-    reports = (Replace(table, rows) for table, rows in results.items())
+    reports = (Replace(table, rows, follows=core.TABLES) for table, rows in results.items())
     warehouse.commit(rebuilt_daily_model(warehouse, calendar), *reports)
