@@ -139,6 +139,8 @@ class Layouts:
 
     def _some(self, roles: str, chance: float, bare: bool = False) -> str:
         parts = {role: self._furniture(role) for role in roles.split() if self._chance(chance)}
+        if parts and self._hint_chance == 1 and not bare and self._chance(0.04):
+            parts[self._random.choice(list(parts))] += f"<p>{self._text(5, 90)}.</p>" * 40
         return "".join(
             self._block("div", html) if bare else self._as(role, html)
             for role, html in parts.items()

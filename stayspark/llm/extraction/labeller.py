@@ -27,7 +27,7 @@ _SHAPE_INPUTS = 6
 _CONTENT_BITS = TOKEN_BITS["article"] | TOKEN_BITS["main"] | TOKEN_BITS[".content"]
 _DIRECTIONS = ("forward", "backward")
 _WORD_DROPOUT = 0.5
-_WEIGHT_DECAY = 1e-5
+_WEIGHT_DECAY = 1e-4
 # A cell always leaks a little, so that on a very long page it stays in the range seen in training.
 _RETENTION = 0.95
 

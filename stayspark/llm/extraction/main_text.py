@@ -18,11 +18,11 @@ from stayspark.llm.hashing import StretchHasher
 
 @dataclass(frozen=True)
 class Training:
-    """The driver sees at most ``max_pages`` pages of at most ``max_page_bytes`` each."""
+    """Training collects at most ``max_pages`` pages of at most ``max_page_bytes`` each."""
 
     max_pages: int = 200
     max_page_bytes: int = 200_000
-    layouts: int = 2500
+    layouts: int = 5000
     blocks_per_example: int = 64  # longer pages are learned from in parts
     steps: int = 800
     pages_per_step: int = 24

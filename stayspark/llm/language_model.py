@@ -49,7 +49,7 @@ class LanguageModel:
 def train_languages(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
     """Learn the values of ``lang`` from the whole texts of at most ``max_examples`` documents.
 
-    Rows without a text or a language teach nothing. Only the counts reach the driver. More than
+    Rows without a text or a language teach nothing. Only the counts are collected. More than
     ``MAX_LANGUAGES`` different values are taken for a mistake, and raise a ``ValueError``.
     """
     labelled = documents.where(F.col("lang") != UNDETERMINED).select("doc_id", "lang", "text")

@@ -30,7 +30,7 @@ _BLANK_SUBWORDS = 400
 
 @dataclass(frozen=True)
 class Training:
-    """The driver holds at most ``max_examples`` times ``max_subwords`` shares, and no text."""
+    """Training collects at most ``max_examples`` times ``max_subwords`` shares, and no text."""
 
     max_examples: int = 12_000
     max_subwords: int = 1024

@@ -81,6 +81,12 @@ def test_the_article_is_found_however_the_page_is_marked_up(spark, weights, layo
     assert page["text"].split("\n") == ["The title", FIRST, SECOND, "More", THIRD]
 
 
+def test_a_long_thread_of_comments_stays_out(spark, weights):
+    html = f'<article><p>{FIRST}</article><div id="comments">' + f"<p>{REMARK}" * 500
+    (page,) = records(extract_main_text(table(spark, "pages", [(1, "u", html)]), weights))
+    assert page["text"] == FIRST
+
+
 def test_the_same_block_is_judged_by_its_context(spark, weights):
     block = f"<div><p>{FIRST}</p></div>"
     pages = [(1, None, block * 3), (2, None, f"<article><p>{SECOND}</p></article>{block}")]
