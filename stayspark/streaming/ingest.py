@@ -10,14 +10,20 @@ from stayspark.loads.keys import with_room
 from stayspark.model import raw
 from stayspark.model.audit import REJECTED_ROWS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, HOTELS, ROOMS
-from stayspark.model.table import Table
+from stayspark.model.table import BIGINT, Field, Table
 from stayspark.operators import screening
+from stayspark.operators.joins import union_all
 from stayspark.operators.overlaps import ROOM_SPAN
 from stayspark.sources.warehouse import Append, Change, Replace, Warehouse
 from stayspark.streaming.runtime import Streams
 
 # What the stream has to know of the bookings so far, each in buckets by what a landing row names.
-USED_REFERENCES = Table("audit", "used_booking_references", (BOOKINGS["booking_reference"],))
+# A reference has a ``landing_id`` if the stream itself used it up.
+USED_REFERENCES = Table(
+    "audit",
+    "used_booking_references",
+    (BOOKINGS["booking_reference"], Field("landing_id", BIGINT, nullable=True)),
+)
 HELD_ROOMS = Table(
     "audit",
     "held_rooms",
@@ -55,8 +61,10 @@ def ingest_changes(warehouse: Warehouse, landing: DataFrame) -> list[Change]:
 def _catch_up(warehouse: Warehouse) -> None:
     """Take in what other jobs have done to the bookings. This is the only scan of them all."""
     stored = warehouse.read(BOOKINGS)
+    streamed = warehouse.read(USED_REFERENCES).dropna()
+    used = union_all([stored.select("booking_reference"), streamed]).groupBy("booking_reference")
     warehouse.commit(
-        warehouse.append_unseen(USED_REFERENCES, stored.select("booking_reference").distinct()),
+        Replace(USED_REFERENCES, used.agg(F.max("landing_id").alias("landing_id"))),
         Replace(HELD_ROOMS, stored.where(holds_room()), follows=(BOOKINGS,)),
     )
     warehouse.maintain(USED_REFERENCES, HELD_ROOMS)
