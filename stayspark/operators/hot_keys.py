@@ -21,11 +21,15 @@ def draw_size(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions")) * PARTS_PER_PARTITION - 1
 
 
-def draw(rows: DataFrame) -> DataFrame:
-    """The rows with the lowest hashes, at most ``draw_size`` of them."""
+def draw(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The rows with the lowest hashes, at most ``draw_size`` of them.
+
+    Given a ``row_count``, the draw is full even if the table has few rows for its parallelism.
+    """
     size = draw_size(rows.sparkSession)
-    # Only one row in ``size`` takes part, which keeps the final merge smaller than a normal task.
-    threshold = -(2**63) + 2**64 // size
+    # Only one row in so many takes part, which keeps the final merge smaller than a normal task.
+    thinning = size if row_count is None else max(row_count // (2 * size), 2)
+    threshold = -(2**63) + 2**64 // thinning
     lot = F.xxhash64(*rows.columns)
     return rows.where(lot < threshold).orderBy(lot, *rows.columns).limit(size)
 

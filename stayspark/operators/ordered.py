@@ -87,19 +87,20 @@ def with_running(
     group_by: Sequence[str],
     order_by: Sequence[str],
     parents: DataFrame | None = None,
+    row_count: int | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed over each group in ascending order, nulls first.
 
     ``order_by`` must tell apart all rows of a group that are not exact copies. Without
     ``group_by``, the whole input is one group. The input is read three times, so materialize it
-    first if it is costly.
+    first if it is costly. Its ``row_count``, if known, makes the slices more even.
 
     ``parents``, with at most one row per group, is inner-joined to the result. Each parent is
     repeated for the slices of its group, so the join shares the window's shuffle and its balance.
     """
     placed = rows.withColumn("_place", F.struct(*order_by))
-    drawn = hot_keys.draw(placed.select(*group_by, "_place"))
+    drawn = hot_keys.draw(placed.select(*group_by, "_place"), row_count)
     cuts = drawn.groupBy(*group_by).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     sliced = _with_slice(_with_cuts(placed, cuts, group_by))
 
