@@ -80,7 +80,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     ranked = odds.withColumn("rank", F.coalesce(rank, F.lit(float("inf"))))
     copies = F.expr("IF(size = 0, 0, certain + int(sampled))").cast("int").alias("copies")
     return (
-        _sample_in_rank_order(ranked)
+        _sample_in_rank_order(ranked, units.count())
         .withColumn("row", F.explode(F.sequence(F.lit(1), "count")))
         .select(*ROW_KEY, "source", "size", "source_size", "target", "inclusion", copies)
     )
@@ -111,9 +111,11 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     return sources.withColumn("target", F.least(limit, F.col("weight") * (level or 0.0)))
 
 
-def _sample_in_rank_order(ranked: DataFrame) -> DataFrame:
+def _sample_in_rank_order(ranked: DataFrame, count: int) -> DataFrame:
     """Mark as ``sampled`` the lowest ranks that fit the ``budget``, and the closing document."""
-    totals = ordered.with_running(ranked, ["source"], _PLACE, so_far=ordered.total("words"))
+    totals = ordered.with_running(
+        ranked, ["source"], _PLACE, row_count=count, so_far=ordered.total("words")
+    )
     totals = settle(totals.withColumn("fits", F.expr("so_far <= budget")))
     gaps = totals.groupBy("source").agg(F.expr("min(budget - IF(fits, so_far, 0)) AS gap"))
     miss = F.abs(F.col("gap") - F.col("words"))
