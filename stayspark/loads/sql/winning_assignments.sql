@@ -8,7 +8,7 @@ WITH winners AS (
 assigned AS (
     SELECT table_name, row_id,
            map_from_entries(list((column_name, struct_pack(
-               text, as_date, as_instant, as_boolean, as_money)))) AS won
+               text, as_date, as_instant, as_boolean, as_smallint, as_money)))) AS won
     FROM winners LEFT JOIN {{readings_of_texts}} USING (text)
     GROUP BY ALL
 )

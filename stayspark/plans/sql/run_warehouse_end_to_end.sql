@@ -1,34 +1,12 @@
 -- Each inner WITH shadows stored tables by their loaded versions for the statements inside it.
-WITH master AS {{new_master_data}},
-all_hotels AS (
-    FROM hotel_properties UNION ALL BY NAME
-    SELECT property_id, property_code, property_name, city, country_code
-    FROM master WHERE table_name = 'hotel_properties'
-), all_types AS (
-    FROM room_types UNION ALL BY NAME
-    SELECT room_type_id, property_id, room_type_name FROM master WHERE table_name = 'room_types'
-), all_rooms AS (
-    FROM rooms UNION ALL BY NAME
-    SELECT property_id || ' ' || room_number AS room_id, property_id, room_type_id, room_number,
-           true AS is_active
-    FROM master WHERE table_name = 'rooms'
-), all_guests AS (
-    FROM guests UNION ALL BY NAME
-    SELECT 'new ' || landing_id AS guest_id, guest_reference
-    FROM {{guest_verdicts}} WHERE outcome = 'inserted'
-), all_bookings AS (
+WITH all_hotels AS {{loaded_hotels}}, all_types AS {{loaded_room_types}},
+all_rooms AS {{loaded_rooms}}, all_guests AS {{loaded_guests}},
+all_bookings AS (
     WITH hotel_properties AS (FROM all_hotels), rooms AS (FROM all_rooms),
-    guests AS (FROM all_guests)
-    FROM bookings UNION ALL BY NAME
-    SELECT 'new ' || landing_id AS booking_id, booking_reference, property_id, guest_id, room_id,
-           booked_at, check_in_date, check_out_date, booking_status, booking_channel,
-           agreed_nightly_rate
-    FROM {{booking_verdicts}} WHERE outcome = 'inserted'
+         guests AS (FROM all_guests)
+    FROM {{loaded_bookings}}
 ), all_payments AS (
-    WITH bookings AS (FROM all_bookings)
-    FROM payments UNION ALL BY NAME
-    SELECT booking_id, payment_type, payment_status, amount
-    FROM {{payment_verdicts}} WHERE outcome = 'inserted'
+    WITH bookings AS (FROM all_bookings) FROM {{loaded_payments}}
 ), controls(layer, table_name, row_count, control_total) AS (
     WITH hotel_properties AS (FROM all_hotels), room_types AS (FROM all_types),
          rooms AS (FROM all_rooms), guests AS (FROM all_guests), bookings AS (FROM all_bookings),

@@ -97,6 +97,31 @@ def odd_tables(seed: int) -> dict[Table, Rows]:
     return {**_master_data(draw), **_facts(draw), **_changes(draw), **_landing(draw)}
 
 
+def with_odd_corrections(tables: dict[Table, Rows], seed: int) -> dict[Table, Rows]:
+    """The tables with updates to any column instead, most of them to the value of another row."""
+    draw = _Draw(seed)
+    odd_values = [None, "", "", "nobody", "true", "3", "12.345", "GST-NEW", "BKG-NEW", "PAY-NEW"]
+
+    def assignment(table: Table) -> dict:
+        links = [link.column for link in table.foreign_keys]
+        column = draw.choice([*table.columns, *table.business_key, *links, "colour"])
+        value = draw.mostly(draw.choice(tables[table]).get(column, ""), *odd_values, odd_share=0.25)
+        return {"column_name": column, "new_value": as_text(value)}
+
+    corrections = [
+        {
+            "table_name": table.name,
+            "row_id": draw.choice(tables[table])[table.id_column],
+            "issued_at": draw.instant(),
+            "assignments": [assignment(table) for _ in range(draw.choice([0, 1, 1, 2]))],
+        }
+        for table in core.TABLES
+        for _ in range(len(tables[table]) + 10)
+    ]
+    numbered = [{"update_id": n, **correction} for n, correction in enumerate(corrections)]
+    return {**tables, raw.ROW_UPDATES: numbered + draw.sample(numbered, 60)}
+
+
 def _master_data(draw: _Draw) -> dict[Table, Rows]:
     codes = ["H0", "H1", "H2", "H3", "H3", "bad code", ""]
     hotels = [

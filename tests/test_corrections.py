@@ -11,7 +11,8 @@ from stayspark.model.audit import MERGED_GUESTS, REJECTED_ROWS
 from stayspark.model.core import BOOKINGS, GUESTS, HOTELS, PAYMENTS, ROOM_TYPES, ROOMS
 from stayspark.model.raw import ROW_UPDATES
 from stayspark.sources.warehouse import Warehouse
-from tests.comparison import connect, sample_data
+from tests.comparison import assert_matches_definition, connect, sample_data
+from tests.odd_data import odd_tables, with_odd_corrections
 from tests.rows import at, contents, day, frame, lines, update, write_folder
 
 STAMP = "2024-01-02T02:04:05Z"
@@ -27,6 +28,15 @@ def test_a_late_older_update_changes_neither_a_newer_value_nor_the_stamp(warehou
     assert (booking["room_revenue_amount"], booking["updated_at"]) == (Decimal(600), at(hours=9))
 
 
+@pytest.mark.parametrize("seed", [2, 3])
+def test_random_corrections_of_keys_and_links_match_the_definition(spark, tmp_path, seed):
+    data_dir = write_folder(tmp_path / "data", with_odd_corrections(odd_tables(seed), seed))
+    cells = jobs.apply_any_column_updates(spark, data_dir)
+    assert_matches_definition(cells, "apply_any_column_updates", data_dir)
+    outcomes = set(cells.toArrow()["outcome"].to_pylist())
+    assert outcomes == {"invalid", "duplicate_key", "overlap", "missing_parent", "updated"}
+
+
 def test_corrections_are_held_to_keys_rooms_and_parents(spark, root, tmp_path):
     def booking(number: int) -> dict:
         ids = {"booking_id": f"B{number}", "booking_reference": f"BKG-{number}"}
