@@ -11,6 +11,7 @@ from stayspark import catalog
 from stayspark.model.analytics import DAILY_PERFORMANCE, DAILY_SOURCES
 from stayspark.plans.views import register_views
 from stayspark.session import build_session
+from stayspark.shared_folder import scratch_space
 from stayspark.sources.files import read_table
 from stayspark.sources.warehouse import Warehouse
 
@@ -24,7 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.job not in catalog.all_jobs():
         parser.error(f"there is no job {options.job}; the list command shows them all")
-    options.action(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_space(spark):
+        options.action(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:

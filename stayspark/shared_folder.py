@@ -1,12 +1,18 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+# The folders that ``stage`` has made inside the innermost ``scratch_space``.
+_scratch: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -32,12 +38,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     That takes longer to write. In return, readers can skip columns, and the optimizer chooses
-    joins by the real size where a checkpoint only hands on an estimate.
+    joins by the real size where a checkpoint only hands on an estimate. With ``keep``, the table
+    outlives the ``scratch_space`` around it.
     """
     path = new_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
+    if not keep:
+        _scratch.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block stages once it ends, so it has to write its results out.
+
+    Only folders that the block itself has made are removed. Other threads and jobs keep theirs.
+    """
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayspark.model.table import Table, schema_of
-from stayspark.shared_folder import checkpoint
+from stayspark.shared_folder import checkpoint, scratch_space
 from stayspark.sources.warehouse import Change, Merge, Step, Warehouse
 
 CATCH_UP = {"availableNow": True}
@@ -45,7 +45,8 @@ class Streams:
 
         The batch number is published in the same commit as the rows. If Spark repeats a batch after
         a failure, the batch is only read through, which lets a stateful query save its state again.
-        The tables are compacted along the way, so a batch costs no more as the query gets older.
+        The tables are compacted along the way, so a batch costs no more as the query gets older,
+        and what a batch stages is removed when it ends.
         """
 
         def commit(batch: DataFrame, number: int) -> None:
@@ -53,7 +54,7 @@ class Streams:
             if self.warehouse.is_done(step):
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.warehouse.writing:
+            with self.warehouse.writing, scratch_space(self.warehouse.spark):
                 changes = changes_for(self.warehouse, batch)
                 self.warehouse.commit(*changes, step=step)
                 self.warehouse.maintain(*(change.table for change in changes))
