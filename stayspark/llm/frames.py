@@ -72,10 +72,10 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFra
     return F.broadcast(rows) if is_small(rows, row_bytes) else rows
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Stage rows in the shared folder, which cuts their lineage, with little disk and memory."""
     with _settings(rows.sparkSession, _WHILE_SETTLING):
-        return stage(rows)
+        return stage(rows, keep)
 
 
 @contextmanager
