@@ -16,7 +16,7 @@ from stayspark.llm.language_model import train_languages
 from stayspark.llm.mixing import apply_mix, cycling_weights, plan_mix
 from stayspark.llm.near_duplicates import drop_near_duplicates
 from stayspark.llm.secret_ledger import SecretLedger, redacted
-from stayspark.shared_folder import new_folder
+from stayspark.shared_folder import new_folder, scratch_space
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,8 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, with a Parquet table between each two."""
+    """Apply the stages to a folder's ``documents``, with a Parquet table between each two.
+
+    The tables that a stage writes on its way are removed once its result is stored.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+        with scratch_space(spark):
+            docs = settle(apply_stage(spark, docs, sf_dir), keep=True)
     return docs
