@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from stayspark.llm.frames import settle
+from stayspark.shared_folder import shared_folder
 from tests.llm.corpus import SCHEMAS, edited, prose, records, table, write_tables
 
 DRAW = random.Random(1)
@@ -47,5 +49,13 @@ def test_a_whole_run_gives_one_and_a_half_times_the_words_that_stay(spark, tmp_p
     assert abs(corpus_pipeline.run(spark, data_dir).count() - 1.5 * len(CLEAN)) <= 1
 
 
+def test_a_run_leaves_one_staged_table_per_stage(spark, tmp_path):
+    data_dir = write_tables(tmp_path, documents=CLEAN, benchmark=[(1, ITEM)])
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("staged-*"))
+    assert corpus_pipeline.run(spark, data_dir).count() >= len(CLEAN)
+    assert len(set(folder.glob("staged-*")) - before) == len(corpus_pipeline.STAGES)
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).count() == 0
