@@ -22,7 +22,7 @@ UNSHOWN = set("audio canvas datalist object svg template video".split())
 ROLES = {
     "content": "article articlebody content entry main post prose story",
     "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
-    "comments": "comment commentlist comments discussion replies reply respond responses",
+    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
     "edge": "banner colophon contentinfo copyright foot footer header masthead topbar",
     "form": "login newsletter search signup subscribe",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
@@ -34,8 +34,10 @@ _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 PATH_TOKENS = (*SECTIONS, *(f".{role}" for role in ROLES), *BLOCKS)
 TOKEN_BITS = {token: 1 << place for place, token in enumerate(PATH_TOKENS)}
-_LANDMARK_BITS = (1 << (len(SECTIONS) + len(ROLES))) - 1
+LANDMARK_BITS = (1 << (len(SECTIONS) + len(ROLES))) - 1
 _ROLE_BITS = {word: TOKEN_BITS[f".{role}"] for role in ROLES for word in ROLES[role].split()}
+# Elements that hold parts of a page, as opposed to running text.
+_CONTAINERS = {*SECTIONS, "", "body", "div", "section"}
 
 # The open elements that the start of another one ends, besides paragraphs and inline elements.
 _ENDED_BY = {
@@ -88,10 +90,14 @@ class _Element(NamedTuple):
     path: Path
     is_link: bool
     is_hidden: bool
+    is_block: bool
 
 
 def parse_page(html: str) -> Page:
-    """Cut a page into blocks. Inline elements join their text, and a line break is a space."""
+    """Cut a page into blocks. Inline elements join their text, and a line break is a space.
+
+    Outside running text, any element that is named as furniture counts as a ``<div>``.
+    """
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -113,21 +119,30 @@ def parse_page(html: str) -> Page:
     return Page(reader.blocks, reader.language)
 
 
+def _roles_of(name: str) -> int:
+    """The bits of the roles that a class, an id or the tag of a custom element mentions."""
+    if name.startswith(_MODIFIERS):
+        return 0
+    return sum({_ROLE_BITS.get(part.lower(), 0) for part in _NAME_PART.findall(name)})
+
+
 class _Reader:
     """The open elements of a page that is being read, and the blocks so far."""
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self.language: str | None = None
-        self._stack = [_Element("", "", Path(), False, False)]
+        self._stack = [_Element("", "", Path(), False, False, True)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._has_text = False
         self._linked = self._moves = 0
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
         if not element.is_hidden:
             self._parts.append(text := unescape(text))
+            self._has_text = self._has_text or bool(text.strip())
             if element.is_link:
                 self._linked += len(text.strip())
 
@@ -137,7 +152,7 @@ class _Reader:
                 link_share = min(self._linked / len(text), 1)
                 self.blocks.append(Block(text, link_share, self._stack[-1].path, self._moves))
                 self._moves = 0
-            self._parts, self._linked = [], 0
+            self._parts, self._has_text, self._linked = [], False, 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -153,14 +168,19 @@ class _Reader:
             while (inner := self._stack[-1].block_tag) == "p" or inner in ended:
                 self.close(inner)
         roles, is_hidden = self._read_attributes(tag, attributes) if attributes else (0, False)
-        _, block_tag, path, in_link, in_hidden = self._stack[-1]
+        if "-" in tag:
+            roles |= _roles_of(tag)
+        _, block_tag, path, in_link, in_hidden, _ = self._stack[-1]
+        if not is_block and roles & ~TOKEN_BITS[".content"]:
+            is_block = block_tag in _CONTAINERS and not self._has_text
         if is_block:
-            own = TOKEN_BITS[tag] | roles
-            block_tag = tag
+            block_tag = tag if tag in TOKEN_BITS else "div"
+            own = TOKEN_BITS[block_tag] | roles
             self._moves += 1
-            path = Path(own, own & _LANDMARK_BITS or path.landmark, own | path.ancestors)
+            path = Path(own, own & LANDMARK_BITS or path.landmark, own | path.ancestors)
         is_hidden = is_hidden or in_hidden or tag in UNSHOWN
-        self._stack.append(_Element(tag, block_tag, path, in_link or tag == "a", is_hidden))
+        is_link = in_link or tag == "a"
+        self._stack.append(_Element(tag, block_tag, path, is_link, is_hidden, is_block))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -168,7 +188,7 @@ class _Reader:
             return
         while True:
             inner = self._stack[-1].tag
-            if inner in TOKEN_BITS:
+            if self._stack[-1].is_block:
                 self.end_block()
                 self._moves += 1
             self._stack.pop()
@@ -186,7 +206,5 @@ class _Reader:
         roles = 0
         for attribute in ("class", "id", "role", "itemprop"):
             for name in values.get(attribute, "").split():
-                if not name.startswith(_MODIFIERS):
-                    for part in _NAME_PART.findall(name):
-                        roles |= _ROLE_BITS.get(part.lower(), 0)
+                roles |= _roles_of(name)
         return roles, "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))

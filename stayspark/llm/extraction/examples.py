@@ -69,12 +69,14 @@ class Layouts:
     def draw(self) -> Example:
         """A page of furniture, as a rule an article, and more furniture."""
         self._hint_chance = self._random.choice((1, 1, 1, 1, 0.7, 0, 0))
-        # Some pages mark their article and nothing else.
-        bare = self._hint_chance == 1 and self._chance(0.25)
+        # Some pages mark their article, but only half of their furniture or none of it.
+        bare = self._random.choice((0, 0, 0, 0.5, 0.5, 1)) if self._hint_chance == 1 else 0
         clutter = self._random.choice((0, 0.2, 0.4, 0.6))
         before = self._some("notice edge menu advert form side", clutter, bare)
         after = self._some("advert side comments form menu edge notice", clutter, bare)
         wrappers = self._random.choice(("", "<body>", "<html><body>", "<html><body><div>"))
+        # Some web frameworks put the whole page into one form.
+        wrappers += "<form>" if self._hint_chance == 1 and self._chance(0.05) else ""
         if not bare and self._chance(0.3):
             before += self._random.choice(("<main>", '<div id="content">', "<div>", "<section>"))
         is_index = self._hint_chance == 1 and after and not bare and self._chance(0.1)
@@ -108,10 +110,11 @@ class Layouts:
             if self._hint_chance == 1:
                 parts.append(self._some("advert side form menu notice", 0.03))
         if self._chance(0.04):
-            parts += [self._passage()] * 60
+            variety = 1 if self._hint_chance == 1 else 6
+            parts += [self._passage() for _ in range(variety)] * (60 // variety)
         if self._hint_chance == 1:
             parts.append(self._block("footer", self._text(2, 20)) if self._chance(0.15) else "")
-            parts.append(self._some("side comments", 0.2))
+            parts.append(self._some("advert side comments form notice", 0.12))
         return self._as("content", "".join(parts))
 
     def _passage(self) -> str:
@@ -122,9 +125,9 @@ class Layouts:
             ).split()
             items = "".join(self._block(inner, _MARK + self._text(1, 15)) for _ in self._few())
             return self._block(outer, f"<tbody><tr>{items}" if outer == "table" else items)
-        link = self._link() if self._chance(0.15) else ""
+        link = f" {self._link()}" if self._chance(0.15) else ""
         shortest, longest = self._random.choice(((1, 8), (8, 40), (20, 90), (40, 250)))
-        text = f"{_MARK}{self._text(shortest, longest)} {link}{self._random.choice('....a')}"
+        text = _MARK + self._text(shortest, longest) + link + ("." if self._chance(0.8) else "")
         if kind == "heading":
             heading = self._block(f"h{self._random.randint(2, 6)}", _MARK + self._text(1, 8))
             return heading + self._block("p", text)
@@ -137,16 +140,20 @@ class Layouts:
         verse += self._random.choice(("", "."))
         return self._block("p", verse) * self._random.choice((1, 1, 1, 2, 8))
 
-    def _some(self, roles: str, chance: float, bare: bool = False) -> str:
-        parts = {role: self._furniture(role) for role in roles.split() if self._chance(chance)}
-        if parts and self._hint_chance == 1 and not bare and self._chance(0.04):
-            parts[self._random.choice(list(parts))] += f"<p>{self._text(5, 90)}.</p>" * 40
-        return "".join(
-            self._block("div", html) if bare else self._as(role, html)
-            for role, html in parts.items()
-        )
+    def _some(self, roles: str, chance: float, bare: float = 0) -> str:
+        """Furniture of some of the roles in any order, each unnamed with the chance ``bare``."""
+        chosen = [role for role in roles.split() if self._chance(chance)]
+        self._random.shuffle(chosen)
+        return "".join(self._box(role, self._chance(bare)) for role in chosen)
 
-    def _furniture(self, role: str) -> str:
+    def _box(self, role: str, is_bare: bool) -> str:
+        is_named = self._hint_chance == 1 and not is_bare
+        html = self._furniture(role, is_named)
+        if is_named and self._chance(0.025):
+            html += f"<p>{self._text(5, 90)}.</p>" * 40
+        return self._block("div", html) if is_bare else self._as(role, html)
+
+    def _furniture(self, role: str, is_named: bool) -> str:
         links = self._block("ul", "".join(f"<li>{self._link()}" for _ in self._few()))
         if role == "menu":
             return links if self._chance(0.7) else " | ".join(self._link() for _ in self._few())
@@ -157,8 +164,10 @@ class Layouts:
         line += "." if self._chance(0.4) else ""
         if self._chance(0.8):
             line = self._block(self._random.choice(("p", "p", "div", "h3")), line)
+        if is_plain and self._chance(0.3):
+            return "".join(f"<p>{self._text(5, 90)}.</p>" for _ in self._few())
         if role == "comments":
-            tag = self._random.choice(("div", "li", "article" if self._hint_chance == 1 else "div"))
+            tag = self._random.choice(("div", "li", "article" if is_named else "div"))
             byline = line if is_plain else f"{self._link()} {phrase}"
             said = (f"{byline}<p>{self._text(3, 70)}.</p>" for _ in self._few())
             return "".join(self._block(tag, comment) for comment in said)
@@ -166,7 +175,7 @@ class Layouts:
             control = self._random.choice(("button", "label", "select", "a"))
             return line + self._block(control, self._text(1, 3))
         title = self._block("h1", self._text(1, 4)) if role == "edge" and is_plain else ""
-        return (title if self._chance(0.3) else "") + line + (links if self._chance(0.5) else "")
+        return (title if self._chance(0.6) else "") + line + (links if self._chance(0.5) else "")
 
     def _as(self, role: str, html: str) -> str:
         """Wrap a part in an element, which may or may not tell its role."""

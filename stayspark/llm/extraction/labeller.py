@@ -13,7 +13,7 @@ import numpy as np
 
 from stayspark.llm.adam import Adam, sigmoid
 from stayspark.llm.batches import offsets_of
-from stayspark.llm.extraction.blocks import PATH_TOKENS, TOKEN_BITS, Block, Path
+from stayspark.llm.extraction.blocks import LANDMARK_BITS, TOKEN_BITS, Block, Path
 from stayspark.llm.hashing import StretchHasher
 from stayspark.llm.words import spaced_words
 
@@ -22,11 +22,17 @@ WORD_SIZE = 4
 EMBEDDING_SIZE = 32
 STATE_SIZE = 24
 
-_PATH_INPUTS = len(Path._fields) * len(PATH_TOKENS)
-_SHAPE_INPUTS = 6
 _CONTENT_BITS = TOKEN_BITS["article"] | TOKEN_BITS["main"] | TOKEN_BITS[".content"]
+# A path is read token by token, and by kind, so that rare landmarks learn from the common ones.
+_PATH_MASKS = np.array(
+    [*TOKEN_BITS.values(), _CONTENT_BITS, LANDMARK_BITS & ~_CONTENT_BITS], np.uint64
+)
+_PATH_INPUTS = len(Path._fields) * len(_PATH_MASKS)
+_SHAPE_INPUTS = 6
 _DIRECTIONS = ("forward", "backward")
 _WORD_DROPOUT = 0.5
+# Blank words that join every mean, so that the one word of a short block cannot overrule its path.
+_WORD_SMOOTHING = 8
 _WEIGHT_DECAY = 1e-4
 # A cell always leaks a little, so that on a very long page it stays in the range seen in training.
 _RETENTION = 0.95
@@ -48,7 +54,7 @@ class Inputs(NamedTuple):
         words = spaced_words([block.text.encode(errors="replace") for block in blocks], hasher)
         counts = np.diff(words.offsets)
         paths = np.array([block.path for block in blocks], np.uint64).reshape(-1, 3, 1)
-        bits = paths >> np.arange(len(PATH_TOKENS), dtype=np.uint64) & 1
+        bits = (paths & _PATH_MASKS) > 0
         lengths = np.array([len(page) for page in pages], np.int64)
         is_marked = [any(block.path.ancestors & _CONTENT_BITS for block in page) for page in pages]
         columns = [
@@ -105,7 +111,8 @@ class Pass:
         self, weights: Weights, inputs: Inputs, word_scale: np.ndarray | float = 1
     ) -> None:
         self._weights, self._inputs = weights, inputs
-        self._word_scale = (word_scale / inputs.word_counts)[:, None].astype(inputs.dense.dtype)
+        word_scale = word_scale / (inputs.word_counts + _WORD_SMOOTHING)
+        self._word_scale = word_scale[:, None].astype(inputs.dense.dtype)
         vectors = weights["words"].take(inputs.words, axis=0)
         sums = np.add.reduceat(vectors, offsets_of(inputs.word_counts)[:-1])
         self._words = sums * self._word_scale

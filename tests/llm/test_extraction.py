@@ -35,6 +35,16 @@ LAYOUTS = {
         <p>{SECOND}</p><h2>More</h2><p>{THIRD}</p></div><div><ul>{LINKS}</ul></div>
         <div>© 2024 All rights reserved.</div>""",
 }
+# Ways to put some other text near an article.
+SURROUNDINGS = {
+    "unnamed box after": '<article>{story}</article><div class="c7"><p>{other}<p>{other}</div>',
+    "unnamed box before": '<div class="x1"><p>{other}</p></div><article>{story}</article>',
+    "site header": "<header><h1>{other}</h1><p>{other}</p></header><article>{story}</article>",
+    "inline advert": '<article>{story}<ins class="adsbygoogle">{other}</ins></article>',
+    "custom element": "<article>{story}<cookie-notice><p>{other}</p></cookie-notice></article>",
+    "inner form": "<article>{story}<form><label>{other}</label><button>Go</button></form>",
+    "outer form": "<form><article>{story}</article><aside><p>{other}</p></aside></form>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +64,10 @@ def weights(spark):
         ('a<p class="never closed', ["a"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         ("", []),
+        ('<div> <span class="ad">a</span>b</div><share-bar>c</share-bar>d', ["a", "b", "c", "d"]),
+        ('<pre><span class="comment">a</span>b</pre><div>c<i class="ad">d</i>e', ["ab", "cde"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_pages_are_cut_into_the_blocks_that_a_reader_sees(html, texts):
     assert [block.text for block in parse_page(html).blocks] == texts
@@ -81,6 +93,16 @@ def test_the_article_is_found_however_the_page_is_marked_up(spark, weights, layo
     assert page["text"].split("\n") == ["The title", FIRST, SECOND, "More", THIRD]
 
 
+@pytest.mark.parametrize("surroundings", SURROUNDINGS)
+def test_no_text_is_long_or_short_enough_to_pass_for_the_article(spark, weights, surroundings):
+    story = f"<h1>The title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    page = f"<body><nav><ul>{LINKS}</ul></nav>{SURROUNDINGS[surroundings]}<footer>{ANSWER}"
+    others = [".", "a", TEASER[:40], TEASER, f"{TEASER} {REMARK}"]
+    pages = table(spark, "pages", [(1, "u", page.format(story=story, other=one)) for one in others])
+    texts = {found["text"] for found in records(extract_main_text(pages, weights))}
+    assert texts == {f"The title\n{FIRST}\n{SECOND}"}
+
+
 def test_a_long_thread_of_comments_stays_out(spark, weights):
     html = f'<article><p>{FIRST}</article><div id="comments">' + f"<p>{REMARK}" * 500
     (page,) = records(extract_main_text(table(spark, "pages", [(1, "u", html)]), weights))
