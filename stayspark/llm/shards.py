@@ -42,10 +42,14 @@ def pack(stretches: Iterable[Stretch], width: int, shard_bytes: int) -> Iterator
 
 
 class Shard:
-    """Stretches of at least ``width`` bytes. A *window* is that many bytes within one of them."""
+    """Stretches of at least ``width`` bytes. A *window* is that many bytes within one of them.
+
+    Stretches may come in any order. They are laid out by document and start, so that of two equal
+    windows the one at the lower position is the earlier occurrence.
+    """
 
     def __init__(self, stretches: Sequence[Stretch], width: int, hasher: StretchHasher) -> None:
-        doc_ids, variants, starts, parts = zip(*stretches)
+        doc_ids, variants, starts, parts = zip(*sorted(stretches))
         self._width, self._hasher = width, hasher
         self._bytes = b"".join(parts)
         self._data = np.frombuffer(self._bytes, np.uint8)

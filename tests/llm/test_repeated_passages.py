@@ -56,6 +56,29 @@ def test_copies_and_a_hot_passage_equal_brute_force(spark, width, limits):
     assert_equals_brute_force(spark, dict(enumerate(texts, -20)), width, **limits)
 
 
+@pytest.fixture
+def one_task_reads_all_files(spark):
+    """Each shuffle partition is staged as a file, and one task reads them one after the other."""
+    values = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    yield
+    for key in values:
+        spark.conf.unset(key)
+
+
+@pytest.mark.usefixtures("one_task_reads_all_files")
+@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 10_000}], ids=str)
+def test_first_occurrence_is_kept_when_a_shard_spans_staged_files(spark, limits):
+    draw = random.Random(6)
+    passages = [prose(draw, 30) for _ in range(10)]
+    texts = {n: f"{prose(draw, 10)} {passages[n // 12]} {prose(draw, 10)}" for n in range(120)}
+    assert_equals_brute_force(spark, texts, 100, **limits)
+
+
 def test_sample_documents_equal_brute_force(spark):
     texts = sample_column("sf0.001", "documents", "text")
     expected = [
