@@ -5,20 +5,23 @@ linear softmax turns that into the chance that it is toxic. Vectors and softmax
 together. A misspelt insult that was never seen still shares most n-grams with the original.
 
 A toxic text may differ from a harmless one in one word of sixty. So that the other words do not
-drown it, only n-grams that go with the label get a vector of their own; the others count as zero.
+drown it, a vector decays faster the less its n-gram goes with the label. None is left out.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.llm.adam import Adam
-from stayspark.llm.batches import Batches, portions
+from stayspark.llm.adam import sigmoid
+from stayspark.llm.batches import Batches, offsets_of, portions
 from stayspark.llm.frames import settle, text_or_empty, training_sample
+from stayspark.llm.lbfgs import minimise
 from stayspark.llm.subword_counts import count_subwords
 from stayspark.llm.words import Subwords
 
@@ -26,42 +29,69 @@ SUBWORDS = Subwords(shortest=3, longest=8, bits=22, with_digits=True)
 
 # Zero vectors that join every average, so that a text of two words cannot be extreme.
 _BLANK_SUBWORDS = 400
+# A softmax over two classes depends only on the difference of their logits.
+_CONTRAST = np.array([-1, 1], np.float32)
 
 
 @dataclass(frozen=True)
 class Training:
-    """Training collects at most ``max_examples`` times ``max_subwords`` shares, and no text."""
+    """Training collects the word counts of at most ``max_examples`` texts.
+
+    The ``weight_decay`` of a subword grows as its chi-square falls below ``telling_chi_square``.
+    """
 
     max_examples: int = 12_000
-    max_subwords: int = 1024
-    min_chi_square: float = 12.0
+    telling_chi_square: float = 12.0
     dimensions: int = 8
     steps: int = 400
-    rate: float = 0.05
     weight_decay: float = 1e-4
     seed: int = 0
 
 
-class Vocabulary:
-    """The subword buckets that have a vector, which are fewer than 32,768."""
+class _Shares:
+    """For each example and each of the ``buckets``, its percentage of the example's subwords.
 
-    def __init__(self, buckets: np.ndarray) -> None:
-        self.size = len(buckets)
-        self._row_of = np.full(SUBWORDS.blank + 1, -1, np.int16)
-        self._row_of[buckets] = np.arange(self.size)
+    It is held as texts by words and words by buckets, so a word's subwords are stored just once.
+    """
 
-    def shares(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text and known subword, its percentage of all the text's subwords."""
-        by_length, offsets = SUBWORDS.of(texts)
-        counts = np.zeros((len(texts), self.size), np.float32)
-        totals = np.zeros(len(texts), np.float32)
-        for buckets in by_length:
-            totals += np.add.reduceat(buckets != SUBWORDS.blank, offsets[:-1], dtype=np.int32)
-            rows = self._row_of.take(buckets)
-            known = np.flatnonzero(rows >= 0)
-            np.add.at(counts, (np.searchsorted(offsets, known, "right") - 1, rows[known]), 1)
-        counts *= 100 / (totals[:, None] + _BLANK_SUBWORDS)
-        return counts
+    def __init__(self, examples: pa.Table, buckets: np.ndarray) -> None:
+        words = pc.list_flatten(examples["words"]).combine_chunks().dictionary_encode()
+        self._n_texts, self._n_buckets = len(examples), len(buckets)
+        row_of = np.zeros(SUBWORDS.blank, np.int32)
+        row_of[buckets] = np.arange(len(buckets))
+        self._sizes, self._blocks, first = np.zeros(len(words.dictionary), np.int32), [], 0
+        for portion in portions([pa.record_batch({"word": words.dictionary})], "word"):
+            by_length, offsets = SUBWORDS.of(portion["word"].to_pylist())
+            subwords, some = np.stack(list(by_length), axis=1), slice(first, first + len(portion))
+            is_real = subwords != SUBWORDS.blank
+            self._sizes[some] = np.add.reduceat(is_real.sum(axis=1), offsets[:-1])
+            self._blocks.append((some, offsets_of(self._sizes[some]), row_of[subwords[is_real]]))
+            first = some.stop
+
+        lengths = pc.list_value_length(examples["counts"]).to_numpy()
+        self._texts = np.repeat(np.arange(len(examples), dtype=np.int32), lengths)
+        self._words = words.indices.to_numpy()
+        counts = pc.list_flatten(examples["counts"]).to_numpy().astype(np.float32)
+        totals = np.bincount(self._texts, counts * self._sizes[self._words]).astype(np.float32)
+        self._shares = counts * (100 / (totals + _BLANK_SUBWORDS))[self._texts]
+
+    def per_text(self, of_buckets: np.ndarray) -> np.ndarray:
+        """The shares times a value for each bucket."""
+        of_words = np.zeros(len(self._sizes), np.float32)
+        for some, offsets, rows in self._blocks:
+            of_words[some] = np.add.reduceat(of_buckets.take(rows), offsets[:-1])
+        of_texts = np.zeros(self._n_texts, np.float32)
+        np.add.at(of_texts, self._texts, of_words.take(self._words) * self._shares)
+        return of_texts
+
+    def per_bucket(self, of_texts: np.ndarray) -> np.ndarray:
+        """The transposed shares times a value for each text."""
+        of_words = np.zeros(len(self._sizes), np.float32)
+        np.add.at(of_words, self._words, of_texts.take(self._texts) * self._shares)
+        of_buckets = np.zeros(self._n_buckets, np.float32)
+        for some, _, rows in self._blocks:
+            np.add.at(of_buckets, rows, np.repeat(of_words[some], self._sizes[some]))
+        return of_buckets
 
 
 @dataclass(frozen=True)
@@ -73,9 +103,9 @@ class ToxicityModel:
     output: np.ndarray
     bias: np.ndarray
 
-    def chances(self, shares: np.ndarray) -> np.ndarray:
-        """The chance of being toxic for each row of ``Vocabulary.shares``."""
-        return _softmax(shares @ self.embeddings @ self.output + self.bias)[:, 1]
+    def log_odds(self) -> tuple[np.ndarray, float]:
+        """The softmax's log odds of being toxic: what each vector adds, and the bias."""
+        return self.embeddings @ (self.output @ _CONTRAST), float(self.bias @ _CONTRAST)
 
 
 def train_toxicity(
@@ -91,8 +121,9 @@ def train_toxicity(
     sample = F.broadcast(training_sample(known, "doc_id", training.max_examples))
     examples = documents.select("doc_id", text_or_empty().alias("text")).join(sample, "doc_id")
     examples = settle(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-    buckets = _telling_subwords(examples, training)
-    return _fit(buckets, *_collect_shares(examples, buckets), training)
+    buckets, decays = _subword_decays(examples, training)
+    counted = _collect_words(examples)
+    return _fit(buckets, decays, _Shares(counted, buckets), counted["label"].to_numpy(), training)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -100,19 +131,26 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and wordless texts get the model's prior. Ids may be null or repeated.
     """
+    known, (pulls, prior) = model.buckets, model.log_odds()
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model.buckets)
+        pull_of = np.zeros(SUBWORDS.blank + 1, np.float32)
+        pull_of[known] = pulls
         for portion in portions(batches, "text"):
-            chances = model.chances(vocabulary.shares(portion["text"].to_pylist()).astype(float))
+            by_length, offsets = SUBWORDS.of(portion["text"].to_pylist())
+            sums, totals = np.zeros((2, len(portion)))
+            for buckets in by_length:
+                sums += np.add.reduceat(pull_of.take(buckets), offsets[:-1], dtype=float)
+                totals += np.add.reduceat(buckets != SUBWORDS.blank, offsets[:-1], dtype=np.int32)
+            chances = sigmoid(100 * sums / (totals + _BLANK_SUBWORDS) + prior)
             yield pa.record_batch({"doc_id": portion["doc_id"], "score": chances.round(9)})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(score, "doc_id long, score double")
 
 
-def _telling_subwords(examples: DataFrame, training: Training) -> np.ndarray:
-    """The buckets whose presence depends most on the label, by the chi-square test."""
+def _subword_decays(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of the examples, and by the chi-square test a factor on each one's decay."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     texts = count_subwords(examples, SUBWORDS, once_per_text=True).groupBy("bucket").agg(
         F.sum("count").alias("all"), F.sum(F.col("count") * F.col("label")).alias("toxic")
@@ -120,53 +158,55 @@ def _telling_subwords(examples: DataFrame, training: Training) -> np.ndarray:
     rate = toxic / max(total, 1)
     excess = F.col("toxic") - F.col("all") * rate
     variance = F.col("all") * (1 - F.col("all") / max(total, 1)) * rate * (1 - rate)
-    ranked = (
-        texts.withColumn("chi_square", F.try_divide(excess**2, variance))
-        .where(F.col("chi_square") >= min(training.min_chi_square, total / 4))
-        .orderBy(F.desc("chi_square"), "bucket")
-    )
-    return np.array([row.bucket for row in ranked.take(training.max_subwords)], np.int64)
+    chi_square = F.coalesce(F.try_divide(excess**2, variance), F.lit(0.0))
+    doubt = min(training.telling_chi_square, total / 4) / (1 + chi_square)
+    decays = texts.select("bucket", (1 + doubt**4).alias("decay"))
+    decays = decays.toArrow().sort_by("bucket")
+    return decays["bucket"].to_numpy(), decays["decay"].to_numpy().astype(np.float32)
 
 
-def _collect_shares(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The examples' shares and labels, in the order of their ids."""
+def _collect_words(examples: DataFrame) -> pa.Table:
+    """Each example's ``label``, distinct ``words`` and their ``counts``, in the order of ids."""
 
-    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(buckets)
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
-            shares = [row.tobytes() for row in vocabulary.shares(portion["text"].to_pylist())]
-            yield portion.select(["doc_id", "label"]).append_column("shares", pa.array(shares))
+            bags = [Counter(words) for words in SUBWORDS.words(portion["text"].to_pylist())]
+            words = pa.array([list(bag) for bag in bags], pa.list_(pa.string()))
+            counts = pa.array([list(bag.values()) for bag in bags], pa.list_(pa.int32()))
+            keys = portion.select(["doc_id", "label"])
+            yield keys.append_column("words", words).append_column("counts", counts)
 
-    rows = sorted(examples.mapInArrow(encode, "doc_id long, label int, shares binary").collect())
-    shares = np.frombuffer(b"".join(row.shares for row in rows), np.float32)
-    return shares.reshape(len(rows), len(buckets)), np.array([row.label for row in rows], int)
+    schema = "doc_id long, label int, words array<string>, counts array<int>"
+    return examples.mapInArrow(count, schema).toArrow().sort_by("doc_id")
 
 
 def _fit(
-    buckets: np.ndarray, shares: np.ndarray, labels: np.ndarray, training: Training
+    buckets: np.ndarray, decays: np.ndarray, shares: _Shares, labels: np.ndarray, training: Training
 ) -> ToxicityModel:
-    """Minimise the cross entropy over embeddings and softmax together."""
-    random = np.random.default_rng(training.seed)
-    weights = {
-        "embeddings": np.zeros((len(buckets), training.dimensions), np.float32),
-        "output": random.normal(0, 0.5, (training.dimensions, 2)).astype(np.float32),
-        "bias": np.array([0.01, 0], np.float32),
-    }
-    embeddings, output, bias = weights.values()
-    targets = np.eye(2, dtype=np.float32)[labels]
-    optimizer = Adam(weights)
-    for step in range(training.steps):
-        averages = shares @ embeddings
-        errors = (_softmax(averages @ output + bias) - targets) / max(len(labels), 1)
-        gradients = {
-            "embeddings": shares.T @ (errors @ output.T) + training.weight_decay * embeddings,
-            "output": averages.T @ errors + training.weight_decay * output,
-            "bias": errors.sum(axis=0),
-        }
-        optimizer.step(gradients, training.rate * (1 - step / training.steps))
-    return ToxicityModel(buckets, embeddings, output, bias)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    """Minimise the cross entropy and the decay over embeddings and softmax together.
+
+    With two classes, the best vectors all lie along the direction that the softmax reads, and
+    vectors and softmax bear equal parts of the decay. That leaves a convex search for the bias
+    and for what each bucket adds to the log odds, from which both follow.
+    """
+    scales = 1 / np.sqrt(decays)
+    decay, count = training.weight_decay / 2**0.5, max(len(labels), 1)
+
+    def length(point: np.ndarray) -> float:
+        return (float(point[1:] @ point[1:]) + 1e-12) ** 0.5
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = shares.per_text(scales * point[1:]).astype(float) + point[0]
+        loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum() / count
+        errors, size = ((sigmoid(log_odds) - labels) / count).astype(np.float32), length(point)
+        gradient = scales * shares.per_bucket(errors) + decay / size * point[1:]
+        return loss + decay * size, np.append(errors.sum(), gradient)
+
+    start = np.append(np.float32(-0.01), np.zeros_like(scales))
+    best = minimise(objective, start, training.steps)
+    direction = np.random.default_rng(training.seed).normal(size=training.dimensions)
+    direction = (direction / np.linalg.norm(direction)).astype(np.float32)
+    gain = (2**0.5 * length(best)) ** 0.5
+    embeddings = np.outer(scales * best[1:] / gain, direction)
+    output = np.outer(gain * direction, _CONTRAST / 2)
+    return ToxicityModel(buckets, embeddings, output, best[0] * _CONTRAST / 2)

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,6 +78,13 @@ class Subwords(NamedTuple):
         inside = kinds >= (DIGIT if self.with_digits else LETTER)
         return self._buckets(codes * inside, inside, offsets[-1]), offsets
 
+    def words(self, texts: Sequence[str]) -> list[list[str]]:
+        """The case-folded words of each text, which between them have just the text's subwords."""
+        codes, kinds, offsets = _folded(texts)
+        inside = kinds >= (DIGIT if self.with_digits else LETTER)
+        spaced = np.where(inside, codes, ord(" ")).tobytes().decode("utf-32-le")
+        return [spaced[start:end].split() for start, end in pairwise(offsets.tolist())]
+
     def _buckets(self, codes: np.ndarray, inside: np.ndarray, places: int) -> Iterator[np.ndarray]:
         hashes = np.ones(places, np.uint32)
         in_one_word = inside[:places]

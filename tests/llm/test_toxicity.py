@@ -1,12 +1,14 @@
 """The toxicity classifier. The insults and their misspellings are made up for the tests."""
 
 import random
+import string
 import zlib
 
+import numpy as np
 import pytest
 
 from stayspark.llm import jobs
-from stayspark.llm.toxicity import Training, score_toxicity, train_toxicity
+from stayspark.llm.toxicity import SUBWORDS, Training, score_toxicity, train_toxicity
 from tests.comparison import sample_data
 from tests.llm.corpus import documents, prose, records, sample_column, table, write_tables
 from tests.rows import by_key
@@ -45,6 +47,25 @@ def test_misspellings_that_were_never_seen_are_caught(spark, model):
     assert scores[1] < 0.1 and scores[2] > 0.5
 
 
+def test_rare_insults_among_many_are_learned(spark):
+    draw = random.Random(4)
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(100)]
+    common, rare = insults[:40], insults[40:]
+    endings = common * 8 + rare * 4 + [""] * 2000
+    texts = {n: f"{prose(draw, 20)} {ending}" for n, ending in enumerate(endings)}
+    labels = table(spark, "labels", [(n, int(bool(ending))) for n, ending in enumerate(endings)])
+    model = train_toxicity(documents(spark, texts), labels)
+
+    endings = ["", *rare, *(insult + insult[-1] for insult in rare)]
+    unseen = {n: f"{prose(draw, 20)} {ending}" for n, ending in enumerate(endings)}
+    scores = by_key(score_toxicity(documents(spark, unseen), model), "doc_id", "score")
+    assert scores.pop(0) < 0.5 < min(scores.values())
+
+    seen = np.concatenate(list(SUBWORDS.of(list(texts.values()))[0]))
+    assert np.array_equal(model.buckets, np.unique(seen[seen != SUBWORDS.blank]))
+    assert model.embeddings.any(axis=1).all()
+
+
 def test_held_out_labels_and_other_columns_do_not_reach_the_scores(spark, tmp_path_factory):
     texts, toxic = corpus()
 
