@@ -84,7 +84,7 @@ def mix_targets(sizes: Mapping[str | None, int]) -> dict[str | None, float]:
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the assigned values, access keys and long hexadecimal numbers."""
+    """Kind, start and end of the assignments, access keys and long hexadecimal numbers."""
     assignment = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
     rules = (
         ("assign", assignment + r"([A-Za-z0-9+/_.=-]+)", 12),
@@ -92,7 +92,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", r"([0-9a-f]+)", 16),
     )
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

@@ -88,3 +88,15 @@ def test_null_ids_repeated_rows_and_empty_tables(spark, root):
     scanned = ledger.scan(rows)
     assert sorted(scanned.columns) == sorted(rows.columns)
     assert [len(row["spans"]) for row in records(scanned, "doc_id")] == [1, 1, 1, 0]
+
+
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    expected = {
+        f"😀 Token = '{HEX}'": "assign:2:27,hex:11:27",
+        "password=elevenchars": "",
+        "\x00e\u0301\r\nmy_apikey:twelve_chars": "assign:8:27",
+        f"{HEX}api_key=twelve_chars": "hex:0:17,assign:16:36",
+    }
+    data_dir = write_tables(tmp_path, documents=list(enumerate(expected)))
+    found = jobs.secret_findings(spark, data_dir)
+    assert by_key(found, "doc_id", "spans") == dict(enumerate(expected.values()))
