@@ -9,7 +9,7 @@ from stayspark.functions.text import stable_id
 from stayspark.model.core import GUESTS, HOTELS, ROOMS
 from stayspark.model.table import Table
 from stayspark.operators.constraints import describe
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.joins import lookup, narrowed
 
 
 def holders(stored: DataFrame, table: Table) -> DataFrame:
@@ -40,7 +40,7 @@ def with_booking_parents(
     rows: DataFrame, hotels: DataFrame, rooms: DataFrame, guests: DataFrame
 ) -> DataFrame:
     """Add the ids of the hotel, room and guest that landing bookings name."""
-    named_guests = touched_by(guests, rows, GUESTS.business_key)
+    named_guests = narrowed(guests, rows, GUESTS.business_key)
     return with_id(with_room(rows, hotels, rooms), named_guests, GUESTS)
 
 
@@ -60,7 +60,7 @@ def ids_for_keys(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     (key,) = table.business_key
     wanted = rows.where(has_key([key])).select(key).distinct()
     stored_id = F.col(table.id_column)
-    return wanted.join(holders(touched_by(stored, rows, [key]), table), key, "left").select(
+    return wanted.join(holders(narrowed(stored, rows, [key]), table), key, "left").select(
         F.lit(table.name).alias("table_name"),
         F.col(key).alias("business_key"),
         stored_id.isNull().alias("is_new"),

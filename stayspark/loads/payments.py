@@ -10,7 +10,7 @@ from stayspark.loads.landing import defects, read_feed
 from stayspark.model.core import BOOKINGS, PAYMENTS
 from stayspark.model.raw import PAYMENT_FEED
 from stayspark.operators import screening
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.joins import lookup, narrowed
 from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.warehouse import Append, Step, Warehouse
 
@@ -68,8 +68,8 @@ def _validated(landing: DataFrame, bookings: DataFrame, stored: DataFrame) -> Da
     """Mark rows ``unresolved`` or ``invalid``, and look up the stored payments they link to."""
     typed = read_feed(landing, PAYMENT_FEED)
     links = landing.selectExpr(f"{LINK} AS payment_reference")
-    linked = holders(touched_by(stored, links, PAYMENTS.business_key), PAYMENTS)
-    rows = with_id(typed, touched_by(bookings, landing, BOOKINGS.business_key), BOOKINGS)
+    linked = holders(narrowed(stored, links, PAYMENTS.business_key), PAYMENTS)
+    rows = with_id(typed, narrowed(bookings, landing, BOOKINGS.business_key), BOOKINGS)
     rows = screening.begin(lookup(rows, linked.toDF(LINK, "related_payment_id", "holders"), [LINK]))
     no_booking = F.when(F.isnull("booking_id"), "no single match for booking_reference")
     rows = screening.refuse(rows, "unresolved", no_booking)

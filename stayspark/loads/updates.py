@@ -23,7 +23,7 @@ from stayspark.model.raw import ROW_UPDATES
 from stayspark.model.table import TEXT, Table
 from stayspark.operators import screening
 from stayspark.operators.constraints import describe, row_defects
-from stayspark.operators.joins import lookup, union_all
+from stayspark.operators.joins import lookup, narrowed, union_all
 from stayspark.shared_folder import checkpoint, stage
 from stayspark.sources.quarantine import quarantine, rejections
 from stayspark.sources.warehouse import Append, Change, Merge, Warehouse
@@ -112,7 +112,7 @@ def propose(
         for name in columns
     }
     return (
-        warehouse.read_for(table, own)
+        narrowed(warehouse.read_for(table, own), own, [key])
         .withColumn("before", F.struct(*core.BUSINESS_COLUMNS[table]))
         .join(winners, key)
         .withColumns({**values, "updated_at": F.col("issued_at")})

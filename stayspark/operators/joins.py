@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows, of two numbers each, that the filter of a batch's keys can have.
+FILTER_WORDS = 2**19
+
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any number per key, to ``entries``, which has at most one per key.
@@ -20,6 +23,36 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(entries.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch, and a few others, found without a shuffle.
+
+    This goes before an exact join, which then moves those rows instead of the whole table. The
+    keys are broadcast as a Bloom filter of bounded size, so it also works for a batch that is too
+    large to broadcast. The more millions of keys a batch has, the more other rows slip through.
+    """
+    return _by_key_filter(stored, batch, on, "left_semi")
+
+
+def untouched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """An anti-join in two parts: the bulk of the rows, never shuffled, and the few that were."""
+    doubtful = narrowed(stored, batch, on).join(batch.select(*on), list(on), "left_anti")
+    return [_by_key_filter(stored, batch, on, "left_anti"), doubtful]
+
+
+def _by_key_filter(stored: DataFrame, batch: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join to the filter of a batch, in which each key sets four bits of one 64-bit word."""
+    own_types, batch_types = dict(stored.dtypes), dict(batch.dtypes)
+    if any(own_types[name] != batch_types[name] for name in on):
+        # Equal values of different types hash differently, so no row can be ruled out.
+        return stored.where(F.lit(how == "left_semi"))
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in range(40, 64, 6))
+    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return stored.join(F.broadcast(words), is_set, how)
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch.
 
@@ -44,7 +77,7 @@ def insert_if_absent(
 
 def without_keys_of(batch: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key does not occur in ``existing``."""
-    known = touched_by(existing.select(*key), batch, key).distinct()
+    known = narrowed(existing.select(*key), batch, key).distinct()
     return lookup(batch, known, key, "left_anti")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayspark.functions.bookings import stay_nights
-from stayspark.operators.joins import lookup
+from stayspark.operators import hot_keys
+from stayspark.operators.joins import lookup, narrowed
 from stayspark.operators.nights import by_night
 from stayspark.shared_folder import checkpoint, stage
 
@@ -24,7 +25,9 @@ PAIRS_PER_SALT = 1_000_000
 _ROOM_NIGHT = ("room_id", "date_day")
 
 
-def count_overlaps(stays: DataFrame, key: Sequence[str], **kinds: Column) -> DataFrame:
+def count_overlaps(
+    stays: DataFrame, key: Sequence[str], stay_id: str | None = None, **kinds: Column
+) -> DataFrame:
     """For each key and distinct span, count the stays that overlap it, its own included.
 
     Each keyword names a count and gives the condition that counted stays meet. ``copies`` is the
@@ -32,10 +35,11 @@ def count_overlaps(stays: DataFrame, key: Sequence[str], **kinds: Column) -> Dat
 
     A sweep over arrivals and departures finds the counts without forming pairs: the stays that
     overlap a span are those that begin before its end, less those that are over by its start.
+
+    With ``stay_id``, a column that tells them apart, most stays are shuffled once instead of twice.
+    They are then read three times, so they should be cheap to read.
     """
-    counts = (F.count_if(kind).alias(name) for name, kind in kinds.items())
-    spans = stays.groupBy(*key, *SPAN).agg(F.count("*").alias("copies"), *counts)
-    events = spans.selectExpr(
+    events = _spans_by_key(stays, key, stay_id, copies=F.lit(True), **kinds).selectExpr(
         "*", "stack(2, check_in_date, true, check_out_date, false) AS (day, arrives)"
     )
     so_far = (
@@ -56,9 +60,30 @@ def count_overlaps(stays: DataFrame, key: Sequence[str], **kinds: Column) -> Dat
     )
 
 
-def contested_spans(stays: DataFrame) -> DataFrame:
+def _spans_by_key(
+    stays: DataFrame, key: Sequence[str], stay_id: str | None, **kinds: Column
+) -> DataFrame:
+    """Count the stays of each kind per span, with all spans of a key in one partition.
+
+    The stays of a busy key have to be reduced to spans before they meet in one task. A draw by
+    ``stay_id`` shows which keys those are, and without one all keys are taken to be busy.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, *SPAN).agg(*(F.sum(name).alias(name) for name in kinds))
+
+    ones = (F.when(kind, 1).otherwise(0).alias(name) for name, kind in kinds.items())
+    singles = stays.select(*key, *SPAN, *ones)
+    if stay_id is None:
+        return totals(singles).repartition(*key)
+    busy = F.broadcast(hot_keys.draw(stays.select(*key, stay_id)).select(*key))
+    reduced = totals(lookup(singles, busy, key, "left_semi"))
+    return totals(reduced.union(lookup(singles, busy, key, "left_anti")).repartition(*key))
+
+
+def contested_spans(stays: DataFrame, stay_id: str | None = None) -> DataFrame:
     """The spans of each room on which a stay has ``rivals``: other stays that it overlaps."""
-    counted = count_overlaps(stays, ["room_id"], rivals=F.lit(True))
+    counted = count_overlaps(stays, ["room_id"], stay_id, rivals=F.lit(True))
     return counted.withColumn("rivals", F.col("rivals") - 1).where("rivals > 0")
 
 
@@ -71,7 +96,7 @@ def near(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.min("check_in_date").alias("_from"), F.max("check_out_date").alias("_until")
     )
     return (
-        lookup(stored, reach, ["room_id"], "inner")
+        lookup(narrowed(stored, incoming, ["room_id"]), reach, ["room_id"], "inner")
         .where("check_in_date < _until AND check_out_date > _from")
         .drop("_from", "_until")
     )

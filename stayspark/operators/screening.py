@@ -15,7 +15,7 @@ from stayspark.functions.text import ascii_lower
 from stayspark.model.table import Table
 from stayspark.operators import overlaps
 from stayspark.operators.graphs import follow_links
-from stayspark.operators.joins import first_per_key, lookup, touched_by, union_all
+from stayspark.operators.joins import first_per_key, lookup, narrowed, union_all
 from stayspark.shared_folder import checkpoint, stage
 
 INSERTED = "inserted"
@@ -88,7 +88,7 @@ def skip_known(
     key = table.business_key or table.primary_key
     known = stored.selectExpr(*key, "true AS _is_stored")
     wanted = undecided(rows).selectExpr(*key, f"{order_by} AS _first", "false AS _is_stored")
-    claims = union_all([wanted, touched_by(known, rows, key) if narrow else known])
+    claims = union_all([wanted, narrowed(known, rows, key) if narrow else known])
     contested = (
         claims.groupBy(*key)
         .agg(
@@ -105,7 +105,7 @@ def skip_known(
 
 def refuse_repeated(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Refuse all rows whose key is stored or is on another undecided row."""
-    claims = undecided(rows).select(*key).union(touched_by(stored.select(*key), rows, key))
+    claims = undecided(rows).select(*key).union(narrowed(stored.select(*key), rows, key))
     repeated = claims.groupBy(*key).agg(F.count("*").alias("_claims")).where("_claims > 1")
     reason = F.when(F.col("_claims") > 1, f"{', '.join(key)} is not unique")
     return refuse(lookup(rows, repeated, key), "duplicate", reason).select(*rows.columns)
@@ -117,7 +117,7 @@ def with_sharing(rows: DataFrame, stored: DataFrame, key: Column, id_column: str
     wanted = undecided(keyed).select("_key", id_column).dropna()
     held = stored.select(key.alias("_key"), id_column).dropna()
     shared = (
-        wanted.union(touched_by(held, wanted, ["_key"]))
+        wanted.union(narrowed(held, wanted, ["_key"]))
         .groupBy("_key")
         .agg((F.min(id_column) != F.max(id_column)).alias("_is_shared"))
         .where("_is_shared")

@@ -84,7 +84,7 @@ def quality_report(bookings: DataFrame, payments: DataFrame) -> DataFrame:
         )
         .unpivot([], None, "test_name", "failed_rows")
     )
-    overlap_check = overlaps.contested_spans(bookings.where(holds_room())).selectExpr(
+    overlap_check = overlaps.contested_spans(bookings.where(holds_room()), "booking_id").selectExpr(
         "'active_room_stay_overlap' AS test_name",
         "coalesce(sum(copies * rivals) div 2, 0) AS failed_rows",
     )

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from stayspark.concurrency import concurrently
 from stayspark.model.table import Table, schema_of
 from stayspark.operators.conform import conform, generated_columns
-from stayspark.operators.joins import touched_by, union_all, without_keys_of
+from stayspark.operators.joins import touched_by, union_all, untouched_by, without_keys_of
 from stayspark.shared_folder import checkpoint, new_folder
 from stayspark.sources.files import empty_rows, table_path, verify_tables
 from stayspark.sources.folder import Folder
@@ -213,12 +213,16 @@ class Warehouse:
         table, entry = change.table, self._entry(change.table)
         dropped = F.lit(change.drop_when).cast("boolean").alias("_dropped")
         rows = checkpoint(conform(change.rows, table, dropped))
-        buckets = _buckets_of(rows, entry)
+        wanted = self._wanted_buckets(entry)
+        buckets = _buckets_of(rows, replace(entry, buckets=wanted))
         if not buckets:
             return entry
-        if self._wanted_buckets(entry) > entry.buckets:
+        if entry.buckets == 1 and len(buckets) == wanted:
+            # The first split shuffles the table, so it waits for a change that spares some bucket.
+            buckets = {0}
+        elif wanted > entry.buckets:
             buckets = None
-        others = self._scan(table, buckets).join(rows, table.primary_key, "left_anti")
+        others = union_all(untouched_by(self._scan(table, buckets), rows, table.primary_key))
         new = rows.where("_dropped IS NOT TRUE").drop("_dropped")
         return self._rewrite(table, buckets, others.unionByName(new))
 
