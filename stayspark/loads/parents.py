@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayspark.model import core
 from stayspark.model.table import ForeignKey
 from stayspark.operators import constraints
-from stayspark.operators.joins import lookup, touched_by
+from stayspark.operators.joins import lookup, narrowed
 from stayspark.sources.warehouse import Warehouse
 
 
@@ -20,9 +20,7 @@ def with_parents_found(
     for link in links:
         parent, columns = core.BY_NAME[link.parent], constraints.link_columns(link)
         keys = constraints.parent_keys(warehouse.read(parent), parent, link)
-        # Straight out of a join on the same key, the parents would get no shuffle of their own,
-        # and a hot key could not be split.
-        found = touched_by(keys, rows, columns).distinct()
+        found = narrowed(keys, rows, columns).distinct()
         marked = lookup(marked, found.withColumn(f"_found_{link.column}", F.lit(True)), columns)
     return marked
 

@@ -195,28 +195,31 @@ def apply_updates(
 
 def with_update_outcome(warehouse: Warehouse, table: Table) -> DataFrame:
     """A table with the ``outcome`` of each row's latest update, ``untouched`` if it had none."""
+    return _with_outcome(warehouse, table, warehouse.read(table))
+
+
+def _with_outcome(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     outcomes = (
         warehouse.read(UPDATE_LOG)
         .where(F.col("table_name") == table.name)
         .groupBy(F.col("row_id").alias(table.id_column))
         .agg(F.max_by("outcome", "update_id").alias("outcome"))
     )
-    rows = warehouse.read(table).join(outcomes, table.id_column, "left")
-    return rows.fillna({"outcome": "untouched"})
+    return rows.join(outcomes, table.id_column, "left").fillna({"outcome": "untouched"})
 
 
 def final_values(warehouse: Warehouse, updates: DataFrame, table: Table) -> DataFrame:
     """The current text of ``updated_at`` and of each column that an update addressed."""
     shown = [*core.BUSINESS_COLUMNS[table], "updated_at"]
     addressed = F.array_append(F.coalesce("assignments.column_name", F.array()), "updated_at")
+    own, key = updates.where(F.col("table_name") == table.name), table.id_column
     cells = (
-        updates.where(F.col("table_name") == table.name)
-        .select("table_name", "row_id", F.explode(addressed).alias("column_name"))
+        own.select("table_name", "row_id", F.explode(addressed).alias("column_name"))
         .where(F.col("column_name").isin(shown))
         .distinct()
     )
     texts = (F.when(F.col("column_name") == name, as_text(table[name])) for name in shown)
-    rows = with_update_outcome(warehouse, table)
-    return cells.join(rows, F.col("row_id") == F.col(table.id_column)).select(
+    named = narrowed(warehouse.read(table), own.select(F.col("row_id").alias(key)), [key])
+    return cells.join(_with_outcome(warehouse, table, named), F.col("row_id") == F.col(key)).select(
         *cells.columns, "outcome", F.coalesce(*texts).alias("final_value")
     )

@@ -35,6 +35,8 @@ BUCKET_BYTES = 64 * 2**20
 FOLDERS_PER_BUCKET = 8
 # Beyond this many, buckets grow instead, which keeps the manifest and lists of buckets small.
 MAX_BUCKETS = 2**14
+# Tables are mostly random ids in hexadecimal, which Snappy, the default, cannot shrink.
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -242,10 +244,10 @@ class Warehouse:
         if entry.buckets > 1:
             dealt = rows.withColumn("bucket", _bucket(entry)).hint("rebalance", "bucket")
             laid_out = dealt.sortWithinPartitions("bucket", *entry.sort_by)
-            laid_out.write.partitionBy("bucket").parquet(path)
+            laid_out.write.partitionBy("bucket").parquet(path, compression=COMPRESSION)
         else:
             laid_out = rows.sortWithinPartitions(*entry.sort_by) if entry.sort_by else rows
-            laid_out.write.parquet(f"{path}/bucket=0")
+            laid_out.write.parquet(f"{path}/bucket=0", compression=COMPRESSION)
         sizes = Folder(self.spark, path).sizes("bucket=*")
         written = {f"{commit}/{bucket}": size for bucket, size in sizes.items()}
         return replace(entry, folders=entry.folders | written)
