@@ -6,7 +6,8 @@ a job that stops midway leaves the tables as they were, a booking never appears
 and a DataFrame keeps showing the version that it was read from. There is one writer at a time.
 
 Tables that are changed by key are dealt into more buckets as they grow. A small change then reads
-and replaces only the few buckets that hold its keys, however large and old the table is.
+and replaces only the few buckets that hold its keys, however large and old the table is. The rows
+that it leaves alone are copied from the old bucket to the new one without a shuffle.
 """
 
 import math
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from stayspark.concurrency import concurrently
 from stayspark.model.table import Table, schema_of
 from stayspark.operators.conform import conform, generated_columns
-from stayspark.operators.joins import touched_by, union_all, untouched_by, without_keys_of
+from stayspark.operators.joins import narrowed, touched_by, union_all, untouched_by, without_keys_of
 from stayspark.shared_folder import checkpoint, new_folder
 from stayspark.sources.files import empty_rows, table_path, verify_tables
 from stayspark.sources.folder import Folder
@@ -33,6 +34,7 @@ from stayspark.sources.manifest import Entry, Manifest, bucket_of, latest_manife
 
 BUCKET_BYTES = 64 * 2**20
 FOLDERS_PER_BUCKET = 8
+FILES_PER_BUCKET = 8
 # Beyond this many, buckets grow instead, which keeps the manifest and lists of buckets small.
 MAX_BUCKETS = 2**14
 # Tables are mostly random ids in hexadecimal, which Snappy, the default, cannot shrink.
@@ -117,7 +119,8 @@ class Warehouse:
 
     def matching(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that agree with any of some rows in the ``bucket_column``."""
-        return touched_by(self.read_for(table, rows), rows, [table.bucket_column])
+        on = [table.bucket_column]
+        return touched_by(narrowed(self.read_for(table, rows), rows, on), rows, on)
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose primary key the table does not hold yet."""
@@ -167,12 +170,21 @@ class Warehouse:
         with self.writing:
             for table in tables:
                 entry = self._entry(table)
-                folders = Counter(map(bucket_of, entry.folders))
                 if self._wanted_buckets(entry) > entry.buckets:
                     self.compact(table)
-                elif crowded := [one for one in folders if folders[one] > FOLDERS_PER_BUCKET]:
+                elif crowded := _crowded_buckets(entry):
                     self.compact(table, crowded)
 
+    def maintain_after(self, *changes: Change) -> None:
+        """``maintain`` the tables of a commit, except where that would only cost another copy.
+
+        A merge splits its table by itself as soon as that pays.
+        """
+        for change in changes:
+            entry = self._entry(change.table)
+            if _crowded_buckets(entry) or not isinstance(change, Merge):
+                self.maintain(change.table)
+
     def compact(self, table: Table | str, buckets: Collection[int] | None = None) -> None:
         """Rewrite some buckets, by default the whole table, as one folder each."""
         with self.writing:
@@ -224,25 +236,40 @@ class Warehouse:
             buckets = {0}
         elif wanted > entry.buckets:
             buckets = None
-        others = union_all(untouched_by(self._scan(table, buckets), rows, table.primary_key))
-        new = rows.where("_dropped IS NOT TRUE").drop("_dropped")
-        return self._rewrite(table, buckets, others.unionByName(new))
+        stored = self._scan(table, buckets)
+        bulk, rest = untouched_by(stored, rows, table.primary_key)
+        moving = rest.unionByName(rows.where("_dropped IS NOT TRUE").drop("_dropped"))
+        # Each merge adds a file to its buckets, so now and then a shuffle has to gather them.
+        most_files = FILES_PER_BUCKET * (len(buckets) if buckets else entry.buckets)
+        if entry.buckets > 1 and len(stored.inputFiles()) < most_files:
+            return self._rewrite(table, buckets, moving, staying=bulk)
+        return self._rewrite(table, buckets, bulk.unionByName(moving))
 
     def _rewrite(
-        self, table: Table | str, buckets: Collection[int] | None, rows: DataFrame
+        self,
+        table: Table | str,
+        buckets: Collection[int] | None,
+        rows: DataFrame,
+        staying: DataFrame | None = None,
     ) -> Entry:
         """Put rows in the place of some buckets, or of all, whose number may then grow."""
         entry = self._entry(table)
         replaced = set(entry.folders_of(buckets))
         others = {folder: size for folder, size in entry.folders.items() if folder not in replaced}
         count = self._wanted_buckets(entry) if buckets is None else entry.buckets
-        return self._add(table, replace(entry, attached=None, folders=others, buckets=count), rows)
+        emptied = replace(entry, attached=None, folders=others, buckets=count)
+        return self._add(table, emptied, rows, staying)
 
-    def _add(self, table: Table | str, entry: Entry, rows: DataFrame) -> Entry:
+    def _add(
+        self, table: Table | str, entry: Entry, rows: DataFrame, staying: DataFrame | None = None
+    ) -> Entry:
+        """Write new folders. ``staying`` has more rows, read from buckets and so dealt already."""
         commit = f"commit=v{self._current.version + 1:06d}-{uuid4().hex[:12]}"
         path = f"{self._path(table)}/{commit}"
         if entry.buckets > 1:
             dealt = rows.withColumn("bucket", _bucket(entry)).hint("rebalance", "bucket")
+            if staying is not None:
+                dealt = staying.withColumn("bucket", _bucket(entry)).unionByName(dealt)
             laid_out = dealt.sortWithinPartitions("bucket", *entry.sort_by)
             laid_out.write.partitionBy("bucket").parquet(path, compression=COMPRESSION)
         else:
@@ -280,6 +307,11 @@ def _buckets_of(rows: DataFrame, entry: Entry) -> set[int]:
     return {bucket for (bucket,) in rows.select(_bucket(entry)).distinct().collect()}
 
 
+def _crowded_buckets(entry: Entry) -> list[int]:
+    folders = Counter(map(bucket_of, entry.folders))
+    return [one for one in folders if folders[one] > FOLDERS_PER_BUCKET]
+
+
 def _new_entry(table: Table, attached: str | None = None) -> Entry:
     return Entry(
         schema=schema_of(table.fields).jsonValue(),

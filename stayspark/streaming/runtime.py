@@ -57,7 +57,7 @@ class Streams:
             with self.warehouse.writing, scratch_space(self.warehouse.spark):
                 changes = changes_for(self.warehouse, batch)
                 self.warehouse.commit(*changes, step=step)
-                self.warehouse.maintain(*(change.table for change in changes))
+                self.warehouse.maintain_after(*changes)
 
         return (
             stream.writeStream.outputMode("update")
