@@ -178,11 +178,12 @@ class Warehouse:
     def maintain_after(self, *changes: Change) -> None:
         """``maintain`` the tables of a commit, except where that would only cost another copy.
 
-        A merge splits its table by itself as soon as that pays.
+        A merge splits its table by itself as soon as that pays. Attached files stay where they are
+        until the folders appended to them have to be compacted anyway.
         """
         for change in changes:
             entry = self._entry(change.table)
-            if _crowded_buckets(entry) or not isinstance(change, Merge):
+            if _crowded_buckets(entry) or not (isinstance(change, Merge) or entry.attached):
                 self.maintain(change.table)
 
     def compact(self, table: Table | str, buckets: Collection[int] | None = None) -> None:

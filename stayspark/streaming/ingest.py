@@ -12,7 +12,7 @@ from stayspark.model.audit import REJECTED_ROWS, STATUS_HISTORY
 from stayspark.model.core import BOOKINGS, HOTELS, ROOMS
 from stayspark.model.table import BIGINT, Field, Table
 from stayspark.operators import screening
-from stayspark.operators.joins import union_all
+from stayspark.operators.joins import narrowed, union_all
 from stayspark.operators.overlaps import ROOM_SPAN
 from stayspark.sources.warehouse import Append, Change, Replace, Warehouse
 from stayspark.streaming.runtime import Streams
@@ -76,7 +76,8 @@ def trace_outcomes(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     A row that opened a history was inserted, and one that is in no table was skipped.
     """
     opened = warehouse.read(STATUS_HISTORY).where("operation = 'insert'")
-    inserted = opened.join(warehouse.read(BOOKINGS), "booking_id").selectExpr(
+    stored = narrowed(warehouse.read(BOOKINGS), opened, ["booking_id"])
+    inserted = opened.join(stored, "booking_id").selectExpr(
         "source_id AS landing_id", "booking_reference", "room_id", "room_revenue_amount"
     )
     set_aside = warehouse.read(REJECTED_ROWS).where(F.col("source_table") == raw.BOOKINGS.name)

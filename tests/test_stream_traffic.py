@@ -9,6 +9,7 @@ from stayspark.model import core, raw
 from stayspark.sources import warehouse as storage
 from stayspark.sources.warehouse import Merge, Warehouse
 from stayspark.streaming.backfill import backfill
+from stayspark.streaming.ingest import stream_validated_ingest, trace_outcomes
 from stayspark.streaming.payment_updates import stream_payment_updates
 from stayspark.streaming.runtime import Streams
 from tests.rows import by_key, frame, update, write_folder
@@ -49,3 +50,24 @@ def test_many_merges_leave_few_files_in_a_bucket(spark, root, monkeypatch):
         files = Counter(Path(file).parent for file in warehouse.read(core.GUESTS).inputFiles())
         assert len(files) > 1 and max(files.values()) <= 3
     assert by_key(warehouse.read(core.GUESTS), "guest_id", "city") == cities | {"G1": "E"}
+
+
+def test_appending_bookings_neither_copies_nor_shuffles_the_attached_ones(spark, root, tmp_path):
+    stored = [
+        {"booking_id": f"B{n}", "booking_reference": f"BKG-{n}", "booking_status": "cancelled"}
+        for n in range(STORED)
+    ]
+    sent = [{"booking_reference": "BKG-NEW"}]
+    parents = dict.fromkeys((core.HOTELS, core.ROOMS, core.GUESTS), [{}])
+    tables = parents | {core.BOOKINGS: stored, raw.BOOKINGS: sent}
+    data_dir = write_folder(tmp_path / "data", tables)
+    warehouse = Warehouse(spark, root, bucket_bytes=60_000).attach(data_dir, *core.TABLES)
+    attached = set(warehouse.read(core.BOOKINGS).inputFiles())
+    streams = Streams(warehouse, str(tmp_path / "in"))
+    backfill(streams, data_dir, stream_validated_ingest, {raw.BOOKINGS: "landing_id"})
+    assert attached < set(warehouse.read(core.BOOKINGS).inputFiles())
+
+    with traffic(spark, tmp_path) as moved:
+        traced = trace_outcomes(warehouse, frame(spark, raw.BOOKINGS, sent))
+        assert by_key(traced, "landing_id", "outcome") == {1: "inserted"}
+    assert 0 < moved["shuffled"] < STORED / 10
