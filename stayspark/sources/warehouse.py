@@ -6,8 +6,8 @@ a job that stops midway leaves the tables as they were, a booking never appears
 and a DataFrame keeps showing the version that it was read from. There is one writer at a time.
 
 Tables that are changed by key are dealt into more buckets as they grow. A small change then reads
-and replaces only the few buckets that hold its keys, however large and old the table is. The rows
-that it leaves alone are copied from the old bucket to the new one without a shuffle.
+and replaces only the few buckets that hold its keys, however large and old the table is. A change
+to most buckets copies the rows that it leaves alone without a shuffle.
 """
 
 import math
@@ -240,9 +240,9 @@ class Warehouse:
         stored = self._scan(table, buckets)
         bulk, rest = untouched_by(stored, rows, table.primary_key)
         moving = rest.unionByName(rows.where("_dropped IS NOT TRUE").drop("_dropped"))
-        # Each merge adds a file to its buckets, so now and then a shuffle has to gather them.
-        most_files = FILES_PER_BUCKET * (len(buckets) if buckets else entry.buckets)
-        if entry.buckets > 1 and len(stored.inputFiles()) < most_files:
+        # Sparing the shuffle adds a file to each bucket, which pays only for most of a table.
+        touched = len(buckets) if buckets else entry.buckets
+        if 1 < entry.buckets < 2 * touched and _most_files_in_a_bucket(stored) < FILES_PER_BUCKET:
             return self._rewrite(table, buckets, moving, staying=bulk)
         return self._rewrite(table, buckets, bulk.unionByName(moving))
 
@@ -308,6 +308,11 @@ def _buckets_of(rows: DataFrame, entry: Entry) -> set[int]:
     return {bucket for (bucket,) in rows.select(_bucket(entry)).distinct().collect()}
 
 
+def _most_files_in_a_bucket(scan: DataFrame) -> int:
+    files = Counter(bucket_of(file.rpartition("/")[0]) for file in scan.inputFiles())
+    return max(files.values(), default=0)
+
+
 def _crowded_buckets(entry: Entry) -> list[int]:
     folders = Counter(map(bucket_of, entry.folders))
     return [one for one in folders if folders[one] > FOLDERS_PER_BUCKET]

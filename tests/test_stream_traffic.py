@@ -45,11 +45,13 @@ def test_many_merges_leave_few_files_in_a_bucket(spark, root, monkeypatch):
     warehouse.publish(core.GUESTS, frame(spark, core.GUESTS, [{"guest_id": key} for key in cities]))
     warehouse.maintain(core.GUESTS)
     warehouse = Warehouse(spark, root)
-    for city in "ABCDE":
-        warehouse.commit(Merge(core.GUESTS, frame(spark, core.GUESTS, [{"city": city}])))
+    for number, city in enumerate("ABCDE"):
+        moved = [{"guest_id": key, "city": city} for key in list(cities)[number::6]]
+        cities |= {guest["guest_id"]: city for guest in moved}
+        warehouse.commit(Merge(core.GUESTS, frame(spark, core.GUESTS, moved)))
         files = Counter(Path(file).parent for file in warehouse.read(core.GUESTS).inputFiles())
         assert len(files) > 1 and max(files.values()) <= 3
-    assert by_key(warehouse.read(core.GUESTS), "guest_id", "city") == cities | {"G1": "E"}
+    assert by_key(warehouse.read(core.GUESTS), "guest_id", "city") == cities
 
 
 def test_appending_bookings_neither_copies_nor_shuffles_the_attached_ones(spark, root, tmp_path):
