@@ -37,8 +37,8 @@ FOLDERS_PER_BUCKET = 8
 FILES_PER_BUCKET = 8
 # Beyond this many, buckets grow instead, which keeps the manifest and lists of buckets small.
 MAX_BUCKETS = 2**14
-# Tables are mostly random ids in hexadecimal, which Snappy, the default, cannot shrink.
-COMPRESSION = "zstd"
+# The core layer is mostly random ids in hexadecimal, which Snappy, the default, cannot shrink.
+COMPRESSION_BY_LAYER = {"core": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -267,15 +267,16 @@ class Warehouse:
         """Write new folders. ``staying`` has more rows, read from buckets and so dealt already."""
         commit = f"commit=v{self._current.version + 1:06d}-{uuid4().hex[:12]}"
         path = f"{self._path(table)}/{commit}"
+        codec = COMPRESSION_BY_LAYER.get(_name(table).partition(".")[0])
         if entry.buckets > 1:
             dealt = rows.withColumn("bucket", _bucket(entry)).hint("rebalance", "bucket")
             if staying is not None:
                 dealt = staying.withColumn("bucket", _bucket(entry)).unionByName(dealt)
             laid_out = dealt.sortWithinPartitions("bucket", *entry.sort_by)
-            laid_out.write.partitionBy("bucket").parquet(path, compression=COMPRESSION)
+            laid_out.write.partitionBy("bucket").parquet(path, compression=codec)
         else:
             laid_out = rows.sortWithinPartitions(*entry.sort_by) if entry.sort_by else rows
-            laid_out.write.parquet(f"{path}/bucket=0", compression=COMPRESSION)
+            laid_out.write.parquet(f"{path}/bucket=0", compression=codec)
         sizes = Folder(self.spark, path).sizes("bucket=*")
         written = {f"{commit}/{bucket}": size for bucket, size in sizes.items()}
         return replace(entry, folders=entry.folders | written)
