@@ -13,11 +13,15 @@ from stayspark.model.audit import STATUS_HISTORY
 from stayspark.model.table import ForeignKey, Table
 from stayspark.operators import constraints, screening
 from stayspark.operators.conform import apply_defaults, assign_keys
+from stayspark.operators.joins import union_all
 from stayspark.operators.overlaps import ROOM_SPAN
-from stayspark.shared_folder import checkpoint, stage
+from stayspark.shared_folder import stage
 from stayspark.sources.quarantine import as_json, quarantine
 from stayspark.sources.warehouse import Append, Warehouse
 
+# Refused rows are marked by one bit each. Up to this many rows, that makes about 2**20 words.
+MOST_ROWS_TO_BROADCAST_MARKS = 2**26
+
 
 class ConstraintViolation(ValueError):
     """A strict insert met a bad row, and wrote nothing."""
@@ -41,16 +45,23 @@ def append_validated(
     With ``skip_known``, a row whose business key is stored or came earlier is passed over.
 
     The rows are staged once. Every check reads only its own key columns, and hands back nothing but
-    its refusals.
+    its refusals. Those are joined only to the rows that they concern, so the bulk of a batch
+    reaches its table without being shuffled for them.
     """
     rows = stage(_validated(batch, table, F.current_timestamp() if now is None else now))
+    few_marks = rows.count() <= MOST_ROWS_TO_BROADCAST_MARKS
+    passing, refusals = screening.undecided(rows), []
     for columns, check in _checks(warehouse, table, skip_known):
-        extract = screening.undecided(rows).select("_position", *columns, "outcome", "reason")
-        rows = screening.with_refusals(rows, "_position", check(extract))
-    verdicts = rows.fillna({"outcome": screening.INSERTED})
+        extract = passing.select("_position", *columns, "outcome", "reason")
+        refusals.append(screening.first_refusals("_position", check(extract)))
+        marked = _marked(rows, union_all(refusals), few_marks)
+        passing = screening.undecided(marked).where("NOT _is_refused").drop("_is_refused")
+    good = passing.withColumn("outcome", F.lit(screening.INSERTED))
+    others = _turned_away(marked, union_all(refusals)).select(*rows.columns)
     sources = {c: f"_sent_{c}" if f"_sent_{c}" in rows.columns else c for c in batch.columns}
     sent = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
-    _commit(warehouse, table, verdicts, sent, strict)
+    _commit(warehouse, table, good, others.where(screening.is_bad()), sent, strict)
+    verdicts = good.unionByName(others)
     return verdicts.select(*(field.name for field in table.given_fields), "outcome", "reason")
 
 
@@ -105,15 +116,29 @@ def _refuse_orphans(warehouse: Warehouse, links: list[ForeignKey], rows: DataFra
 
 def _refuse_dangling(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     link = core.RELATED_PAYMENT
-    marked = checkpoint(with_parents_found(warehouse, payments, [link]))
+    marked = stage(with_parents_found(warehouse, payments, [link]))
     open_link = F.when(F.expr(is_open(link)), F.col(link.column))
     return screening.refuse_dangling(marked, "payment_id", open_link)
 
 
+def _marked(rows: DataFrame, refusals: DataFrame, broadcast: bool) -> DataFrame:
+    """Add ``_is_refused``, from a table that has one word for every 64 positions in a row."""
+    word, bit = "shiftright(_position, 6)", "shiftleft(1L, int(_position & 63))"
+    words = refusals.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _marks"))
+    words = F.broadcast(words) if broadcast else words
+    joined = rows.join(words, F.expr(f"_word = {word}"), "left")
+    return joined.select(*rows.columns, F.expr(f"(nvl(_marks, 0) & {bit}) <> 0 AS _is_refused"))
+
+
+def _turned_away(marked: DataFrame, refusals: DataFrame) -> DataFrame:
+    """The rows that are invalid or that a check refused, with their outcome and reason."""
+    joined = marked.where("outcome IS NOT NULL OR _is_refused").join(refusals, "_position", "left")
+    return joined.withColumns({c: F.coalesce(c, f"_{c}") for c in ("outcome", "reason")})
+
+
 def _commit(
-    warehouse: Warehouse, table: Table, verdicts: DataFrame, sent: Column, strict: bool
+    warehouse: Warehouse, table: Table, good: DataFrame, bad: DataFrame, sent: Column, strict: bool
 ) -> None:
-    good, bad = screening.inserted(verdicts), verdicts.where(screening.is_bad())
     changes = [Append(table, good)]
     if table is core.BOOKINGS:
         changes.append(Append(STATUS_HISTORY, opening_entries(good)))
@@ -129,5 +154,5 @@ def _commit(
             "reason",
             "sent_row",
         )
-        changes.append(quarantine(warehouse, entries.distinct()))
+        changes.append(quarantine(warehouse, stage(entries.distinct())))
     warehouse.commit(*changes)

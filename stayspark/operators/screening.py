@@ -43,18 +43,23 @@ def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
     return rows.withColumn("_reason", reason).withColumns(verdict).drop("_reason")
 
 
-def with_refusals(rows: DataFrame, key: str, *screened: DataFrame) -> DataFrame:
-    """Copy to undecided rows the first outcome that any of their ``screened`` extracts got.
-
-    Checks can so work on just the columns that they need, and only refusals are joined back.
-    """
+def first_refusals(key: str, *screened: DataFrame) -> DataFrame:
+    """Stage, per key, the first ``_outcome`` and ``_reason`` that any ``screened`` extract got."""
     refusals = union_all(
         extract.where("outcome IS NOT NULL").selectExpr(
             key, "outcome AS _outcome", "reason AS _reason", f"{rank} AS _rank"
         )
         for rank, extract in enumerate(screened)
     )
-    joined = rows.join(stage(first_per_key(refusals, [key], ["_rank"])), key, "left")
+    return stage(first_per_key(refusals, [key], ["_rank"]))
+
+
+def with_refusals(rows: DataFrame, key: str, *screened: DataFrame) -> DataFrame:
+    """Copy to undecided rows the first outcome that any of their ``screened`` extracts got.
+
+    Checks can so work on just the columns that they need, and only refusals are joined back.
+    """
+    joined = rows.join(first_refusals(key, *screened), key, "left")
     verdict = {name: F.coalesce(name, f"_{name}") for name in ("outcome", "reason")}
     return joined.withColumns(verdict).select(*rows.columns)
 
@@ -108,7 +113,7 @@ def refuse_repeated(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     claims = undecided(rows).select(*key).union(narrowed(stored.select(*key), rows, key))
     repeated = claims.groupBy(*key).agg(F.count("*").alias("_claims")).where("_claims > 1")
     reason = F.when(F.col("_claims") > 1, f"{', '.join(key)} is not unique")
-    return refuse(lookup(rows, repeated, key), "duplicate", reason).select(*rows.columns)
+    return refuse(lookup(rows, stage(repeated), key), "duplicate", reason).select(*rows.columns)
 
 
 def with_sharing(rows: DataFrame, stored: DataFrame, key: Column, id_column: str) -> DataFrame:
@@ -171,7 +176,9 @@ def refuse_dangling(rows: DataFrame, key: str, open_link: Column) -> DataFrame:
     """
     candidates = undecided(rows).select(F.col(key).alias("node"), open_link.alias("parent"))
     anchors = candidates.where("parent IS NULL").selectExpr("node AS end")
-    loose = lookup(follow_links(candidates.dropna()), anchors, ["end"], "left_anti")
+    links = candidates.dropna()
+    anchors = narrowed(anchors, links.selectExpr("parent AS end"), ["end"])
+    loose = stage(lookup(follow_links(links), anchors, ["end"], "left_anti").select("node"))
     marked = lookup(rows, loose.selectExpr(f"node AS {key}", "true AS _is_loose"), [key])
     reason = F.when(F.col("_is_loose"), "its links lead to no single accepted row")
     return refuse(marked, "dangling", reason).select(*rows.columns)

@@ -1,14 +1,21 @@
 """Moving stored tables into a warehouse in which every constraint holds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayspark.concurrency import concurrently
 from stayspark.loads.insert import append_validated
 from stayspark.model import core
+from stayspark.model.table import Table
 from stayspark.operators.joins import union_all
 from stayspark.sources.files import read_table
 from stayspark.sources.warehouse import Warehouse
 
+# Guests and the hotels' inventory do not refer to each other, so they are inserted side by side.
+_PARENT_CHAINS = ((core.HOTELS, core.ROOM_TYPES, core.ROOMS), (core.GUESTS,))
+
 
 def migrate(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Insert all stored rows, parents first, and count them per table, outcome and reason.
@@ -16,13 +23,20 @@ def migrate(warehouse: Warehouse, data_dir: str) -> DataFrame:
     Bad rows are quarantined, and so in turn are the rows that depended on them. Rows whose id the
     warehouse has already are left out, so a migration can be repeated after corrections.
     """
-    verdicts = []
-    for table in core.TABLES:
-        rows = warehouse.unseen(table, read_table(warehouse.spark, data_dir, table))
-        screened = append_validated(warehouse, table, rows, strict=False)
-        verdicts.append(screened.select(F.lit(table.name).alias("table_name"), "outcome", "reason"))
+    insert = partial(_insert_in_turn, warehouse, data_dir)
+    verdicts = concurrently(warehouse.spark, (partial(insert, *chain) for chain in _PARENT_CHAINS))
+    verdicts.append(insert(core.BOOKINGS, core.PAYMENTS))
     return (
         union_all(verdicts)
         .groupBy("table_name", "outcome", "reason")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def _insert_in_turn(warehouse: Warehouse, data_dir: str, *tables: Table) -> DataFrame:
+    verdicts = []
+    for table in tables:
+        rows = warehouse.unseen(table, read_table(warehouse.spark, data_dir, table))
+        screened = append_validated(warehouse, table, rows, strict=False)
+        verdicts.append(screened.select(F.lit(table.name).alias("table_name"), "outcome", "reason"))
+    return union_all(verdicts)
